@@ -1,0 +1,34 @@
+"""The Spark session of the command line, and the session settings that size distributed work."""
+
+from pyspark.sql import SparkSession
+
+#: Groups of up to this many rows are left to one task; larger ones are sliced or salted.
+SLICE_ROWS = "spark.tuneloom.sliceRows"
+#: Narrow tables of up to this many rows are broadcast in joins; larger ones are shuffled.
+BROADCAST_ROWS = "spark.tuneloom.broadcastRows"
+
+
+def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. The library also works in any other classic session."""
+    builder = SparkSession.builder.appName("tuneloom").config(
+        map={
+            "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.ui.enabled": "false",
+            **(settings or {}),
+        }
+    )
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS, "20000"))
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))

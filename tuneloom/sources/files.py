@@ -1,0 +1,90 @@
+"""Small bookkeeping files, through the same Hadoop file systems that Spark reads data from."""
+
+import uuid
+
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = _locate(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a new file appear whole or not at all. An existing file is never replaced."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def create_session_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in `parent` that lasts until the application exits."""
+    path = f"{parent.rstrip('/')}/tuneloom-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
+
+
+def has_row_groups(scan: DataFrame, wanted: int) -> bool:
+    """Whether the Parquet files of `scan` hold `wanted` row groups. Opens fewer than `wanted` footers."""
+    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
+    if len(uris) >= wanted:
+        return True
+    found = 0
+    for uri in uris:
+        location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
+        reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(
+            spark._jsc.hadoopConfiguration(), location
+        )
+        try:
+            found += reader.getRowGroups().size()
+        finally:
+            reader.close()
+    return found >= wanted

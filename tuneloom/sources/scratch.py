@@ -1,0 +1,68 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import io
+import tempfile
+import uuid
+import zipfile
+from pathlib import Path
+from weakref import WeakKeyDictionary, WeakSet
+
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+
+from tuneloom.sources import files
+
+_session_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_shipped: WeakSet[SparkContext] = WeakSet()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master == "local" or context.master.startswith("local["):
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside this application's own part of the shared folder."""
+    context = spark.sparkContext
+    if context not in _session_folders:
+        _session_folders[context] = files.create_session_folder(spark, shared_folder(spark))
+    return f"{_session_folders[context]}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once, now, for several readers."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute wide rows once, now, as Parquet, so that later passes read only the columns they need."""
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, whether or not it is installed on the executors."""
+    context = spark.sparkContext
+    if context in _shipped:
+        return
+    package = Path(__file__).resolve().parents[1]
+    # A package that is not a folder was imported from an archive that Spark already distributes.
+    if package.is_dir():
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = scratch_path(spark, package.name) + ".zip"
+        files.create_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+    _shipped.add(context)
