@@ -36,19 +36,15 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of the folder."""
-    connection = duckdb.connect()
-    connection.execute("SET threads = 2")
-    for name in SCHEMAS:
-        if Path(table_path(data_dir, name)).exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-    return connection
-
-
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
-    result = connect(data_dir).sql(sql)
-    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+    """Run a statement in an in-process DuckDB that has a view for each table of the folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET threads = 2")
+        for name in SCHEMAS:
+            if name in sql:
+                connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        names = [column[0] for column in connection.execute(sql).description]
+        return [dict(zip(names, row)) for row in connection.fetchall()]
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:

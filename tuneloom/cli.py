@@ -1,0 +1,244 @@
+"""The command line: one subcommand per job. Run ``python -m tuneloom --help`` for the list."""
+
+import argparse
+import importlib
+import inspect
+import pkgutil
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tuneloom import defaults, queries
+from tuneloom.models.table_model import TableModel
+from tuneloom.models.tokenizers import FileTokenizer, Tokenizer, VocabularyTokenizer
+from tuneloom.models.training import Schedule
+from tuneloom.operators.generation import Sampling
+from tuneloom.plans import datasets, prepare, training
+from tuneloom.plans.analysis import analyse_pairs
+from tuneloom.plans.deliveries import PreparedTable
+from tuneloom.plans.evaluation import evaluate_on_csv
+from tuneloom.plans.inference import answer_requests
+from tuneloom.plans.metrics import report_metrics
+from tuneloom.session import build_session
+from tuneloom.sources.parquet import write_parquet
+from tuneloom.sources.tables import SCHEMAS
+from tuneloom.sources.versions import VersionedOutput, publish
+from tuneloom.validation import require_columns
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """The functions of `tuneloom.queries` that turn a data folder into a table."""
+    modules = [importlib.import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.signature(function).return_annotation is DataFrame
+    }
+
+
+def run_prepare(spark: SparkSession, args: Namespace) -> str:
+    """Clean raw pairs into a CSV table and train and validation chat files."""
+    done = prepare.prepare_chat_files(
+        spark, args.input, args.train, args.val, args.csv, dict(args.period), args.system_prompt, args.seed
+    )
+    return "\n".join(done.folders.values())
+
+
+def run_prepare_prompts(spark: SparkSession, args: Namespace) -> str:
+    """Filter raw pairs by uncleaned length into train and validation prompt/response files."""
+    done = prepare.prepare_prompt_files(spark, args.input, args.train, args.val, dict(args.period), args.seed)
+    return "\n".join(done.folders.values())
+
+
+def run_analyse(spark: SparkSession, args: Namespace) -> str:
+    """Profile raw pairs, and write the data of their length charts."""
+    return analyse_pairs(spark, args.input, args.output)
+
+
+def run_merge(spark: SparkSession, args: Namespace) -> str:
+    """Merge a delivery of raw pairs into the prepared table, once."""
+    delivery = require_columns(spark.read.parquet(args.input), "row_id", "question", "answer")
+    return "merged" if PreparedTable(spark, args.table).merge(args.input.rstrip("/"), delivery) else "already merged"
+
+
+def run_pack(spark: SparkSession, args: Namespace) -> str:
+    """Turn CSV pairs into rendered splits and packed token sequences."""
+    return datasets.build_packed_dataset(spark, args.input, args.output, _tokenizer(spark, args), _dataset(args)).folder
+
+
+def run_label(spark: SparkSession, args: Namespace) -> str:
+    """Turn a dataset folder into token rows in which only the answers count."""
+    tokenizer = _tokenizer(spark, args)
+    return datasets.build_labelled_dataset(spark, args.input, args.output, tokenizer, _dataset(args), args.format)
+
+
+def run_shards(spark: SparkSession, args: Namespace) -> str:
+    """Go from raw pairs to packed shards, reusing finished stages."""
+    tokenizer, periods = _tokenizer(spark, args), dict(args.period)
+    return datasets.build_shards_from_raw(spark, args.input, args.output, tokenizer, _dataset(args), periods)
+
+
+def run_train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a next-token model on token rows."""
+    examples, vocab = _read(spark, "token_rows", args.input), _read(spark, "token_vocab", args.vocab)
+    return training.train_from_token_rows(examples, vocab, args.output, _schedule(args)).log
+
+
+def run_finetune(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tune a low-rank adapter of a model on CSV pairs."""
+    base = _model(spark, args)
+    return training.finetune_on_csv(spark, args.input, args.output, base, _dataset(args), schedule=_schedule(args)).log
+
+
+def run_evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the loss of models on a CSV test set."""
+    model = _model(spark, args)
+    tokenizer = VocabularyTokenizer.from_table(model.vocab)
+    return evaluate_on_csv(spark, args.input, args.quarantine, model, tokenizer, _dataset(args))
+
+
+def run_generate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the requests that have no stored reply."""
+    model = _model(spark, args)
+    requests, tokenizer = _read(spark, "chat_requests", args.input), VocabularyTokenizer.from_table(model.vocab)
+    sampling = Sampling(args.max_new_tokens, args.temperature, args.top_p)
+    return answer_requests(requests, args.output, model, tokenizer, sampling, args.instalments)
+
+
+def run_metrics(spark: SparkSession, args: Namespace) -> str:
+    """Turn a training log into loss series that are ready to chart."""
+    return report_metrics(spark.read.parquet(args.input), args.output)
+
+
+def run_query(spark: SparkSession, args: Namespace) -> DataFrame | str:
+    """Run a ready-made query over a data folder, and show or publish its result."""
+    rows = named_queries()[args.name](spark, args.data)
+    return publish(rows, args.output, write_parquet) if args.output else rows
+
+
+def run_locate(spark: SparkSession, args: Namespace) -> str:
+    """Print the folder that holds the current data of an output, or the folders that are out of use."""
+    output = VersionedOutput(spark, args.output)
+    return "\n".join(output.stale_folders()) if args.stale else output.current()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tuneloom", description="Prepare chat training data and analyse runs on Spark.")
+    parser.add_argument("--master", help="Spark master; by default that of the environment")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable, paths: str, *option_groups: Callable) -> argparse.ArgumentParser:
+        name = run.__name__.removeprefix("run_").replace("_", "-")
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        for path in paths.split():
+            sub.add_argument(f"--{path}", required=True, metavar="PATH")
+        for add_options in option_groups:
+            add_options(sub)
+        return sub
+
+    command(run_prepare, "input train val csv", _period_options, _prompt_options, _split_options)
+    command(run_prepare_prompts, "input train val", _period_options, _split_options)
+    command(run_analyse, "input output")
+    command(run_merge, "input table")
+    command(run_pack, "input output", _tokenizer_options, _dataset_options)
+    label = command(run_label, "input output", _tokenizer_options, _dataset_options)
+    label.add_argument("--format", choices=["json", "csv", "parquet"], default="json")
+    command(run_shards, "input output", _tokenizer_options, _dataset_options, _period_options)
+    _schedule_options(command(run_train, "input vocab output"), training.NEXT_TOKEN_SCHEDULE)
+    _schedule_options(command(run_finetune, "input output", _model_options, _dataset_options), training.ADAPTER_SCHEDULE)
+    command(run_evaluate, "input quarantine", _model_options, _dataset_options)
+    command(run_generate, "input output", _model_options, _sampling_options)
+    command(run_metrics, "input output")
+    query = command(run_query, "data")
+    query.add_argument("name", choices=sorted(named_queries()))
+    query.add_argument("--output", metavar="PATH")
+    command(run_locate, "output").add_argument("--stale", action="store_true")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(arguments)
+    result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+    if isinstance(result, DataFrame):
+        result.show(truncate=60)
+    else:
+        print(result)
+
+
+def _period_options(parser: argparse.ArgumentParser) -> None:
+    def period(text: str) -> tuple[str, str]:
+        name, _, frequency = text.partition("=")
+        return name, frequency or "month"
+
+    about = "a column that counts months, quarters or years since 1970"
+    parser.add_argument("--period", type=period, action="append", default=[], metavar="COLUMN[=month]", help=about)
+
+
+def _prompt_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--system-prompt", default=defaults.SYSTEM_PROMPT)
+
+
+def _split_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--seed", type=int, default=defaults.SPLIT_SEED, help="seed of the split")
+
+
+def _dataset_options(parser: argparse.ArgumentParser) -> None:
+    _prompt_options(parser)
+    _split_options(parser)
+    parser.add_argument("--max-tokens", type=int, default=defaults.MAX_TOKENS)
+
+
+def _tokenizer_options(parser: argparse.ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--vocab", metavar="PATH", help="a Parquet vocabulary table")
+    choice.add_argument("--tokenizer", metavar="PATH", help="a tokenizer JSON file")
+
+
+def _model_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--weights", required=True, metavar="PATH", help="a Parquet table of logits")
+    parser.add_argument("--vocab", required=True, metavar="PATH", help="a Parquet vocabulary table")
+    parser.add_argument("--model", help="the model to use, if the weights hold several")
+
+
+def _sampling_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--max-new-tokens", type=int, default=defaults.MAX_NEW_TOKENS)
+    parser.add_argument("--temperature", type=float, default=defaults.TEMPERATURE)
+    parser.add_argument("--top-p", type=float, default=defaults.TOP_P)
+    parser.add_argument("--instalments", type=int, default=1, help="commit the replies in this many parts")
+
+
+def _schedule_options(parser: argparse.ArgumentParser, default: Schedule) -> None:
+    parser.add_argument("--max-steps", type=int, default=default.max_steps)
+    parser.add_argument("--eval-steps", type=int, default=default.eval_steps)
+    parser.add_argument("--patience", type=int, default=default.patience)
+
+
+def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def _tokenizer(spark: SparkSession, args: Namespace) -> Tokenizer:
+    if args.tokenizer:
+        return FileTokenizer.from_file(spark, args.tokenizer)
+    return VocabularyTokenizer.from_table(_read(spark, "token_vocab", args.vocab))
+
+
+def _model(spark: SparkSession, args: Namespace) -> TableModel:
+    # The table that `train` saves holds a single model and has no name column.
+    weights = _read(spark, "model_weights", args.weights).fillna({"model_name": "model"})
+    models = TableModel(weights, _read(spark, "token_vocab", args.vocab))
+    return models.named(args.model) if args.model else models
+
+
+def _dataset(args: Namespace) -> datasets.DatasetSettings:
+    return datasets.DatasetSettings(args.system_prompt, max_tokens=args.max_tokens, seed=args.seed)
+
+
+def _schedule(args: Namespace) -> Schedule:
+    return Schedule(args.max_steps, args.eval_steps, args.patience)

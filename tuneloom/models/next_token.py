@@ -32,7 +32,7 @@ class NextTokenLearner:
 
     def start(self, folder: str) -> Losses:
         n_train = F.col("n_train")
-        frequency = F.try_divide(n_train, F.sum(n_train).over(Window.partitionBy("prev_id")))
+        frequency = F.try_divide(n_train, F.sum(F.when(F.col("known"), n_train)).over(Window.partitionBy("prev_id")))
         state = with_vocabulary_flag(self.counts, self.vocab).withColumns(
             {"observed": F.when(n_train > 0, F.log(frequency)), "logit": F.log1p(n_train / self.smoothing)}
         )

@@ -33,8 +33,8 @@ def clean_first(raw: DataFrame, periods: Mapping[str, str] | None = None) -> Dat
     """The pairs that the main recipe keeps, with every column but `row_id` as cleaned text."""
     first = keep_first(drop_incomplete(raw))
     cleaned = map_text_columns(cast_to_text(periods_to_text(first, periods or {})), clean_text)
-    measured = stage(cleaned.withColumn("a_len", word_count("answer")))
-    return keep_longer_than(clip_lengths(measured, ["a_len"])).drop("a_len")
+    measured = stage(cleaned.withColumn("_words", word_count("answer")))
+    return keep_longer_than(clip_lengths(measured, ["_words"]), "_words").drop("_words")
 
 
 def measure_first(raw: DataFrame, periods: Mapping[str, str] | None = None) -> DataFrame:

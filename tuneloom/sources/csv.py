@@ -15,7 +15,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
+# Unless told what escapes the escape, the reader takes NUL for that and drops it from quoted values.
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
