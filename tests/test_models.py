@@ -23,7 +23,7 @@ REQUESTS = SCHEMAS["chat_requests"]
 
 def function_model(_):
     dense = np.array([[LOGITS.get((before, token), 0.0) for token in TOKENS] for before in TOKENS])
-    return FunctionModel("toy", lambda: dense.__getitem__)
+    return FunctionModel("toy", lambda: lambda ids, places: dense[ids[places]])
 
 
 @pytest.mark.parametrize("make_model", [table_model, function_model])

@@ -23,6 +23,7 @@ from tuneloom.operators.ordering import (
     sum_before,
     with_position,
 )
+from tuneloom.session import shuffle_partitions
 
 SCHEMA = "team string, at timestamp, value bigint"
 
@@ -50,7 +51,8 @@ def test_measures_continue_across_slices(spark, as_if_huge):
         "most": max_before("value"),
         "total": group_sum("value"),
     }
-    found = Ordering.of(rows, ["team"], ["at"]).measure(rows, **measures).collect()
+    measured = Ordering.of(rows, ["team"], ["at"]).measure(rows, **measures)
+    found = measured.withColumn("task", F.spark_partition_id()).collect()
     assert len(found) == 400
     for group in in_groups(found):
         total = sum(row.value or 0 for row in group)
@@ -58,7 +60,7 @@ def test_measures_continue_across_slices(spark, as_if_huge):
             earlier = [other.value for other in group[:place] if other.value is not None]
             expected = [place, sum(earlier), min(earlier, default=None), max(earlier, default=None), total]
             assert [row[name] for name in measures] == expected
-    assert max(Counter(row[SLICE] for row in found).values()) < 20
+    assert max(Counter(row.task for row in found).values()) < 1.3 * len(found) / shuffle_partitions(spark)
 
 
 @pytest.mark.parametrize("size", [1, 9, 1000])

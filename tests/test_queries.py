@@ -24,6 +24,7 @@ SIZE_DEPENDENT = [
     "pack_sequences",
     "packing_savings",
     "pad_batches",
+    "render_conversations",
     "run_leaderboard",
     "run_summary",
     "scan_parquet_in_order",

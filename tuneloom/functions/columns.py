@@ -1,4 +1,6 @@
-"""Naming columns safely."""
+"""Naming columns and testing their values."""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """The top-level column with exactly this name, which may hold dots or backticks."""
     return F.col("`" + value.replace("`", "``") + "`") if isinstance(value, str) else value
+
+
+def is_among(name: str, numbers: Collection[int]) -> Column:
+    """Like `Column.isin` for integers, but built in one call to the JVM however many there are."""
+    return F.expr(f"`{name}` IN ({', '.join(f'{number:d}' for number in numbers)})") if numbers else F.lit(False)

@@ -13,8 +13,9 @@ from tuneloom.defaults import IGNORED_LABEL
 from tuneloom.models.base import TOP_P_TOLERANCE, Picker, Sampler
 from tuneloom.sources.scratch import ship_package
 
-#: A forward pass: from n token ids to an (n, vocabulary) array, whose row i scores the token after id i.
-Forward = Callable[[np.ndarray], np.ndarray]
+#: A forward pass. Given the ids of one sequence and some places in it, it returns one row of logits per
+#: place, which scores every id of the vocabulary as the token after that place.
+Forward = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,8 @@ class FunctionModel:
                 yield pa.array(scores, pa.struct({"n_targets": pa.int64(), "nll": pa.float64()}))
 
         ship_package(examples.sparkSession)
-        scored = examples.withColumn("_score", score("input_ids", "labels" if "labels" in examples.columns else "input_ids"))
+        targets = "labels" if "labels" in examples.columns else "input_ids"
+        scored = examples.withColumn("_score", score("input_ids", targets))
         return scored.groupBy(*by).agg(
             F.lit(self.name).alias("model_name"),
             F.count("*").alias("n_examples"),
@@ -60,7 +62,8 @@ class _FunctionSampler:
 
         def pick(rows: np.ndarray, last: np.ndarray, draws: np.ndarray) -> np.ndarray:
             for row, draw in zip(rows, draws):
-                sequences[row].append(self._draw(self._forward(np.array(sequences[row]))[-1], draw))
+                ids = sequences[row]
+                ids.append(self._draw(self._forward(np.array(ids), np.array([len(ids) - 1]))[0], draw))
             return np.array([sequences[row][-1] for row in rows], np.int64)
 
         return pick
@@ -77,7 +80,7 @@ def _score(forward: Forward, ids: list[int] | None, labels: list[int] | None) ->
     places = np.flatnonzero(targets != IGNORED_LABEL)
     if not len(places):
         return 0, 0.0
-    logits = forward(np.array(ids))[places].astype(np.float64)
+    logits = forward(np.array(ids), places).astype(np.float64)
     logits -= logits.max(axis=1, keepdims=True)
     losses = np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(places)), targets[places]]
     return len(places), float(losses.sum())

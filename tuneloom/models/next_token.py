@@ -53,7 +53,10 @@ class NextTokenLearner:
         return listed.select("prev_id", "next_id", F.round("logit", 6).alias("logit"))
 
     def _normalized(self, state: DataFrame) -> DataFrame:
-        return with_log_normalizer(state, ["prev_id"], self.vocabulary_size)
+        # A follower outside the vocabulary competes with no other, so it is held at its observed frequency.
+        held = F.when(~F.col("known"), F.col("observed") + F.col("log_z"))
+        normalized = with_log_normalizer(state, ["prev_id"], self.vocabulary_size)
+        return normalized.withColumn("logit", F.coalesce(held, "logit"))
 
     def _load(self, folder: str) -> DataFrame:
         return self.counts.sparkSession.read.schema(_STATE_SCHEMA).parquet(folder)

@@ -28,12 +28,13 @@ def adjacent_pairs(examples: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     An example's first row has `place` 0; an example without tokens still gives one row, of nulls.
     """
-    masked = "labels" in examples.columns
-    targets = F.slice("labels" if masked else "input_ids", 2, F.array_size("input_ids"))
-    zipped = F.arrays_zip(F.col("input_ids").alias("prev_id"), targets.alias("next_id"))
-    pairs = examples.select(*carry, F.posexplode_outer(zipped).alias("place", "pair"))
-    next_id = F.nullif("pair.next_id", F.lit(IGNORED_LABEL)) if masked else F.col("pair.next_id")
-    return pairs.select(*carry, "place", "pair.prev_id", next_id.alias("next_id"))
+    following = F.col("place") + 1
+    if "labels" in examples.columns:
+        target = F.nullif(F.get("labels", following), F.lit(IGNORED_LABEL))
+    else:
+        target = F.get("input_ids", following)
+    tokens = examples.select("*", F.posexplode_outer("input_ids").alias("place", "prev_id"))
+    return tokens.select(*carry, "place", "prev_id", target.alias("next_id"))
 
 
 def with_vocabulary_flag(pairs: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -60,6 +61,10 @@ def with_log_normalizer(weights: DataFrame, context: Sequence[str], vocabulary_s
     )
 
 
+def _fits_32_bits() -> Column:
+    return (F.min(F.least("prev_id", "next_id")) >= -(2**31)) & (F.max(F.greatest("prev_id", "next_id")) < 2**31)
+
+
 @dataclass(frozen=True)
 class TableModel:
     """All models of a `weights` table, over the tokens of a `vocab` table."""
@@ -73,26 +78,29 @@ class TableModel:
 
     def total_losses(self, examples: DataFrame, by: Sequence[str]) -> DataFrame:
         """Score with every model in one pass, by joining token pairs with one column of logits per model."""
-        sizes = dict(self.weights.groupBy("model_name").count().collect())
-        names, vocabulary_size = sorted(sizes), self.vocab.count()
-        weights = with_vocabulary_flag(self.weights, self.vocab).repartition("prev_id")
-
-        def per_model(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+        models = self.weights.groupBy("model_name").agg(F.count("*").alias("size"), _fits_32_bits().alias("narrow"))
+        models, vocabulary_size = models.collect(), self.vocab.count()
+        names = [model.model_name for model in models]
+        # Spark packs two 32-bit keys into one, which halves the cost of a lookup. Wider ids match nothing.
+        key_type = "int" if all(model.narrow for model in models) else "bigint"
+        keys = {name: F.col(name).try_cast(key_type) for name in ("prev_id", "next_id")}
+
+        def per_model(rows: DataFrame, grouping: list[str], value: str) -> DataFrame:
             columns = [F.max(F.when(F.col("model_name") == name, F.col(value))) for name in names]
-            return rows.groupBy(*keys).agg(F.array(*columns).alias(value))
+            return rows.groupBy(*grouping).agg(F.array(*columns).alias(value))
 
-        logits = per_model(weights, ["prev_id", "next_id"], "logit")
-        normalizers = with_log_normalizer(weights, ["model_name", "prev_id"], vocabulary_size)
-        normalizers = per_model(normalizers, ["prev_id"], "log_z")
+        weights = with_vocabulary_flag(self.weights, self.vocab).withColumns(keys).repartition("prev_id")
+        normalized = with_log_normalizer(weights, ["model_name", "prev_id"], vocabulary_size)
+        normalizers = per_model(normalized, ["prev_id"], "log_z")
+        logits = per_model(self.weights.withColumns(keys), list(keys), "logit")
 
-        pairs = adjacent_pairs(examples, by).withColumns(
-            {"opens": (F.zeroifnull("place") == 0).cast("long"), "n": F.col("next_id").isNotNull().cast("long")}
-        )
-        if sum(sizes.values()) <= broadcast_rows(examples.sparkSession):
+        counts = {"opens": (F.zeroifnull("place") == 0).cast("long"), "n": F.col("next_id").isNotNull().cast("long")}
+        pairs = adjacent_pairs(examples, by).withColumns({**counts, **keys})
+        if len(names) * sum(model.size for model in models) <= broadcast_rows(examples.sparkSession):
             logits, normalizers = F.broadcast(logits), F.broadcast(normalizers)
         else:
             # The joins will shuffle, so repeats of a pair are counted first.
-            pairs = pairs.groupBy(*by, "prev_id", "next_id").agg(F.sum("opens").alias("opens"), F.sum("n").alias("n"))
+            pairs = pairs.groupBy(*by, *keys).agg(*[F.sum(name).alias(name) for name in counts])
 
         def loss(place: int) -> Column:
             log_z = F.coalesce(F.get("log_z", place), F.log(F.lit(vocabulary_size)))

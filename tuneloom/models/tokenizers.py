@@ -1,8 +1,10 @@
 """Tokenizers that travel with Spark tasks and work on Arrow batches."""
 
 import hashlib
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.defaults import UNKNOWN_ID
+from tuneloom.functions.text import WHITESPACE
 from tuneloom.models.lists import lengths_of, row_of_each_value, to_lists
 from tuneloom.sources import files
 
@@ -17,7 +20,8 @@ from tuneloom.sources import files
 MAX_VOCABULARY_PIECES = 2_000_000
 MAX_TOKENIZER_BYTES = 256 << 20
 
-_ID_LISTS = pa.list_(pa.int64())
+# The `tokenizers` library needs about a hundred bytes per token, so it gets this many characters at a time.
+_PORTION_CHARACTERS = 1 << 20
 
 
 def collect_vocabulary(vocab: DataFrame) -> pa.Table:
@@ -78,11 +82,11 @@ class VocabularyTokenizer(Tokenizer):
         return cls(ids, rows["token_id"].filter(rows["is_special"]).to_pylist(), unknown_id)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        places, lengths = self._match_all(texts)
+        places, lengths = _by_fragment(texts, self._separable, partial(map, self._match))
         return to_lists(self._id_at[places], lengths)
 
     def encode_with_starts(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
-        places, lengths = self._match_all(texts)
+        places, lengths = _by_fragment(texts, self._separable, partial(map, self._match))
         reached = np.append(0, np.cumsum(self._width_at[places]))
         starts = reached[:-1] - np.repeat(reached[np.cumsum(lengths) - lengths], lengths)
         return to_lists(self._id_at[places], lengths), to_lists(starts.astype(np.int32), lengths)
@@ -93,29 +97,6 @@ class VocabularyTokenizer(Tokenizer):
         pieces = pa.array(self.ids, pa.string()).filter(plain).take(places).fill_null("")
         return pc.binary_join(to_lists(pieces, lengths_of(ids)), "")
 
-    def _match_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all tokens of a batch, and the number of tokens of each text.
-
-        Text is cut wherever no piece could span the cut, which is at about every word. Each distinct
-        fragment of the batch is then matched only once.
-        """
-        texts = texts.cast(pa.large_string())
-        _, offset_buffer, data_buffer = texts.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-        data = np.frombuffer(data_buffer, np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
-
-        is_edge = np.ones(len(data) + 1, bool)
-        is_edge[1:-1] = self._separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_edge[offsets] = True
-        edges = np.flatnonzero(is_edge)
-        fragments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-        fragments = fragments.dictionary_encode()
-
-        matches = pa.array(map(self._match, fragments.dictionary.to_pylist()), pa.list_(pa.int32()))
-        matches = matches.take(fragments.indices)
-        return matches.values.to_numpy(), np.diff(matches.offsets.to_numpy()[np.searchsorted(edges, offsets)])
-
     def _match(self, text: str) -> list[int]:
         places, at = [], 0
         while at < len(text):
@@ -139,6 +120,10 @@ class FileTokenizer(Tokenizer):
         added = self._tokenizer.get_added_tokens_decoder()
         special_ids = [token_id for token_id, token in added.items() if token.special]
         super().__init__(self._tokenizer.get_vocab(), special_ids, definition)
+        self._separable = np.zeros((256, 256), bool)
+        if _splits_before_spaces(json.loads(definition)):
+            self._separable[:, ord(" ")] = True
+            self._separable[[character.encode()[-1] for character in WHITESPACE], ord(" ")] = False
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "FileTokenizer":
@@ -147,17 +132,66 @@ class FileTokenizer(Tokenizer):
         return cls(spark.read.text(path, wholetext=True).first()[0])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+        def encode_fragments(fragments: list[str]) -> Iterator[list[int]]:
+            for portion in _portions(fragments):
+                yield from (found.ids for found in self._tokenizer.encode_batch_fast(portion, add_special_tokens=False))
+
+        return to_lists(*_by_fragment(texts, self._separable, encode_fragments))
 
     def encode_with_starts(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
-        encodings = self._tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
-        starts = [[start for start, _ in encoding.offsets] for encoding in encodings]
-        return ids, pa.array(starts, pa.list_(pa.int32()))
+        ids, starts = [], []
+        for portion in _portions(texts.to_pylist()):
+            for found in self._tokenizer.encode_batch(portion, add_special_tokens=False):
+                ids.append(np.array(found.ids, np.int64))
+                starts.append(np.array([start for start, _ in found.offsets], np.int32))
+        return pa.array(ids, pa.list_(pa.int64())), pa.array(starts, pa.list_(pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         values = ids.flatten().to_numpy()
         known = np.isin(values, list(self.ids.values()))
         lists = to_lists(values[known], np.bincount(row_of_each_value(ids)[known], minlength=len(ids)))
         return pa.array(self._tokenizer.decode_batch(lists.to_pylist(), skip_special_tokens=True), pa.string())
+
+
+def _by_fragment(
+    texts: pa.Array, separable: np.ndarray, encode: Callable[[list[str]], Iterable[list[int]]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of a batch in one array, and the number of tokens of each text.
+
+    Texts are cut between bytes that are `separable`, which is at about every word. Words repeat, so
+    `encode` gets each distinct fragment only once and the rest is done on whole arrays.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offset_buffer, data_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(data_buffer, np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+
+    is_edge = np.ones(len(data) + 1, bool)
+    is_edge[1:-1] = separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    fragments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    fragments = fragments.dictionary_encode()
+
+    tokens = pa.array(encode(fragments.dictionary.to_pylist()), pa.list_(pa.int64())).take(fragments.indices)
+    return tokens.values.to_numpy(), np.diff(tokens.offsets.to_numpy()[np.searchsorted(edges, offsets)])
+
+
+def _splits_before_spaces(definition: dict) -> bool:
+    """Whether the tokenizer is of the plain byte-level kind, which starts afresh at a space after a word."""
+    splitter = definition["pre_tokenizer"] or {}
+    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    spanning = any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+    return plain and not spanning and definition["normalizer"] is None
+
+
+def _portions(texts: list[str]) -> Iterator[list[str]]:
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text)
+        size += len(text)
+        if size >= _PORTION_CHARACTERS:
+            yield portion
+            portion, size = [], 0
+    yield portion

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.functions.columns import is_among
 from tuneloom.session import broadcast_rows, shuffle_partitions, slice_rows
 
 # With this many of the heaviest keys spread out, no other key holds over a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
+# Salts reach partitions by hash, so it takes several per partition to spread a key evenly.
+_SALTS_PER_PARTITION = 4
 
 
 def broadcast_if_small(side: DataFrame, at_most: DataFrame | None = None) -> DataFrame:
@@ -37,13 +40,12 @@ def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spr
     """
     spark, digest = rows.sparkSession, F.xxhash64(key)
     heaviest = facts.where(F.col(size) > slice_rows(spark)).orderBy(F.desc(size)).limit(_MAX_HOT_KEYS)
-    is_hot = digest.isin([row[0] for row in heaviest.select(digest).collect()])
-    n_salts = 4 * shuffle_partitions(spark)
-    salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    copies = facts.withColumn("_copy", F.explode(salts)).withColumnRenamed(key, "_key")
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), n_salts)).otherwise(0))
+    is_hot = is_among("_digest", [row[0] for row in heaviest.select(digest).collect()])
+    n_salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(spark)).otherwise(1)
+    copies = facts.withColumn("_digest", digest).withColumn("_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted = rows.withColumn("_digest", digest).withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     same_group = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_copy"))
-    return salted.join(copies, same_group).drop("_key", "_salt", "_copy")
+    return salted.join(copies.withColumnRenamed(key, "_key"), same_group).drop("_key", "_digest", "_salt", "_copy")
 
 
 def _is_small(rows: DataFrame) -> bool:

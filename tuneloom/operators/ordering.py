@@ -7,14 +7,15 @@ group's other slices. The cuts only balance the work; results never depend on wh
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from tuneloom.functions.columns import ColumnOrName, column
+from tuneloom.functions.columns import ColumnOrName, column, is_among
 from tuneloom.functions.numbers import quotient
 from tuneloom.session import shuffle_partitions, slice_rows
 from tuneloom.sources.scratch import checkpoint
@@ -24,8 +25,9 @@ from tuneloom.validation import require_positive
 SLICE = "_slice"
 
 _MAX_SLICES = 16_384
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 40
+# There are as many slices as shuffle partitions, or more if each would otherwise exceed this many rows.
+_FULL_SLICE_ROWS = 4_000_000
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _EXACT_JSON = {
@@ -84,63 +86,74 @@ class Ordering:
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Ordering":
-        """Choose cuts from a bounded sample of the keys of `rows`. A small table needs none."""
+        """Choose cuts from a bounded sample of the keys of `rows`; none if every group fits one slice."""
         spark, keys, n_rows = rows.sparkSession, [*by, *order], rows.count()
-        most = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
-        n_slices = min(-(-n_rows // slice_rows(spark)), most)
+        n_tasks = max(shuffle_partitions(spark), n_rows // _FULL_SLICE_ROWS)
+        n_slices = min(-(-n_rows // slice_rows(spark)), n_tasks, _MAX_SLICES)
         if n_slices < 2:
             return cls(by, order)
         wanted = n_slices * _SAMPLES_PER_SLICE
         sample = rows.select(*keys).sample(min(1.0, wanted / n_rows), seed=0).orderBy(*keys).limit(2 * wanted)
         found = sample.select(F.to_json(F.struct(*keys), _EXACT_JSON), _group_hash(by)).collect()
-        chosen = [found[len(found) * i // n_slices] for i in range(1, n_slices)] if found else []
+        if max(Counter(group for _, group in found).values(), default=0) <= len(found) / n_slices:
+            return cls(by, order)
+        chosen = [found[len(found) * i // n_slices] for i in range(1, n_slices)]
         return cls(by, order, [key for key, _ in chosen], sorted({group for _, group in chosen}))
 
+    @property
+    def window(self) -> WindowSpec:
+        """The ordered rows of one group within one slice."""
+        return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the slice column and give each slice a task of its own, unless that has been done."""
+        if SLICE in rows.columns:
+            return rows
+        return self._labelled(rows).repartitionById(len(self.cuts) + 1, SLICE) if self.cuts else self._labelled(rows)
+
+    def in_cut_groups(self, rows: DataFrame) -> DataFrame:
+        """The rows of those groups that may lie in more than one slice."""
+        hashed = rows.withColumn("_group", _group_hash(self.by))
+        return hashed.where(is_among("_group", self.cut_groups)).drop("_group")
+
     def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add the named measures and the slice column, with one shuffle of `rows`.
 
         Groups that a cut passes through are read a second time, for their totals per slice.
         """
-        rows = rows if SLICE in rows.columns else self._with_slice(rows)
-        own = {name: m.fold(m.value).over(self._window.rowsBetween(*m.frame)) for name, m in measures.items()}
+        own = {name: m.fold(m.value).over(self.window.rowsBetween(*m.frame)) for name, m in measures.items()}
         if not self.cuts:
-            return rows.withColumns({name: m.merge(F.lit(None), own[name]) for name, m in measures.items()})
-
-        place = [*self.by, SLICE]
-        slices_of_group = Window.partitionBy("_group", *self.by).orderBy(SLICE)
-        others = (
-            rows.withColumn("_group", _group_hash(self.by))
-            .where(f"_group IN ({', '.join(map(str, self.cut_groups))})")
-            .groupBy("_group", *place)
+            return self.sliced(rows).withColumns({name: m.merge(F.lit(None), own[name]) for name, m in measures.items()})
+
+        # Only the first and the last group of a slice can be cut, so there are at most two totals per slice.
+        totals = (
+            self._labelled(self.in_cut_groups(rows))
+            .groupBy(*self.by, SLICE)
             .agg(*[m.fold(m.value).alias(name) for name, m in measures.items()])
-            .select(
-                *place,
-                *[m.fold(F.col(name)).over(slices_of_group.rowsBetween(*m.frame)) for name, m in measures.items()],
-            )
-            .toDF(*[f"_other_{name}" for name in [*place, *measures]])
+            .coalesce(1)
         )
-        same_place = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in place]
-        # Only its first and its last group reach beyond a slice, so this is at most 2 * _MAX_SLICES rows.
-        joined = rows.withColumns(own).join(F.broadcast(others), same_place, "left")
-        merged = {name: m.merge(F.col(f"_other_{name}"), F.col(name)) for name, m in measures.items()}
-        return joined.withColumns(merged).drop(*others.columns)
-
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
-
-    def _cut_keys(self, rows: DataFrame) -> Column:
-        key_type = rows.select(*self.by, *self.order).schema
-        return F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(key_type), _EXACT_JSON)
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or below each row's key, by a binary search of one projection per step."""
-        rows = rows.withColumn(SLICE, F.lit(0))
-        if self.cuts:
-            cuts, key, found = self._cut_keys(rows), F.struct(*self.by, *self.order), F.col(SLICE)
-            for stride in [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]:
-                passed = F.get(cuts, found + (stride - 1)) <= key
-                rows = rows.withColumn(SLICE, found + F.when(passed, stride).otherwise(0))
+        slices = Window.partitionBy(*self.by).orderBy(SLICE)
+        others = [m.fold(F.col(name)).over(slices.rowsBetween(*m.frame)).alias(name) for name, m in measures.items()]
+        facts = totals.select(*self.by, SLICE, F.struct(*others).alias("_others"))
+        joined = self.attach(self.sliced(rows).withColumns(own), facts)
+        merged = {name: m.merge(F.col("_others")[name], F.col(name)) for name, m in measures.items()}
+        return joined.withColumns(merged).drop("_others")
+
+    def attach(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Left-join facts about cut groups, or about their slices. The limit on slices bounds their number."""
+        keys = {name: f"_fact_{name}" for name in [*self.by, SLICE] if name in facts.columns}
+        same_place = [F.col(name).eqNullSafe(F.col(renamed)) for name, renamed in keys.items()]
+        return rows.join(F.broadcast(facts.withColumnsRenamed(keys)), same_place, "left").drop(*keys.values())
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        """A row's slice is the number of cuts at or below its key. A binary search finds it bit by bit."""
+        if SLICE in rows.columns:
+            return rows
+        keys, rows = [*self.by, *self.order], rows.withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middles = _key_array(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], rows, keys)
+            passed = F.get(middles, SLICE) <= F.struct(*keys)
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(passed, 1).otherwise(0))
         return rows
 
 
@@ -159,37 +172,37 @@ def in_chunks(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: in
     keys = checkpoint(rows.select(*by, *order))
     ordering, offset = Ordering.of(keys, by, order), F.lit(0)
     if ordering.cuts:
-        key = F.struct(*by, *order)
-        starts = (
+        key = F.struct(*keys.columns)
+        first_starts = (
             ordering.measure(keys, _position=rows_before())
             .where(F.col("_position") % size == 0)
             .groupBy(SLICE)
             .agg(F.to_json(F.min(key), _EXACT_JSON).alias("key"), F.min_by("_position", key).alias("position"))
-            .collect()
         )
-        starts.sort()
+        starts = sorted(first_starts.collect())[1:]
         ordering = Ordering(by, order, [start.key for start in starts])
         positions = F.from_json(F.lit(json.dumps([start.position for start in starts])), "array<bigint>")
-        cut = F.get(ordering._cut_keys(rows), F.col(SLICE) - 1)
-        continues_group = F.lit(True)
+        cut = F.get(_key_array(ordering.cuts, keys, keys.columns), F.col(SLICE) - 1)
+        continues_group = cut.isNotNull()
         for group_column in by:
             continues_group &= cut[group_column].eqNullSafe(F.col(group_column))
         offset = F.when(continues_group, F.get(positions, F.col(SLICE) - 1)).otherwise(0)
-    position = offset + F.row_number().over(ordering._window) - 1
-    return ordering._with_slice(rows).withColumn(name, quotient(position, size))
+    position = offset + F.row_number().over(ordering.window) - 1
+    return ordering.sliced(rows).withColumn(name, quotient(position, size))
 
 
 def head(rows: DataFrame, order: str, n: int = 5) -> DataFrame:
-    """The first `n` rows by `order`, numbered from 0 in `position`."""
-    first = rows.orderBy(order).limit(n)
-    return first.withColumn("position", F.row_number().over(Window.orderBy(order)) - 1)
+    """The first `n` rows by the unique column `order`, numbered from 0 in `position`.
 
+    Only keys are sorted. The rows themselves are fetched by a filter that reaches the scan.
+    """
+    keys = [row[0] for row in rows.select(order).orderBy(order).take(n)]
+    position = F.array_position(F.lit(keys), F.col(order)) - 1
+    return rows.where(F.col(order).isin(keys)).withColumn("position", position.cast("int"))
 
-def row_at(rows: DataFrame, order: str, position: int) -> DataFrame:
-    """The row at a zero-based `position` by the unique column `order`; no row if there are too few.
 
-    Only keys are ranked. The row itself is fetched by a filter that reaches the scan.
-    """
+def row_at(rows: DataFrame, order: str, position: int) -> DataFrame:
+    """The row at a zero-based `position` by the unique column `order`; no row if there are too few."""
     if position < 0:
         raise ValueError(f"position must not be negative, not {position}")
     keys = rows.select(order)
@@ -202,3 +215,9 @@ def row_at(rows: DataFrame, order: str, position: int) -> DataFrame:
 
 def _group_hash(by: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *by)
+
+
+def _key_array(keys: Sequence[str], rows: DataFrame, columns: Sequence[str]) -> Column:
+    """JSON keys as one constant array of structs, typed like the `columns` of `rows`."""
+    key_type = StructType([rows.schema[name] for name in columns])
+    return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(key_type), _EXACT_JSON)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloom.functions.columns import column
-from tuneloom.functions.numbers import QUARTILES, is_finite
-from tuneloom.operators.ordering import Ordering, group_sum, sum_before
+from tuneloom.functions.numbers import QUARTILES, is_finite, named_quartiles
+from tuneloom.operators.ordering import SLICE, Ordering, group_sum, sum_before
 from tuneloom.sources.scratch import checkpoint
 
 
@@ -43,6 +43,22 @@ def exact_quartiles(values: DataFrame, by: Sequence[str] = ("measure",)) -> Data
     return ranked.groupBy(*by).agg(F.max("total").alias("n"), *quartiles)
 
 
+def with_group_quartiles(rows: DataFrame, ordering: Ordering, value: str) -> DataFrame:
+    """Add the exact quartiles of the non-null values of each row's group.
+
+    A group that lies within one slice is handled where it is. Only the groups that are cut, of which
+    there are few, are ranked across the cluster.
+    """
+    in_slice = F.percentile(value, list(QUARTILES.values())).over(Window.partitionBy(*ordering.by, SLICE))
+    boxed = ordering.sliced(rows).withColumn("_quartiles", in_slice)
+    if ordering.cuts:
+        values = ordering.in_cut_groups(rows).select(*ordering.by, F.col(value).alias("value"))
+        whole = exact_quartiles(values.where(F.col("value").isNotNull()), ordering.by)
+        boxed = ordering.attach(boxed, whole.select(*ordering.by, F.array(*QUARTILES).alias("_whole")))
+        boxed = boxed.withColumn("_quartiles", F.coalesce("_whole", "_quartiles")).drop("_whole")
+    return boxed.withColumns(named_quartiles("_quartiles")).drop("_quartiles")
+
+
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column the count, mean, sample deviation, extremes and exact quartiles of its finite values.
 

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from tuneloom.defaults import SYSTEM_PROMPT
 from tuneloom.functions.chat import DEFAULT_TEMPLATE, ChatTemplate, pair_messages
-
-#: The order of a conversation's messages. Role and text settle repeated turn numbers.
-TURN_ORDER = ("turn", "role", "text")
+from tuneloom.operators.ordering import SLICE, Ordering
 
 
 def render_pairs(
@@ -32,17 +30,34 @@ def render_requests(requests: DataFrame, template: ChatTemplate = DEFAULT_TEMPLA
     return requests.withColumn("prompt", template.prompt(F.coalesce("instruction", F.lit("")), "user_input"))
 
 
-def is_whole_turn() -> Column:
-    return F.col("turn").isNotNull() & F.col("role").isNotNull() & F.col("text").isNotNull()
-
-
-def gather_conversations(turns: DataFrame) -> DataFrame:
-    """Per `conv_id`: `n_messages` and the ordered `messages`, which are null if any turn has a gap.
+def render_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Per `conv_id`: `n_messages` and the `rendered` text, which is null if any turn has a gap.
 
-    A conversation becomes one value, so it has to fit in one row. One with a gap is only counted.
+    A very long conversation is sorted and rendered in slices, by many tasks. Only the finished parts
+    meet, because the result is one value; Spark limits that to 2 GB.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
-    messages = F.transform(in_order, lambda row: F.struct(row["role"].alias("role"), row["text"].alias("content")))
-    return turns.groupBy("conv_id").agg(
-        F.count("*").alias("n_messages"), F.when(F.bool_and(is_whole_turn()), messages).alias("messages")
+    ordering = Ordering.of(turns, ["conv_id"], ["turn"])
+    rendered_turns = F.transform(turns_in_order(), lambda row: template.turn(row["role"], row["content"]))
+    parts = (
+        ordering.sliced(turns)
+        .groupBy("conv_id", SLICE)
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.when(F.bool_and(is_whole_turn()), F.array_join(rendered_turns, "")).alias("text"),
+        )
     )
+    if ordering.cuts:
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct(SLICE, "text")))["text"], "")
+        parts = parts.groupBy("conv_id").agg(
+            F.sum("n_messages").alias("n_messages"), F.when(F.count("text") == F.count("*"), joined).alias("text")
+        )
+    return parts.select("conv_id", "n_messages", F.concat(F.lit(template.begin), "text").alias("rendered"))
+
+
+def turns_in_order() -> Column:
+    """Aggregate: a bounded group of turns as a sorted list of `turn`, `role` and `content`."""
+    return F.sort_array(F.collect_list(F.struct("turn", "role", F.col("text").alias("content"))))
+
+
+def is_whole_turn() -> Column:
+    return F.col("turn").isNotNull() & F.col("role").isNotNull() & F.col("text").isNotNull()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.functions.columns import is_among
 from tuneloom.functions.numbers import QUARTILES, named_quartiles
 
 # 2**15 registers give a standard error of about 0.6%.
@@ -46,7 +47,7 @@ def frequent_values(rows: DataFrame, value: str, min_share: float = 0.002) -> Da
     """
     present = rows.where(F.col(value).isNotNull()).select(value, F.xxhash64(value).alias("digest"))
     candidates = present.freqItems(["digest"], min_share / 2).first()[0]
-    counts = present.groupBy(F.when(F.col("digest").isin(candidates), F.col(value)).alias(value)).count()
+    counts = present.groupBy(F.when(is_among("digest", candidates), F.col(value)).alias(value)).count()
     # The null group holds all other rows, so the counts add up to the size of the table.
     total = counts.agg(F.sum("count")).scalar()
     frequent = counts.where(F.when(F.col("count") >= total * min_share, F.col(value)).isNotNull())

@@ -12,7 +12,7 @@ from tuneloom.functions.chat import DEFAULT_TEMPLATE, ChatTemplate
 from tuneloom.functions.tokens import labels_where
 from tuneloom.models.lists import cut_to, row_of_each_value
 from tuneloom.models.tokenizers import Tokenizer
-from tuneloom.operators.rendering import TURN_ORDER, gather_conversations, is_whole_turn
+from tuneloom.operators.rendering import is_whole_turn, turns_in_order
 from tuneloom.sources.scratch import ship_package
 
 _TOKEN_COLUMNS = {"input_ids": "array<bigint>", "starts": "array<int>", "n_tokens": "int"}
@@ -87,12 +87,14 @@ def label_conversations(
     shortest_turn = max(len(template.header("") + template.end_of_turn), 1)
     turns_that_matter = max_tokens * tokenizer.longest_piece // shortest_turn + 1
     # A turn with a gap sorts first, so that it disqualifies its conversation wherever it stands.
-    in_order = Window.partitionBy("conv_id").orderBy(is_whole_turn(), *TURN_ORDER)
-    opening = turns.withColumn("_turn_no", F.row_number().over(in_order)).where(F.col("_turn_no") <= turns_that_matter)
+    turn_no = F.row_number().over(Window.partitionBy("conv_id").orderBy(is_whole_turn(), "turn", "role", "text"))
     rendered = (
-        gather_conversations(opening)
-        .where(F.col("messages").isNotNull())
-        .select("conv_id", template.render("messages").alias("text"), template.response_edges("messages").alias("edges"))
+        turns.withColumn("turn_no", turn_no)
+        .where(F.col("turn_no") <= turns_that_matter)
+        .groupBy("conv_id")
+        .agg(turns_in_order().alias("messages"), F.bool_and(is_whole_turn()).alias("is_whole"))
+        .where("is_whole")
+        .withColumns({"text": template.render("messages"), "edges": template.response_edges("messages")})
     )
 
     def in_response(start: Column) -> Column:

@@ -12,7 +12,7 @@ from tuneloom.defaults import PATIENCE, WHISKER
 from tuneloom.functions.numbers import fence_columns, is_finite
 from tuneloom.operators.joins import join_group_facts
 from tuneloom.operators.ordering import SLICE, Ordering, max_before, min_before, rows_before, with_position
-from tuneloom.operators.quantiles import exact_quartiles
+from tuneloom.operators.quantiles import with_group_quartiles
 from tuneloom.operators.sketches import approx_quartiles
 from tuneloom.sources.scratch import checkpoint
 from tuneloom.validation import require_positive
@@ -158,15 +158,10 @@ def spikes(log: DataFrame, whisker: float = WHISKER) -> DataFrame:
     ordering = Ordering.of(log, ["run_id"], ["step"])
     finite = is_finite("loss")
     points = ordering.measure(training_points(log), earlier=max_before(F.when(finite, F.struct("step", "loss"))))
-    rise = F.when(finite, F.col("loss") - F.col("earlier.loss"))
-    points = checkpoint(points.select("run_id", "step", "loss", rise.alias("rise")))
-
-    rises = points.where(F.col("rise").isNotNull())
-    boxes = exact_quartiles(rises.withColumnRenamed("rise", "value"), ["run_id"])
-    fences = checkpoint(boxes.withColumns(fence_columns(whisker)).select("run_id", "n", "upper_fence"))
-    judged = join_group_facts(rises, fences, "run_id", size="n", spread_by="step")
-    jumps = judged.where(F.col("rise") - F.col("upper_fence") > _SPIKE_TOLERANCE).select(*points.columns)
-    return jumps.withColumn("kind", F.lit("jump")).union(points.where(~finite).withColumn("kind", F.lit("not_finite")))
+    points = points.withColumn("rise", F.when(finite, F.col("loss") - F.col("earlier.loss")))
+    fenced = with_group_quartiles(points, ordering, "rise").withColumns(fence_columns(whisker))
+    kind = F.when(~finite, "not_finite").when(F.col("rise") - F.col("upper_fence") > _SPIKE_TOLERANCE, "jump")
+    return fenced.select("run_id", "step", "loss", "rise", kind.alias("kind")).where(F.col("kind").isNotNull())
 
 
 def loss_bands(runs: DataFrame, log: DataFrame, rank_error: float = 0.01) -> DataFrame:

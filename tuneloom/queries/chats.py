@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tuneloom.functions.chat import DEFAULT_TEMPLATE, first_reply, last_reply, marker_count
+from tuneloom.functions.chat import first_reply, last_reply, marker_count
 from tuneloom.operators.ordering import row_at
-from tuneloom.operators.rendering import gather_conversations, render_pairs, render_requests
+from tuneloom.operators.rendering import render_pairs, render_requests, render_turns
 from tuneloom.operators.replies import profile_replies, side_by_side
 from tuneloom.operators.tokenizing import decode
 from tuneloom.queries.inputs import load_tokenizer
@@ -29,8 +29,7 @@ def rendered_row_at(spark: SparkSession, data_dir: str, position: int = 3) -> Da
 
 def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render whole conversations, whatever the number and order of their roles."""
-    conversations = gather_conversations(read_table(spark, data_dir, "conversations"))
-    return conversations.select("conv_id", "n_messages", DEFAULT_TEMPLATE.render("messages").alias("rendered"))
+    return render_turns(read_table(spark, data_dir, "conversations"))
 
 
 def render_generation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:

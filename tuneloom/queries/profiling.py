@@ -30,7 +30,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each column's type and missing values, before and after removing repeated questions."""
-    return profiling.profile_columns(read_table(spark, data_dir, "qa_pairs"))
+    return profiling.profile_columns(read_raw_pairs(spark, table_path(data_dir, "qa_pairs")))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:

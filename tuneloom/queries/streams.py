@@ -7,8 +7,9 @@ from tuneloom.functions.text import word_count
 from tuneloom.operators.clipping import fit_length_fences
 from tuneloom.operators.generation import Responder
 from tuneloom.queries.inputs import load_models, load_tokenizer
+from tuneloom.sources.parquet import spread
 from tuneloom.sources.scratch import scratch_path
-from tuneloom.sources.tables import SCHEMAS, read_spread, table_path
+from tuneloom.sources.tables import SCHEMAS, read_spread, read_table, table_path
 from tuneloom.streaming import pairs, requests, training_logs
 from tuneloom.streaming.runner import JobFolder, arriving_files
 
@@ -22,18 +23,18 @@ def stream_chat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving pairs to chat files, filtered by fences fitted on the dataset's training split."""
     training = read_spread(spark, data_dir, "qa_dataset").where(F.col("split_name") == "train")
     fences = fit_length_fences(training.select(word_count("answer").alias("a_len")), ["a_len"])
-    return pairs.export_chats(_arriving(spark, data_dir, "qa_pairs"), _folder(spark), fences["a_len"]).wait()
+    return pairs.export_chats(_arriving_spread(spark, data_dir, "qa_pairs"), _folder(spark), fences["a_len"]).wait()
 
 
 def stream_csv_to_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving CSV records into labelled token rows."""
-    records = _arriving(spark, data_dir, "csv_records")
+    records = _arriving_spread(spark, data_dir, "csv_records")
     return pairs.tokenize_records(records, _folder(spark), load_tokenizer(spark, data_dir)).wait()
 
 
 def stream_intake_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch arriving pairs, day by day, for missing values and short answers."""
-    return pairs.profile_intake(_arriving(spark, data_dir, "qa_pairs"), _folder(spark)).wait()
+    return pairs.profile_intake(_arriving_spread(spark, data_dir, "qa_pairs"), _folder(spark)).wait()
 
 
 def stream_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +57,9 @@ def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return arriving_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def _arriving_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(_arriving(spark, data_dir, name), scan=read_table(spark, data_dir, name))
+
+
 def _folder(spark: SparkSession) -> JobFolder:
     return JobFolder(scratch_path(spark, "stream"))

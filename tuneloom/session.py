@@ -1,5 +1,8 @@
 """The Spark session of the command line, and the session settings that size distributed work."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 #: Groups of up to this many rows are left to one task; larger ones are sliced or salted.
@@ -22,6 +25,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the duration of the block, those settings that the session has not chosen itself."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -14,6 +14,7 @@ from tuneloom.validation import require_columns
 
 # Spark numbers part files with five digits; more files than this would not sort by name.
 _MAX_ORDERED_FILES = 100_000
+_PLENTY_OF_ROW_GROUPS = 64
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
@@ -21,14 +22,15 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None)
     rows.write.parquet(folder, partitionBy=partition_by)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a Parquet scan over all cores before costly per-row work, if its files cannot.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows read from Parquet over all cores before costly per-row work, if their files cannot.
 
     A scan is never split finer than its row groups. Tables of any real size have plenty and are
-    returned as they are, without a shuffle.
+    returned as they are, without a shuffle. For a stream, `scan` is a batch read of the same files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if files.has_row_groups(scan, cores // 2) else scan.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(cores // 2, _PLENTY_OF_ROW_GROUPS)
+    return rows if files.has_row_groups(rows if scan is None else scan, wanted) else rows.repartition(cores)
 
 
 def write_in_order(rows: DataFrame, folder: str, order: str) -> None:

@@ -10,6 +10,7 @@ from weakref import WeakKeyDictionary, WeakSet
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tuneloom.session import is_local
 from tuneloom.sources import files
 
 _session_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
@@ -18,11 +19,10 @@ _shipped: WeakSet[SparkContext] = WeakSet()
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -6,12 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tuneloom.session import is_local, unless_set
 from tuneloom.sources import files
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.validation import require_paths
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No key is ever forgotten, so state goes to disk rather than the heap, and a batch saves only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
@@ -65,20 +72,14 @@ class JobFolder:
         return RunningJob([query], lambda: rows.sparkSession.read.load(path, file_format, rows.schema))
 
     def upsert(self, aggregated: DataFrame, name: str, keys: list[str]) -> RunningJob:
-        """Keep a streaming aggregate in the table `name`. Each batch writes only the keys it changed.
-
-        No key is ever forgotten, so the state goes to RocksDB rather than the heap, unless the session
-        has chosen a state store itself.
-        """
-        spark = aggregated.sparkSession
+        """Keep a streaming aggregate in the table `name`. Each batch writes only the keys it changed."""
+        spark, settings = aggregated.sparkSession, dict(_STATE_SETTINGS)
+        if is_local(spark):
+            # Spark never merges state partitions, and its default of 200 would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         table = self.table(spark, name, aggregated.schema.toNullable().toDDL(), keys)
-        chosen = spark.conf.get(_STATE_STORE, None)
-        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-        try:
+        with unless_set(spark, settings):
             return RunningJob([self.for_each_batch(aggregated, name, table.upsert)], table.read)
-        finally:
-            if chosen is None:
-                spark.conf.unset(_STATE_STORE)
 
     def for_each_batch(self, rows: DataFrame, name: str, action: Callable[[DataFrame], None]) -> StreamingQuery:
         """Call `action` on the new or changed rows of each batch. After a stop it may see a batch again."""
