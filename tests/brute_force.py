@@ -35,7 +35,9 @@ def losses(ids: Sequence[int], logits: Logits, vocabulary: Sequence[int]) -> lis
     ]
 
 
-def choices(before: int, logits: Logits, vocabulary: Sequence[int], temperature: float, top_p: float) -> dict[int, float]:
+def choices(
+    before: int, logits: Logits, vocabulary: Sequence[int], temperature: float, top_p: float
+) -> dict[int, float]:
     """The probability of each token that may be drawn after `before`."""
     weights = {token: math.exp(logits.get((before, token), 0) / temperature) for token in vocabulary}
     kept, held, wanted = {}, 0.0, (top_p - 1e-9) * sum(weights.values())

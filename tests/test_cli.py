@@ -32,7 +32,7 @@ def vocab(spark, tmp_path):
 
 def test_the_prepared_csv_feeds_the_packing_job(spark, run, raw, vocab, tmp_path):
     run("prepare", input=raw, train=tmp_path / "train", val=tmp_path / "val", csv=tmp_path / "csv")
-    folder = run("pack", input=run("locate", output=tmp_path / "csv"), vocab=vocab, output=tmp_path / "packed")
+    folder = run("pack", input=run("locate", output=tmp_path / "csv"), tokenizer=vocab, output=tmp_path / "packed")
     assert sum(len(lengths) for (lengths,) in tuples(spark.read.parquet(f"{folder}/packs"), "seq_lengths")) == 10
 
 
@@ -57,6 +57,11 @@ def test_a_named_query_can_be_published(spark, run, sample_dir, tmp_path):
     assert spark.read.parquet(run("query", "head_rows", data=sample_dir, output=tmp_path)).count() == 5
 
 
+def test_a_streaming_command_ends_when_it_has_caught_up(run, tmp_path):
+    write_file(tmp_path / "log" / "0.parquet", [(1, 7, 10, None, 2.5, None)], SCHEMAS["train_log"])
+    assert "2.5|" in run("stream-curves", input=tmp_path / "log", output=tmp_path / "job")
+
+
 def test_a_missing_path_is_a_usage_error():
     with pytest.raises(SystemExit):
         main(["prepare", "--input", "raw.parquet"])

@@ -67,7 +67,12 @@ def test_csv_files_are_read_by_their_header(spark, tmp_path):
 
 def test_splits_are_found_in_common_folder_layouts(spark, tmp_path):
     root = tmp_path / "my data"
-    layout = {"train.jsonl": "train", "data/dev-00001-of-00002.json": "dev", "test/deep/0.json": "test", "v1.2.json": "v1.2"}
+    layout = {
+        "train.jsonl": "train",
+        "data/dev-00001-of-00002.json": "dev",
+        "test/deep/0.json": "test",
+        "v1.2.json": "v1.2",
+    }
     for pair_id, name in enumerate([*layout, "README.md"]):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text(json.dumps({"pair_id": pair_id, "question": "q", "answer": "a"}))
@@ -138,5 +143,6 @@ def test_callers_functions_may_return_any_declared_type(spark):
     rows = frame(spark, [(2**62 + 1, "a b"), (None, None)], "id bigint, text string")
     assert tuples(apply_to_values(rows, "text", str.split, "array<string>")) == [(None, None), (2**62 + 1, ["a", "b"])]
     assert tuples(apply_to_values(rows, "text", repr, "string", skip_nulls=False), "text") == [("'a b'",), ("None",)]
-    changed = apply_to_rows(rows, lambda row: {"text": bool(row["text"]), "pair": (row["id"], 0.5)}, "text boolean, pair struct<a bigint, b double>")
+    returns = "text boolean, pair struct<a bigint, b double>"
+    changed = apply_to_rows(rows, lambda row: {"text": bool(row["text"]), "pair": (row["id"], 0.5)}, returns)
     assert tuples(changed) == [(None, False, (None, 0.5)), (2**62 + 1, True, (2**62 + 1, 0.5))]

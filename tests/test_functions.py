@@ -37,13 +37,16 @@ def test_exactly_the_whitespace_characters_separate_words(spark):
 @settings(max_examples=5)
 @given(st.lists(AWKWARD, min_size=100, max_size=200))
 def test_text_functions_match_python(spark, texts):
-    functions = [text.trim, text.strip_tags, text.newlines_to_space, text.remove_newlines, text.word_count]
-    found = evaluate(spark, [*texts, None], "string", *[function("value") for function in functions])
-    expected = [
-        (t.strip(), re.sub("<[^>\n]*>", "", t), " ".join(t.split("\n")).strip(), "".join(t.split("\n")).strip(), len(t.split()))
-        for t in texts
-    ]
-    assert found == [*expected, (None,) * 5]
+    in_python = {
+        text.trim: str.strip,
+        text.strip_tags: lambda value: re.sub("<[^>\n]*>", "", value),
+        text.newlines_to_space: lambda value: " ".join(value.split("\n")).strip(),
+        text.remove_newlines: lambda value: "".join(value.split("\n")).strip(),
+        text.word_count: lambda value: len(value.split()),
+    }
+    found = evaluate(spark, [*texts, None], "string", *[function("value") for function in in_python])
+    assert found[:-1] == [tuple(function(value) for function in in_python.values()) for value in texts]
+    assert set(found[-1]) == {None}
 
 
 def test_a_long_line_of_unclosed_tags_stays_as_it_is(spark):
@@ -93,7 +96,8 @@ def test_a_message_with_a_gap_voids_the_whole_rendering(spark):
 
 
 def test_a_response_lasts_until_the_next_user_header(spark):
-    chat = [("system", "s"), ("user", "[assistant]"), ("assistant", "a"), ("tool", "t"), ("user", "u"), ("assistant", "b")]
+    roles = ["system", "user", "assistant", "tool", "user", "assistant"]
+    chat = list(zip(roles, ["s", "[assistant]", "a", "t", "u", "b"]))
     expressions = BRACKETS.render(F.col("value")), BRACKETS.response_edges("value")
     [(rendered, (start, end, last_start))] = evaluate(spark, [chat], MESSAGES_TYPE, *expressions)
     assert (rendered[start:end], rendered[last_start:]) == ("a;[tool]t;", "b;")

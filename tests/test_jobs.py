@@ -86,7 +86,8 @@ def test_chat_files_are_complete_and_replaced_by_a_rerun(spark, tmp_path):
     schema = f"{RAW}, `asked.in` bigint, a_len double"
     for run, n_rows in enumerate([9, 5]):
         rows = [(number, f"<b>hỏi\n{number}</b>", FIVE_WORDS, 648, 0.5) for number in range(n_rows)]
-        done = prepare_chat_files(spark, write_file(tmp_path / f"{run}.parquet", rows, schema), *paths, {"asked.in": "month"})
+        source = write_file(tmp_path / f"{run}.parquet", rows, schema)
+        done = prepare_chat_files(spark, source, *paths, periods={"asked.in": "month"})
 
     train, val, table = (VersionedOutput(spark, path).current() for path in paths)
     assert (len(json_lines(train)), len(json_lines(val))) == (4, 1)
@@ -137,10 +138,13 @@ def test_the_labelled_dataset_matches_its_sql(spark, data_dir):
 
 def test_a_csv_file_becomes_text_packs_and_a_quarantine(spark, tmp_path):
     (tmp_path / "pairs.csv").write_text(f'{BOM}question,answer\nq,"a\nb"\nq,\nq,"cut', "utf-8")
-    built = dataset_jobs.build_packed_dataset(spark, str(tmp_path / "pairs.csv"), str(tmp_path / "out"), CHARACTERS, BRIEF)
+    paths = str(tmp_path / "pairs.csv"), str(tmp_path / "out")
+    built = dataset_jobs.build_packed_dataset(spark, *paths, CHARACTERS, BRIEF)
     text = "[system];[user]q;[assistant]a\nb;"
-    assert list(map(json.loads, json_lines(f"{built.folder}/text/split=test"))) == [{"question": "q", "answer": "a\nb", "text": text}]
-    assert tuples(built.packs, "split", "seq_lengths", "input_ids") == [("test", [len(text)], list(text.replace("\n", "\1").encode()))]
+    [line] = json_lines(f"{built.folder}/text/split=test")
+    assert json.loads(line) == {"question": "q", "answer": "a\nb", "text": text}
+    ids = [CHARACTERS.ids.get(character, 1) for character in text]
+    assert tuples(built.packs, "split", "seq_lengths", "input_ids") == [("test", [len(text)], ids)]
     assert tuples(spark.read.parquet(f"{built.folder}/quarantine"), "raw_text") == [("q,",), ('q,"cut',)]
 
 
@@ -160,7 +164,7 @@ def test_a_restart_reuses_finished_stages_and_a_change_reruns_later_ones(spark,
     clean = VersionedOutput(spark, str(tmp_path / "out" / "clean"))
 
     def run(settings=BRIEF):
-        return dataset_jobs.build_shards_from_raw(spark, str(tmp_path / "raw"), str(tmp_path / "out"), CHARACTERS, settings)
+        return dataset_jobs.build_shards_from_raw(spark, f"{tmp_path}/raw", f"{tmp_path}/out", CHARACTERS, settings)
 
     def example_ids(folder):
         return sorted(key for (keys,) in tuples(read_packs(spark, folder), "example_ids") for key in keys)
@@ -195,15 +199,16 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, tmp_path):
 def test_the_metrics_report_has_three_outputs(spark, tmp_path):
     log = frame(spark, [(1, 1, 10, None, 2.0, None), (2, 1, 10, None, 2.0, 3.0)], SCHEMAS["train_log"])
     folder = report_metrics(log, str(tmp_path))
-    found = [tuples(read_series(spark, f"{folder}/{name}"), "value") for name in ("train_loss", "eval_loss", "combined")]
-    assert found == [[(2.0,)], [(3.0,)], [(2.0,), (3.0,)]]
+    for name, values in {"train_loss": [(2.0,)], "eval_loss": [(3.0,)], "combined": [(2.0,), (3.0,)]}.items():
+        assert tuples(read_series(spark, f"{folder}/{name}"), "value") == values
 
 
 def test_backfilling_twice_changes_nothing_and_bad_states_are_set_aside(spark, tmp_path):
     history = '{"log_history": [{"step": 2, "eval_loss": 5}, {"step": 3, "loss": 6}]}'
     states = frame(spark, [(1, 1, NOON, history), (2, 1, NOON, history[:-1])], SCHEMAS["trainer_states"])
     entries = log_from_states(states, str(tmp_path / "bad"))
-    assert tuples(spark.read.parquet(VersionedOutput(spark, str(tmp_path / "bad")).current()), "state_json") == [(history[:-1],)]
+    quarantine = spark.read.parquet(VersionedOutput(spark, str(tmp_path / "bad")).current())
+    assert tuples(quarantine, "state_json") == [(history[:-1],)]
 
     table = CurveTable(spark, str(tmp_path / "curves"))
     for _ in range(2):

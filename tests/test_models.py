@@ -67,9 +67,9 @@ def test_a_stored_choice_table_draws_as_the_dense_model_does(spark, as_if_huge,
 
 def test_a_rerun_answers_only_requests_without_a_stored_reply(spark, tmp_path):
     rows = [request(1), request(1), request(2, None), request(3), request(4)]
-    first = tuples(answer_requests(frame(spark, rows[:3], REQUESTS), str(tmp_path), function_model(spark), TOKENIZER, SAMPLING))
-    silent = replace(SAMPLING, max_new_tokens=0)
-    second = answer_requests(frame(spark, rows, REQUESTS), str(tmp_path), function_model(spark), TOKENIZER, silent, 2)
+    job = str(tmp_path), function_model(spark), TOKENIZER
+    first = tuples(answer_requests(frame(spark, rows[:3], REQUESTS), *job, SAMPLING))
+    second = answer_requests(frame(spark, rows, REQUESTS), *job, replace(SAMPLING, max_new_tokens=0), instalments=2)
     assert first[0][2] != []
     assert tuples(second, "request_id", "new_ids") == [(1, first[0][2]), (3, []), (4, [])]
     assert tuples(ReplyStore(spark, str(tmp_path)).rejected.read(), "request_id") == [(2,)]
@@ -88,7 +88,8 @@ def test_batch_and_stream_give_the_same_lawful_replies(spark, data_dir):
     replies = tuples(models.batch_generate(spark, data_dir))
     assert replies == tuples(streams.stream_generate(spark, data_dir))
 
-    pieces = {row["token_id"]: "" if row["is_special"] else row["piece"] for row in sql_rows(data_dir, "FROM token_vocab")}
+    vocab = sql_rows(data_dir, "FROM token_vocab")
+    pieces = {row["token_id"]: "" if row["is_special"] else row["piece"] for row in vocab}
     weights = sql_rows(data_dir, "FROM model_weights WHERE model_name = 'tuned'")
     logits = {(row["prev_id"], row["next_id"]): row["logit"] for row in weights}
     allowed_after = cache(lambda token: brute_force.choices(token, logits, pieces, 0.7, 0.9))

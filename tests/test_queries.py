@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.helpers import assert_same_rows, plan_of, sql_rows
-from tuneloom.cli import named_queries
+from tuneloom.queries.catalog import named_queries
 
 QUERIES = named_queries()
 STATEMENTS = {

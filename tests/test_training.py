@@ -12,8 +12,10 @@ import pytest
 from tests import brute_force
 from tests.helpers import frame, tuples
 from tests.toy_model import LOGITS, TEMPLATE, TOKENS, table_model
+from tuneloom.models.adapters import adapted_model
 from tuneloom.models.training import Losses, Schedule, train
 from tuneloom.operators.packing import unpack_examples
+from tuneloom.operators.scoring import mean_loss
 from tuneloom.plans.datasets import DatasetSettings, read_packs
 from tuneloom.plans.training import finetune_on_csv, train_from_token_rows
 from tuneloom.sources.tables import SCHEMAS
@@ -97,10 +99,11 @@ def test_a_tuned_adapter_lowers_the_loss_on_the_test_split(spark, tmp_path):
     records = [f"{'ab' * (1 + number % 3)},{'cdefg' * (1 + number % 4)}" for number in range(40)]
     (tmp_path / "pairs.csv").write_text("\n".join(["question,answer", *records, "a,", 'a,"cut']))
     dataset, schedule = DatasetSettings("", TEMPLATE), Schedule(max_steps=4, eval_steps=2)
-    trained = finetune_on_csv(spark, str(tmp_path / "pairs.csv"), str(tmp_path), table_model(spark), dataset, schedule=schedule)
+    base = table_model(spark)
+    trained = finetune_on_csv(spark, str(tmp_path / "pairs.csv"), str(tmp_path), base, dataset, schedule=schedule)
 
     _, down, up = map(np.array, zip(*tuples(trained.model)))
-    tuned = {(before, token): LOGITS.get((before, token), 0) + down[before] @ up[token] for before in TOKENS for token in TOKENS}
+    tuned = {pair: LOGITS.get(pair, 0) + change for pair, change in np.ndenumerate(down @ up.T)}
     packs = read_packs(spark, VersionedOutput(spark, str(tmp_path / "dataset")).current() + "/packs")
     examples = unpack_examples(packs, "id", "split").collect()
     val, test = ([row.input_ids for row in examples if row.split == split] for split in ("val", "test"))
@@ -108,3 +111,7 @@ def test_a_tuned_adapter_lowers_the_loss_on_the_test_split(spark, tmp_path):
     assert logged[0] == pytest.approx(held_out_loss(val, LOGITS), rel=1e-5)
     assert logged[trained.best_step] == pytest.approx(held_out_loss(val, tuned), rel=1e-5)
     assert held_out_loss(test, tuned) < 0.8 * held_out_loss(test, LOGITS)
+
+    test_rows = frame(spark, [(ids,) for ids in test], "input_ids array<bigint>")
+    scored = mean_loss(test_rows, adapted_model(base, trained.model)).first()
+    assert scored.eval_loss == pytest.approx(held_out_loss(test, tuned))

@@ -6,7 +6,8 @@ their own contexts and Spark sums it; only the adapter, whose size the vocabular
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.defaults import TRAINING_SEED
-from tuneloom.models.lists import row_of_each_value, to_lists
+from tuneloom.models.function_model import Forward, FunctionModel
+from tuneloom.models.lists import from_matrix, row_of_each_value, to_matrix
 from tuneloom.models.table_model import TableModel
 from tuneloom.models.tokenizers import collect_vocabulary
 from tuneloom.models.training import Losses
 from tuneloom.sources.parquet import write_parquet
 from tuneloom.sources.scratch import checkpoint, ship_package
+from tuneloom.sources.task_table import TaskTable
 
-# The dense logits that a task holds at a time.
-_BLOCK_CELLS = 1 << 21
+#: The adapter goes to every task at every step, so its size is checked: 256 MB at most.
+MAX_ADAPTER_NUMBERS = 1 << 25
+
+# The dense logits that a task holds at a time, and the least number that is worth a task.
+_BLOCK_CELLS, _TASK_CELLS = 1 << 20, 1 << 22
 # Adam's decay rates for the mean and the square of the gradient, and its guard against division by zero.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 
 
 @dataclass(frozen=True)
 class AdapterSettings:
-    """The adapter's rank, and AdamW with a rate that warms up and then falls linearly to zero."""
+    """The adapter's rank, and the settings of its AdamW optimizer."""
 
     rank: int = 16
     learning_rate: float = 0.1
@@ -37,92 +43,125 @@ class AdapterSettings:
     weight_decay: float = 0.01
     seed: int = TRAINING_SEED
 
+    def rate_at(self, step: int, max_steps: int) -> float:
+        """The rate rises during the warm-up and then falls linearly towards zero."""
+        rising = step / max(self.warmup_steps, 1)
+        falling = (max_steps + 1 - step) / max(max_steps + 1 - self.warmup_steps, 1)
+        return self.learning_rate * min(rising, falling)
 
-@dataclass
-class AdapterLearner:
-    """Learns from `counts` of token pairs. Pairs with an id outside the vocabulary are left out.
 
-    The state is an array of shape (4, tokens, 2 * rank): each token's `down` and `up` vectors side by
-    side, the gradient there, and Adam's two running averages.
-    """
+class _State(NamedTuple):
+    """Per token, `down` and `up` side by side; the gradient there; and Adam's two running averages."""
+
+    adapter: np.ndarray
+    gradient: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+
 
-    counts: DataFrame
-    base: TableModel
-    max_steps: int
-    settings: AdapterSettings = AdapterSettings()
+class AdapterLearner:
+    """Learns from `counts` of token pairs. Pairs with an id outside the vocabulary are left out."""
+
+    def __init__(self, counts: DataFrame, base: TableModel, max_steps: int, settings: AdapterSettings):
+        if len(base.token_ids) * 2 * settings.rank > MAX_ADAPTER_NUMBERS:
+            raise ValueError(f"an adapter of rank {settings.rank} is too large for this vocabulary")
+        self.spark = counts.sparkSession
+        self.token_ids = base.token_ids
+        self.max_steps = max_steps
+        self.settings = settings
+        self.contexts = checkpoint(_contexts(counts, base))
+        ship_package(self.spark)
 
     def start(self, folder: str) -> Losses:
-        rank = self.settings.rank
-        state = np.zeros((4, len(self._token_ids), 2 * rank))
+        shape = len(self.token_ids), self.settings.rank
+        down = np.random.default_rng(self.settings.seed).normal(0, self.settings.rank**-0.5, shape)
         # With `up` at zero, the adapted model begins equal to the base model.
-        state[0, :, :rank] = np.random.default_rng(self.settings.seed).normal(0, rank**-0.5, (state.shape[1], rank))
-        state[1], losses = self._gradient(state[0])
-        self._save(state, folder)
+        adapter = np.hstack([down, np.zeros(shape)])
+        gradient, losses = self._gradient(adapter)
+        self._save(_State(adapter, gradient, np.zeros_like(adapter), np.zeros_like(adapter)), folder)
         return losses
 
     def advance(self, previous: str, folder: str, steps: range) -> Losses:
-        state, settings = self._load(previous), self.settings
-        adapter, gradient, mean, square = state
+        adapter, gradient, mean, square = self._load(previous)
         for step in steps:
-            remaining = (self.max_steps + 1 - step) / max(self.max_steps + 1 - settings.warmup_steps, 1)
-            rate = settings.learning_rate * min(step / max(settings.warmup_steps, 1), remaining)
-            mean += (1 - _BETA_1) * (gradient - mean)
-            square += (1 - _BETA_2) * (gradient**2 - square)
+            mean = _BETA_1 * mean + (1 - _BETA_1) * gradient
+            square = _BETA_2 * square + (1 - _BETA_2) * gradient**2
             direction = mean / (1 - _BETA_1**step) / (np.sqrt(square / (1 - _BETA_2**step)) + _EPSILON)
-            adapter -= rate * (direction + settings.weight_decay * adapter)
-            gradient[:], losses = self._gradient(adapter)
-        self._save(state, folder)
+            rate = self.settings.rate_at(step, self.max_steps)
+            adapter = adapter - rate * (direction + self.settings.weight_decay * adapter)
+            gradient, losses = self._gradient(adapter)
+        self._save(_State(adapter, gradient, mean, square), folder)
         return losses
 
     def export(self, folder: str) -> DataFrame:
         rank = self.settings.rank
-        down, up = F.slice("state", 1, rank), F.slice("state", rank + 1, rank)
+        down, up = F.slice("adapter", 1, rank), F.slice("adapter", rank + 1, rank)
         return self._read(folder).select("token_id", down.alias("down"), up.alias("up"))
 
-    @cached_property
-    def _token_ids(self) -> np.ndarray:
-        return collect_vocabulary(self.base.vocab.select("token_id"))["token_id"].to_numpy()
-
-    @cached_property
-    def _contexts(self) -> DataFrame:
-        """One row per token that occurs as a context, with lists of at most one entry per follower."""
-        ship_package(self.counts.sparkSession)
-        pairs = self.counts.join(self.base.weights.drop("model_name"), ["prev_id", "next_id"], "full").fillna(0)
-        for side in ("prev_id", "next_id"):
-            pairs = pairs.join(self.base.vocab.select(F.col("token_id").alias(side)), side, "semi")
-        n_tasks = min(-(-len(self._token_ids) ** 2 // _BLOCK_CELLS), pairs.sparkSession.sparkContext.defaultParallelism)
-        contexts = pairs.repartition(n_tasks, "prev_id").groupBy("prev_id").agg(
-            F.collect_list(F.struct("next_id", "logit", "n_train", "n_val")).alias("followers"),
-            F.sum(F.col("n_train") + F.col("n_val")).alias("n"),
-        )
-        return checkpoint(contexts.where(F.col("n") > 0))
-
     def _gradient(self, adapter: np.ndarray) -> tuple[np.ndarray, Losses]:
         """The gradient of the mean training loss, and both losses, in one pass over the contexts."""
-        parts = self._contexts.mapInArrow(
-            partial(_task_sums, self._token_ids, adapter), "place bigint, sums array<double>"
-        )
-        width = adapter.shape[1] + 4
-        added = F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(width))})")
+        parts = self.contexts.mapInArrow(partial(_task_sums, self.token_ids, adapter), "place long, sums array<double>")
+        sums = np.zeros((len(adapter), adapter.shape[1] + 4))
+        added = F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(sums.shape[1]))})")
         found = parts.groupBy("place").agg(added.alias("sums")).toArrow()
-        sums = np.zeros((len(adapter), width))
-        sums[found["place"].to_numpy()] = found["sums"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        sums[found["place"].to_numpy()] = to_matrix(found["sums"], sums.shape[1])
         train_nll, n_train, val_nll, n_val = sums[:, -4:].sum(axis=0).tolist()
         losses = Losses(train_nll / n_train if n_train else None, val_nll / n_val if n_val else None)
         return sums[:, :-4] / max(n_train, 1), losses
 
-    def _save(self, state: np.ndarray, folder: str) -> None:
-        per_token = np.hstack(state)
-        lists = to_lists(per_token.ravel(), np.full(len(per_token), per_token.shape[1]))
-        rows = self.counts.sparkSession.createDataFrame(pa.table({"token_id": self._token_ids, "state": lists}))
-        write_parquet(rows.coalesce(1), folder)
+    def _save(self, state: _State, folder: str) -> None:
+        columns = {name: from_matrix(part) for name, part in state._asdict().items()}
+        write_parquet(self.spark.createDataFrame(pa.table({"token_id": self.token_ids, **columns})).coalesce(1), folder)
 
     def _read(self, folder: str) -> DataFrame:
-        return self.counts.sparkSession.read.schema("token_id bigint, state array<double>").parquet(folder)
-
-    def _load(self, folder: str) -> np.ndarray:
-        values = collect_vocabulary(self._read(folder))["state"].combine_chunks().flatten().to_numpy()
-        return values.reshape(len(self._token_ids), 4, -1).transpose(1, 0, 2).copy()
+        schema = ", ".join(["token_id bigint", *[f"{name} array<double>" for name in _State._fields]])
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def _load(self, folder: str) -> _State:
+        stored = collect_vocabulary(self._read(folder))
+        return _State(*[to_matrix(stored[name], 2 * self.settings.rank) for name in _State._fields])
+
+
+def adapted_model(base: TableModel, adapter: DataFrame, name: str = "adapted") -> FunctionModel:
+    """`base` with a saved adapter of `token_id, down, up`, ready for evaluation and generation."""
+    saved = collect_vocabulary(adapter)
+    if not saved["token_id"].to_pylist() == base.token_ids.tolist() == list(range(len(saved))):
+        raise ValueError("the adapter and its base model need the same token ids, numbered from 0 without gaps")
+    down, up = (to_matrix(saved[part], len(saved[part][0])) for part in ("down", "up"))
+    weights = TaskTable.of(base.logits().where(F.col("next_id").between(0, len(saved) - 1)))
+
+    def load() -> Forward:
+        prev_ids, next_ids, listed = (part.to_numpy() for part in weights.read().sort_by("prev_id").columns)
+        starts = np.searchsorted(prev_ids, np.arange(len(down) + 1))
+
+        def forward(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+            logits = down[ids[places]] @ up.T
+            for row, token in zip(logits, ids[places]):
+                followers = slice(starts[token], starts[token + 1])
+                row[next_ids[followers]] += listed[followers]
+            return logits
+
+        return forward
+
+    return FunctionModel(name, load)
+
+
+def _contexts(counts: DataFrame, base: TableModel) -> DataFrame:
+    """One row per token that occurs as a context, listing at most one entry per token of the vocabulary."""
+    pairs = counts.join(base.logits(), ["prev_id", "next_id"], "full").fillna(0)
+    for side in ("prev_id", "next_id"):
+        pairs = pairs.join(base.vocab.select(F.col("token_id").alias(side)), side, "semi")
+    # These rows are few but costly, so their number of tasks is not left to their size in bytes.
+    n_tasks = min(len(base.token_ids) ** 2 // _TASK_CELLS + 1, pairs.sparkSession.sparkContext.defaultParallelism)
+    return (
+        pairs.repartition(n_tasks, "prev_id")
+        .groupBy("prev_id")
+        .agg(
+            F.collect_list(F.struct("next_id", "logit", "n_train", "n_val")).alias("followers"),
+            F.sum(F.col("n_train") + F.col("n_val")).alias("n"),
+        )
+        .where(F.col("n") > 0)
+    )
 
 
 def _task_sums(
@@ -153,5 +192,4 @@ def _task_sums(
         weights[cells] -= n_train
         sums[contexts, :rank] = weights @ up
         sums[:, rank : 2 * rank] += weights.T @ down[contexts]
-    lists = to_lists(sums.ravel(), np.full(len(sums), sums.shape[1]))
-    yield pa.record_batch({"place": np.arange(len(sums)), "sums": lists})
+    yield pa.record_batch({"place": np.arange(len(sums)), "sums": from_matrix(sums)})

@@ -38,3 +38,11 @@ def join_lists(first: pa.ListArray, second: pa.ListArray) -> pa.ListArray:
     rows = np.concatenate([row_of_each_value(first), row_of_each_value(second)])
     values = np.concatenate([first.flatten().to_numpy(), second.flatten().to_numpy()])
     return group_by_row(rows, values, len(first))
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def to_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)

@@ -4,23 +4,21 @@ Token b follows token a with probability exp(logit(a, b)) over the sum of that f
 A pair that is not listed has logit 0.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloom.defaults import IGNORED_LABEL
-from tuneloom.models.base import TOP_P_TOLERANCE, Picker, Sampler
-from tuneloom.models.tokenizers import collect_vocabulary
+from tuneloom.models.base import Sampler
+from tuneloom.models.table_sampler import TableSampler
+from tuneloom.models.tokenizers import VocabularyTokenizer
 from tuneloom.session import broadcast_rows
-from tuneloom.sources.scratch import stage
+
+_PAIR = ["prev_id", "next_id"]
 
 
 def adjacent_pairs(examples: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -61,152 +59,70 @@ def with_log_normalizer(weights: DataFrame, context: Sequence[str], vocabulary_s
     )
 
 
-def _fits_32_bits() -> Column:
-    return (F.min(F.least("prev_id", "next_id")) >= -(2**31)) & (F.max(F.greatest("prev_id", "next_id")) < 2**31)
-
-
 @dataclass(frozen=True)
 class TableModel:
-    """All models of a `weights` table, over the tokens of a `vocab` table."""
+    """All models of a `weights` table, over the tokens of a `vocab` table; `name` if there is only one."""
 
     weights: DataFrame
     vocab: DataFrame
+    name: str | None = None
 
     def named(self, name: str) -> "TableModel":
         """Only the model with this name."""
-        return TableModel(self.weights.where(F.col("model_name") == name), self.vocab)
+        return TableModel(self.weights.where(F.col("model_name") == name), self.vocab, name)
+
+    @cached_property
+    def tokenizer(self) -> VocabularyTokenizer:
+        return VocabularyTokenizer.from_table(self.vocab)
+
+    @cached_property
+    def token_ids(self) -> np.ndarray:
+        """The ids of the vocabulary, in rising order."""
+        return np.array(sorted(self.tokenizer.ids.values()), np.int64)
+
+    def logits(self) -> DataFrame:
+        """`prev_id, next_id, logit` of the one model that this stands for."""
+        if self.name is None and self.weights.select("model_name").distinct().count() > 1:
+            raise ValueError("the weights hold several models; choose one with named()")
+        return self.weights.select(*_PAIR, "logit")
+
+    def sampler(self, temperature: float, top_p: float) -> Sampler:
+        return TableSampler.of(self.logits(), self.token_ids, temperature, top_p)
 
     def total_losses(self, examples: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Score with every model in one pass, by joining token pairs with one column of logits per model."""
-        models = self.weights.groupBy("model_name").agg(F.count("*").alias("size"), _fits_32_bits().alias("narrow"))
-        models, vocabulary_size = models.collect(), self.vocab.count()
+        """Score with every model in one pass, by joining token pairs with a list of all models' logits."""
+        narrow = (F.min(F.least(*_PAIR)) >= -(2**31)) & (F.max(F.greatest(*_PAIR)) < 2**31)
+        models = self.weights.groupBy("model_name").agg(F.count("*").alias("size"), narrow.alias("narrow")).collect()
         names = [model.model_name for model in models]
         # Spark packs two 32-bit keys into one, which halves the cost of a lookup. Wider ids match nothing.
         key_type = "int" if all(model.narrow for model in models) else "bigint"
-        keys = {name: F.col(name).try_cast(key_type) for name in ("prev_id", "next_id")}
-
-        def per_model(rows: DataFrame, grouping: list[str], value: str) -> DataFrame:
-            columns = [F.max(F.when(F.col("model_name") == name, F.col(value))) for name in names]
-            return rows.groupBy(*grouping).agg(F.array(*columns).alias(value))
+        keys = {name: F.col(name).try_cast(key_type) for name in _PAIR}
 
-        weights = with_vocabulary_flag(self.weights, self.vocab).withColumns(keys).repartition("prev_id")
-        normalized = with_log_normalizer(weights, ["model_name", "prev_id"], vocabulary_size)
-        normalizers = per_model(normalized, ["prev_id"], "log_z")
-        logits = per_model(self.weights.withColumns(keys), list(keys), "logit")
+        flagged = with_vocabulary_flag(self.weights, self.vocab).withColumns(keys).repartition("prev_id")
+        normalized = with_log_normalizer(flagged, ["model_name", "prev_id"], len(self.token_ids))
+        normalizers = _listed_by_model(normalized, ["prev_id"], "log_z", names)
+        logits = _listed_by_model(self.weights.withColumns(keys), _PAIR, "logit", names)
 
-        counts = {"opens": (F.zeroifnull("place") == 0).cast("long"), "n": F.col("next_id").isNotNull().cast("long")}
-        pairs = adjacent_pairs(examples, by).withColumns({**counts, **keys})
+        counts = {"n_examples": F.zeroifnull("place") == 0, "n_targets": F.col("next_id").isNotNull()}
+        pairs = adjacent_pairs(examples, by).withColumns({name: flag.cast("long") for name, flag in counts.items()})
+        pairs, totals = pairs.withColumns(keys), [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
         if len(names) * sum(model.size for model in models) <= broadcast_rows(examples.sparkSession):
             logits, normalizers = F.broadcast(logits), F.broadcast(normalizers)
         else:
-            # The joins will shuffle, so repeats of a pair are counted first.
-            pairs = pairs.groupBy(*by, *keys).agg(*[F.sum(name).alias(name) for name in counts])
-
-        def loss(place: int) -> Column:
-            log_z = F.coalesce(F.get("log_z", place), F.log(F.lit(vocabulary_size)))
-            nll = F.sum(F.col("n") * (log_z - F.zeroifnull(F.get("logit", place))))
-            return F.struct(F.lit(names[place]), F.zeroifnull(nll))
-
-        totals = (
-            pairs.join(logits, ["prev_id", "next_id"], "left")
-            .join(normalizers, "prev_id", "left")
-            .groupBy(*by)
-            .agg(
-                F.zeroifnull(F.sum("opens")).alias("n_examples"),
-                F.zeroifnull(F.sum("n")).alias("n_targets"),
-                F.array(*map(loss, range(len(names)))).cast("array<struct<model_name string, nll double>>").alias("losses"),
-            )
-        )
-        return totals.select(*by, "n_examples", "n_targets", F.inline("losses"))
-
-    def sampler(self, temperature: float, top_p: float) -> Sampler:
-        """Work out every context's choices with Spark, once, so that drawing a token is a table lookup.
+            # The joins will shuffle, so a group's repeats of a pair are counted first.
+            pairs = pairs.groupBy(*by, *_PAIR).agg(*totals)
 
-        Small choice tables travel with the tasks. Large ones are fetched by each executor from storage.
-        """
-        if self.weights.select("model_name").distinct().count() > 1:
-            raise ValueError("the weights hold several models; choose one with named()")
-        spark = self.weights.sparkSession
-        token_ids = collect_vocabulary(self.vocab.select("token_id"))["token_id"].to_numpy()
-        choices = self._choices(token_ids, temperature, top_p)
-        source = choices.limit(broadcast_rows(spark) + 1).toArrow()
-        if len(source) > broadcast_rows(spark):
-            paths = stage(choices).inputFiles()
-            for path in paths:
-                spark.sparkContext.addFile(path)
-            source = [path.rsplit("/", 1)[-1] for path in paths]
-        return _TableSampler(source, token_ids, math.ceil((top_p - TOP_P_TOLERANCE) * len(token_ids)))
-
-    def _choices(self, token_ids: np.ndarray, temperature: float, top_p: float) -> DataFrame:
-        """Per `prev_id`, the runs of tokens that may be drawn.
-
-        A run is `size` tokens of equal probability `share` that stand together in the vocabulary from
-        place `first`; `low` is the probability of all runs before it. A listed token is a run of one,
-        and the unlisted tokens between two listed ones are a single run, which keeps the table sparse.
-        """
-        spark, n_tokens = self.weights.sparkSession, len(token_ids)
-        places = spark.createDataFrame(pa.table({"next_id": token_ids, "place": np.arange(n_tokens)}))
-        context = Window.partitionBy("prev_id")
-        by_place = context.orderBy("place")
-        likelier = context.orderBy(F.desc("logit"), "first").rowsBetween(Window.unboundedPreceding, -1)
-        place, size, weight = F.col("place"), F.col("size"), F.col("weight")
-
-        def run(first: Column, end: Column, logit: Column) -> Column:
-            return F.struct(first.alias("first"), (end - first).alias("size"), logit.alias("logit"))
-
-        runs = F.array(
-            run(F.when(F.lag(place).over(by_place).isNull(), 0).otherwise(place), place, F.lit(0.0)),
-            run(place, place + 1, F.col("logit")),
-            run(place + 1, F.lead(place, default=n_tokens).over(by_place), F.lit(0.0)),
-        )
-        wanted = (top_p - TOP_P_TOLERANCE) * F.sum(size * weight).over(context)
-        missing = F.col("wanted") - F.col("low")
-        kept = F.sum(size * weight).over(context)
-        return (
-            self.weights.join(places, "next_id")
-            .select("prev_id", runs.alias("runs"))
-            .select("prev_id", F.inline("runs"))
-            .where(size > 0)
-            .withColumn("weight", F.exp((F.col("logit") - F.max("logit").over(context)) / temperature))
-            .withColumns({"low": F.zeroifnull(F.sum(size * weight).over(likelier)), "wanted": wanted})
-            .where(missing > 0)
-            .withColumn("size", F.ceil(F.least(size, missing / weight)))
-            .select("prev_id", "first", "size", (F.col("low") / kept).alias("low"), (weight / kept).alias("share"))
-        )
+        def loss(number: int) -> Column:
+            log_z = F.coalesce(F.get("log_z", number), F.log(F.lit(len(self.token_ids))))
+            nll = F.sum(F.col("n_targets") * (log_z - F.zeroifnull(F.get("logit", number))))
+            return F.struct(F.lit(names[number]), F.zeroifnull(nll))
 
+        losses = F.array(*map(loss, range(len(names)))).cast("array<struct<model_name string, nll double>>")
+        scored = pairs.join(logits, _PAIR, "left").join(normalizers, "prev_id", "left")
+        return scored.groupBy(*by).agg(*totals, losses.alias("losses")).select(*by, *counts, F.inline("losses"))
 
-@dataclass
-class _TableSampler:
-    """`source` is the table of choices or the names of its files. Contexts without one are uniform."""
 
-    source: pa.Table | list[str]
-    token_ids: np.ndarray
-    uniform_choices: int
-
-    @cached_property
-    def _runs(self) -> dict[str, np.ndarray]:
-        table = self.source
-        if isinstance(table, list):
-            table = pa.concat_tables(pq.read_table(SparkFiles.get(name)) for name in table)
-        table = table.sort_by([("prev_id", "ascending"), ("low", "ascending")])
-        contexts, context_no = np.unique(table["prev_id"].to_numpy(), return_inverse=True)
-        # Context i owns the interval from i to i + 1. One more context serves all that are not listed.
-        return {
-            "contexts": contexts,
-            "low": np.append(context_no + table["low"].to_numpy(), len(contexts)),
-            "first": np.append(table["first"].to_numpy(), 0),
-            "size": np.append(table["size"].to_numpy(), self.uniform_choices),
-            "share": np.append(table["share"].to_numpy(), 1 / self.uniform_choices),
-        }
-
-    def begin(self, prompts: pa.ListArray) -> Picker:
-        return self._pick
-
-    def _pick(self, rows: np.ndarray, last: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        runs, contexts = self._runs, self._runs["contexts"]
-        context_no = np.searchsorted(contexts, last)
-        listed = np.searchsorted(contexts, last, side="right") > context_no
-        points = np.where(listed, context_no, len(contexts)) + draws
-        run = np.searchsorted(runs["low"], points, side="right") - 1
-        within = np.minimum((points - runs["low"][run]) / runs["share"][run], runs["size"][run] - 1)
-        return self.token_ids[runs["first"][run] + within.astype(np.int64)]
+def _listed_by_model(rows: DataFrame, keys: Sequence[str], value: str, names: Sequence[str]) -> DataFrame:
+    """Per key, `value` as a list with one entry for each of the named models."""
+    entries = [F.max(F.when(F.col("model_name") == name, F.col(value))) for name in names]
+    return rows.groupBy(*keys).agg(F.array(*entries).alias(value))

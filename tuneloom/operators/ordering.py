@@ -123,7 +123,8 @@ class Ordering:
         """
         own = {name: m.fold(m.value).over(self.window.rowsBetween(*m.frame)) for name, m in measures.items()}
         if not self.cuts:
-            return self.sliced(rows).withColumns({name: m.merge(F.lit(None), own[name]) for name, m in measures.items()})
+            alone = {name: m.merge(F.lit(None), own[name]) for name, m in measures.items()}
+            return self.sliced(rows).withColumns(alone)
 
         # Only the first and the last group of a slice can be cut, so there are at most two totals per slice.
         totals = (

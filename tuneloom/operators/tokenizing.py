@@ -108,6 +108,7 @@ def label_conversations(
 def report_truncation(rendered: DataFrame, tokenizer: Tokenizer, by: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Per group of rendered pairs, how many tokens and answer tokens the sequence limit cuts away."""
     n_tokens, before_answer = F.col("n_tokens"), F.col("before_answer")
+    kept = F.least(n_tokens, F.lit(max_tokens))
     counted = tokenize(rendered, tokenizer, max_tokens=None, lists=("starts",)).withColumn(
         "before_answer", F.array_size(F.filter("starts", lambda start: start < F.col("answer_start")))
     )
@@ -115,8 +116,8 @@ def report_truncation(rendered: DataFrame, tokenizer: Tokenizer, by: str, max_to
         F.count("*").alias("n_examples"),
         F.sum(n_tokens).alias("n_tokens"),
         F.max(n_tokens).cast("long").alias("max_tokens"),
-        F.count_if(n_tokens > max_tokens).alias("n_truncated"),
-        F.sum(F.greatest(n_tokens - max_tokens, F.lit(0))).alias("n_tokens_lost"),
-        F.sum(F.greatest(n_tokens - F.greatest(before_answer, F.lit(max_tokens)), F.lit(0))).alias("n_answer_tokens_lost"),
-        F.count_if(before_answer >= F.least(n_tokens, F.lit(max_tokens))).alias("n_unlabelled"),
+        F.count_if(n_tokens > kept).alias("n_truncated"),
+        F.sum(n_tokens - kept).alias("n_tokens_lost"),
+        F.sum(n_tokens - F.greatest(before_answer, kept)).alias("n_answer_tokens_lost"),
+        F.count_if(before_answer >= kept).alias("n_unlabelled"),
     )

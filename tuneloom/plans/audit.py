@@ -28,12 +28,16 @@ def outcomes(raw: DataFrame) -> DataFrame:
     """
     winners = clip_lengths(checkpoint(_winners(raw)), ["a_len"])
     facts = winners.select("question", "copies", F.col("row_id").alias("winner_row_id"), "a_len")
-    judged = join_group_facts(drop_incomplete(raw).select("row_id", "question"), facts, "question", "copies", "row_id")
+    complete = drop_incomplete(raw).select("row_id", "question")
     won = F.col("row_id") == F.col("winner_row_id")
-    outcome = F.when(~won, "duplicate").when(_long_enough("a_len"), "kept").otherwise("short")
-    complete = judged.select("row_id", outcome.alias("outcome"), "winner_row_id", F.when(won, F.col("a_len")).alias("a_len"))
+    judged = join_group_facts(complete, facts, "question", size="copies", spread_by="row_id").select(
+        "row_id",
+        F.when(~won, "duplicate").when(_long_enough("a_len"), "kept").otherwise("short").alias("outcome"),
+        "winner_row_id",
+        F.when(won, F.col("a_len")).alias("a_len"),
+    )
     missing = raw.where(~is_complete(raw)).select("row_id", F.lit("missing").alias("outcome"))
-    return complete.unionByName(missing, allowMissingColumns=True)
+    return judged.unionByName(missing, allowMissingColumns=True)
 
 
 def yield_by(raw: DataFrame, name: str, group: Column) -> DataFrame:
@@ -90,7 +94,8 @@ def collisions(raw: DataFrame) -> DataFrame:
 
 def topic_fences(raw: DataFrame) -> DataFrame:
     """Per cleaned topic: the box of its answer lengths, and its outliers by own and by table-wide fences."""
-    lengths = _winners(raw, topic=F.col("topic")).select(clean_text("topic").alias("topic"), F.col("a_len").alias("value"))
+    winners = _winners(raw, topic=F.col("topic"))
+    lengths = winners.select(clean_text("topic").alias("topic"), F.col("a_len").alias("value"))
     counts = checkpoint(value_counts(lengths, ["topic"]))
     overall = fit_length_fences(counts, ["value"], frequency=F.col("n"))["value"]
     value = F.col("value")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tuneloom.models.adapters import AdapterLearner, AdapterSettings
 from tuneloom.models.next_token import NextTokenLearner
 from tuneloom.models.table_model import TableModel
-from tuneloom.models.tokenizers import VocabularyTokenizer
 from tuneloom.models.training import Schedule, Trained, count_pairs, train
 from tuneloom.operators.batching import usable_examples
 from tuneloom.operators.packing import unpack_examples
@@ -41,11 +40,10 @@ def finetune_on_csv(
 ) -> Trained:
     """Build the packed dataset in ``output/dataset``, and tune an adapter of `base` on its training split."""
     require_paths(csv_path=csv_path, output=output)
-    tokenizer = VocabularyTokenizer.from_table(base.vocab)
-    packs = build_packed_dataset(spark, csv_path, f"{output}/dataset", tokenizer, dataset).packs
+    packs = build_packed_dataset(spark, csv_path, f"{output}/dataset", base.tokenizer, dataset).packs
     counts = checkpoint(count_pairs(unpack_examples(packs, "record_id", "split"), "split", "train", "val"))
     learner = AdapterLearner(counts, base, schedule.max_steps, adapter)
-    inputs = fingerprint(_digest(counts, base.weights), tokenizer.fingerprint, adapter)
+    inputs = fingerprint(_digest(counts, base.weights), base.tokenizer.fingerprint, adapter)
     return train(spark, learner, output, schedule, inputs)
 
 

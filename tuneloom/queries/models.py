@@ -10,7 +10,7 @@ from tuneloom.operators.tokenizing import label_answers
 from tuneloom.plans.evaluation import evaluate_on_csv
 from tuneloom.plans.inference import answer_requests
 from tuneloom.plans.training import finetune_on_csv, train_from_token_rows
-from tuneloom.queries.inputs import load_models, load_tokenizer
+from tuneloom.queries.inputs import load_models
 from tuneloom.sources.scratch import scratch_path
 from tuneloom.sources.tables import read_spread, read_table, table_path
 
@@ -18,7 +18,8 @@ from tuneloom.sources.tables import read_spread, read_table, table_path
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each model's mean loss per token on the CSV pairs."""
     source, quarantine = table_path(data_dir, "csv_records"), scratch_path(spark, "quarantine")
-    return evaluate_on_csv(spark, source, quarantine, load_models(spark, data_dir), load_tokenizer(spark, data_dir))
+    models = load_models(spark, data_dir)
+    return evaluate_on_csv(spark, source, quarantine, models, models.tokenizer)
 
 
 def split_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +35,14 @@ def example_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_only_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each model's mean loss on the answers alone, per split of the dataset."""
     pairs = read_spread(spark, data_dir, "qa_dataset").dropna(subset=["question", "answer"])
-    labelled = label_answers(render_pairs(pairs), load_tokenizer(spark, data_dir))
-    return mean_loss(labelled, load_models(spark, data_dir), by=["split_name"])
+    models = load_models(spark, data_dir)
+    return mean_loss(label_answers(render_pairs(pairs), models.tokenizer), models, by=["split_name"])
 
 
 def batch_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every waiting request with the tuned model."""
     requests, model = read_table(spark, data_dir, "chat_requests"), load_models(spark, data_dir).named("tuned")
-    return answer_requests(requests, scratch_path(spark, "inference"), model, load_tokenizer(spark, data_dir))
+    return answer_requests(requests, scratch_path(spark, "inference"), model, model.tokenizer)
 
 
 def train_next_token_model(spark: SparkSession, data_dir: str) -> DataFrame:

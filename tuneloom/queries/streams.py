@@ -1,10 +1,7 @@
 """The streaming jobs, each run over all files of a table until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tuneloom.functions.text import word_count
-from tuneloom.operators.clipping import fit_length_fences
 from tuneloom.operators.generation import Responder
 from tuneloom.queries.inputs import load_models, load_tokenizer
 from tuneloom.sources.parquet import spread
@@ -21,9 +18,8 @@ def stream_dedup_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_chat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving pairs to chat files, filtered by fences fitted on the dataset's training split."""
-    training = read_spread(spark, data_dir, "qa_dataset").where(F.col("split_name") == "train")
-    fences = fit_length_fences(training.select(word_count("answer").alias("a_len")), ["a_len"])
-    return pairs.export_chats(_arriving_spread(spark, data_dir, "qa_pairs"), _folder(spark), fences["a_len"]).wait()
+    fences = pairs.fit_answer_fences(read_spread(spark, data_dir, "qa_dataset").where("split_name = 'train'"))
+    return pairs.export_chats(_arriving_spread(spark, data_dir, "qa_pairs"), _folder(spark), fences).wait()
 
 
 def stream_csv_to_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +45,8 @@ def stream_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_generate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer arriving requests with the tuned model, each once."""
-    responder = Responder(load_models(spark, data_dir).named("tuned"), load_tokenizer(spark, data_dir))
+    model = load_models(spark, data_dir).named("tuned")
+    responder = Responder(model, model.tokenizer)
     return requests.answer_arrivals(_arriving(spark, data_dir, "chat_requests"), _folder(spark), responder).wait()
 
 

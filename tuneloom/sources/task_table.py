@@ -1,0 +1,35 @@
+"""Lookup tables that every Python task needs whole, such as the parameters of a model."""
+
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
+
+from tuneloom.session import broadcast_rows
+from tuneloom.sources.scratch import stage
+
+
+@dataclass(frozen=True)
+class TaskTable:
+    """A small table travels with the tasks. A large one is stored, and each executor fetches its files."""
+
+    source: pa.Table | list[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "TaskTable":
+        """Make rows of a few numbers each available to tasks."""
+        spark, most = rows.sparkSession, broadcast_rows(rows.sparkSession)
+        probe = rows.limit(most + 1).toArrow()
+        if len(probe) <= most:
+            return cls(probe)
+        paths = stage(rows).inputFiles()
+        for path in paths:
+            spark.sparkContext.addFile(path)
+        return cls([path.rpartition("/")[2] for path in paths])
+
+    def read(self) -> pa.Table:
+        if isinstance(self.source, pa.Table):
+            return self.source
+        return pa.concat_tables(pq.read_table(SparkFiles.get(name)) for name in self.source)

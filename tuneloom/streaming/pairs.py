@@ -9,7 +9,7 @@ from tuneloom.functions.periods import utc_day
 from tuneloom.functions.text import clean_text, word_count
 from tuneloom.models.tokenizers import Tokenizer
 from tuneloom.operators.cleaning import drop_incomplete, is_complete, keep_longer_than, map_text_columns
-from tuneloom.operators.clipping import Fences
+from tuneloom.operators.clipping import Fences, fit_length_fences
 from tuneloom.operators.duplicates import keep_first
 from tuneloom.operators.mapping import computed_once
 from tuneloom.operators.tokenizing import label_answers
@@ -24,6 +24,11 @@ def track_first_rows(pairs: DataFrame, folder: JobFolder) -> RunningJob:
     return folder.upsert(first, "first_rows", ["question"])
 
 
+def fit_answer_fences(training: DataFrame) -> Fences:
+    """The answer-length fences of a batch table, for `export_chats`."""
+    return fit_length_fences(training.select(word_count("answer").alias("a_len")), ["a_len"])["a_len"]
+
+
 def export_chats(
     pairs: DataFrame, folder: JobFolder, fences: Fences, system_prompt: str = SYSTEM_PROMPT
 ) -> RunningJob:
