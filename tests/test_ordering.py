@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, plan_of, settings, tuples
 from tests.odd_rows import NOON
-from tuneloom.operators.joins import broadcast_if_small, join_group_facts, narrow_down
+from tuneloom.operators.joins import broadcast_if_small, join_group_facts, key_filter
 from tuneloom.operators.ordering import (
     SLICE,
     Ordering,
@@ -97,5 +97,5 @@ def test_only_small_sides_are_broadcast(spark, as_if_huge):
     rows = spark.range(10)
     assert "Broadcast" in plan_of(rows.join(broadcast_if_small(spark.range(1)), "id"))
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(spark.range(2)), "id"))
-    assert tuples(narrow_down(rows, spark.range(4, 5))) == [(4,)]
-    assert narrow_down(rows, spark.range(2)) is rows
+    assert tuples(key_filter(spark.range(4, 5))(rows)) == [(4,)]
+    assert key_filter(spark.range(2))(rows) is rows

@@ -1,7 +1,5 @@
 """Expressions over lists of token ids."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,12 +26,24 @@ def pad(values: ColumnOrName, width: ColumnOrName, filler: int, side: str = "rig
     return F.concat(values, padding) if side == "right" else F.concat(padding, values)
 
 
-def labels_where(ids: ColumnOrName, starts: ColumnOrName, counts: Callable[[Column], Column]) -> Column:
-    """Per token its id if `counts` holds for the offset at which it starts, else the ignored label.
+def labels_from(ids: ColumnOrName, start: ColumnOrName) -> Column:
+    """The ids, with the ignored label in place of all that stand before the zero-based place `start`."""
+    ids = column(ids)
+    start = F.least(column(start), F.array_size(ids))
+    return F.concat(_ignored(start), F.slice(ids, start + 1, F.array_size(ids)))
+
+
+def labels_between(ids: ColumnOrName, edges: ColumnOrName) -> Column:
+    """The ids between the places at which responses alternately begin and end, and the ignored label elsewhere."""
+    ids = column(ids)
+    bounds = F.concat(F.array(F.lit(0)), F.filter(column(edges), lambda edge: edge < F.array_size(ids)))
+
+    def stretch(start: Column, number: Column) -> Column:
+        size = F.least(F.get(column(edges), number), F.array_size(ids)) - start
+        return F.when(number % 2 == 1, F.slice(ids, start + 1, size)).otherwise(_ignored(size))
+
+    return F.flatten(F.transform(bounds, stretch))
+
 
-    Going by offsets rather than by searching for a header's ids stays right when a tokenizer merges the
-    end of a header with the text after it.
-    """
-    return F.zip_with(
-        column(ids), column(starts), lambda token, at: F.when(counts(at), token).otherwise(IGNORED_LABEL)
-    )
+def _ignored(size: Column) -> Column:
+    return F.array_repeat(F.lit(IGNORED_LABEL).cast("long"), size)

@@ -23,10 +23,10 @@ def group_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.ListAr
     return to_lists(values[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=n_rows))
 
 
-def cut_to(lists: pa.ListArray, limit: int | None) -> pa.ListArray:
+def cut_to(lists: pa.ListArray, limit: int) -> pa.ListArray:
     """The first `limit` values of each list."""
     lengths = lengths_of(lists)
-    if limit is None or lengths.max(initial=0) <= limit:
+    if lengths.max(initial=0) <= limit:
         return lists
     kept = np.minimum(lengths, limit)
     keep = np.repeat(np.tile([True, False], len(lists)), np.column_stack([kept, lengths - kept]).ravel())
@@ -46,3 +46,11 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 def to_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
+
+
+def count_below(rising: pa.ListArray, limits: pa.ListArray) -> pa.ListArray:
+    """Row by row, how many values of a rising list of 32-bit offsets lie below each of the limits."""
+    owners, lengths = row_of_each_value(limits), lengths_of(rising)
+    keys = (row_of_each_value(rising) << 32) + rising.flatten().to_numpy()
+    found = np.searchsorted(keys, (owners << 32) + limits.flatten().fill_null(0).to_numpy())
+    return to_lists((found - (np.cumsum(lengths) - lengths)[owners]).astype(np.int32), lengths_of(limits))

@@ -1,5 +1,7 @@
 """Joins that check a side's size before broadcasting it and that survive very frequent keys."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,16 @@ def broadcast_if_small(side: DataFrame, at_most: DataFrame | None = None) -> Dat
     return F.broadcast(side) if _is_small(side if at_most is None else at_most) else side
 
 
-def narrow_down(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, rows that match no row of `wanted` on its columns.
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, without a shuffle, rows which match no row of `wanted` on its columns.
 
-    This is a cheap first filter before an exact join: it keeps every matching row and may keep others.
+    It is a cheap first filter before an exact join: it keeps every matching row and may keep others.
     """
     if not _is_small(wanted):
-        return rows
+        return lambda rows: rows
     digest = F.xxhash64(*wanted.columns)
-    return rows.join(F.broadcast(wanted.select(digest.alias("_digest"))), digest == F.col("_digest"), "semi")
+    digests = F.broadcast(wanted.select(digest.alias("_digest")))
+    return lambda rows: rows.join(digests, digest == F.col("_digest"), "semi")
 
 
 def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:

@@ -9,40 +9,46 @@ from pyspark.sql import functions as F
 
 from tuneloom.defaults import IGNORED_LABEL, MAX_TOKENS
 from tuneloom.functions.chat import DEFAULT_TEMPLATE, ChatTemplate
-from tuneloom.functions.tokens import labels_where
-from tuneloom.models.lists import cut_to, row_of_each_value
+from tuneloom.functions.tokens import labels_between, labels_from
+from tuneloom.models.lists import count_below, cut_to, row_of_each_value
 from tuneloom.models.tokenizers import Tokenizer
 from tuneloom.operators.rendering import is_whole_turn, turns_in_order
 from tuneloom.sources.scratch import ship_package
 
-_TOKEN_COLUMNS = {"input_ids": "array<bigint>", "starts": "array<int>", "n_tokens": "int"}
+_TOKEN_COLUMNS = {"input_ids": "array<long>", "starts": "array<int>", "n_tokens": "int", "tokens_before": "array<int>"}
 
 
 def tokenize(
     rows: DataFrame,
     tokenizer: Tokenizer,
     text: str = "text",
-    max_tokens: int | None = MAX_TOKENS,
+    max_tokens: int = MAX_TOKENS,
     lists: Sequence[str] = ("input_ids",),
+    marks: Column | None = None,
 ) -> DataFrame:
     """Tokenize each whole text, and add `n_tokens`, `truncated` and the chosen `lists`, cut to `max_tokens`.
 
-    The lists are `input_ids` and `starts`, the offset of each token in code points. Null text gives
-    nulls. Needs no shuffle and also works on a stream.
+    The lists are `input_ids` and `starts`, the offset of each token in code points. Given `marks`, an
+    array of offsets in the text, `tokens_before` tells for each how many tokens start before it. Null
+    text gives nulls. Needs no shuffle and also works on a stream.
     """
-    names = [*lists, "n_tokens"]
+    marked = marks is not None
+    names = [*lists, "n_tokens", "tokens_before"] if marked else [*lists, "n_tokens"]
 
     @F.arrow_udf(", ".join(f"{name} {_TOKEN_COLUMNS[name]}" for name in names))
-    def encode(texts: pa.Array) -> pa.Array:
-        filled = texts.fill_null("")
-        ids, starts = tokenizer.encode_with_starts(filled) if "starts" in lists else (tokenizer.encode(filled), None)
-        cut = [cut_to(starts if name == "starts" else ids, max_tokens) for name in lists]
-        return pa.StructArray.from_arrays([*cut, ids.value_lengths()], names, mask=texts.is_null())
+    def encode(texts: pa.Array, offsets: pa.Array) -> pa.Array:
+        if marked or "starts" in lists:
+            ids, starts = tokenizer.encode_with_starts(texts.fill_null(""))
+            found = {"starts": cut_to(starts, max_tokens), "tokens_before": count_below(starts, offsets)}
+        else:
+            ids, found = tokenizer.encode(texts.fill_null("")), {}
+        found |= {"input_ids": cut_to(ids, max_tokens), "n_tokens": ids.value_lengths()}
+        return pa.StructArray.from_arrays([found[name] for name in names], names, mask=texts.is_null())
 
     ship_package(rows.sparkSession)
+    encoded = rows.withColumn("_tokens", encode(text, marks if marked else F.array().cast("array<int>")))
     columns = {name: F.col(f"_tokens.{name}") for name in names}
-    truncated = columns["n_tokens"] > F.coalesce(F.lit(max_tokens), columns["n_tokens"])
-    return rows.withColumn("_tokens", encode(text)).withColumns({**columns, "truncated": truncated}).drop("_tokens")
+    return encoded.withColumns({**columns, "truncated": columns["n_tokens"] > max_tokens}).drop("_tokens")
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "output_ids") -> DataFrame:
@@ -63,16 +69,13 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "output_ids") -> Da
 def label_answers(rendered: DataFrame, tokenizer: Tokenizer, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Tokenize rendered pairs, and add `labels` by which only the answer and its end marker count.
 
-    `has_labels` is false where truncation leaves nothing to learn from.
+    The answer is found by its offset, not by searching for a header's ids, which would fail where a
+    tokenizer merges the header with what follows. `has_labels` is false if truncation leaves no answer.
     """
-    answer_start = F.col("answer_start")
-    tokens = tokenize(rendered, tokenizer, max_tokens=max_tokens, lists=("input_ids", "starts"))
-    return tokens.withColumns(
-        {
-            "labels": labels_where("input_ids", "starts", lambda start: start >= answer_start),
-            "has_labels": F.try_element_at("starts", F.lit(-1)) >= answer_start,
-        }
-    )
+    tokens = tokenize(rendered, tokenizer, max_tokens=max_tokens, marks=F.array("answer_start"))
+    first = F.get("tokens_before", 0)
+    labels = {"labels": labels_from("input_ids", first), "has_labels": first < F.array_size("input_ids")}
+    return tokens.withColumns(labels).drop("tokens_before")
 
 
 def label_conversations(
@@ -94,24 +97,18 @@ def label_conversations(
         .groupBy("conv_id")
         .agg(turns_in_order().alias("messages"), F.bool_and(is_whole_turn()).alias("is_whole"))
         .where("is_whole")
-        .withColumns({"text": template.render("messages"), "edges": template.response_edges("messages")})
+        .withColumn("text", template.render("messages"))
     )
-
-    def in_response(start: Column) -> Column:
-        return F.aggregate("edges", F.lit(False), lambda inside, edge: inside != (edge <= start))
-
-    tokens = tokenize(rendered, tokenizer, max_tokens=max_tokens, lists=("input_ids", "starts"))
-    labelled = tokens.select("conv_id", "input_ids", labels_where("input_ids", "starts", in_response).alias("labels"))
+    tokens = tokenize(rendered, tokenizer, max_tokens=max_tokens, marks=template.response_edges("messages"))
+    labelled = tokens.select("conv_id", "input_ids", labels_between("input_ids", "tokens_before").alias("labels"))
     return labelled.withColumn("n_labels", F.array_size(F.array_remove("labels", IGNORED_LABEL)))
 
 
 def report_truncation(rendered: DataFrame, tokenizer: Tokenizer, by: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Per group of rendered pairs, how many tokens and answer tokens the sequence limit cuts away."""
-    n_tokens, before_answer = F.col("n_tokens"), F.col("before_answer")
+    counted = tokenize(rendered, tokenizer, lists=(), marks=F.array("answer_start"))
+    n_tokens, before_answer = F.col("n_tokens"), F.get("tokens_before", 0)
     kept = F.least(n_tokens, F.lit(max_tokens))
-    counted = tokenize(rendered, tokenizer, max_tokens=None, lists=("starts",)).withColumn(
-        "before_answer", F.array_size(F.filter("starts", lambda start: start < F.col("answer_start")))
-    )
     return counted.groupBy(by).agg(
         F.count("*").alias("n_examples"),
         F.sum(n_tokens).alias("n_tokens"),

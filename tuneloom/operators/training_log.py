@@ -70,15 +70,15 @@ def best_evaluations(log: DataFrame) -> DataFrame:
     )
 
 
-def early_stopping(log: DataFrame, patience: int = PATIENCE) -> DataFrame:
+def early_stopping(points: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Per run, where training stops after `patience` evaluations in a row without improvement.
 
-    An evaluation improves if it is finite and strictly below every earlier finite one. Gives `n_evals`,
-    `stop_step` (null without a stop), `n_evals_used` up to there, and `best_step` and `best_eval_loss`
-    of the checkpoint that would then be restored.
+    `points` are the `evaluations` of a log. One improves if it is finite and strictly below every earlier
+    finite one. Gives `n_evals`, `stop_step` (null without a stop), `n_evals_used` up to there, and
+    `best_step` and `best_eval_loss` of the checkpoint that would then be restored.
     """
     require_positive(patience=patience)
-    points = checkpoint(evaluations(log).drop("log_id"))
+    points = checkpoint(points.select("run_id", "step", "eval_loss"))
     ordering = Ordering.of(points, ["run_id"], ["step"])
     points = ordering.measure(points, position=rows_before())
     points = ordering.measure(points, earlier=min_before(_candidate("position")))
@@ -108,7 +108,7 @@ def summarize_runs(runs: DataFrame, log: DataFrame, patience: int = PATIENCE) ->
         F.max_by("loss", F.when(is_training_point(), F.struct("step", "log_id"))).alias("last_train_loss"),
     )
     return (
-        runs.join(early_stopping(log, patience), "run_id", "left")
+        runs.join(early_stopping(evaluations(log), patience), "run_id", "left")
         .join(ends, "run_id", "left")
         .select(
             "run_id",

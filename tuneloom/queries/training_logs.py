@@ -38,7 +38,7 @@ def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stop_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each run would stop after three evaluations in a row without improvement."""
-    stops = training_log.early_stopping(read_table(spark, data_dir, "train_log"))
+    stops = training_log.early_stopping(training_log.evaluations(read_table(spark, data_dir, "train_log")))
     return stops.select("run_id", "stop_step", "n_evals_used")
 
 

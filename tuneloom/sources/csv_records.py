@@ -23,9 +23,9 @@ PAIR_COLUMNS = ("question", "answer")
 #: Files up to this size are cut into records by one task each; larger ones by many tasks.
 WHOLE_FILE_BYTES = 64 << 20
 
-# All quantifiers are possessive: fields of any length match in linear time and without recursion.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_STRICT_FIELD = rf'{_OPEN_QUOTE}"|[^,"\r\n]*+'
+# Nothing backtracks, so fields of any length match in linear time and without recursion.
+_OPEN_QUOTE = r'"(?>[^"]+|"")*+'
+_STRICT_FIELD = rf'\G((?>{_OPEN_QUOTE}"|[^,"\r\n]*)),'
 _LOOSE_FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+[^,\n]*+'
 _LOOSE_RECORD = rf"({_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+)\n?+"
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
@@ -40,18 +40,15 @@ def parse_records(records: DataFrame, columns: Sequence[str] = PAIR_COLUMNS) ->
     quoted, and otherwise "bad". Empty fields, and both fields of a bad record, are null.
     """
     raw, header = F.col("raw_text"), ",".join(columns)
-    field = rf"(?:{_STRICT_FIELD})"
-
-    def token(name: str) -> Column:
-        pattern = rf"\A(?:{field},){{{columns.index(name)}}}({field})"
-        return F.when(F.col("status") == "ok", F.regexp_extract(raw, pattern, 1))
-
-    well_formed = raw.rlike(rf"\A{field}(?:,{field}){{{len(columns) - 1}}}\z")
+    fields = [F.get("_fields", place) for place in range(len(columns))]
+    # Matching stops at the first malformed field, so a record is sound if its fields add up to all of it.
+    is_sound = sum(map(F.octet_length, fields), F.lit(len(columns) - 1)) == F.octet_length(raw)
+    texts = {name: F.when(is_sound, _unquote(fields[columns.index(name)])) for name in PAIR_COLUMNS}
     return computed_once(
         records.where(~raw.isin("", header, BYTE_ORDER_MARK + header))
-        .withColumn("status", F.when(well_formed, "ok").otherwise("bad"))
-        .withColumns({name: token(name) for name in PAIR_COLUMNS})
-        .withColumns({name: _unquote(F.col(name)) for name in PAIR_COLUMNS})
+        .withColumn("_fields", F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(_STRICT_FIELD)))
+        .withColumns({"status": F.when(is_sound, "ok").otherwise("bad"), **texts})
+        .drop("_fields")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tuneloom.operators.duplicates import keep_first
-from tuneloom.operators.joins import narrow_down
+from tuneloom.operators.joins import key_filter
 from tuneloom.sources.versions import VersionedOutput
 
 
@@ -67,14 +67,17 @@ class KeyedTable:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        reader = self.spark.read.schema(self.schema)
-        layers = [
-            reader.parquet(self.output.locate(folder)).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(folders))
-        ]
-        rows = reduce(DataFrame.union, layers)
-        if including is not None:
-            rows = narrow_down(rows, including)
-        if overlapping and len(layers) > 1:
-            rows = keep_first(rows, self.keys, "_age")
-        return rows.drop("_age")
+        wanted = key_filter(including) if including is not None else lambda rows: rows
+
+        def read(*names: str) -> DataFrame:
+            return wanted(self.spark.read.schema(self.schema).parquet(*map(self.output.locate, names)))
+
+        oldest, *later = folders
+        if not overlapping or not later:
+            return read(*folders)
+        layers = [read(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(reversed(later))]
+        changed = keep_first(reduce(DataFrame.union, layers), self.keys, "_age") if len(later) > 1 else layers[0]
+        # The oldest layer is usually most of the table. While the later ones are small, it needs no shuffle.
+        replaced = read(*later).select(*[F.col(key).alias(f"_later_{key}") for key in self.keys])
+        same_key = [F.col(key).eqNullSafe(F.col(f"_later_{key}")) for key in self.keys]
+        return read(oldest).join(replaced, same_key, "anti").union(changed.drop("_age"))
