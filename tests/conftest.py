@@ -22,7 +22,8 @@ hypothesis_settings.load_profile("repeatable")
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        # A task may fail once, so that tests can show what a retry does.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",

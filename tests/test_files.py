@@ -7,6 +7,8 @@ import json
 import math
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,12 +87,11 @@ def test_file_order_serves_as_row_id_where_there_is_none(spark, tmp_path):
     assert tuples(read_raw_pairs(spark, str(tmp_path)), "row_id", "question") == list(enumerate("abcde"))
 
 
-def test_only_a_scan_with_too_few_row_groups_is_spread(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
-    one_file = write_file(tmp_path / "0.parquet", [("q", "a")], PAIR)
-    write_file(tmp_path / "1.parquet", [("q", "a")], PAIR)
-    assert "Exchange" in plan_of(spread(spark.read.parquet(one_file)))
-    assert "Exchange" not in plan_of(spread(spark.read.parquet(str(tmp_path))))
+@pytest.mark.parametrize(("n_rows", "group_rows", "shuffled"), [(9, 9, False), (3000, 3000, True), (3000, 500, False)])
+def test_only_a_sizeable_scan_with_too_few_row_groups_is_spread(spark, tmp_path, n_rows, group_rows, shuffled):
+    path = tmp_path / "100% noise.parquet"
+    pq.write_table(pa.table({"noise": [random.randbytes(1000) for _ in range(n_rows)]}), path, group_rows)
+    assert ("Exchange" in plan_of(spread(spark.read.parquet(str(path))))) == shuffled
 
 
 def test_raw_pairs_are_read_whole_and_can_be_cast_to_text(spark, tmp_path):

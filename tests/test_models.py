@@ -3,9 +3,11 @@
 from collections import Counter
 from dataclasses import replace
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests import brute_force
 from tests.helpers import frame, sql_rows, tuples
@@ -65,6 +67,24 @@ def test_a_stored_choice_table_draws_as_the_dense_model_does(spark, as_if_huge,
         assert len(new_ids) == limit or (len(new_ids) < limit and new_ids[-1] == STOP)
 
 
+def test_a_task_that_dies_midway_is_repeated_with_the_same_draws(spark):
+    steady = function_model(spark)
+
+    def load_flaky():
+        forward, calls = steady.load(), count()
+
+        def flaky(ids, places):
+            if next(calls) == 5 and TaskContext.get().attemptNumber() == 0:
+                raise MemoryError("executor lost")
+            return forward(ids, places)
+
+        return flaky
+
+    requests = frame(spark, [request(number) for number in range(40)], REQUESTS)
+    retried = Responder(FunctionModel("toy", load_flaky), TOKENIZER, SAMPLING).answer(requests)
+    assert tuples(retried) == tuples(Responder(steady, TOKENIZER, SAMPLING).answer(requests))
+
+
 def test_a_rerun_answers_only_requests_without_a_stored_reply(spark, tmp_path):
     rows = [request(1), request(1), request(2, None), request(3), request(4)]
     job = str(tmp_path), function_model(spark), TOKENIZER

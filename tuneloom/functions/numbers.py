@@ -16,15 +16,6 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(column(value).cast("double")) < math.inf
 
 
-def length_quartiles(length: ColumnOrName, frequency: Column | int = 1) -> Column:
-    """Aggregate: the exact, linearly interpolated quartiles of a length column, as an array.
-
-    The aggregate keeps one counter per distinct value and merges counters before the shuffle. Lengths
-    have few distinct values however many rows there are. For other numbers use `exact_quartiles`.
-    """
-    return F.percentile(column(length), list(QUARTILES.values()), frequency)
-
-
 def named_quartiles(quartiles: ColumnOrName) -> dict[str, Column]:
     """The entries of a quartile array as `q1`, `median` and `q3`."""
     return {name: F.get(column(quartiles), place).alias(name) for place, name in enumerate(QUARTILES)}

@@ -3,7 +3,7 @@
 import hashlib
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -68,6 +68,7 @@ class VocabularyTokenizer(Tokenizer):
         self._places = {piece: place for place, piece in enumerate(ids)}
         self._id_at = np.array([*ids.values(), unknown_id], np.int64)
         self._width_at = np.array([*map(len, ids), 1], np.int64)
+        self._longest_from = {piece[:2]: len(piece) for piece in sorted(ids, key=len)}
         # For each pair of adjacent UTF-8 bytes, whether every tokenization has a boundary between them.
         self._separable = np.ones((256, 256), bool)
         self._separable[:, 0x80:0xC0] = False
@@ -100,7 +101,7 @@ class VocabularyTokenizer(Tokenizer):
     def _match(self, text: str) -> list[int]:
         places, at = [], 0
         while at < len(text):
-            end = min(at + self.longest_piece, len(text))
+            end = min(at + self._longest_from.get(text[at : at + 2], 1), len(text))
             while end > at + 1 and text[at:end] not in self._places:
                 end -= 1
             places.append(self._places.get(text[at:end], len(self._places)))
@@ -109,15 +110,19 @@ class VocabularyTokenizer(Tokenizer):
 
 
 class FileTokenizer(Tokenizer):
-    """A tokenizer defined by a JSON file of the `tokenizers` library, as published with most chat models."""
+    """A tokenizer defined by a JSON file of the `tokenizers` library, as published with most chat models.
 
-    def __init__(self, definition: str):
+    `markers` are added as special tokens, for a file that does not yet know those of the chat template.
+    """
+
+    def __init__(self, definition: str, markers: Sequence[str] = ()):
         import tokenizers
 
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
+        self._tokenizer.add_special_tokens(list(markers))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder()
+        definition, added = self._tokenizer.to_str(), self._tokenizer.get_added_tokens_decoder()
         special_ids = [token_id for token_id, token in added.items() if token.special]
         super().__init__(self._tokenizer.get_vocab(), special_ids, definition)
         self._separable = np.zeros((256, 256), bool)
@@ -126,10 +131,10 @@ class FileTokenizer(Tokenizer):
             self._separable[[character.encode()[-1] for character in WHITESPACE], ord(" ")] = False
 
     @classmethod
-    def from_file(cls, spark: SparkSession, path: str) -> "FileTokenizer":
+    def from_file(cls, spark: SparkSession, path: str, markers: Sequence[str] = ()) -> "FileTokenizer":
         if files.file_size(spark, path) > MAX_TOKENIZER_BYTES:
             raise ValueError(f"a tokenizer file may have at most {MAX_TOKENIZER_BYTES} bytes: {path}")
-        return cls(spark.read.text(path, wholetext=True).first()[0])
+        return cls(spark.read.text(path, wholetext=True).first()[0], markers)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         def encode_fragments(fragments: list[str]) -> Iterator[list[int]]:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tuneloom.defaults import WHISKER
 from tuneloom.functions.columns import ColumnOrName
-from tuneloom.functions.numbers import clamp, length_quartiles
+from tuneloom.functions.numbers import clamp, named_quartiles
+from tuneloom.operators.distributions import length_counts, quartiles
 from tuneloom.operators.quantiles import exact_quartiles, finite_values
 
 
@@ -29,22 +30,15 @@ class Fences(NamedTuple):
         return clamp(value, *self.columns())
 
 
-def fit_length_fences(
-    rows: DataFrame, columns: Sequence[str], whisker: float = WHISKER, frequency: Column | int = 1
-) -> dict[str, Fences]:
-    """Exact fences of word or token counts, for all `columns` in one pass without a sort."""
-    found = rows.agg(*[length_quartiles(name, frequency) for name in columns]).first()
-    return {
-        name: Fences.around(quartiles[0], quartiles[-1], whisker) if quartiles else Fences()
-        for name, quartiles in zip(columns, found)
-    }
+def fit_length_fences(rows: DataFrame, columns: Sequence[str], whisker: float = WHISKER) -> dict[str, Fences]:
+    """Exact fences of word or token counts. Their few distinct values are counted in one pass, without a sort."""
+    boxes = length_counts(rows, columns).groupBy("measure").agg(*named_quartiles(quartiles()).values())
+    return _fences_of(boxes, columns, whisker)
 
 
 def fit_fences(rows: DataFrame, columns: Sequence[str], whisker: float = WHISKER) -> dict[str, Fences]:
     """Exact fences of any numeric columns, from their finite values."""
-    found = exact_quartiles(finite_values(rows, columns)).collect()
-    fitted = {row.measure: Fences.around(row.q1, row.q3, whisker) for row in found}
-    return {name: fitted.get(name, Fences()) for name in columns}
+    return _fences_of(exact_quartiles(finite_values(rows, columns)), columns, whisker)
 
 
 def clip(rows: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
@@ -66,3 +60,9 @@ def outliers(rows: DataFrame, fences: Mapping[str, Fences], key: str = "row_id")
     value, fence = F.col("value"), F.col("fence")
     outside = rows.select(key, F.inline(F.array(*cells))).where(value != fence)
     return outside.select(key, "measure", value, F.when(value < fence, "low").otherwise("high").alias("side"), fence)
+
+
+def _fences_of(boxes: DataFrame, columns: Sequence[str], whisker: float) -> dict[str, Fences]:
+    """From at most one row of quartiles per column."""
+    fitted = {box.measure: Fences.around(box.q1, box.q3, whisker) for box in boxes.collect()}
+    return {name: fitted.get(name, Fences()) for name in columns}

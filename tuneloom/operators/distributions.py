@@ -1,4 +1,4 @@
-"""The data behind length charts: histograms, density curves and box plots.
+"""Statistics of text lengths, and the data behind their charts: histograms, density curves and box plots.
 
 Each function starts from `counts`, the number of rows `n` for each length `value` of each group. Rows
 are reduced to these counts before any shuffle. A group then has no more entries than its longest text
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloom.defaults import DENSITY_POINTS, HISTOGRAM_BINS, WHISKER
-from tuneloom.functions.numbers import QUARTILES, clamp, fence_columns, length_quartiles, named_quartiles
+from tuneloom.functions.numbers import QUARTILES, clamp, fence_columns, named_quartiles
 from tuneloom.operators.quantiles import finite_values, value_counts
 from tuneloom.validation import require_positive
 
@@ -31,6 +31,26 @@ def rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
 
+def quartiles() -> Column:
+    """Aggregate over counts: the exact, linearly interpolated quartiles of the lengths, as an array."""
+    return F.percentile("value", list(QUARTILES.values()), F.col("n"))
+
+
+def summarize(counts: DataFrame, by: Sequence[str], *further: Column) -> DataFrame:
+    """Per group `n`, `mean`, sample `std`, `min_value`, quartiles, `max_value` and the `further` aggregates."""
+    value, n, group = F.col("value"), F.col("n"), Window.partitionBy(*by)
+    centred = counts.withColumn("_mean", F.sum(n * value).over(group) / F.sum(n).over(group))
+    return centred.groupBy(*by).agg(
+        F.sum(n).alias("n"),
+        F.max("_mean").alias("mean"),
+        F.sqrt(F.try_divide(F.sum(n * (value - F.col("_mean")) ** 2), F.sum(n) - 1)).alias("std"),
+        F.min(value).alias("min_value"),
+        *named_quartiles(quartiles()).values(),
+        F.max(value).alias("max_value"),
+        *further,
+    )
+
+
 def histogram(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal bins over each measure's own range, empty ones included; only the last holds its upper edge.
 
@@ -88,9 +108,8 @@ def density(counts: DataFrame, points: int = DENSITY_POINTS, bins: int = HISTOGR
 
 def with_box(counts: DataFrame, by: Sequence[str] = ("measure",), whisker: float = WHISKER) -> DataFrame:
     """Add the group's exact quartiles and fences to each count."""
-    quartiles = length_quartiles("value", F.col("n")).over(Window.partitionBy(*by))
-    boxed = counts.withColumn("_quartiles", quartiles).withColumns(named_quartiles("_quartiles"))
-    return boxed.withColumns(fence_columns(whisker)).drop("_quartiles")
+    boxed = counts.withColumn("_quartiles", quartiles().over(Window.partitionBy(*by)))
+    return boxed.withColumns(named_quartiles("_quartiles")).withColumns(fence_columns(whisker)).drop("_quartiles")
 
 
 def box_plots(counts: DataFrame, whisker: float = WHISKER) -> DataFrame:

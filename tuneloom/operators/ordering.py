@@ -28,6 +28,8 @@ _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 40
 # There are as many slices as shuffle partitions, or more if each would otherwise exceed this many rows.
 _FULL_SLICE_ROWS = 4_000_000
+# Up to this position, a row is cheaper to find from each task's first few keys than by ranking all keys.
+_NEAR_THE_START = 32
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _EXACT_JSON = {
@@ -207,7 +209,7 @@ def row_at(rows: DataFrame, order: str, position: int) -> DataFrame:
     if position < 0:
         raise ValueError(f"position must not be negative, not {position}")
     keys = rows.select(order)
-    if position < slice_rows(rows.sparkSession):
+    if position < _NEAR_THE_START:
         found = keys.orderBy(order).offset(position).limit(1)
     else:
         found = with_position(keys, [], [order], "_position").where(F.col("_position") == position)

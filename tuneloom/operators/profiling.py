@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.functions.numbers import length_quartiles, named_quartiles
+from tuneloom.functions.numbers import QUARTILES
 from tuneloom.functions.text import raw_length
 from tuneloom.operators.cleaning import is_present
+from tuneloom.operators.distributions import summarize
 from tuneloom.operators.duplicates import keep_first
+from tuneloom.operators.quantiles import for_each_of
 
 #: The length column of each text of a pair.
 LENGTH_OF = {"question": "q_len", "answer": "a_len"}
@@ -75,27 +77,31 @@ def profile_pairs(pairs: DataFrame) -> DataFrame:
     measured = pairs.select(
         "question", "row_id", raw_length("answer").alias("a_len"), F.isnull("answer").alias("null_answer")
     )
-    first = keep_first(measured, copies=F.count("*"), null_answer=F.count_if("null_answer")).withColumns(
-        {"q_len": raw_length("question"), "null_question": F.when(F.isnull("question"), F.col("copies"))}
-    )
+    first, copies = keep_first(measured, copies=F.count("*"), null_answer=F.count_if("null_answer")), F.col("copies")
 
-    def report(field: str, length: str) -> Column:
-        return F.struct(
-            F.lit(field).alias("field"),
-            F.zeroifnull(F.sum("copies")).alias("n_rows"),
-            F.zeroifnull(F.sum(f"null_{field}")).alias("n_null"),
-            F.zeroifnull(F.sum(F.when(F.col("copies") > 1, F.col("copies")))).alias("n_repeated"),
-            F.count("*").alias("n_kept"),
-            F.avg(length).alias("mean"),
-            F.stddev_samp(length).alias("std"),
-            F.min(length).alias("min_len"),
-            *named_quartiles(length_quartiles(length)).values(),
-            F.max(length).alias("max_len"),
-            _first_longest(length).alias("longest_row_id"),
-        )
+    def text(field: str, length: Column, n_null: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), length.alias("value"), n_null.alias("n_null"))
 
-    reports = F.array(*[report(field, length) for field, length in LENGTH_OF.items()])
-    return first.agg(reports.alias("reports")).select(F.inline("reports"))
+    texts = F.array(
+        text("question", raw_length("question"), F.when(F.isnull("question"), copies)),
+        text("answer", F.col("a_len"), F.col("null_answer")),
+    )
+    totals = {"n_rows": copies, "n_null": F.col("n_null"), "n_repeated": F.when(copies > 1, copies)}
+    counts = (
+        first.select("row_id", "copies", F.inline(texts))
+        .groupBy("field", "value")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("row_id").alias("row_id"),
+            *[F.sum(rows).alias(name) for name, rows in totals.items()],
+        )
+    )
+    further = [F.max_by("row_id", "value").alias("longest_row_id"), *[F.sum(name).alias(name) for name in totals]]
+    return (
+        for_each_of(list(LENGTH_OF), "field", summarize(counts, ["field"], *further), counts=["n", *totals])
+        .withColumnsRenamed({"n": "n_kept", "min_value": "min_len", "max_value": "max_len"})
+        .select("field", *totals, "n_kept", "mean", "std", "min_len", *QUARTILES, "max_len", "longest_row_id")
+    )
 
 
 def longest(rows: DataFrame, lengths: DataFrame, columns: Sequence[str], key: str = "row_id") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,9 +72,11 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("measure"))
-    return (
-        names.join(moments.join(exact_quartiles(values), "measure"), "measure", "left")
-        .fillna({"n": 0})
-        .select("measure", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
-    )
+    described = for_each_of(columns, "measure", moments.join(exact_quartiles(values), "measure"), counts=["n"])
+    return described.select("measure", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
+
+
+def for_each_of(names: Sequence[str], key: str, report: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """A report with a row for each of the `names`. A missing one gets `counts` of 0 and otherwise nulls."""
+    wanted = report.sparkSession.createDataFrame(pa.table({key: list(names)}))
+    return wanted.join(report, key, "left").fillna(0, list(counts))

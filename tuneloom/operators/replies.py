@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tuneloom.defaults import REPLY_MARKER, SHORT_ANSWER_WORDS
 from tuneloom.functions.chat import last_reply
-from tuneloom.functions.numbers import length_quartiles, named_quartiles
+from tuneloom.functions.numbers import QUARTILES
 from tuneloom.functions.text import word_count
+from tuneloom.operators.distributions import rows_where, summarize
+from tuneloom.operators.quantiles import value_counts
 
 
 def side_by_side(
@@ -32,14 +34,12 @@ def profile_replies(decoded: DataFrame, marker: str = REPLY_MARKER) -> DataFrame
     """Per model, exact word-count statistics of its replies. An output delivered twice counts once."""
     lengths = (
         decoded.where(F.col("output_ids").isNotNull())
-        .select("output_id", "model_name", word_count(last_reply("decoded", marker)).alias("words"))
+        .select("output_id", "model_name", word_count(last_reply("decoded", marker)).alias("value"))
         .distinct()
     )
-    return lengths.groupBy("model_name").agg(
-        F.count("*").alias("n_replies"),
-        F.count_if(F.col("words") <= SHORT_ANSWER_WORDS).alias("n_short"),
-        F.avg("words").alias("mean"),
-        F.stddev_samp("words").alias("std"),
-        *named_quartiles(length_quartiles("words")).values(),
-        F.max("words").alias("max_words"),
+    n_short = rows_where(F.col("value") <= SHORT_ANSWER_WORDS).alias("n_short")
+    return (
+        summarize(value_counts(lengths, ["model_name"]), ["model_name"], n_short)
+        .withColumnsRenamed({"n": "n_replies", "max_value": "max_words"})
+        .select("model_name", "n_replies", "n_short", "mean", "std", *QUARTILES, "max_words")
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tuneloom.defaults import SHORT_ANSWER_WORDS
 from tuneloom.functions.text import clean_text, raw_length, remove_newlines, strip_tags
 from tuneloom.operators.cleaning import drop_incomplete, is_complete, keep_longer_than
-from tuneloom.operators.clipping import clip_lengths, fit_length_fences
-from tuneloom.operators.distributions import BOX, rows_where, with_box
+from tuneloom.operators.clipping import Fences, clip_lengths
+from tuneloom.operators.distributions import BOX, quartiles, rows_where, with_box
 from tuneloom.operators.duplicates import keep_first
 from tuneloom.operators.joins import join_group_facts
 from tuneloom.operators.quantiles import value_counts
@@ -97,7 +97,8 @@ def topic_fences(raw: DataFrame) -> DataFrame:
     winners = _winners(raw, topic=F.col("topic"))
     lengths = winners.select(clean_text("topic").alias("topic"), F.col("a_len").alias("value"))
     counts = checkpoint(value_counts(lengths, ["topic"]))
-    overall = fit_length_fences(counts, ["value"], frequency=F.col("n"))["value"]
+    [box] = counts.agg(quartiles()).first()
+    overall = Fences.around(box[0], box[-1]) if box else Fences()
     value = F.col("value")
     return (
         with_box(counts, ["topic"])

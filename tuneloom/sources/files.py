@@ -1,6 +1,8 @@
 """Small bookkeeping files, through the same Hadoop file systems that Spark reads data from."""
 
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -43,22 +45,16 @@ def file_size(spark: SparkSession, path: str) -> int:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new file appear whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 
@@ -72,19 +68,15 @@ def create_session_folder(spark: SparkSession, parent: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def has_row_groups(scan: DataFrame, wanted: int) -> bool:
-    """Whether the Parquet files of `scan` hold `wanted` row groups. Opens fewer than `wanted` footers."""
-    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
-    if len(uris) >= wanted:
-        return True
-    found = 0
-    for uri in uris:
-        location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
-        reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(
-            spark._jsc.hadoopConfiguration(), location
-        )
-        try:
-            found += reader.getRowGroups().size()
-        finally:
-            reader.close()
-    return found >= wanted
+def few_input_files(scan: DataFrame, fewer_than: int) -> list[str] | None:
+    """The paths that `scan` reads, or None if there are too many to be worth fetching."""
+    uris = scan._jdf.inputFiles()
+    return [unquote(uri) for uri in uris] if len(uris) < fewer_than else None
+
+
+def count_row_groups(spark: SparkSession, path: str) -> int:
+    """Read from the footer of a Parquet file."""
+    _, location = _locate(spark, path)
+    readers = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(spark._jsc.hadoopConfiguration(), location)) as reader:
+        return reader.getRowGroups().size()

@@ -14,7 +14,8 @@ from tuneloom.validation import require_columns
 
 # Spark numbers part files with five digits; more files than this would not sort by name.
 _MAX_ORDERED_FILES = 100_000
-_PLENTY_OF_ROW_GROUPS = 64
+_MANY_FILES = 16
+_BYTES_WORTH_A_TASK = 1 << 20
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
@@ -23,14 +24,18 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None)
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread rows read from Parquet over all cores before costly per-row work, if their files cannot.
+    """Spread rows read from Parquet over the cores before costly per-row work, if their files cannot.
 
-    A scan is never split finer than its row groups. Tables of any real size have plenty and are
-    returned as they are, without a shuffle. For a stream, `scan` is a batch read of the same files.
+    A scan is never split finer than its row groups. Large tables have plenty and tiny ones need no help,
+    so both are returned as they are. For a stream, `scan` is a batch read of the same files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores // 2, _PLENTY_OF_ROW_GROUPS)
-    return rows if files.has_row_groups(rows if scan is None else scan, wanted) else rows.repartition(cores)
+    spark = rows.sparkSession
+    paths = files.few_input_files(rows if scan is None else scan, _MANY_FILES) or []
+    size = sum(files.file_size(spark, path) for path in paths)
+    n_tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    if not paths or n_tasks < 2 * len(paths) or n_tasks < 2 * sum(files.count_row_groups(spark, p) for p in paths):
+        return rows
+    return rows.repartition(n_tasks)
 
 
 def write_in_order(rows: DataFrame, folder: str, order: str) -> None:
