@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.helpers import arrow_table, settings
 from tests.odd_rows import ODD_ROWS
-from tuneloom.session import BROADCAST_ROWS, SLICE_ROWS, build_session
+from tuneloom.runtime.session import BROADCAST_ROWS, SLICE_ROWS, build_session
 from tuneloom.sources.tables import SCHEMAS, table_path
 
 hypothesis_settings.register_profile(

@@ -23,7 +23,7 @@ from tuneloom.operators.ordering import (
     sum_before,
     with_position,
 )
-from tuneloom.session import shuffle_partitions
+from tuneloom.runtime.session import shuffle_partitions
 
 SCHEMA = "team string, at timestamp, value bigint"
 

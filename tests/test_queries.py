@@ -14,6 +14,8 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+# Plan steps that pair all rows, funnel a stage into few tasks, or call Python row by row.
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|Coalesce|BatchEvalPython"
 SIZE_DEPENDENT = [
     "drop_reasons",
     "duplicate_rows",
@@ -36,13 +38,15 @@ SIZE_DEPENDENT = [
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(spark, data_dir, name):
     rows = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(rows))
+    assert not re.search(UNSCALABLE, plan_of(rows))
     assert_same_rows(rows, sql_rows(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_huge_tables_give_the_same_rows(spark, data_dir, as_if_huge, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), sql_rows(data_dir, STATEMENTS[name]))
+    rows = QUERIES[name](spark, data_dir)
+    assert not re.search(UNSCALABLE, plan_of(rows))
+    assert_same_rows(rows, sql_rows(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.exhaustive

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, tuples
+from tuneloom.runtime.scratch import scratch_path, shared_folder
 from tuneloom.sources.keyed_table import KeyedTable
-from tuneloom.sources.scratch import scratch_path, shared_folder
 from tuneloom.sources.versions import VersionedOutput
 
 

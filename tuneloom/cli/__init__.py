@@ -1,5 +1,6 @@
 """The command line: one subcommand per job. Run ``python -m tuneloom --help`` for the list."""
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.cli import batch, streams
 from tuneloom.cli.options import Command
-from tuneloom.session import build_session
+from tuneloom.runtime.session import build_session
 
 
 def build_parser() -> ArgumentParser:
@@ -23,6 +24,8 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tuneloom").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     if isinstance(result, DataFrame):
         result.show(truncate=60)

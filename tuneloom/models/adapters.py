@@ -20,9 +20,9 @@ from tuneloom.models.lists import from_matrix, row_of_each_value, to_matrix
 from tuneloom.models.table_model import TableModel
 from tuneloom.models.tokenizers import collect_vocabulary
 from tuneloom.models.training import Losses
+from tuneloom.runtime.scratch import checkpoint, ship_package
+from tuneloom.runtime.task_table import TaskTable
 from tuneloom.sources.parquet import write_parquet
-from tuneloom.sources.scratch import checkpoint, ship_package
-from tuneloom.sources.task_table import TaskTable
 
 #: The adapter goes to every task at every step, so its size is checked: 256 MB at most.
 MAX_ADAPTER_NUMBERS = 1 << 25

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tuneloom.defaults import IGNORED_LABEL
 from tuneloom.models.base import TOP_P_TOLERANCE, Picker, Sampler
-from tuneloom.sources.scratch import ship_package
+from tuneloom.runtime.scratch import ship_package
 
 #: A forward pass. Given the ids of one sequence and some places in it, it returns one row of logits per
 #: place, which scores every id of the vocabulary as the token after that place.

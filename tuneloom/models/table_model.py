@@ -16,7 +16,7 @@ from tuneloom.defaults import IGNORED_LABEL
 from tuneloom.models.base import Sampler
 from tuneloom.models.table_sampler import TableSampler
 from tuneloom.models.tokenizers import VocabularyTokenizer
-from tuneloom.session import broadcast_rows
+from tuneloom.runtime.session import broadcast_rows
 
 _PAIR = ["prev_id", "next_id"]
 

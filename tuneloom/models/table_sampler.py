@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloom.models.base import TOP_P_TOLERANCE, Picker
-from tuneloom.sources.task_table import TaskTable
+from tuneloom.runtime.task_table import TaskTable
 
 
 def token_runs(weights: DataFrame, token_ids: np.ndarray) -> DataFrame:

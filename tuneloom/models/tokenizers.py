@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tuneloom.defaults import UNKNOWN_ID
 from tuneloom.functions.text import WHITESPACE
 from tuneloom.models.lists import lengths_of, row_of_each_value, to_lists
-from tuneloom.sources import files
+from tuneloom.runtime import files
 
 # A tokenizer is sent to every executor, so its size is checked. Real ones are about a tenth of this.
 MAX_VOCABULARY_PIECES = 2_000_000

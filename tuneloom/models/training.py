@@ -1,5 +1,6 @@
 """The training loop: evaluate at intervals, keep checkpoints, stop early and restore the best."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from tuneloom.sources.versions import VersionedOutput, fingerprint
 from tuneloom.validation import require_positive
 
 _LOG_SCHEMA = pa.schema({"step": pa.int64(), "loss": pa.float64(), "eval_loss": pa.float64()})
+_logger = logging.getLogger(__name__)
 
 
 class Losses(NamedTuple):
@@ -91,6 +93,7 @@ def train(spark: SparkSession, learner: Learner, output: str, schedule: Schedule
             losses = learner.advance(checkpoints.locate(log[-1]["folder"]), checkpoints.locate(folder), steps)
         else:
             step, losses = 0, learner.start(checkpoints.locate(folder))
+        _logger.info("step %d: loss %s, validation loss %s", step, *losses)
         log = [*log, {"step": step, "folder": folder, **losses._asdict()}]
         last = checkpoints.commit(last, [log[_best(log)]["folder"], folder], run=run, log=log)
 

@@ -9,7 +9,7 @@ from tuneloom.defaults import BATCH_SIZE, BATCHES_PER_STEP, EPOCHS, MAX_TOKENS,
 from tuneloom.functions.numbers import quotient
 from tuneloom.functions.tokens import ones, pad, truncate
 from tuneloom.operators.ordering import SLICE, in_chunks, with_position
-from tuneloom.sources.scratch import checkpoint
+from tuneloom.runtime.scratch import checkpoint
 from tuneloom.validation import require_positive
 
 

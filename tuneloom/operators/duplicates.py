@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.columns import column
 from tuneloom.operators.joins import join_group_facts
-from tuneloom.sources.scratch import checkpoint
+from tuneloom.runtime.scratch import checkpoint
 
 
 def keep_first(

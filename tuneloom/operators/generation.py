@@ -14,7 +14,7 @@ from tuneloom.models.base import Model, Sampler
 from tuneloom.models.lists import cut_to, group_by_row, join_lists, lengths_of
 from tuneloom.models.tokenizers import Tokenizer
 from tuneloom.operators.rendering import render_requests
-from tuneloom.sources.scratch import ship_package
+from tuneloom.runtime.scratch import ship_package
 from tuneloom.validation import require_positive
 
 REPLY_SCHEMA = "request_id bigint, n_prompt_tokens int, new_ids array<bigint>, reply string"

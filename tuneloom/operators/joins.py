@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.functions.columns import is_among
-from tuneloom.session import broadcast_rows, shuffle_partitions, slice_rows
+from tuneloom.runtime.session import broadcast_rows, shuffle_partitions, slice_rows
 
 # With this many of the heaviest keys spread out, no other key holds over a thousandth of the rows.
 _MAX_HOT_KEYS = 1000

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tuneloom.functions.columns import column
-from tuneloom.sources.scratch import ship_package
+from tuneloom.runtime.scratch import ship_package
 
 
 def apply_to_values(
@@ -53,12 +53,3 @@ def apply_to_rows(rows: DataFrame, function: Callable[[dict], Mapping[str, Any]]
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(mapped, schema)
-
-
-def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, behind a generator that later filters cannot pass.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it. For costly
-    expressions, such as patterns over whole texts, that repeats the work several times per row.
-    """
-    return rows.select(F.inline(F.array(F.struct(*map(column, rows.columns)))))

@@ -17,8 +17,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tuneloom.functions.columns import ColumnOrName, column, is_among
 from tuneloom.functions.numbers import quotient
-from tuneloom.session import shuffle_partitions, slice_rows
-from tuneloom.sources.scratch import checkpoint
+from tuneloom.runtime.scratch import checkpoint
+from tuneloom.runtime.session import shuffle_partitions, slice_rows
 from tuneloom.validation import require_positive
 
 #: The column that holds a row's slice. Grouping by it as well reuses the shuffle that made the slices.
@@ -133,7 +133,6 @@ class Ordering:
             self._labelled(self.in_cut_groups(rows))
             .groupBy(*self.by, SLICE)
             .agg(*[m.fold(m.value).alias(name) for name, m in measures.items()])
-            .coalesce(1)
         )
         slices = Window.partitionBy(*self.by).orderBy(SLICE)
         others = [m.fold(F.col(name)).over(slices.rowsBetween(*m.frame)).alias(name) for name, m in measures.items()]

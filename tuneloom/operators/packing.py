@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tuneloom.defaults import BATCH_SIZE, BATCHES_PER_STEP, MAX_TOKENS, PACK_GROUP_SIZE
 from tuneloom.functions.numbers import quotient
 from tuneloom.operators.ordering import SLICE, in_chunks, with_position
-from tuneloom.sources.scratch import checkpoint, ship_package
+from tuneloom.runtime.scratch import checkpoint, ship_package
 
 
 def best_fit(lengths: Iterable[int], capacity: int) -> list[int]:

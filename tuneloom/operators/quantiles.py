@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tuneloom.functions.columns import column
 from tuneloom.functions.numbers import QUARTILES, is_finite, named_quartiles
 from tuneloom.operators.ordering import SLICE, Ordering, group_sum, sum_before
-from tuneloom.sources.scratch import checkpoint
+from tuneloom.runtime.scratch import checkpoint
 
 
 def finite_values(rows: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

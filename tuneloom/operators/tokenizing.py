@@ -13,7 +13,7 @@ from tuneloom.functions.tokens import labels_between, labels_from
 from tuneloom.models.lists import count_below, cut_to, row_of_each_value
 from tuneloom.models.tokenizers import Tokenizer
 from tuneloom.operators.rendering import is_whole_turn, turns_in_order
-from tuneloom.sources.scratch import ship_package
+from tuneloom.runtime.scratch import ship_package
 
 _TOKEN_COLUMNS = {"input_ids": "array<long>", "starts": "array<int>", "n_tokens": "int", "tokens_before": "array<int>"}
 

@@ -14,7 +14,7 @@ from tuneloom.operators.joins import join_group_facts
 from tuneloom.operators.ordering import SLICE, Ordering, max_before, min_before, rows_before, with_position
 from tuneloom.operators.quantiles import with_group_quartiles
 from tuneloom.operators.sketches import approx_quartiles
-from tuneloom.sources.scratch import checkpoint
+from tuneloom.runtime.scratch import checkpoint
 from tuneloom.validation import require_positive
 
 # A rise must pass its fence by more than this, so that floating-point noise is no spike.

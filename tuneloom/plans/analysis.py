@@ -5,8 +5,8 @@ from pyspark.sql import SparkSession
 from tuneloom.operators.clipping import fit_length_fences, outliers
 from tuneloom.operators.distributions import box_plots, density, histogram, length_counts
 from tuneloom.operators.profiling import LENGTHS, first_row_lengths, longest, profile_columns, profile_pairs
+from tuneloom.runtime.scratch import checkpoint
 from tuneloom.sources.parquet import read_raw_pairs, write_parquet
-from tuneloom.sources.scratch import checkpoint
 from tuneloom.sources.versions import VersionedOutput
 from tuneloom.validation import require_paths
 

@@ -15,7 +15,7 @@ from tuneloom.operators.duplicates import keep_first
 from tuneloom.operators.joins import join_group_facts
 from tuneloom.operators.quantiles import value_counts
 from tuneloom.plans.recipes import cleaned_length
-from tuneloom.sources.scratch import checkpoint
+from tuneloom.runtime.scratch import checkpoint
 
 # The recipes' names in reports: one is run as a scheduled script, the other in an analysis notebook.
 CLEAN_FIRST, MEASURE_FIRST = "script", "notebook"

@@ -19,12 +19,12 @@ from tuneloom.operators.rendering import render_pairs
 from tuneloom.operators.splitting import Holdouts, assign_splits
 from tuneloom.operators.tokenizing import label_answers, tokenize
 from tuneloom.plans.recipes import clean_first
+from tuneloom.runtime.scratch import stage
 from tuneloom.sources.csv import read_csv, write_csv
 from tuneloom.sources.csv_records import complete_pairs, read_parsed_records, rejected_records
 from tuneloom.sources.dataset_folder import read_dataset_folder
 from tuneloom.sources.jsonl import write_jsonl
 from tuneloom.sources.parquet import read_raw_pairs, spread, write_parquet
-from tuneloom.sources.scratch import stage
 from tuneloom.sources.versions import VersionedOutput, files_fingerprint, fingerprint
 from tuneloom.validation import require_paths
 

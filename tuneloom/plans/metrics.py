@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.operators.training_log import curves, loss_series
+from tuneloom.runtime.scratch import stage
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.sources.parquet import write_parquet
-from tuneloom.sources.scratch import stage
 from tuneloom.sources.trainer_states import newest_entries, parse_states
 from tuneloom.sources.versions import VersionedOutput, publish
 from tuneloom.validation import require_columns, require_paths

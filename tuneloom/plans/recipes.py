@@ -21,7 +21,7 @@ from tuneloom.operators.cleaning import (
 from tuneloom.operators.clipping import clip_lengths
 from tuneloom.operators.duplicates import keep_first
 from tuneloom.operators.profiling import LENGTHS, with_raw_lengths
-from tuneloom.sources.scratch import stage
+from tuneloom.runtime.scratch import stage
 
 
 def cleaned_length(text: str = "answer") -> Column:

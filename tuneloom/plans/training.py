@@ -10,7 +10,7 @@ from tuneloom.models.training import Schedule, Trained, count_pairs, train
 from tuneloom.operators.batching import usable_examples
 from tuneloom.operators.packing import unpack_examples
 from tuneloom.plans.datasets import DatasetSettings, build_packed_dataset
-from tuneloom.sources.scratch import checkpoint
+from tuneloom.runtime.scratch import checkpoint
 from tuneloom.sources.versions import fingerprint
 from tuneloom.validation import require_paths
 

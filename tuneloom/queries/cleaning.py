@@ -10,7 +10,7 @@ from tuneloom.operators.clipper import FenceClipper, FenceClipperModel
 from tuneloom.operators.clipping import clip_lengths, fit_fences
 from tuneloom.operators.duplicates import keep_first
 from tuneloom.operators.profiling import LENGTH_OF, LENGTHS, first_row_lengths
-from tuneloom.sources.scratch import checkpoint, scratch_path
+from tuneloom.runtime.scratch import checkpoint, scratch_path
 from tuneloom.sources.tables import PAIR_PERIODS, read_spread, read_table
 
 

@@ -7,12 +7,12 @@ from tuneloom.functions.text import WHITESPACE
 from tuneloom.operators.mapping import apply_to_rows, apply_to_values
 from tuneloom.plans.datasets import DatasetSettings
 from tuneloom.plans.recipes import clean_first
+from tuneloom.runtime.scratch import scratch_path
 from tuneloom.sources.csv import read_csv, write_csv
 from tuneloom.sources.csv_records import parse_records, rejected_records
 from tuneloom.sources.dataset_folder import read_dataset_folder, write_dataset_folder
 from tuneloom.sources.jsonl import read_jsonl, write_jsonl, write_messages, write_prompt_response
 from tuneloom.sources.parquet import read_in_order, read_raw_pairs, write_in_order, write_parquet
-from tuneloom.sources.scratch import scratch_path
 from tuneloom.sources.tables import PAIR_PERIODS, read_spread, read_table, table_path
 
 

@@ -11,7 +11,7 @@ from tuneloom.plans.evaluation import evaluate_on_csv
 from tuneloom.plans.inference import answer_requests
 from tuneloom.plans.training import finetune_on_csv, train_from_token_rows
 from tuneloom.queries.inputs import load_models
-from tuneloom.sources.scratch import scratch_path
+from tuneloom.runtime.scratch import scratch_path
 from tuneloom.sources.tables import read_spread, read_table, table_path
 
 

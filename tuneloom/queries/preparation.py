@@ -8,7 +8,7 @@ from tuneloom.functions.periods import period_text
 from tuneloom.plans import audit
 from tuneloom.plans.deliveries import PreparedTable
 from tuneloom.plans.prepare import prepare_chat_files, prepare_prompt_files
-from tuneloom.sources.scratch import scratch_path
+from tuneloom.runtime.scratch import scratch_path
 from tuneloom.sources.tables import PAIR_PERIODS, read_spread, read_table, table_path
 
 

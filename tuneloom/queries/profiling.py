@@ -13,8 +13,8 @@ from tuneloom.operators.duplicates import repeated_rows
 from tuneloom.operators.joins import broadcast_if_small
 from tuneloom.operators.profiling import LENGTH_OF, LENGTHS, first_row_lengths, with_raw_lengths
 from tuneloom.operators.quantiles import describe, finite_values
+from tuneloom.runtime.scratch import checkpoint
 from tuneloom.sources.parquet import read_raw_pairs, spread
-from tuneloom.sources.scratch import checkpoint
 from tuneloom.sources.tables import read_spread, read_table, table_path
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.operators.generation import Responder
 from tuneloom.queries.inputs import load_models, load_tokenizer
+from tuneloom.runtime.scratch import scratch_path
 from tuneloom.sources.parquet import spread
-from tuneloom.sources.scratch import scratch_path
 from tuneloom.sources.tables import SCHEMAS, read_spread, read_table, table_path
 from tuneloom.streaming import pairs, requests, training_logs
 from tuneloom.streaming.runner import JobFolder, arriving_files

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.operators import training_log
 from tuneloom.plans.metrics import CurveTable, log_from_states, read_series, report_metrics
-from tuneloom.sources.scratch import scratch_path
+from tuneloom.runtime.scratch import scratch_path
 from tuneloom.sources.tables import read_spread, read_table
 
 

@@ -9,9 +9,10 @@ from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tuneloom.session import is_local
-from tuneloom.sources import files
+from tuneloom.runtime import files
+from tuneloom.runtime.session import is_local
 
 _session_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -50,6 +51,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, stored nowhere, but behind a generator that later filters cannot pass.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. For costly
+    expressions, such as patterns over whole texts, that repeats the work several times per row.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, whether or not it is installed on the executors."""
     context = spark.sparkContext

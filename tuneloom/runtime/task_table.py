@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from tuneloom.session import broadcast_rows
-from tuneloom.sources.scratch import stage
+from tuneloom.runtime.scratch import stage
+from tuneloom.runtime.session import broadcast_rows
 
 
 @dataclass(frozen=True)

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.paths import percent_decode
 from tuneloom.operators.joins import broadcast_if_small
-from tuneloom.operators.mapping import computed_once
 from tuneloom.operators.ordering import Ordering, max_before, sum_before, with_position
+from tuneloom.runtime.scratch import checkpoint, computed_once, stage
 from tuneloom.sources.csv import BYTE_ORDER_MARK
 from tuneloom.sources.parquet import spread
-from tuneloom.sources.scratch import checkpoint, stage
 from tuneloom.validation import require_columns
 
 PAIR_COLUMNS = ("question", "answer")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.functions.paths import percent_decode, percent_encode
-from tuneloom.sources import files
+from tuneloom.runtime import files
 from tuneloom.sources.csv import READ_OPTIONS as CSV_OPTIONS
 from tuneloom.sources.jsonl import write_jsonl
 

@@ -7,9 +7,9 @@ from tuneloom.functions.columns import column
 from tuneloom.functions.paths import percent_decode
 from tuneloom.operators.joins import broadcast_if_small
 from tuneloom.operators.ordering import Ordering, sum_before
-from tuneloom.session import shuffle_partitions
-from tuneloom.sources import files
-from tuneloom.sources.scratch import checkpoint
+from tuneloom.runtime import files
+from tuneloom.runtime.scratch import checkpoint
+from tuneloom.runtime.session import shuffle_partitions
 from tuneloom.validation import require_columns
 
 # Spark numbers part files with five digits; more files than this would not sort by name.

@@ -14,6 +14,8 @@ path is ever deleted; `stale_folders` tells a retention job what may go. One wri
 
 import hashlib
 import json
+import logging
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
@@ -21,7 +23,10 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.sources import files
+from tuneloom.runtime import files
+
+_FOLDER_NAME = re.compile(r"v(\d{6,})-[0-9a-f]{8}")
+_logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -70,6 +75,7 @@ class VersionedOutput:
         """Make `folders` the current data. Fails if another writer has committed since `after`."""
         commit = Commit(after.number + 1, folders, notes)
         files.create_file(self.spark, self._commit_file(commit.number), json.dumps(asdict(commit)).encode())
+        _logger.info("committed version %d of %s", commit.number, self.path)
         return commit
 
     def publish(self, write: Callable[[str], None], fingerprint: str | None = None) -> str:
@@ -78,22 +84,20 @@ class VersionedOutput:
         If the current data was published under the same `fingerprint`, it is kept and nothing runs.
         """
         last = self.latest()
-        if fingerprint is None or last.notes.get("fingerprint") != fingerprint:
-            folder = self.new_folder(last)
-            write(self.locate(folder))
-            last = self.commit(last, [folder], fingerprint=fingerprint)
-        return self.locate(last.folders[-1])
+        if fingerprint is not None and last.notes.get("fingerprint") == fingerprint:
+            _logger.info("version %d of %s is up to date", last.number, self.path)
+            return self.locate(last.folders[-1])
+        folder = self.new_folder(last)
+        write(self.locate(folder))
+        self.commit(last, [folder], fingerprint=fingerprint)
+        return self.locate(folder)
 
     def stale_folders(self) -> list[str]:
         """Superseded and abandoned data folders. The folder of a write in progress is not among them."""
         last = self.latest()
         names = files.list_names(self.spark, self.path) if last.number else []
-        return [
-            self.locate(name)
-            for name in names
-            if name[0] == "v" and name[1:7].isdigit() and int(name[1:7]) <= last.number
-            if name not in last.folders
-        ]
+        versions = {name: int(found[1]) for name in names if (found := _FOLDER_NAME.fullmatch(name))}
+        return [self.locate(name) for name in versions if versions[name] <= last.number and name not in last.folders]
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:06d}.json"

@@ -11,9 +11,9 @@ from tuneloom.models.tokenizers import Tokenizer
 from tuneloom.operators.cleaning import drop_incomplete, is_complete, keep_longer_than, map_text_columns
 from tuneloom.operators.clipping import Fences, fit_length_fences
 from tuneloom.operators.duplicates import keep_first
-from tuneloom.operators.mapping import computed_once
 from tuneloom.operators.tokenizing import label_answers
 from tuneloom.plans.datasets import DatasetSettings
+from tuneloom.runtime.scratch import computed_once
 from tuneloom.sources.csv_records import complete_pairs, parse_records, rejected_records
 from tuneloom.streaming.runner import JobFolder, RunningJob
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tuneloom.operators.generation import Responder
 from tuneloom.plans.inference import ReplyStore
-from tuneloom.sources.scratch import ship_package
+from tuneloom.runtime.scratch import ship_package
 from tuneloom.streaming.runner import JobFolder, RunningJob
 
 

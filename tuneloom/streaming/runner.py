@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tuneloom.session import is_local, unless_set
-from tuneloom.sources import files
+from tuneloom.runtime import files
+from tuneloom.runtime.session import is_local, unless_set
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.validation import require_paths
 

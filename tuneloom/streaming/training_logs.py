@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tuneloom.defaults import PATIENCE
 from tuneloom.operators.training_log import curves, early_stopping, evaluations
-from tuneloom.sources.scratch import checkpoint
+from tuneloom.runtime.scratch import checkpoint
 from tuneloom.streaming.runner import JobFolder, RunningJob
 
 _EVALUATION_SCHEMA = "run_id bigint, step bigint, eval_loss double, log_id bigint"
