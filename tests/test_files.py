@@ -54,7 +54,7 @@ def test_csv_files_are_cut_into_records_however_they_are_divided(spark, tmp_path
     (tmp_path / "c.csv").write_text('question,answer\n5" nail,x\n\nq,"two\nlines"\nq,"cut\noff')
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        found = tuples(parse_records(read_raw_records(spark, str(tmp_path), whole_file_bytes)))
+        found = tuples(parse_records(read_raw_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)))
     assert [row[4:] for row in found[:400]] == [(question or None, answer or None) for question, answer in rows]
     assert [row[:2] for row in found[199:201]] == [(200, "a b.csv"), (2**40 + 1, "b.csv")]
     assert [row[2:4] for row in found[400:]] == [('5" nail,x', "bad"), ('q,"two\nlines"', "ok"), ('q,"cut\noff', "bad")]
@@ -67,6 +67,17 @@ def test_csv_files_are_read_by_their_header(spark, tmp_path):
     assert tuples(rejected_records(parsed)) == [(2, "pairs.csv", ",2,q", "incomplete"), (3, "pairs.csv", "a,3", "bad")]
 
 
+def test_a_csv_file_with_other_columns_than_the_rest_is_refused(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("answer,question\na,q\n")
+    with pytest.raises(Exception, match="expected the header question,answer in .*swapped.csv"):
+        read_raw_records(spark, str(tmp_path)).collect()
+
+
+def test_a_dataset_folder_of_csv_is_read_by_column_names(spark, tmp_path):
+    (tmp_path / "train.csv").write_text(f'{BOM}answer,topic,question\n"a\nb",t,q\n', "utf-8")
+    assert tuples(read_dataset_folder(spark, str(tmp_path), file_format="csv")) == [(None, "q", "a\nb", "train")]
+
+
 def test_splits_are_found_in_common_folder_layouts(spark, tmp_path):
     root = tmp_path / "my data"
     layout = {

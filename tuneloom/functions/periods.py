@@ -8,19 +8,19 @@ from tuneloom.functions.numbers import quotient
 
 _EPOCH_YEAR = 1970
 _MICROS_PER_DAY = 86_400_000_000
-# Per frequency: the periods in a year, and the format of a year and a period number within it.
-_FREQUENCIES = {"month": (12, "%04d-%02d"), "quarter": (4, "%04dQ%d"), "year": (1, "%04d")}
+# The labels that follow the year, for each period of a year.
+_FREQUENCIES = {"month": [f"-{month:02d}" for month in range(1, 13)], "quarter": ["Q1", "Q2", "Q3", "Q4"], "year": [""]}
 
 
 def period_text(ordinal: ColumnOrName, frequency: str = "month") -> Column:
     """A count of periods since 1970 as text: month 648 is "2024-01". Null outside the years 1 to 9999."""
     if frequency not in _FREQUENCIES:
         raise ValueError(f"frequency must be one of {', '.join(_FREQUENCIES)}, not {frequency!r}")
-    per_year, layout = _FREQUENCIES[frequency]
-    ordinal, epoch = column(ordinal), _EPOCH_YEAR * per_year
-    since_year_zero = ordinal + epoch
-    text = F.format_string(layout, quotient(since_year_zero, per_year), since_year_zero % per_year + 1)
-    return F.when(ordinal.between(per_year - epoch, 10_000 * per_year - 1 - epoch), text)
+    ordinal, labels = column(ordinal), _FREQUENCIES[frequency]
+    per_year, epoch = len(labels), _EPOCH_YEAR * len(labels)
+    year = F.lpad(quotient(ordinal + epoch, per_year).cast("string"), 4, "0")
+    label = F.get(F.lit(labels), F.pmod(ordinal, per_year).cast("int"))
+    return F.when(ordinal.between(per_year - epoch, 10_000 * per_year - 1 - epoch), F.concat(year, label))
 
 
 def utc_day(moment: ColumnOrName) -> Column:

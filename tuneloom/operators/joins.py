@@ -12,6 +12,8 @@ from tuneloom.runtime.session import broadcast_rows, shuffle_partitions, slice_r
 _MAX_HOT_KEYS = 1000
 # Salts reach partitions by hash, so it takes several per partition to spread a key evenly.
 _SALTS_PER_PARTITION = 4
+# Against the broadcast limit, a row counts once more for each this many bytes of its key.
+_NARROW_ROW_BYTES = 32
 
 
 def broadcast_if_small(side: DataFrame, at_most: DataFrame | None = None) -> DataFrame:
@@ -37,17 +39,21 @@ def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
     """Inner-join each row with the one row of `facts` for its `key`. Null keys match each other.
 
-    `size` is the column of `facts` that counts the key's rows. The rows of large groups are salted by
-    `spread_by` over all shuffle partitions, and only those groups' facts are copied to follow them.
-    `facts` is read twice.
+    Small facts are broadcast. Otherwise the rows of large groups are salted by `spread_by` over all
+    shuffle partitions, and only those groups' facts are copied to follow them. `size` is the column of
+    `facts` that counts the key's rows. `facts` is read several times.
     """
     spark, digest = rows.sparkSession, F.xxhash64(key)
+    [weight] = facts.agg(F.sum(1 + F.zeroifnull(F.octet_length(F.col(key).cast("string"))) / _NARROW_ROW_BYTES)).first()
+    if (weight or 0) <= broadcast_rows(spark):
+        return rows.join(F.broadcast(facts.withColumnRenamed(key, "_key")), F.equal_null(key, "_key")).drop("_key")
+
     heaviest = facts.where(F.col(size) > slice_rows(spark)).orderBy(F.desc(size)).limit(_MAX_HOT_KEYS)
     is_hot = is_among("_digest", [row[0] for row in heaviest.select(digest).collect()])
     n_salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(spark)).otherwise(1)
     copies = facts.withColumn("_digest", digest).withColumn("_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     salted = rows.withColumn("_digest", digest).withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
-    same_group = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_copy"))
+    same_group = F.equal_null(key, "_key") & (F.col("_salt") == F.col("_copy"))
     return salted.join(copies.withColumnRenamed(key, "_key"), same_group).drop("_key", "_digest", "_salt", "_copy")
 
 

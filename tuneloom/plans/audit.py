@@ -27,17 +27,18 @@ def outcomes(raw: DataFrame) -> DataFrame:
     `winner_row_id` is the row that stands for its question, and `a_len` is a winner's clamped length.
     """
     winners = clip_lengths(checkpoint(_winners(raw)), ["a_len"])
-    facts = winners.select("question", "copies", F.col("row_id").alias("winner_row_id"), "a_len")
-    complete = drop_incomplete(raw).select("row_id", "question")
-    won = F.col("row_id") == F.col("winner_row_id")
-    judged = join_group_facts(complete, facts, "question", size="copies", spread_by="row_id").select(
-        "row_id",
-        F.when(~won, "duplicate").when(_long_enough("a_len"), "kept").otherwise("short").alias("outcome"),
-        "winner_row_id",
-        F.when(won, F.col("a_len")).alias("a_len"),
+    winners = winners.withColumnRenamed("row_id", "winner_row_id")
+    verdict = F.when(_long_enough("a_len"), "kept").otherwise("short")
+    judged = winners.select(F.col("winner_row_id").alias("row_id"), verdict.alias("outcome"), "winner_row_id", "a_len")
+
+    repeated = winners.where(F.col("copies") > 1).drop("a_len")
+    duplicates = (
+        join_group_facts(drop_incomplete(raw).select("row_id", "question"), repeated, "question", "copies", "row_id")
+        .where(F.col("row_id") != F.col("winner_row_id"))
+        .select("row_id", F.lit("duplicate").alias("outcome"), "winner_row_id")
     )
     missing = raw.where(~is_complete(raw)).select("row_id", F.lit("missing").alias("outcome"))
-    return judged.unionByName(missing, allowMissingColumns=True)
+    return judged.unionByName(duplicates, allowMissingColumns=True).unionByName(missing, allowMissingColumns=True)
 
 
 def yield_by(raw: DataFrame, name: str, group: Column) -> DataFrame:

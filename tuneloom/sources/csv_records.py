@@ -73,14 +73,17 @@ def read_parsed_records(spark: SparkSession, path: str) -> DataFrame:
         parsed = parse_records(spread(records))
     else:
         columns = require_columns(spark.read.csv(path, header=True, escape='"'), *PAIR_COLUMNS).columns
-        parsed = parse_records(read_raw_records(spark, path), columns)
+        parsed = parse_records(read_raw_records(spark, path, columns), columns)
     return stage(parsed.withColumn("raw_text", F.when(~_is_complete(), F.col("raw_text"))))
 
 
-def read_raw_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_raw_records(
+    spark: SparkSession, path: str, columns: Sequence[str] = PAIR_COLUMNS, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Cut CSV files into `record_id, file_name, raw_text`, leaving out each file's header.
 
-    Ids ascend by file name and place in the file, however Spark divides the files among tasks.
+    Ids ascend by file name and place in the file, however Spark divides the files among tasks. A file
+    whose header does not name exactly the `columns` fails the job, since all its records would be misread.
     """
     file = F.col("_metadata.file_path").alias("file")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
@@ -97,8 +100,10 @@ def read_raw_records(spark: SparkSession, path: str, whole_file_bytes: int = WHO
 
     numbers = broadcast_if_small(with_position(listing, [], ["name"], "file_no"), at_most=listing)
     text = F.col("text")
+    is_header = F.translate(text, BYTE_ORDER_MARK + '"\r', "").isin("", ",".join(columns))
+    refusal = F.raise_error(F.concat(F.lit(f"expected the header {','.join(columns)} in "), "file"))
     return (
-        records.where(F.col("record_no") > 0)
+        records.where(F.when(F.col("record_no") > 0, True).when(is_header, False).otherwise(refusal))
         .join(numbers, "file")
         .select(
             (F.shiftleft("file_no", _RECORD_BITS) + F.col("record_no")).alias("record_id"),

@@ -2,7 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tuneloom.functions.columns import column
 from tuneloom.functions.paths import percent_decode, percent_encode
 from tuneloom.runtime import files
 from tuneloom.sources.csv import READ_OPTIONS as CSV_OPTIONS
@@ -13,7 +15,7 @@ PAIR_SCHEMA = "pair_id bigint, question string, answer string"
 # Per file format: the files that hold data, and how to read them.
 _FORMATS = {
     "json": {"pathGlobFilter": "*.{json,jsonl,json.gz,jsonl.gz}", "mode": "FAILFAST"},
-    "csv": {"pathGlobFilter": "*.{csv,csv.gz}", **CSV_OPTIONS},
+    "csv": {"pathGlobFilter": "*.{csv,csv.gz}", "enforceSchema": False, **CSV_OPTIONS},
     "parquet": {"pathGlobFilter": "*.parquet"},
 }
 # The folder name that Spark gives to an empty partition value.
@@ -34,16 +36,23 @@ def read_dataset_folder(
     """Read the data files of all splits as one table, and add `split_name`.
 
     The layouts ``split=train/any.json``, ``train/any.json``, ``train.jsonl`` and
-    ``train-00000-of-00002.jsonl`` are understood, each also below ``data/``.
+    ``train-00000-of-00002.jsonl`` are understood, each also below ``data/``. A column of `schema`
+    that the files lack is null.
     """
     if file_format not in _FORMATS:
         raise ValueError(f"file_format must be one of {', '.join(_FORMATS)}, not {file_format!r}")
-    rows = spark.read.load(folder, file_format, schema, recursiveFileLookup=True, **_FORMATS[file_format])
+    reader = spark.read.format(file_format).options(recursiveFileLookup=True, **_FORMATS[file_format])
+    declared = StructType.fromDDL(schema)
+    # Spark applies a schema to CSV by position, so CSV is read by its header and converted afterwards.
+    rows = (reader if file_format == "csv" else reader.schema(declared)).load(folder)
+    columns = [
+        (column(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in declared
+    ]
     depth = len([part for part in files.absolute_path(spark, folder).split("/") if part])
     top_entry = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(?:data/)?([^/]+/?)"
-    rows = rows.withColumn("split_name", F.regexp_extract("_metadata.file_path", top_entry, 1))
-    rows = rows.withColumn("split_name", percent_decode("split_name"))
-    return rows.withColumn("split_name", _split_of(F.col("split_name")))
+    rows = rows.select(*columns, percent_decode(F.regexp_extract("_metadata.file_path", top_entry, 1)).alias("_entry"))
+    return rows.withColumn("split_name", _split_of(F.col("_entry"))).drop("_entry")
 
 
 def _split_of(entry: Column) -> Column:
