@@ -12,7 +12,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import frame, tuples
 from tests.toy_model import LOGITS, TEMPLATE, TOKENS, table_model
-from tuneloom.models.adapters import adapted_model
+from tuneloom.models.adapters import AdapterLearner, AdapterSettings, adapted_model
 from tuneloom.models.training import Losses, Schedule, train
 from tuneloom.operators.packing import unpack_examples
 from tuneloom.operators.scoring import mean_loss
@@ -115,3 +115,13 @@ def test_a_tuned_adapter_lowers_the_loss_on_the_test_split(spark, tmp_path):
     test_rows = frame(spark, [(ids,) for ids in test], "input_ids array<bigint>")
     scored = mean_loss(test_rows, adapted_model(base, trained.model)).first()
     assert scored.eval_loss == pytest.approx(held_out_loss(test, tuned))
+
+
+def test_an_adapter_goes_on_from_its_checkpoint_as_if_never_stopped(spark, tmp_path):
+    pairs = [(4, 5, 7, 2), (5, 4, 1, 0), (5, 99, 3, 3)]
+    counts = frame(spark, pairs, "prev_id bigint, next_id bigint, n_train bigint, n_val bigint")
+    unbroken, resumed = (AdapterLearner(counts, table_model(spark), 2, AdapterSettings(rank=2)) for _ in range(2))
+    unbroken.start(f"{tmp_path}/0")
+    unbroken.advance(f"{tmp_path}/0", f"{tmp_path}/1", range(1, 2))
+    expected = unbroken.advance(f"{tmp_path}/1", f"{tmp_path}/2", range(2, 3))
+    assert resumed.advance(f"{tmp_path}/1", f"{tmp_path}/again", range(2, 3)) == expected

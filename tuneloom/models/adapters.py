@@ -70,6 +70,7 @@ class AdapterLearner:
         self.max_steps = max_steps
         self.settings = settings
         self.contexts = checkpoint(_contexts(counts, base))
+        self._last_saved: dict[str, _State] = {}
         ship_package(self.spark)
 
     def start(self, folder: str) -> Losses:
@@ -82,7 +83,7 @@ class AdapterLearner:
         return losses
 
     def advance(self, previous: str, folder: str, steps: range) -> Losses:
-        adapter, gradient, mean, square = self._load(previous)
+        adapter, gradient, mean, square = self._last_saved.get(previous) or self._load(previous)
         for step in steps:
             mean = _BETA_1 * mean + (1 - _BETA_1) * gradient
             square = _BETA_2 * square + (1 - _BETA_2) * gradient**2
@@ -112,6 +113,7 @@ class AdapterLearner:
     def _save(self, state: _State, folder: str) -> None:
         columns = {name: from_matrix(part) for name, part in state._asdict().items()}
         write_parquet(self.spark.createDataFrame(pa.table({"token_id": self.token_ids, **columns})).coalesce(1), folder)
+        self._last_saved = {folder: state}
 
     def _read(self, folder: str) -> DataFrame:
         schema = ", ".join(["token_id bigint", *[f"{name} array<double>" for name in _State._fields]])
@@ -157,10 +159,11 @@ def _contexts(counts: DataFrame, base: TableModel) -> DataFrame:
         pairs.repartition(n_tasks, "prev_id")
         .groupBy("prev_id")
         .agg(
-            F.collect_list(F.struct("next_id", "logit", "n_train", "n_val")).alias("followers"),
+            F.sort_array(F.collect_list(F.struct("next_id", "logit", "n_train", "n_val"))).alias("followers"),
             F.sum(F.col("n_train") + F.col("n_val")).alias("n"),
         )
         .where(F.col("n") > 0)
+        .sortWithinPartitions("prev_id")
     )
 
 

@@ -1,8 +1,8 @@
 """Any causal language model that the caller can load in Python, such as a Torch or ONNX model."""
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +17,29 @@ from tuneloom.runtime.scratch import ship_package
 #: place, which scores every id of the vocabulary as the token after that place.
 Forward = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# The model that this Python worker used last. Workers outlive tasks, and a large model is slow to load.
+_loaded: dict[uuid.UUID, Forward] = {}
+
 
 @dataclass(frozen=True)
 class FunctionModel:
-    """`load` is called once per task, on the executor, so the weights never travel through Spark."""
+    """`load` is called once per Python worker, on the executor, so the weights never travel through Spark."""
 
     name: str
     load: Callable[[], Forward]
+    _key: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False)
+
+    def forward(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        if self._key not in _loaded:
+            _loaded.clear()
+            _loaded[self._key] = self.load()
+        return _loaded[self._key](ids, places)
 
     def total_losses(self, examples: DataFrame, by: Sequence[str]) -> DataFrame:
         @F.arrow_udf("n_targets long, nll double")
-        def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            forward = self.load()
-            for ids, labels in batches:
-                scores = [_score(forward, *example) for example in zip(ids.to_pylist(), labels.to_pylist())]
-                yield pa.array(scores, pa.struct({"n_targets": pa.int64(), "nll": pa.float64()}))
+        def score(ids: pa.Array, labels: pa.Array) -> pa.Array:
+            scores = [_score(self.forward, *example) for example in zip(ids.to_pylist(), labels.to_pylist())]
+            return pa.array(scores, pa.struct({"n_targets": pa.int64(), "nll": pa.float64()}))
 
         ship_package(examples.sparkSession)
         targets = "labels" if "labels" in examples.columns else "input_ids"
@@ -44,26 +52,22 @@ class FunctionModel:
         )
 
     def sampler(self, temperature: float, top_p: float) -> Sampler:
-        return _FunctionSampler(self.load, temperature, top_p)
+        return _FunctionSampler(self.forward, temperature, top_p)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _FunctionSampler:
-    load: Callable[[], Forward]
+    forward: Forward
     temperature: float
     top_p: float
 
-    @cached_property
-    def _forward(self) -> Forward:
-        return self.load()
-
     def begin(self, prompts: pa.ListArray) -> Picker:
         sequences = prompts.to_pylist()
 
         def pick(rows: np.ndarray, last: np.ndarray, draws: np.ndarray) -> np.ndarray:
             for row, draw in zip(rows, draws):
                 ids = sequences[row]
-                ids.append(self._draw(self._forward(np.array(ids), np.array([len(ids) - 1]))[0], draw))
+                ids.append(self._draw(self.forward(np.array(ids), np.array([len(ids) - 1]))[0], draw))
             return np.array([sequences[row][-1] for row in rows], np.int64)
 
         return pick

@@ -16,6 +16,8 @@ from tuneloom.defaults import IGNORED_LABEL
 from tuneloom.models.base import Sampler
 from tuneloom.models.table_sampler import TableSampler
 from tuneloom.models.tokenizers import VocabularyTokenizer
+from tuneloom.operators.joins import join_group_facts
+from tuneloom.runtime.scratch import checkpoint
 from tuneloom.runtime.session import broadcast_rows
 
 _PAIR = ["prev_id", "next_id"]
@@ -97,20 +99,20 @@ class TableModel:
         # Spark packs two 32-bit keys into one, which halves the cost of a lookup. Wider ids match nothing.
         key_type = "int" if all(model.narrow for model in models) else "bigint"
         keys = {name: F.col(name).try_cast(key_type) for name in _PAIR}
-
-        flagged = with_vocabulary_flag(self.weights, self.vocab).withColumns(keys).repartition("prev_id")
-        normalized = with_log_normalizer(flagged, ["model_name", "prev_id"], len(self.token_ids))
-        normalizers = _listed_by_model(normalized, ["prev_id"], "log_z", names)
-        logits = _listed_by_model(self.weights.withColumns(keys), _PAIR, "logit", names)
+        weights = self.weights.withColumns(keys)
 
         counts = {"n_examples": F.zeroifnull("place") == 0, "n_targets": F.col("next_id").isNotNull()}
-        pairs = adjacent_pairs(examples, by).withColumns({name: flag.cast("long") for name, flag in counts.items()})
-        pairs, totals = pairs.withColumns(keys), [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
+        flags = {name: flag.cast("long") for name, flag in counts.items()}
+        pairs = adjacent_pairs(examples, by).withColumns(flags | keys)
         if len(names) * sum(model.size for model in models) <= broadcast_rows(examples.sparkSession):
-            logits, normalizers = F.broadcast(logits), F.broadcast(normalizers)
+            scored = self._look_up(pairs, weights, names, hint="broadcast")
         else:
-            # The joins will shuffle, so a group's repeats of a pair are counted first.
-            pairs = pairs.groupBy(*by, *_PAIR).agg(*totals)
+            # Each distinct pair is looked up once, and the commonest pairs are salted on the way back.
+            pairs = checkpoint(pairs.groupBy(*by, F.struct(*_PAIR).alias("pair")).agg(*totals))
+            distinct = pairs.groupBy("pair").count().select("*", "pair.*")
+            facts = checkpoint(self._look_up(distinct, weights, names, hint="merge"))
+            scored = join_group_facts(pairs, facts, "pair", "count", spread_by=F.struct(*by, "pair"))
 
         def loss(number: int) -> Column:
             log_z = F.coalesce(F.get("log_z", number), F.log(F.lit(len(self.token_ids))))
@@ -118,9 +120,16 @@ class TableModel:
             return F.struct(F.lit(names[number]), F.zeroifnull(nll))
 
         losses = F.array(*map(loss, range(len(names)))).cast("array<struct<model_name string, nll double>>")
-        scored = pairs.join(logits, _PAIR, "left").join(normalizers, "prev_id", "left")
         return scored.groupBy(*by).agg(*totals, losses.alias("losses")).select(*by, *counts, F.inline("losses"))
 
+    def _look_up(self, pairs: DataFrame, weights: DataFrame, names: Sequence[str], hint: str) -> DataFrame:
+        """Add `logit` and `log_z` of each pair, as lists by model. Both are null where nothing is listed."""
+        flagged = with_vocabulary_flag(weights, self.vocab).repartition("prev_id")
+        normalized = with_log_normalizer(flagged, ["model_name", "prev_id"], len(self.token_ids))
+        normalizers = _listed_by_model(normalized, ["prev_id"], "log_z", names)
+        logits = _listed_by_model(weights, _PAIR, "logit", names)
+        return pairs.join(logits.hint(hint), _PAIR, "left").join(normalizers.hint(hint), "prev_id", "left")
+
 
 def _listed_by_model(rows: DataFrame, keys: Sequence[str], value: str, names: Sequence[str]) -> DataFrame:
     """Per key, `value` as a list with one entry for each of the named models."""

@@ -10,6 +10,14 @@ from tuneloom.operators.joins import join_group_facts
 from tuneloom.runtime.scratch import checkpoint
 
 
+def of_first(value: Column, order: str = "row_id") -> Column:
+    """Aggregate: `value` of the row with the lowest `order`.
+
+    It is worked out only for rows that lead their task so far, so a costly measure skips most repeats.
+    """
+    return F.min_by(value, order)
+
+
 def keep_first(
     rows: DataFrame, keys: Sequence[str] = ("question",), order: str = "row_id", **totals: Column
 ) -> DataFrame:
@@ -20,7 +28,7 @@ def keep_first(
     """
     carried = [name for name in rows.columns if name not in keys and name not in totals]
     first = rows.groupBy(*keys).agg(
-        *[F.min_by(column(name), order).alias(name) for name in carried],
+        *[of_first(column(name), order).alias(name) for name in carried],
         *[total.alias(name) for name, total in totals.items()],
     )
     return first.select(*map(column, dict.fromkeys([*rows.columns, *totals])))

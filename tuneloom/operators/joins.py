@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.functions.columns import is_among
+from tuneloom.functions.columns import ColumnOrName, is_among
 from tuneloom.runtime.session import broadcast_rows, shuffle_partitions, slice_rows
 
 # With this many of the heaviest keys spread out, no other key holds over a thousandth of the rows.
@@ -36,7 +36,7 @@ def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.join(digests, digest == F.col("_digest"), "semi")
 
 
-def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spread_by: str) -> DataFrame:
+def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spread_by: ColumnOrName) -> DataFrame:
     """Inner-join each row with the one row of `facts` for its `key`. Null keys match each other.
 
     Small facts are broadcast. Otherwise the rows of large groups are salted by `spread_by` over all
@@ -44,13 +44,16 @@ def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spr
     `facts` that counts the key's rows. `facts` is read several times.
     """
     spark, digest = rows.sparkSession, F.xxhash64(key)
-    [weight] = facts.agg(F.sum(1 + F.zeroifnull(F.octet_length(F.col(key).cast("string"))) / _NARROW_ROW_BYTES)).first()
-    if (weight or 0) <= broadcast_rows(spark):
+    row_weight = 1 + F.zeroifnull(F.octet_length(F.col(key).cast("string"))) / _NARROW_ROW_BYTES
+    weight, n_rows = facts.agg(F.zeroifnull(F.sum(row_weight)), F.sum(size)).first()
+    if weight <= broadcast_rows(spark):
         return rows.join(F.broadcast(facts.withColumnRenamed(key, "_key")), F.equal_null(key, "_key")).drop("_key")
 
-    heaviest = facts.where(F.col(size) > slice_rows(spark)).orderBy(F.desc(size)).limit(_MAX_HOT_KEYS)
+    hot_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+    is_large = F.col(size) > max(slice_rows(spark), n_rows // hot_salts)
+    heaviest = facts.where(is_large).orderBy(F.desc(size)).limit(_MAX_HOT_KEYS)
     is_hot = is_among("_digest", [row[0] for row in heaviest.select(digest).collect()])
-    n_salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(spark)).otherwise(1)
+    n_salts = F.when(is_hot, hot_salts).otherwise(1)
     copies = facts.withColumn("_digest", digest).withColumn("_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     salted = rows.withColumn("_digest", digest).withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     same_group = F.equal_null(key, "_key") & (F.col("_salt") == F.col("_copy"))

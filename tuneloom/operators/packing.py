@@ -80,14 +80,11 @@ def unpack_examples(packs: DataFrame, key: str, split: str) -> DataFrame:
         F.array(F.lit(0)),
         lambda so_far, length: F.concat(so_far, F.array(F.element_at(so_far, -1) + length)),
     )
-
-    def example(example_id: Column, at: Column) -> Column:
-        start, length = F.get("_starts", at), F.get("seq_lengths", at)
-        tokens = F.slice("input_ids", start + 1, length)
-        return F.struct(example_id.alias(key), tokens.alias("input_ids"), start.alias("pack_offset"))
-
-    return packs.withColumn("_starts", starts).select(
-        split, F.get("example_ids", 0).alias("pack_id"), F.inline(F.transform("example_ids", example))
+    members = packs.withColumn("_starts", starts).select("*", F.posexplode("example_ids").alias("_at", key))
+    start = F.get("_starts", "_at")
+    tokens = F.slice("input_ids", start + 1, F.get("seq_lengths", "_at"))
+    return members.select(
+        key, tokens.alias("input_ids"), split, F.get("example_ids", 0).alias("pack_id"), start.alias("pack_offset")
     )
 
 

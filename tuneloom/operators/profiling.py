@@ -9,7 +9,7 @@ from tuneloom.functions.numbers import QUARTILES
 from tuneloom.functions.text import raw_length
 from tuneloom.operators.cleaning import is_present
 from tuneloom.operators.distributions import summarize
-from tuneloom.operators.duplicates import keep_first
+from tuneloom.operators.duplicates import keep_first, of_first
 from tuneloom.operators.quantiles import for_each_of
 
 #: The length column of each text of a pair.
@@ -24,7 +24,7 @@ def with_raw_lengths(pairs: DataFrame) -> DataFrame:
 
 def first_row_lengths(pairs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """`row_id` and raw lengths of each question's first row. Answers are measured, never shuffled."""
-    first = keep_first(pairs.select("question", "row_id", raw_length("answer").alias("a_len"), *carry))
+    first = keep_first(pairs.select("question", "row_id", "answer", *carry), a_len=of_first(raw_length("answer")))
     return first.select("row_id", raw_length("question").alias("q_len"), "a_len", *carry)
 
 
@@ -43,7 +43,7 @@ def profile_columns(rows: DataFrame, key: str = "question", order: str = "row_id
         F.count("*").alias("raw"),
         F.lit(1).alias("deduplicated"),
         *[F.sum(flag).alias(f"raw_{i}") for i, flag in enumerate(present)],
-        *[F.min_by(flag, order).alias(f"deduplicated_{i}") for i, flag in enumerate(present)],
+        *[of_first(flag, order).alias(f"deduplicated_{i}") for i, flag in enumerate(present)],
     )
     lines = [
         F.struct(
@@ -74,10 +74,13 @@ def profile_columns(rows: DataFrame, key: str = "question", order: str = "row_id
 
 def profile_pairs(pairs: DataFrame) -> DataFrame:
     """Per text field: size, nulls and repeats of the table, and word-count statistics of its first rows."""
-    measured = pairs.select(
-        "question", "row_id", raw_length("answer").alias("a_len"), F.isnull("answer").alias("null_answer")
+    copies = F.col("copies")
+    first = keep_first(
+        pairs.select("question", "row_id", "answer"),
+        a_len=of_first(raw_length("answer")),
+        copies=F.count("*"),
+        null_answer=F.count_if(F.isnull("answer")),
     )
-    first, copies = keep_first(measured, copies=F.count("*"), null_answer=F.count_if("null_answer")), F.col("copies")
 
     def text(field: str, length: Column, n_null: Column) -> Column:
         return F.struct(F.lit(field).alias("field"), length.alias("value"), n_null.alias("n_null"))

@@ -11,7 +11,7 @@ from tuneloom.functions.text import clean_text, raw_length, remove_newlines, str
 from tuneloom.operators.cleaning import drop_incomplete, is_complete, keep_longer_than
 from tuneloom.operators.clipping import Fences, clip_lengths
 from tuneloom.operators.distributions import BOX, quartiles, rows_where, with_box
-from tuneloom.operators.duplicates import keep_first
+from tuneloom.operators.duplicates import keep_first, of_first
 from tuneloom.operators.joins import join_group_facts
 from tuneloom.operators.quantiles import value_counts
 from tuneloom.plans.recipes import cleaned_length
@@ -171,8 +171,9 @@ def _long_enough(length: str) -> Column:
 
 def _winners(raw: DataFrame, **carry: Column) -> DataFrame:
     """The main recipe's row for each question: `row_id`, unclamped `a_len`, `copies` and the `carry` columns."""
-    measured = drop_incomplete(raw).withColumns({"a_len": cleaned_length(), **carry})
-    return keep_first(measured.select("question", "row_id", "a_len", *carry), copies=F.count("*"))
+    measures = {name: of_first(value) for name, value in {"a_len": cleaned_length(), **carry}.items()}
+    winners = keep_first(drop_incomplete(raw), copies=F.count("*"), **measures)
+    return winners.select("question", "row_id", "copies", *measures)
 
 
 def _both_choices(raw: DataFrame, **carry: Column) -> DataFrame:

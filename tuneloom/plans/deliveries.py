@@ -33,7 +33,7 @@ class PreparedTable:
         new = keep_first(complete, n_seen=F.count("*")).alias("new")
         old = self.table.read(including=complete.select("question")).alias("old")
         old_wins = F.col("old.row_id") < F.col("new.row_id")
-        merged = new.join(old, "question", "left").select(
+        merged = new.join(old.hint("merge"), "question", "left").select(
             "question",
             F.least("old.row_id", "new.row_id").alias("row_id"),
             F.when(old_wins, F.col("old.answer")).otherwise(clean_text(F.col("new.answer"))).alias("answer"),

@@ -21,8 +21,7 @@ def build_sft_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     source, out = table_path(data_dir, "csv_records"), scratch_path(spark, "packed")
     built = datasets.build_packed_dataset(spark, source, out, load_tokenizer(spark, data_dir))
     placed = unpack_examples(built.packs, "record_id", "split")
-    examples = built.examples.select("record_id", "text").join(placed, "record_id")
-    return examples.select("record_id", "text", "input_ids", "split", "pack_id", "pack_offset")
+    return built.examples.select("record_id", "text").join(placed.hint("merge"), "record_id")
 
 
 def build_masked_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +36,7 @@ def raw_to_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw pairs to packed shards in one restartable job, and show where each example went."""
     source, out = table_path(data_dir, "qa_pairs"), scratch_path(spark, "shards")
     folder = datasets.build_shards_from_raw(spark, source, out, load_tokenizer(spark, data_dir), periods=PAIR_PERIODS)
-    placed = unpack_examples(datasets.read_packs(spark, folder), "row_id", "split")
-    return placed.select("row_id", "input_ids", "split", "pack_id", "pack_offset")
+    return unpack_examples(datasets.read_packs(spark, folder), "row_id", "split")
 
 
 def split_train_val(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SLICE_ROWS = "spark.tuneloom.sliceRows"
 #: Narrow tables of up to this many rows are broadcast in joins; larger ones are shuffled.
 BROADCAST_ROWS = "spark.tuneloom.broadcastRows"
+#: Lets a task keep a file open for each split, where Spark would otherwise sort its rows by split first.
+OPEN_FILE_PER_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:

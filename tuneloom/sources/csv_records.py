@@ -2,7 +2,8 @@
 
 Spark's CSV reader repairs what it can: it accepts stray quotes and records that were cut off inside
 quotes. Training data should not hold such guesses, so files are first cut into raw records and each
-record is then matched strictly. A malformed record is reported with its text and affects no other.
+record is then matched strictly and on its own. A malformed record is reported with its text. As in any
+CSV, a quote that opens a field and is never closed takes in the lines up to the next quote.
 """
 
 from collections.abc import Sequence

@@ -6,12 +6,14 @@ from pyspark.sql.types import StructType
 
 from tuneloom.defaults import SYSTEM_PROMPT
 from tuneloom.functions.chat import pair_messages
+from tuneloom.runtime.session import OPEN_FILE_PER_SPLIT, unless_set
 
 
 def write_jsonl(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write all columns into a new folder, with a subfolder per value of `partition_by` if given."""
     writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
-    writer.json(folder, ignoreNullFields=False)
+    with unless_set(rows.sparkSession, OPEN_FILE_PER_SPLIT):
+        writer.json(folder, ignoreNullFields=False)
 
 
 def write_messages(pairs: DataFrame, folder: str, system_prompt: str = SYSTEM_PROMPT) -> None:

@@ -21,6 +21,8 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 8):
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, not {fan_in}")
         self.spark = spark
         self.output = VersionedOutput(spark, path)
         self.schema = StructType.fromDDL(schema)

@@ -9,7 +9,7 @@ from tuneloom.operators.joins import broadcast_if_small
 from tuneloom.operators.ordering import Ordering, sum_before
 from tuneloom.runtime import files
 from tuneloom.runtime.scratch import checkpoint
-from tuneloom.runtime.session import shuffle_partitions
+from tuneloom.runtime.session import OPEN_FILE_PER_SPLIT, shuffle_partitions, unless_set
 from tuneloom.validation import require_columns
 
 # Spark numbers part files with five digits; more files than this would not sort by name.
@@ -19,8 +19,9 @@ _BYTES_WORTH_A_TASK = 1 << 20
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write a new folder of Parquet files."""
-    rows.write.parquet(folder, partitionBy=partition_by)
+    """Write a new folder of Parquet files, with a subfolder per value of `partition_by` if given."""
+    with unless_set(rows.sparkSession, OPEN_FILE_PER_SPLIT):
+        rows.write.parquet(folder, partitionBy=partition_by)
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
