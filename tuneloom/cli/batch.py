@@ -116,7 +116,13 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.read()
 
 
-@command("data", options={"name": {"choices": sorted(named_queries())}, "--output": {"metavar": "PATH"}})
+@command()
+def queries(spark: SparkSession, args: Namespace) -> str:
+    """List the ready-made queries and what each is for."""
+    return "\n".join(f"{name:28}{function.__doc__}" for name, function in named_queries().items())
+
+
+@command("data", options={"name": {"choices": named_queries(), "metavar": "NAME"}, "--output": {"metavar": "PATH"}})
 def query(spark: SparkSession, args: Namespace) -> DataFrame | str:
     """Run a ready-made query over a data folder, and show or publish its result."""
     rows = named_queries()[args.name](spark, args.data)

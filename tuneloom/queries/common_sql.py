@@ -85,12 +85,12 @@ def rendered(pairs: str) -> str:
 def tokens(texts: str, key: str) -> str:
     """One row per token of `texts`: its `key`, its `place` from 1, its `token_id` and its `start`.
 
-    The pattern of all pieces is slow to compile, so it is run once over all texts, which are kept apart
-    by a noncharacter.
+    In falling order every piece comes before its own prefixes, so the first that matches is the longest.
+    The pattern is slow to compile, so it runs once over all texts, which a noncharacter keeps apart.
     """
     return f"""(
         WITH pattern AS (
-            SELECT '(?s)' || string_agg(regexp_escape(piece), '|' ORDER BY length(piece) DESC) || '|.'
+            SELECT '(?s)' || string_agg(regexp_escape(piece), '|' ORDER BY piece DESC) || '|.'
             FROM token_vocab),
         spans AS (
             SELECT {key}, text, length(text) AS size,
@@ -101,10 +101,13 @@ def tokens(texts: str, key: str) -> str:
             FROM spans),
         pieces AS (
             SELECT piece, (sum(length(piece)) OVER (ORDER BY number) - length(piece))::BIGINT AS piece_start
-            FROM (SELECT unnest(found) AS piece, generate_subscripts(found, 1) AS number FROM matched))
+            FROM (SELECT unnest(found) AS piece, generate_subscripts(found, 1) AS number FROM matched)),
+        owned AS (
+            SELECT piece, piece_start, max(text_start) OVER (ORDER BY piece_start) AS text_start
+            FROM pieces LEFT JOIN spans ON piece_start = text_start)
         SELECT {key}, row_number() OVER (PARTITION BY {key} ORDER BY piece_start) AS place,
             coalesce(token_id, 1) AS token_id, (piece_start - text_start)::INT AS start
-        FROM pieces ASOF JOIN spans ON piece_start >= text_start LEFT JOIN token_vocab USING (piece)
+        FROM owned JOIN spans USING (text_start) LEFT JOIN token_vocab USING (piece)
         WHERE start < size)"""
 
 

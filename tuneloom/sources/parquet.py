@@ -41,7 +41,8 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
 
 def write_in_order(rows: DataFrame, folder: str, order: str) -> None:
     """Write several files whose names, and the rows within each, ascend by `order`."""
-    n_files = min(max(shuffle_partitions(rows.sparkSession), 2), _MAX_ORDERED_FILES)
+    spark = rows.sparkSession
+    n_files = max(min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism, _MAX_ORDERED_FILES), 2)
     write_parquet(rows.repartitionByRange(n_files, order).sortWithinPartitions(order), folder)
 
 
