@@ -36,11 +36,14 @@ def test_the_prepared_csv_feeds_the_packing_job(spark, run, raw, vocab, tmp_path
     assert sum(len(lengths) for (lengths,) in tuples(spark.read.parquet(f"{folder}/packs"), "seq_lengths")) == 10
 
 
-def test_a_trained_model_can_be_evaluated_and_asked(run, vocab, tmp_path):
+def test_a_trained_model_can_be_charted_evaluated_and_asked(spark, run, vocab, tmp_path):
     examples = write_file(tmp_path / "tokens.parquet", [(1, "train", [1, 4, 5, 6])], SCHEMAS["token_rows"])
     run("train", input=examples, vocab=vocab, output=tmp_path / "run", max_steps=1)
-    model = {"weights": run("locate", output=tmp_path / "run" / "result") + "/model", "vocab": vocab}
+    result = run("locate", output=tmp_path / "run" / "result")
+    series = spark.read.parquet(run("metrics", input=f"{result}/log", output=tmp_path / "charts") + "/combined")
+    assert tuples(series, "series", "step") == [("train", 0), ("train", 1)]
 
+    model = {"weights": f"{result}/model", "vocab": vocab}
     (tmp_path / "test.csv").write_text("question,answer\nab,c\n")
     assert "eval_loss" in run("evaluate", input=tmp_path / "test.csv", quarantine=tmp_path / "bad", **model)
     requests = write_file(tmp_path / "requests.parquet", [request(1)], SCHEMAS["chat_requests"])
@@ -54,6 +57,7 @@ def test_the_analysis_writes_all_its_tables(run, raw, tmp_path):
 
 
 def test_a_named_query_can_be_published(spark, run, sample_dir, tmp_path):
+    assert "head_rows" in run("queries")
     assert spark.read.parquet(run("query", "head_rows", data=sample_dir, output=tmp_path)).count() == 5
 
 

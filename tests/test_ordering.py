@@ -14,6 +14,7 @@ from tuneloom.operators.joins import broadcast_if_small, join_group_facts, key_f
 from tuneloom.operators.ordering import (
     SLICE,
     Ordering,
+    first_rows,
     group_sum,
     in_chunks,
     max_before,
@@ -82,6 +83,14 @@ def test_a_row_is_found_at_any_position(spark, as_if_huge, position, expected):
     assert tuples(row_at(spark.range(295, -1, -5), "id", position)) == expected
 
 
+@pytest.mark.parametrize("threshold", [2, 1000])
+def test_the_first_rows_of_each_group_are_found_in_either_way(spark, threshold):
+    rows = frame(spark, skewed_rows(), SCHEMA)
+    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
+        found = first_rows(rows, ["team"], ["at"], 5).collect()
+    assert in_groups(found) == [group[:5] for group in in_groups(rows.collect())]
+
+
 def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge):
     rows = frame(spark, skewed_rows(), SCHEMA)
     sizes = Counter(team for team, _, _ in skewed_rows())

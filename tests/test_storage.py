@@ -62,6 +62,8 @@ def test_the_newest_row_of_a_key_counts_while_layers_are_folded(spark, tmp_path)
     assert table.read().count() == len(expected)
     assert table.applied() == [f"batch {number}" for number in range(5)]
     assert len(table.output.latest().folders) == 2
+    with pytest.raises(ValueError, match="several folders"):
+        table.output.current()
 
 
 def test_a_stopped_upsert_leaves_the_table_readable(spark, tmp_path):

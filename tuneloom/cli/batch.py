@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.cli import options as opt
 from tuneloom.cli.options import command
+from tuneloom.operators.training_log import as_records
 from tuneloom.plans import datasets, training
 from tuneloom.plans.analysis import analyse_pairs
 from tuneloom.plans.deliveries import PreparedTable
@@ -103,8 +104,9 @@ def generate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command("input", "output")
 def metrics(spark: SparkSession, args: Namespace) -> str:
-    """Turn a training log into loss series that are ready to chart."""
-    return report_metrics(spark.read.parquet(args.input), args.output)
+    """Turn a log of many runs, or the log that train or finetune saved, into loss series ready to chart."""
+    log = spark.read.parquet(args.input)
+    return report_metrics(log if "run_id" in log.columns else as_records(log), args.output)
 
 
 @command("log", "states", "table", "quarantine")

@@ -193,6 +193,21 @@ def in_chunks(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: in
     return ordering.sliced(rows).withColumn(name, quotient(position, size))
 
 
+def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
+    """The first `n` rows of each group. No task gets more than `n` rows of a group from any other.
+
+    Up to a threshold, Spark cuts each task's rows before the shuffle. Beyond it, that is a step of its own.
+    """
+
+    def cut(part: DataFrame, groups: Sequence[str]) -> DataFrame:
+        ranked = part.withColumn("_rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return ranked.where(F.col("_rank") <= n).drop("_rank")
+
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows.withColumn("_task", F.spark_partition_id()), [*by, "_task"]).drop("_task")
+    return cut(rows, by)
+
+
 def head(rows: DataFrame, order: str, n: int = 5) -> DataFrame:
     """The first `n` rows by the unique column `order`, numbered from 0 in `position`.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.defaults import IGNORED_LABEL, MAX_TOKENS
@@ -12,6 +12,7 @@ from tuneloom.functions.chat import DEFAULT_TEMPLATE, ChatTemplate
 from tuneloom.functions.tokens import labels_between, labels_from
 from tuneloom.models.lists import count_below, cut_to, row_of_each_value
 from tuneloom.models.tokenizers import Tokenizer
+from tuneloom.operators.ordering import first_rows
 from tuneloom.operators.rendering import is_whole_turn, turns_in_order
 from tuneloom.runtime.scratch import ship_package
 
@@ -90,10 +91,9 @@ def label_conversations(
     shortest_turn = max(len(template.header("") + template.end_of_turn), 1)
     turns_that_matter = max_tokens * tokenizer.longest_piece // shortest_turn + 1
     # A turn with a gap sorts first, so that it disqualifies its conversation wherever it stands.
-    turn_no = F.row_number().over(Window.partitionBy("conv_id").orderBy(is_whole_turn(), "turn", "role", "text"))
+    in_order = [is_whole_turn(), "turn", "role", "text"]
     rendered = (
-        turns.withColumn("turn_no", turn_no)
-        .where(F.col("turn_no") <= turns_that_matter)
+        first_rows(turns, ["conv_id"], in_order, turns_that_matter)
         .groupBy("conv_id")
         .agg(turns_in_order().alias("messages"), F.bool_and(is_whole_turn()).alias("is_whole"))
         .where("is_whole")

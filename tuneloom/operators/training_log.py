@@ -29,6 +29,13 @@ def is_training_point() -> Column:
     return F.col("loss").isNotNull() & F.col("eval_loss").isNull()
 
 
+def as_records(losses: DataFrame, run_id: int = 0) -> DataFrame:
+    """The log of a training job, which has one row per `step`, as a training and an evaluation record each."""
+    steps, log_id = losses.withColumn("run_id", F.lit(run_id).cast("long")), 2 * F.col("step")
+    training = steps.drop("eval_loss").withColumn("log_id", log_id)
+    return training.unionByName(steps.drop("loss").withColumn("log_id", log_id + 1), allowMissingColumns=True)
+
+
 def loss_series(log: DataFrame) -> DataFrame:
     """Every record with a loss as a point of `series` "train" or "eval", numbered from 1 in `point_no`."""
     points = log.where(is_evaluation() | is_training_point()).withColumns(

@@ -177,20 +177,25 @@ def _winners(raw: DataFrame, **carry: Column) -> DataFrame:
 
 
 def _both_choices(raw: DataFrame, **carry: Column) -> DataFrame:
-    """Per question, from one scan: the row that each recipe picks and that row's clamped answer length."""
-    complete = is_complete(raw)
-    columns = {
-        "raw_len": raw_length("answer"),
-        "clean_row_id": F.when(complete, F.col("row_id")),
+    """Per question, from one scan: the row that each recipe picks and that row's clamped answer length.
+
+    The main recipe picks the first complete row; the other picks that or an earlier incomplete one.
+    """
+    complete_id, incomplete_id = (F.when(kind, F.col("row_id")) for kind in (is_complete(raw), ~is_complete(raw)))
+    questions = raw.groupBy("question").agg(
+        F.count("*").alias("copies"),
+        F.count(complete_id).alias("complete_copies"),
+        F.min("row_id").alias("row_id"),
+        F.min(complete_id).alias("clean_row_id"),
+        F.min_by(raw_length("answer"), complete_id).alias("complete_len"),
+        F.min_by(raw_length("answer"), incomplete_id).alias("incomplete_len"),
         # Without a tag the cleaned answer has the raw answer's words, and needs no second count.
-        "clean_len": F.when(complete & F.col("answer").contains("<"), cleaned_length()),
-        **carry,
-    }
-    questions = keep_first(
-        raw.withColumns(columns).select("question", "row_id", *columns),
-        copies=F.count("*"),
-        complete_copies=F.count("clean_row_id"),
-        clean_len=F.min_by(F.coalesce("clean_len", "raw_len"), "clean_row_id"),
-        clean_row_id=F.min("clean_row_id"),
+        F.min_by(F.when(F.col("answer").contains("<"), cleaned_length()), complete_id).alias("untagged_len"),
+        *[of_first(value).alias(name) for name, value in carry.items()],
     )
-    return clip_lengths(checkpoint(questions.drop("question")), ["raw_len", "clean_len"])
+    same_row = F.col("row_id") == F.col("clean_row_id")
+    lengths = {
+        "raw_len": F.when(same_row, F.col("complete_len")).otherwise(F.col("incomplete_len")),
+        "clean_len": F.coalesce("untagged_len", "complete_len"),
+    }
+    return clip_lengths(checkpoint(questions.withColumns(lengths).drop("question")), list(lengths))

@@ -62,7 +62,9 @@ class VersionedOutput:
         folders = self.latest().folders
         if not folders:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return self.locate(folders[-1])
+        if len(folders) > 1:
+            raise ValueError(f"{self.path} consists of several folders; read it through the class that keeps it")
+        return self.locate(folders[0])
 
     def locate(self, folder: str) -> str:
         return f"{self.path}/{folder}"
