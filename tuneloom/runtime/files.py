@@ -1,7 +1,8 @@
 """Small bookkeeping files, through the same Hadoop file systems that Spark reads data from."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -68,6 +69,18 @@ def create_session_folder(spark: SparkSession, parent: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in `parent`, and remove that folder after the block."""
+    path = f"{parent.rstrip('/')}/work-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def few_input_files(scan: DataFrame, fewer_than: int) -> list[str] | None:
     """The paths that `scan` reads, or None if there are too many to be worth fetching."""
     uris = scan._jdf.inputFiles()

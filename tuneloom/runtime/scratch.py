@@ -28,12 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own part of the shared folder."""
+def session_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder."""
     context = spark.sparkContext
     if context not in _session_folders:
         _session_folders[context] = files.create_session_folder(spark, shared_folder(spark))
-    return f"{_session_folders[context]}/{label}-{uuid.uuid4().hex[:12]}"
+    return _session_folders[context]
+
+
+def scratch_path(spark: SparkSession, label: str, folder: str | None = None) -> str:
+    """An unused path inside `folder`, or else inside the session's folder."""
+    return f"{folder or session_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -44,9 +49,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute wide rows once, now, as Parquet, so that later passes read only the columns they need."""
-    path = scratch_path(rows.sparkSession, "stage")
+    path = scratch_path(rows.sparkSession, "stage", folder)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
