@@ -34,6 +34,6 @@ def clamp(value: ColumnOrName, lower: ColumnOrName, upper: ColumnOrName) -> Colu
     return F.when(value < lower, lower).when((value > upper) & ~F.isnan(value), upper).otherwise(value)
 
 
-def quotient(count: ColumnOrName, divisor: int) -> Column:
+def quotient(count: ColumnOrName, divisor: int | Column) -> Column:
     """Whole-number division of a non-negative count, exact at any size."""
     return F.call_function("div", column(count).cast("long"), F.lit(divisor))

@@ -43,12 +43,18 @@ def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spr
     shuffle partitions, and only those groups' facts are copied to follow them. `size` is the column of
     `facts` that counts the key's rows. `facts` is read several times.
     """
-    spark, digest = rows.sparkSession, F.xxhash64(key)
     row_weight = 1 + F.zeroifnull(F.octet_length(F.col(key).cast("string"))) / _NARROW_ROW_BYTES
     weight, n_rows = facts.agg(F.zeroifnull(F.sum(row_weight)), F.sum(size)).first()
-    if weight <= broadcast_rows(spark):
+    if weight <= broadcast_rows(rows.sparkSession):
         return rows.join(F.broadcast(facts.withColumnRenamed(key, "_key")), F.equal_null(key, "_key")).drop("_key")
+    return salted_join(rows, facts, key, size, spread_by, n_rows)
+
 
+def salted_join(
+    rows: DataFrame, facts: DataFrame, key: str, size: str, spread_by: ColumnOrName, n_rows: int, how: str = "inner"
+) -> DataFrame:
+    """The shuffling half of `join_group_facts`, for about `n_rows` rows and facts of any width."""
+    spark, digest = rows.sparkSession, F.xxhash64(key)
     hot_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
     is_large = F.col(size) > max(slice_rows(spark), n_rows // hot_salts)
     heaviest = facts.where(is_large).orderBy(F.desc(size)).limit(_MAX_HOT_KEYS)
@@ -57,7 +63,7 @@ def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spr
     copies = facts.withColumn("_digest", digest).withColumn("_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     salted = rows.withColumn("_digest", digest).withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     same_group = F.equal_null(key, "_key") & (F.col("_salt") == F.col("_copy"))
-    return salted.join(copies.withColumnRenamed(key, "_key"), same_group).drop("_key", "_digest", "_salt", "_copy")
+    return salted.join(copies.withColumnRenamed(key, "_key"), same_group, how).drop("_key", "_digest", "_salt", "_copy")
 
 
 def _is_small(rows: DataFrame) -> bool:
