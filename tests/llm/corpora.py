@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.helpers import frame
 
 DOCS = "doc_id long, text string"
+SOURCED_DOCS = f"{DOCS}, source string"
+PAGES = "page_id long, url string, html string"
 #: Names that the operators use for their own columns.
 CLASHING_NAMES = ["row", "doc", "data", "size", "count", "hash", "key", "digest", "n_words", "kept", "spans", "a.b"]
 

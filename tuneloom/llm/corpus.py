@@ -30,11 +30,24 @@ class Corpus:
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The input, with its own columns, less the rows that `dropped` lists in its column `row`."""
-        return self.rows.join(broadcast_if_small(dropped.select("row")), "row", "anti").select("doc.*")
+        return unboxed(self.rows.join(broadcast_if_small(dropped.select("row")), "row", "anti"))
+
+
+def boxed(docs: DataFrame) -> DataFrame:
+    """All input columns inside the struct `doc`, for operators that need no row numbers."""
+    return docs.select(F.struct("*").alias("doc"))
+
+
+def unboxed(rows: DataFrame, **changed: Column) -> DataFrame:
+    """The input columns again. Each of `changed` takes the place of the one with its name, or comes last."""
+    doc = F.col("doc")
+    for name, value in changed.items():
+        doc = doc.withField("`" + name.replace("`", "``") + "`", value)
+    return rows.select(doc.alias("doc")).select("doc.*")
 
 
 def field(name: str) -> Column:
-    """An input column of `Corpus.rows`."""
+    """An input column within the struct `doc`."""
     return F.col("doc").getField(name)
 
 

@@ -19,6 +19,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(f"{NOT_BLANK}+"), 0)
 
 
+def count_words(text: Column | str) -> Column:
+    """Extracts an empty group for each word, which saves copying the words."""
+    return F.size(F.regexp_extract_all(or_empty(text), F.lit(f"{NOT_BLANK}+(){{0}}"), 1)).cast("long")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once per row even where `body` uses it once per array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
