@@ -86,5 +86,5 @@ def _groups(corpus: Corpus, similarity: Similarity, id_column: str, text_column:
             F.min("first")["row"].alias("keeper"),
             F.sum("n_copies").alias("component_size"),
         )
-        classes = store(join_group_facts(classes.drop("first"), store(components), "root", "component_size", "class_id"))
-        return stage(join_group_facts(members, classes, "class_id", "n_copies", "row"))
+        classes = join_group_facts(classes.drop("first"), store(components), "root", "component_size", "class_id")
+        return stage(join_group_facts(members, store(classes), "class_id", "n_copies", "row"))

@@ -1,10 +1,20 @@
 """Each corpus operator with its production settings, over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.llm import warc
+from tuneloom.llm.decontamination import benchmark_overlap
+from tuneloom.llm.html import extract_main_text
 from tuneloom.llm.jaccard import near_duplicate_groups
+from tuneloom.llm.lines import remove_frequent_lines
+from tuneloom.llm.mixing import plan_mixture
+from tuneloom.llm.quality import judge_documents
 from tuneloom.llm.repeats import remove_repeats
+from tuneloom.llm.secrets import PATTERN_KINDS, RandomnessModel, find_secrets, labelled_samples
+from tuneloom.llm.sharding import read_directory, write_shards
+from tuneloom.operators.joins import broadcast_if_small
+from tuneloom.runtime.scratch import scratch_path
 from tuneloom.sources.parquet import spread
 from tuneloom.sources.tables import table_path
 
@@ -13,6 +23,36 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shards, and list from the written files which shard holds each one."""
+    path = scratch_path(spark, "shards")
+    written = write_shards(read_corpus_table(spark, data_dir, "documents"), path)
+    sizes = written.select("doc_id", F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"), "shard")
+    listed = sizes.join(broadcast_if_small(read_directory(spark, path)), "shard")
+    return listed.select("doc_id", "n_bytes", "shard", "depth", "shard_bytes")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages by content, rebuild their records into WARC files, and describe what those files hold."""
+    archive, export = scratch_path(spark, "archive"), scratch_path(spark, "warc")
+    warc.store_records(warc.page_records(read_corpus_table(spark, data_dir, "pages")), archive)
+    warc.write_warc(warc.restore_records(spark, archive), export)
+    return warc.describe_records(warc.read_warc(spark, export))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 13-word windows of the benchmark, and of which items."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all strings of 400 bytes that occur twice are removed."""
     no_bytes = F.lit(0).cast("long")
@@ -25,6 +65,46 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether it and its source pass."""
+    return judge_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: those of known form, and those that the trained models add."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_secrets(docs, RandomnessModel.train(labelled_samples(docs))).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when long lines that three documents share stay in only one."""
+    kept = remove_frequent_lines(read_corpus_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the furniture around it."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 80% Jaccard similarity on five-word shingles."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document."""
+    return plan_mixture(read_corpus_table(spark, data_dir, "documents"))
