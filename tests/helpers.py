@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from tuneloom.sources.tables import SCHEMAS, table_path
 
+#: Plan steps that pair all rows, funnel a stage into few tasks, or call Python row by row.
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|Coalesce|BatchEvalPython"
+
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -86,3 +89,22 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Garble Parquet files for a while, so that any step which opens one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+def files_without(folder: Path, column: str, *values: object) -> list[Path]:
+    files = folder.rglob("key_bucket=*/*.parquet")
+    return [file for file in files if not set(values) & set(pq.ParquetFile(file).read()[column].to_pylist())]

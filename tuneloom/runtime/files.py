@@ -35,8 +35,10 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted entries of a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in statuses)
 
 
 def file_size(spark: SparkSession, path: str) -> int:
@@ -44,6 +46,11 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
@@ -60,6 +67,15 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. An existing target is never replaced."""
+    (file_system, origin), (_, location) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    if not (file_system.mkdirs(location.getParent()) and file_system.rename(origin, location)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def create_session_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in `parent` that lasts until the application exits."""
     path = f"{parent.rstrip('/')}/tuneloom-{uuid.uuid4().hex}"
@@ -89,7 +105,19 @@ def few_input_files(scan: DataFrame, fewer_than: int) -> list[str] | None:
 
 def count_row_groups(spark: SparkSession, path: str) -> int:
     """Read from the footer of a Parquet file."""
-    _, location = _locate(spark, path)
-    readers = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    with closing(readers.open(spark._jsc.hadoopConfiguration(), location)) as reader:
+    with closing(_parquet_reader(spark, path)) as reader:
         return reader.getRowGroups().size()
+
+
+def footer_value(scan: DataFrame, key: str) -> str | None:
+    """What the writer of the first Parquet file of `scan` noted under `key`."""
+    uris = scan._jdf.inputFiles()
+    if not len(uris):
+        return None
+    with closing(_parquet_reader(scan.sparkSession, unquote(uris[0]))) as reader:
+        return reader.getFileMetaData().getKeyValueMetaData().get(key)
+
+
+def _parquet_reader(spark: SparkSession, path: str) -> JavaObject:
+    _, location = _locate(spark, path)
+    return _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(spark._jsc.hadoopConfiguration(), location)

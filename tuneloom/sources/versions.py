@@ -1,15 +1,16 @@
-"""Job outputs that a rerun replaces in one step.
+"""Job outputs that a rerun replaces, without deleting anything under a caller's path.
 
-An output path holds data folders and a numbered series of commit files::
+The current files lie directly in the output path, so any reader can take that path as it is. All else is
+kept in folders that Spark and Arrow skip::
 
-    train/v000001-3f9c2a1b/part-00000-....json
-    train/v000002-77d0c4e9/part-00000-....json
+    train/part-00000-....json
+    train/_versions/v000001-3f9c2a1b/part-00000-....json      superseded
     train/_commits/000001.json
-    train/_commits/000002.json      names v000002-77d0c4e9 as the current data
+    train/_commits/000002.json                                lists the current files
 
-A job writes into a new folder and commits it afterwards. Readers follow the last commit, so they never
-see half-written data, and a job that dies leaves the previous output in place. Nothing under a caller's
-path is ever deleted; `stale_folders` tells a retention job what may go. One writer per path at a time.
+A job writes a new version folder, commits it, and only then lets the old and the new files trade places. A job
+that dies earlier leaves the previous output as it was; if it dies during those renames, the next call finishes
+them. `stale_folders` tells a retention job what may go. One writer per path at a time.
 """
 
 import hashlib
@@ -17,7 +18,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +58,8 @@ class VersionedOutput:
             return Commit()
         return Commit(**json.loads(files.read_bytes(self.spark, self._commit_file(number))))
 
-    def current(self) -> str:
-        """The folder that holds the current data."""
-        folders = self.latest().folders
-        if not folders:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        if len(folders) > 1:
-            raise ValueError(f"{self.path} consists of several folders; read it through the class that keeps it")
-        return self.locate(folders[0])
-
     def locate(self, folder: str) -> str:
-        return f"{self.path}/{folder}"
+        return f"{self.path}/_versions/{folder}"
 
     def new_folder(self, after: Commit) -> str:
         """A folder name that no earlier attempt has used."""
@@ -81,35 +73,63 @@ class VersionedOutput:
         return commit
 
     def publish(self, write: Callable[[str], None], fingerprint: str | None = None) -> str:
-        """Have `write` fill a new folder, make that the current data, and return its path.
+        """Have `write` fill a new folder, make its entries those of the output path, and return that path.
 
         If the current data was published under the same `fingerprint`, it is kept and nothing runs.
         """
+        self.draft(write, fingerprint)()
+        return self.path
+
+    def draft(self, write: Callable[[str], None], fingerprint: str | None = None) -> Callable[[], None]:
+        """The writing half of `publish`. Nothing changes for readers until the returned function is called."""
         last = self.latest()
-        if fingerprint is not None and last.notes.get("fingerprint") == fingerprint:
-            _logger.info("version %d of %s is up to date", last.number, self.path)
-            return self.locate(last.folders[-1])
+        self._trade_places(last)
+        present, own = set(files.list_names(self.spark, self.path)), last.notes.get("entries", [])
+        if fingerprint is not None and last.notes.get("fingerprint") == fingerprint and present.issuperset(own):
+            return lambda: _logger.info("version %d of %s is up to date", last.number, self.path)
         folder = self.new_folder(last)
         write(self.locate(folder))
-        self.commit(last, [folder], fingerprint=fingerprint)
-        return self.locate(folder)
+        entries = files.list_names(self.spark, self.locate(folder))
+        if foreign := present.intersection(entries).difference(own):
+            raise FileExistsError(f"{self.path} already holds {', '.join(sorted(foreign))}, which no job here wrote")
+        replaced = {name: last.folders[-1] for name in own if name in present}
+        notes = {"fingerprint": fingerprint, "entries": entries, "replaced": replaced}
+        return lambda: self._trade_places(self.commit(last, [folder], **notes))
 
     def stale_folders(self) -> list[str]:
         """Superseded and abandoned data folders. The folder of a write in progress is not among them."""
-        last = self.latest()
-        names = files.list_names(self.spark, self.path) if last.number else []
+        last, names = self.latest(), files.list_names(self.spark, self.locate(""))
         versions = {name: int(found[1]) for name in names if (found := _FOLDER_NAME.fullmatch(name))}
         return [self.locate(name) for name in versions if versions[name] <= last.number and name not in last.folders]
 
+    def _trade_places(self, commit: Commit) -> None:
+        """Do those renames of a published commit that are still open. ``_SUCCESS`` leaves first and arrives last."""
+        if "entries" not in commit.notes:
+            return
+        draft = self.locate(commit.folders[-1])
+        waiting = files.list_names(self.spark, draft)
+        if waiting == commit.notes["entries"]:
+            for name, folder in commit.notes["replaced"].items():
+                if files.exists(self.spark, f"{self.path}/{name}"):
+                    files.move(self.spark, f"{self.path}/{name}", f"{self.locate(folder)}/{name}")
+        for name in reversed(waiting):
+            files.move(self.spark, f"{draft}/{name}", f"{self.path}/{name}")
+
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:06d}.json"
 
 
 def publish(rows: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> str:
-    """Replace the output at `path` with `rows`, and return the folder that holds them."""
+    """Replace the output at `path` with `rows`, and return that path."""
     return VersionedOutput(rows.sparkSession, path).publish(lambda folder: write(rows, folder))
 
 
+def publish_together(spark: SparkSession, writers: Mapping[str, Callable[[str], None]]) -> None:
+    """Replace the outputs at several paths, but none before all have been written."""
+    for finish in [VersionedOutput(spark, path).draft(write) for path, write in writers.items()]:
+        finish()
+
+
 def fingerprint(*parts: object) -> str:
     """A digest of plain settings and of other fingerprints."""
     return hashlib.sha256(repr(parts).encode()).hexdigest()
@@ -117,6 +137,10 @@ def fingerprint(*parts: object) -> str:
 
 def files_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of the files at `path`. Reads no content."""
+    return fingerprint(*stamped_files(spark, path).agg(F.count("*"), F.bit_xor("stamp")).first())
+
+
+def stamped_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of each file at `path`, and a `stamp` of its name, size and modification time."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return fingerprint(*digest)
+    return listing.select("path", F.xxhash64("path", "length", "modificationTime").alias("stamp"))

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 
 
 def require_paths(**paths: str | None) -> None:
-    """Fail if one of the named paths is missing or blank."""
+    """Fail if one of the named paths is missing or blank, or if two are the same."""
     missing = [name for name, path in paths.items() if not path or not path.strip()]
     if missing:
         raise ValueError(f"missing or empty path: {', '.join(missing)}")
+    if len({path.rstrip("/") for path in paths.values()}) < len(paths):
+        raise ValueError(f"these paths must all differ: {', '.join(paths)}")
 
 
 def require_columns(rows: DataFrame, *names: str) -> DataFrame:
