@@ -48,7 +48,7 @@ def test_many_batches_are_compacted_into_levels_of_sorted_runs(spark, as_if_huge
     runs = LineRuns(spark, str(tmp_path), fan_in=2)
     assert tuples(remove_frequent_lines(documents(spark, rows), runs, n_batches=7)) == brute_force(rows)
     assert runs.levels() == [2, 1, 0]
-    hashes = [pq.read_table(file)["hash"].to_pylist() for file in tmp_path.glob("*/*.parquet")]
+    hashes = [pq.read_table(file)["hash"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert all(own == sorted(own) for own in hashes)
     # The first batch finds the notice frequent. No later one stores it; only two compactions carry it on.
     assert sum(own.count(hashlib.md5(NOTICE.encode()).digest()) for own in hashes) == 3
