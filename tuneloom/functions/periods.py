@@ -1,5 +1,7 @@
 """Calendar periods, independent of the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ _FREQUENCIES = {"month": [f"-{month:02d}" for month in range(1, 13)], "quarter":
 
 def period_text(ordinal: ColumnOrName, frequency: str = "month") -> Column:
     """A count of periods since 1970 as text: month 648 is "2024-01". Null outside the years 1 to 9999."""
+    if frequency == "day":
+        in_range = column(ordinal).between(*[(day - date(_EPOCH_YEAR, 1, 1)).days for day in (date.min, date.max)])
+        return F.when(in_range, F.date_from_unix_date(column(ordinal).cast("int")).cast("string"))
     if frequency not in _FREQUENCIES:
-        raise ValueError(f"frequency must be one of {', '.join(_FREQUENCIES)}, not {frequency!r}")
+        raise ValueError(f"frequency must be one of day, {', '.join(_FREQUENCIES)}, not {frequency!r}")
     ordinal, labels = column(ordinal), _FREQUENCIES[frequency]
     per_year, epoch = len(labels), _EPOCH_YEAR * len(labels)
     year = F.lpad(quotient(ordinal + epoch, per_year).cast("string"), 4, "0")
@@ -27,3 +32,10 @@ def utc_day(moment: ColumnOrName) -> Column:
     """The UTC calendar day of a timestamp."""
     micros = F.unix_micros(column(moment))
     return F.date_from_unix_date(((micros - F.pmod(micros, _MICROS_PER_DAY)) / _MICROS_PER_DAY).cast("int"))
+
+
+def utc_text(moment: ColumnOrName) -> Column:
+    """A timestamp as text in UTC, such as "2025-01-31 12:00:00+00:00"."""
+    epoch = F.lit(f"{_EPOCH_YEAR}-01-01").cast("timestamp_ntz")
+    on_the_clock = F.timestamp_add("MICROSECOND", F.unix_micros(column(moment)), epoch)
+    return F.concat(on_the_clock.cast("string"), F.lit("+00:00"))

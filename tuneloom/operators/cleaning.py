@@ -6,11 +6,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampType
 
 from tuneloom.defaults import SHORT_ANSWER_WORDS
 from tuneloom.functions.columns import column
-from tuneloom.functions.periods import period_text
+from tuneloom.functions.periods import period_text, utc_text
 
 
 def is_present(field: StructField) -> Column:
@@ -36,8 +36,15 @@ def periods_to_text(rows: DataFrame, periods: Mapping[str, str]) -> DataFrame:
 
 
 def cast_to_text(rows: DataFrame, keep: Collection[str] = ("row_id",)) -> DataFrame:
-    """Turn every column into text, except order keys named in `keep`, which must go on sorting by value."""
-    return rows.withColumns({name: column(name).cast("string") for name in rows.columns if name not in keep})
+    """Turn every column into text, except order keys named in `keep`, which must go on sorting by value.
+
+    Timestamps are written in UTC, whatever the session's time zone.
+    """
+
+    def as_text(field: StructField) -> Column:
+        return utc_text(field.name) if field.dataType == TimestampType() else column(field.name).cast("string")
+
+    return rows.withColumns({field.name: as_text(field) for field in rows.schema if field.name not in keep})
 
 
 def map_text_columns(

@@ -12,8 +12,8 @@ from tuneloom.operators.splitting import assign_splits
 from tuneloom.plans.recipes import clean_first, measure_first
 from tuneloom.sources.csv import write_csv
 from tuneloom.sources.jsonl import write_messages, write_prompt_response
-from tuneloom.sources.parquet import read_raw_pairs
-from tuneloom.sources.versions import publish
+from tuneloom.sources.parquet import period_columns, read_raw_pairs
+from tuneloom.sources.versions import publish_together
 from tuneloom.validation import require_paths
 
 
@@ -36,14 +36,16 @@ def prepare_chat_files(
 ) -> Prepared:
     """Run the main recipe. Publish the clean table as CSV, and an 80/20 split of it as chat messages.
 
-    `periods` names the columns that count periods since 1970. A rerun replaces all three outputs.
+    `periods` names columns that count periods since 1970, beyond those that the files mark as such. A rerun
+    replaces all three outputs, and a failed one none.
     """
     require_paths(input_path=input_path, train_path=train_path, val_path=val_path, csv_path=csv_path)
-    clean = clean_first(read_raw_pairs(spark, input_path), periods)
+    clean = clean_first(read_raw_pairs(spark, input_path), period_columns(spark, input_path, periods))
     pairs = assign_splits(clean, "row_id", CLEAN_FIRST_HOLDOUTS, seed)
-    table = publish(clean, csv_path, write_csv)
-    splits = _publish_splits(pairs, train_path, val_path, partial(write_messages, system_prompt=system_prompt))
-    return Prepared(pairs, {"csv": table, **splits})
+    splits = {"train": train_path, "val": val_path}
+    writers = _split_writers(pairs, splits, partial(write_messages, system_prompt=system_prompt))
+    publish_together(spark, {csv_path: partial(write_csv, clean), **writers})
+    return Prepared(pairs, {"csv": csv_path, **splits})
 
 
 def prepare_prompt_files(
@@ -56,13 +58,14 @@ def prepare_prompt_files(
 ) -> Prepared:
     """Run the second recipe, and publish a 90/10 split as prompt/response lines. A rerun replaces both."""
     require_paths(input_path=input_path, train_path=train_path, val_path=val_path)
-    kept = measure_first(read_raw_pairs(spark, input_path), periods)
+    kept = measure_first(read_raw_pairs(spark, input_path), period_columns(spark, input_path, periods))
     pairs = assign_splits(kept, "row_id", MEASURE_FIRST_HOLDOUTS, seed)
-    return Prepared(pairs, _publish_splits(pairs, train_path, val_path, write_prompt_response))
+    splits = {"train": train_path, "val": val_path}
+    publish_together(spark, _split_writers(pairs, splits, write_prompt_response))
+    return Prepared(pairs, splits)
 
 
-def _publish_splits(
-    pairs: DataFrame, train_path: str, val_path: str, write: Callable[[DataFrame, str], None]
-) -> dict[str, str]:
-    paths = {"train": train_path, "val": val_path}
-    return {name: publish(pairs.where(F.col("split") == name), path, write) for name, path in paths.items()}
+def _split_writers(
+    pairs: DataFrame, paths: Mapping[str, str], write: Callable[[DataFrame, str], None]
+) -> dict[str, Callable[[str], None]]:
+    return {path: partial(write, pairs.where(F.col("split") == name)) for name, path in paths.items()}
