@@ -1,6 +1,7 @@
 """Sliced windows and salted joins against plain loops, on tables in which one key holds most rows."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 from itertools import groupby
@@ -8,13 +9,12 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, plan_of, settings, tuples
+from tests.helpers import frame, plan_of, settings, tuples, write_file
 from tests.odd_rows import NOON
 from tuneloom.operators.joins import broadcast_if_small, join_group_facts, key_filter
 from tuneloom.operators.ordering import (
     SLICE,
     Ordering,
-    first_rows,
     group_sum,
     in_chunks,
     max_before,
@@ -24,6 +24,9 @@ from tuneloom.operators.ordering import (
     sum_before,
     with_position,
 )
+from tuneloom.operators.rendering import render_parts, render_turns
+from tuneloom.operators.training_log import evaluation_gaps, loss_series, spikes
+from tuneloom.sources.tables import SCHEMAS
 from tuneloom.runtime.session import shuffle_partitions
 
 SCHEMA = "team string, at timestamp, value bigint"
@@ -83,12 +86,30 @@ def test_a_row_is_found_at_any_position(spark, as_if_huge, position, expected):
     assert tuples(row_at(spark.range(295, -1, -5), "id", position)) == expected
 
 
-@pytest.mark.parametrize("threshold", [2, 1000])
-def test_the_first_rows_of_each_group_are_found_in_either_way(spark, threshold):
-    rows = frame(spark, skewed_rows(), SCHEMA)
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
-        found = first_rows(rows, ["team"], ["at"], 5).collect()
-    assert in_groups(found) == [group[:5] for group in in_groups(rows.collect())]
+@pytest.mark.parametrize("operator", [loss_series, spikes, evaluation_gaps])
+def test_a_sliced_log_is_scanned_whole_only_once(spark, tmp_path, as_if_huge, operator):
+    records = [(step, max(step, 200), step, None, 2.0, None) for step in range(300)]
+    log = spark.read.parquet(write_file(tmp_path / "log.parquet", records, SCHEMAS["train_log"]))
+    scans = re.findall(r"PushedFilters: .*", plan_of(operator(log)))
+    assert len(scans) > 1
+    assert len([scan for scan in scans if not re.search(r"(In|EqualTo)\(run_id", scan)]) == 1
+
+
+def test_wide_rows_get_more_slices(spark, as_if_huge):
+    rows = spark.range(1000)
+    assert len(Ordering.of(rows, [], ["id"]).cuts) == 7
+    assert len(Ordering.of(rows, [], ["id"], row_bytes=8 << 20).cuts) == 30
+
+
+def test_an_endless_conversation_is_rendered_in_parts_by_many_tasks(spark, as_if_huge):
+    # The turns are made up for the test. Most of them share one conversation and one turn number.
+    rows = [(max(number - 280, 0), 1, "user", f"text {number}") for number in range(300)]
+    turns = frame(spark, rows, SCHEMAS["conversations"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        parts = tuples(render_parts(turns, part_turns=10).withColumn("task", F.spark_partition_id()))
+    joined = [(key, "".join(part[3] for part in own)) for key, own in groupby(parts, lambda part: part[0])]
+    assert joined == tuples(render_turns(turns), "conv_id", "rendered")
+    assert len({part[4] for part in parts if part[0] == 0}) > 4
 
 
 def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_huge):
@@ -107,4 +128,5 @@ def test_only_small_sides_are_broadcast(spark, as_if_huge):
     assert "Broadcast" in plan_of(rows.join(broadcast_if_small(spark.range(1)), "id"))
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(spark.range(2)), "id"))
     assert tuples(key_filter(spark.range(4, 5))(rows)) == [(4,)]
-    assert key_filter(spark.range(2))(rows) is rows
+    passed = tuples(key_filter(spark.range(20))(spark.range(1000)))
+    assert passed[:20] == [(key,) for key in range(20)] and len(passed) < 500

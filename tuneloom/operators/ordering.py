@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructType
 
 from tuneloom.functions.columns import ColumnOrName, column, is_among
 from tuneloom.functions.numbers import quotient
@@ -24,10 +24,13 @@ from tuneloom.validation import require_positive
 #: The column that holds a row's slice. Grouping by it as well reuses the shuffle that made the slices.
 SLICE = "_slice"
 
-_MAX_SLICES = 16_384
+_MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 40
-# There are as many slices as shuffle partitions, or more if each would otherwise exceed this many rows.
-_FULL_SLICE_ROWS = 4_000_000
+# There are as many slices as shuffle partitions, or more if each would otherwise exceed this many bytes.
+_FULL_SLICE_BYTES = 256 << 20
+_NARROW_ROW_BYTES = 64
+# A cut may fall anywhere, so the start of a sampled text will do for one.
+_CUT_CHARACTERS = 64
 # Up to this position, a row is cheaper to find from each task's first few keys than by ranking all keys.
 _NEAR_THE_START = 32
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -47,6 +50,11 @@ class Measure:
     fold: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
     frame: tuple[int, int] = _EARLIER_ROWS
+    backwards: bool = False
+
+    def over(self, value: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*groups).orderBy(*map(F.desc if self.backwards else F.asc, order))
+        return self.fold(value).over(window.rowsBetween(*self.frame))
 
 
 def sum_before(value: ColumnOrName) -> Measure:
@@ -69,6 +77,11 @@ def max_before(value: ColumnOrName) -> Measure:
     return Measure(column(value), F.max, F.greatest)
 
 
+def min_after(value: ColumnOrName) -> Measure:
+    """The least non-null value among later rows; for a struct led by the order key, the next."""
+    return Measure(column(value), F.min, F.least, backwards=True)
+
+
 def group_sum(value: ColumnOrName) -> Measure:
     """The sum over the whole group."""
     return Measure(column(value), F.sum, F.coalesce, _ALL_ROWS)
@@ -87,15 +100,22 @@ class Ordering:
     cut_groups: Sequence[int] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Ordering":
-        """Choose cuts from a bounded sample of the keys of `rows`; none if every group fits one slice."""
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], row_bytes: int = _NARROW_ROW_BYTES
+    ) -> "Ordering":
+        """Choose cuts from a bounded sample of the keys of `rows`; none if every group fits one slice.
+
+        `row_bytes` is the size to expect of the rows that will be sliced.
+        """
         spark, keys, n_rows = rows.sparkSession, [*by, *order], rows.count()
-        n_tasks = max(shuffle_partitions(spark), n_rows // _FULL_SLICE_ROWS)
+        n_tasks = max(shuffle_partitions(spark), n_rows * row_bytes // _FULL_SLICE_BYTES)
         n_slices = min(-(-n_rows // slice_rows(spark)), n_tasks, _MAX_SLICES)
         if n_slices < 2:
             return cls(by, order)
         wanted = n_slices * _SAMPLES_PER_SLICE
-        sample = rows.select(*keys).sample(min(1.0, wanted / n_rows), seed=0).orderBy(*keys).limit(2 * wanted)
+        texts = [name for name in order if rows.schema[name].dataType == StringType()]
+        short = rows.select(*keys).withColumns({name: F.substring(name, 1, _CUT_CHARACTERS) for name in texts})
+        sample = short.sample(min(1.0, wanted / n_rows), seed=0).orderBy(*keys).limit(2 * wanted)
         found = sample.select(F.to_json(F.struct(*keys), _EXACT_JSON), _group_hash(by)).collect()
         if max(Counter(group for _, group in found).values(), default=0) <= len(found) / n_slices:
             return cls(by, order)
@@ -114,7 +134,11 @@ class Ordering:
         return self._labelled(rows).repartitionById(len(self.cuts) + 1, SLICE) if self.cuts else self._labelled(rows)
 
     def in_cut_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of those groups that may lie in more than one slice."""
+        """The rows of those groups that may lie in more than one slice. Filters on plain keys reach the scan."""
+        for name in self.by:
+            if isinstance(rows.schema[name].dataType, IntegralType | StringType):
+                values = {json.loads(cut).get(name) for cut in self.cuts}
+                rows = rows.where(F.col(name).isin(sorted(values - {None})) | (F.isnull(name) & F.lit(None in values)))
         hashed = rows.withColumn("_group", _group_hash(self.by))
         return hashed.where(is_among("_group", self.cut_groups)).drop("_group")
 
@@ -123,7 +147,7 @@ class Ordering:
 
         Groups that a cut passes through are read a second time, for their totals per slice.
         """
-        own = {name: m.fold(m.value).over(self.window.rowsBetween(*m.frame)) for name, m in measures.items()}
+        own = {name: m.over(m.value, [*self.by, SLICE], self.order) for name, m in measures.items()}
         if not self.cuts:
             alone = {name: m.merge(F.lit(None), own[name]) for name, m in measures.items()}
             return self.sliced(rows).withColumns(alone)
@@ -134,8 +158,7 @@ class Ordering:
             .groupBy(*self.by, SLICE)
             .agg(*[m.fold(m.value).alias(name) for name, m in measures.items()])
         )
-        slices = Window.partitionBy(*self.by).orderBy(SLICE)
-        others = [m.fold(F.col(name)).over(slices.rowsBetween(*m.frame)).alias(name) for name, m in measures.items()]
+        others = [m.over(F.col(name), self.by, [SLICE]).alias(name) for name, m in measures.items()]
         facts = totals.select(*self.by, SLICE, F.struct(*others).alias("_others"))
         joined = self.attach(self.sliced(rows).withColumns(own), facts)
         merged = {name: m.merge(F.col("_others")[name], F.col(name)) for name, m in measures.items()}
@@ -164,7 +187,9 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     return Ordering.of(rows, by, order).measure(rows, **{name: rows_before()}).drop(SLICE)
 
 
-def in_chunks(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: int, name: str) -> DataFrame:
+def in_chunks(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], size: int, name: str, row_bytes: int = _NARROW_ROW_BYTES
+) -> DataFrame:
     """Number each group's runs of `size` consecutive rows from 0, as column `name`.
 
     The keys alone are ranked first, to move every cut onto the start of a chunk. The full rows are then
@@ -172,7 +197,7 @@ def in_chunks(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: in
     """
     require_positive(size=size)
     keys = checkpoint(rows.select(*by, *order))
-    ordering, offset = Ordering.of(keys, by, order), F.lit(0)
+    ordering, offset = Ordering.of(keys, by, order, row_bytes), F.lit(0)
     if ordering.cuts:
         key = F.struct(*keys.columns)
         first_starts = (
@@ -193,21 +218,6 @@ def in_chunks(rows: DataFrame, by: Sequence[str], order: Sequence[str], size: in
     return ordering.sliced(rows).withColumn(name, quotient(position, size))
 
 
-def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """The first `n` rows of each group. No task gets more than `n` rows of a group from any other.
-
-    Up to a threshold, Spark cuts each task's rows before the shuffle. Beyond it, that is a step of its own.
-    """
-
-    def cut(part: DataFrame, groups: Sequence[str]) -> DataFrame:
-        ranked = part.withColumn("_rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-        return ranked.where(F.col("_rank") <= n).drop("_rank")
-
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows.withColumn("_task", F.spark_partition_id()), [*by, "_task"]).drop("_task")
-    return cut(rows, by)
-
-
 def head(rows: DataFrame, order: str, n: int = 5) -> DataFrame:
     """The first `n` rows by the unique column `order`, numbered from 0 in `position`.
 

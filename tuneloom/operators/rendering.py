@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tuneloom.defaults import SYSTEM_PROMPT
 from tuneloom.functions.chat import DEFAULT_TEMPLATE, ChatTemplate, pair_messages
-from tuneloom.operators.ordering import SLICE, Ordering
+from tuneloom.functions.numbers import quotient
+from tuneloom.operators.ordering import SLICE, Ordering, rows_before
+from tuneloom.validation import require_positive
+
+PART_TURNS = 100
+
+_TURN_ORDER = ["turn", "role", "text"]
+_TURN_BYTES = 1024
 
 
 def render_pairs(
@@ -34,9 +41,9 @@ def render_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     """Per `conv_id`: `n_messages` and the `rendered` text, which is null if any turn has a gap.
 
     A very long conversation is sorted and rendered in slices, by many tasks. Only the finished parts
-    meet, because the result is one value; Spark limits that to 2 GB.
+    meet, because the result is one value; Spark limits that to 2 GB. `render_parts` has no such limit.
     """
-    ordering = Ordering.of(turns, ["conv_id"], ["turn"])
+    ordering = Ordering.of(turns, ["conv_id"], _TURN_ORDER, _TURN_BYTES)
     rendered_turns = F.transform(turns_in_order(), lambda row: template.turn(row["role"], row["content"]))
     parts = (
         ordering.sliced(turns)
@@ -54,6 +61,30 @@ def render_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     return parts.select("conv_id", "n_messages", F.concat(F.lit(template.begin), "text").alias("rendered"))
 
 
+def render_parts(
+    turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, part_turns: int = PART_TURNS
+) -> DataFrame:
+    """Conversations of any length as numbered parts, whose `rendered` texts in order make up the whole.
+
+    A part that has a turn with a gap is null.
+    """
+    rendered_turns = F.transform("messages", lambda row: template.turn(row["role"], row["content"]))
+    text = F.concat(F.when(F.col("part_no") == 0, template.begin).otherwise(""), F.array_join(rendered_turns, ""))
+    parts = cut_into_parts(turns, part_turns)
+    return parts.select("conv_id", "part_no", "n_messages", F.when(F.col("is_whole"), text).alias("rendered"))
+
+
+def cut_into_parts(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """Per `conv_id` and `part_no`: the next `part_turns` `messages`, `n_messages`, and whether each `is_whole`."""
+    require_positive(part_turns=part_turns)
+    placed = Ordering.of(turns, ["conv_id"], _TURN_ORDER, _TURN_BYTES).measure(turns, _position=rows_before())
+    return placed.groupBy("conv_id", quotient("_position", part_turns).alias("part_no")).agg(
+        turns_in_order().alias("messages"),
+        F.count("*").alias("n_messages"),
+        F.bool_and(is_whole_turn()).alias("is_whole"),
+    )
+
+
 def turns_in_order() -> Column:
     """Aggregate: a bounded group of turns as a sorted list of `turn`, `role` and `content`."""
     return F.sort_array(F.collect_list(F.struct("turn", "role", F.col("text").alias("content"))))

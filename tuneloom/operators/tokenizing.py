@@ -1,6 +1,7 @@
 """From text columns to token ids and labels, and back."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,9 @@ from tuneloom.functions.chat import DEFAULT_TEMPLATE, ChatTemplate
 from tuneloom.functions.tokens import labels_between, labels_from
 from tuneloom.models.lists import count_below, cut_to, row_of_each_value
 from tuneloom.models.tokenizers import Tokenizer
-from tuneloom.operators.ordering import first_rows
-from tuneloom.operators.rendering import is_whole_turn, turns_in_order
-from tuneloom.runtime.scratch import ship_package
+from tuneloom.operators.ordering import Ordering, sum_before
+from tuneloom.operators.rendering import PART_TURNS, cut_into_parts
+from tuneloom.runtime.scratch import checkpoint, ship_package, stage
 
 _TOKEN_COLUMNS = {"input_ids": "array<long>", "starts": "array<int>", "n_tokens": "int", "tokens_before": "array<int>"}
 
@@ -80,23 +81,32 @@ def label_answers(rendered: DataFrame, tokenizer: Tokenizer, max_tokens: int = M
 
 
 def label_conversations(
-    turns: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = DEFAULT_TEMPLATE, max_tokens: int = MAX_TOKENS
+    turns: DataFrame,
+    tokenizer: Tokenizer,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    max_tokens: int = MAX_TOKENS,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Per conversation without gaps: `input_ids`, `labels` for the assistant's turns only, and `n_labels`.
 
-    The result is that of tokenizing each conversation whole and then truncating. But even empty turns
-    fill the sequence limit after a number that follows from the longest piece, so later turns cannot
-    change it and are not gathered. An endless conversation thus costs no more memory than a long one.
+    The result is that of tokenizing each conversation whole and then truncating. A long one is first
+    tokenized in parts, by many tasks. Their real token counts tell which parts reach into the sequence limit,
+    and only those meet in one task, to be tokenized as one text.
     """
-    shortest_turn = max(len(template.header("") + template.end_of_turn), 1)
-    turns_that_matter = max_tokens * tokenizer.longest_piece // shortest_turn + 1
-    # A turn with a gap sorts first, so that it disqualifies its conversation wherever it stands.
-    in_order = [is_whole_turn(), "turn", "role", "text"]
+    parts = stage(cut_into_parts(turns, part_turns))
+    # Only a full part can have another one after it.
+    text = F.when(F.col("n_messages") == part_turns, replace(template, begin="").render("messages"))
+    counted = tokenize(parts.withColumn("text", text), tokenizer, lists=())
+    counted = checkpoint(counted.select("conv_id", "part_no", "n_tokens"))
+    placed = Ordering.of(counted, ["conv_id"], ["part_no"]).measure(counted, earlier=sum_before("n_tokens"))
+    # Tokens may merge where parts are joined, so parts are taken up to twice the limit.
+    in_reach = placed.where(F.col("earlier") < 2 * max_tokens).select("conv_id", "part_no")
+    messages = F.flatten(F.sort_array(F.collect_list(F.struct("part_no", "messages")))["messages"])
     rendered = (
-        first_rows(turns, ["conv_id"], in_order, turns_that_matter)
+        parts.join(in_reach, ["conv_id", "part_no"], "semi")
         .groupBy("conv_id")
-        .agg(turns_in_order().alias("messages"), F.bool_and(is_whole_turn()).alias("is_whole"))
-        .where("is_whole")
+        .agg(messages.alias("messages"))
+        .join(parts.where(~F.col("is_whole")).select("conv_id").distinct(), "conv_id", "anti")
         .withColumn("text", template.render("messages"))
     )
     tokens = tokenize(rendered, tokenizer, max_tokens=max_tokens, marks=template.response_edges("messages"))

@@ -5,6 +5,8 @@ it also has `loss`; a record with `loss` alone is a training point. Where a step
 higher `log_id` counts. One run may hold much of the log, so nothing here puts a whole run in one task.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tuneloom.operators.joins import join_group_facts
 from tuneloom.operators.ordering import SLICE, Ordering, max_before, min_before, rows_before, with_position
 from tuneloom.operators.quantiles import with_group_quartiles
 from tuneloom.operators.sketches import approx_quartiles
-from tuneloom.runtime.scratch import checkpoint
+from tuneloom.runtime.scratch import checkpoint, stage
 from tuneloom.validation import require_positive
 
 # A rise must pass its fence by more than this, so that floating-point noise is no spike.
@@ -45,14 +47,18 @@ def loss_series(log: DataFrame) -> DataFrame:
     return numbered.select("log_id", "run_id", "series", (F.col("position") + 1).alias("point_no"), "step", "value")
 
 
-def curves(log: DataFrame, arrival: str = "log_id") -> DataFrame:
-    """`train_loss` and `eval_loss` per run and step, each from its last record. Also works on a stream."""
+def curves(log: DataFrame, arrival: str = "log_id", **totals: Column) -> DataFrame:
+    """`train_loss` and `eval_loss` per run and step, each from its last record. Also works on a stream.
+
+    The named aggregates in `totals` are taken over the same records.
+    """
     return (
         log.where(is_evaluation() | is_training_point())
         .groupBy("run_id", "step")
         .agg(
             F.max_by("loss", F.when(is_training_point(), F.col(arrival))).alias("train_loss"),
             F.max_by("eval_loss", F.when(is_evaluation(), F.col(arrival))).alias("eval_loss"),
+            *[total.alias(name) for name, total in totals.items()],
         )
     )
 
@@ -82,7 +88,8 @@ def early_stopping(points: DataFrame, patience: int = PATIENCE) -> DataFrame:
 
     `points` are the `evaluations` of a log. One improves if it is finite and strictly below every earlier
     finite one. Gives `n_evals`, `stop_step` (null without a stop), `n_evals_used` up to there, and
-    `best_step` and `best_eval_loss` of the checkpoint that would then be restored.
+    `best_step` and `best_eval_loss` of the checkpoint that would then be restored. `n_stale` evaluations
+    follow that one up to the stop, or else up to `last_eval_step`.
     """
     require_positive(patience=patience)
     points = checkpoint(points.select("run_id", "step", "eval_loss"))
@@ -95,19 +102,36 @@ def early_stopping(points: DataFrame, patience: int = PATIENCE) -> DataFrame:
     runs = points.groupBy("run_id").agg(
         F.count("*").alias("n_evals"),
         F.min("best").alias("best"),
+        F.max("step").alias("last_eval_step"),
         F.min(F.when(stale == patience, F.struct("step", "position", "best"))).alias("stop"),
     )
     restored = F.when(F.isnull("stop"), F.col("best")).otherwise(F.col("stop.best"))
+    n_used = F.coalesce(F.col("stop.position") + 1, "n_evals")
     return runs.select(
         "run_id",
         "n_evals",
         F.col("stop.step").alias("stop_step"),
-        F.coalesce(F.col("stop.position") + 1, "n_evals").alias("n_evals_used"),
+        n_used.alias("n_evals_used"),
         restored["step"].alias("best_step"),
         restored["eval_loss"].alias("best_eval_loss"),
+        (n_used - F.zeroifnull(restored["position"] + 1)).alias("n_stale"),
+        "last_eval_step",
     )
 
 
+def equivalent_points(stops: DataFrame) -> DataFrame:
+    """A few evaluations per run that leave it where `early_stopping` found it, for later ones to go on from.
+
+    These are its best evaluation and the stale ones after it. `n_skipped` counts all that they stand in for.
+    """
+    last, has_best = F.coalesce("stop_step", "last_eval_step"), F.col("best_step").isNotNull()
+    not_finite = F.array_repeat(F.lit(math.nan), F.col("n_stale").cast("int"))
+    stale = F.transform(not_finite, lambda loss, back: F.struct((last - back).alias("step"), loss.alias("eval_loss")))
+    best = F.when(has_best, F.struct(F.col("best_step").alias("step"), F.col("best_eval_loss").alias("eval_loss")))
+    n_skipped = F.col("n_evals") - F.col("n_stale") - has_best.cast("long")
+    return stops.select("run_id", F.inline(F.array_compact(F.array_append(stale, best))), n_skipped.alias("n_skipped"))
+
+
 def summarize_runs(runs: DataFrame, log: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Per registered run: its early stop, the restored checkpoint, its last loss and the steps saved."""
     ends = log.groupBy("run_id").agg(
@@ -132,9 +156,10 @@ def summarize_runs(runs: DataFrame, log: DataFrame, patience: int = PATIENCE) ->
 
 def evaluation_gaps(log: DataFrame) -> DataFrame:
     """Each evaluation with the run's latest training point at or before it, and the `gap` between them."""
-    ordering = Ordering.of(log, ["run_id"], ["step"])
+    steps = stage(curves(log))
+    ordering = Ordering.of(steps, ["run_id"], ["step"])
     point = F.when(F.col("train_loss").isNotNull(), F.struct("step", "train_loss"))
-    carried = ordering.measure(curves(log), earlier=max_before(point)).where(is_evaluation())
+    carried = ordering.measure(steps, earlier=max_before(point)).where(is_evaluation())
     latest, eval_loss = F.greatest("earlier", point), F.col("eval_loss")
     train_loss = latest["train_loss"]
     return carried.select(
@@ -162,9 +187,9 @@ def spikes(log: DataFrame, whisker: float = WHISKER) -> DataFrame:
 
     A rise is the change from the run's previous finite point.
     """
-    ordering = Ordering.of(log, ["run_id"], ["step"])
-    finite = is_finite("loss")
-    points = ordering.measure(training_points(log), earlier=max_before(F.when(finite, F.struct("step", "loss"))))
+    points, finite = stage(training_points(log).drop("log_id")), is_finite("loss")
+    ordering = Ordering.of(points, ["run_id"], ["step"])
+    points = ordering.measure(points, earlier=max_before(F.when(finite, F.struct("step", "loss"))))
     points = points.withColumn("rise", F.when(finite, F.col("loss") - F.col("earlier.loss")))
     fenced = with_group_quartiles(points, ordering, "rise").withColumns(fence_columns(whisker))
     kind = F.when(~finite, "not_finite").when(F.col("rise") - F.col("upper_fence") > _SPIKE_TOLERANCE, "jump")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.functions.chat import first_reply, last_reply, marker_count
 from tuneloom.operators.ordering import row_at
-from tuneloom.operators.rendering import render_pairs, render_requests, render_turns
+from tuneloom.operators.rendering import render_pairs, render_parts, render_requests, render_turns
 from tuneloom.operators.replies import profile_replies, side_by_side
 from tuneloom.operators.tokenizing import decode
 from tuneloom.queries.inputs import load_tokenizer
@@ -32,6 +32,11 @@ def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return render_turns(read_table(spark, data_dir, "conversations"))
 
 
+def render_conversation_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render conversations of any length as numbered parts of up to 100 turns."""
+    return render_parts(read_table(spark, data_dir, "conversations"))
+
+
 def render_generation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each distinct request's prompt, which ends with an open assistant header."""
     requests = read_table(spark, data_dir, "chat_requests").dropDuplicates(["request_id"])

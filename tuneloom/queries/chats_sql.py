@@ -26,6 +26,18 @@ SELECT conv_id, count(*) AS n_messages,
 FROM conversations GROUP BY conv_id
 """
 
+RENDER_CONVERSATION_PARTS = f"""
+SELECT conv_id, part_no, count(*) AS n_messages,
+    CASE WHEN bool_and(turn IS NOT NULL AND role IS NOT NULL AND text IS NOT NULL)
+        THEN if(part_no = 0, {BEGIN}, '')
+            || string_agg({header("role")} || {body("text")}, '' ORDER BY turn, role, text) END AS rendered
+FROM (
+    SELECT *, (row_number() OVER (
+        PARTITION BY conv_id ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) - 1) // 100 AS part_no
+    FROM conversations
+) GROUP BY conv_id, part_no
+"""
+
 RENDER_GENERATION_PROMPT = f"""
 SELECT DISTINCT request_id, {prompt("coalesce(instruction, '')", "user_input")} AS prompt FROM chat_requests
 """
