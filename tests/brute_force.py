@@ -1,6 +1,7 @@
 """Slow and obvious versions of what the library computes in bulk."""
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 Logits = Mapping[tuple[int, int], float]
@@ -47,3 +48,20 @@ def choices(
         kept[token] = weights[token]
         held += weights[token]
     return {token: weight / held for token, weight in kept.items()}
+
+
+def csv_records(content: str) -> list[tuple]:
+    """`line_no, status, question, answer` of a file's records, by reading it from start to end."""
+    field = r'"(?:[^"]|"")*+"|[^,"\r\n]*+'
+    record, pair = re.compile(rf"((?:{field})(?:,(?:{field}))*)\r?\n"), re.compile(f"({field}),({field})")
+    content, at, line_no, found = content.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), 0, 1, []
+    while at < len(content):
+        match = record.match(content, at)
+        end, fields = (match.end(), pair.fullmatch(match[1])) if match else (content.index("\n", at) + 1, None)
+        if fields and match[1].removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}") != "question,answer":
+            texts = [text[1:-1].replace('""', '"') if text.startswith('"') else text for text in fields.groups()]
+            found.append((line_no, "ok", *[text or None for text in texts]))
+        elif not fields and (not match or match[1]):
+            found.append((line_no, "bad", None, None))
+        at, line_no = end, line_no + content.count("\n", at, end)
+    return found

@@ -12,12 +12,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.helpers import assert_same_rows, frame, plan_of, settings, sql_rows, tuples, write_file
 from tests.odd_rows import BOM, NOON
 from tuneloom.operators.mapping import apply_to_rows, apply_to_values
 from tuneloom.queries import cleaning, files, files_sql
 from tuneloom.sources.csv import read_csv, write_csv
-from tuneloom.sources.csv_records import parse_records, read_parsed_records, read_raw_records, rejected_records
+from tuneloom.sources.csv_records import (
+    check_csv_files,
+    parse_records,
+    read_parsed_records,
+    read_raw_records,
+    rejected_records,
+)
 from tuneloom.sources.dataset_folder import read_dataset_folder
 from tuneloom.sources.parquet import read_raw_pairs, spread
 from tuneloom.sources.tables import SCHEMAS
@@ -44,8 +51,7 @@ def test_written_csv_is_read_alike_by_spark_and_by_python(spark, tmp_path):
     assert sorted(parsed) == sorted([str(key), question, answer or ""] for key, question, answer in rows)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["by line", "by file"])
-def test_csv_files_are_cut_into_records_however_they_are_divided(spark, tmp_path, as_if_huge, whole_file_bytes):
+def test_csv_files_are_cut_into_records_however_they_are_divided(spark, tmp_path, as_if_huge):
     rows = list(zip(awkward_texts(400, 3), awkward_texts(400, 4)))
     styles = {"a b.csv": (rows[:200], csv.QUOTE_ALL), "b.csv": (rows[200:], csv.QUOTE_MINIMAL)}
     for name, (part, quoting) in styles.items():
@@ -54,23 +60,45 @@ def test_csv_files_are_cut_into_records_however_they_are_divided(spark, tmp_path
     (tmp_path / "c.csv").write_text('question,answer\n5" nail,x\n\nq,"two\nlines"\nq,"cut\noff')
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        found = tuples(parse_records(read_raw_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)))
-    assert [row[4:] for row in found[:400]] == [(question or None, answer or None) for question, answer in rows]
-    assert [row[:2] for row in found[199:201]] == [(200, "a b.csv"), (2**40 + 1, "b.csv")]
-    assert [row[2:4] for row in found[400:]] == [('5" nail,x', "bad"), ('q,"two\nlines"', "ok"), ('q,"cut\noff', "bad")]
+        found = tuples(parse_records(read_raw_records(spark, str(tmp_path)).where("line_no > 1")))
+    assert [row[5:] for row in found[:400]] == [(question or None, answer or None) for question, answer in rows]
+    assert [found[place][:3] for place in (0, 200)] == [(2, "a b.csv", 2), (2**40 + 2, "b.csv", 2)]
+    last_file = [(2, '5" nail,x', "bad"), (4, 'q,"two\nlines"', "ok"), (6, 'q,"cut', "bad"), (7, "off", "bad")]
+    assert [row[2:5] for row in found[400:]] == last_file
+
+
+def test_any_mess_of_quotes_is_cut_as_by_reading_from_the_start(spark, tmp_path, as_if_huge):
+    draw, parts = random.Random(6), [*'""",,\n\n\naa', "\r\n", '"\n', ',"', "\r", BOM, "question,answer\n"]
+    contents = {f"{n}.csv": "".join(draw.choices(parts, k=20_000 if n == 0 else 30)) + "\n" for n in range(10)}
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        found = tuples(check_csv_files(spark, f"{tmp_path}/in", f"{tmp_path}/bad").drop("record_id"))
+    assert found == [(name, *row) for name, content in contents.items() for row in brute_force.csv_records(content)]
+
+
+def test_a_cut_record_costs_only_its_own_line_and_a_readme_is_ignored(spark, tmp_path):
+    (tmp_path / "pairs.csv").write_text('question,answer\nq,"cut\n' + "q,a\n" * 1000)
+    (tmp_path / "README.md").write_text("# Pairs\n")
+    parsed = read_parsed_records(spark, str(tmp_path))
+    assert parsed.where("status = 'ok'").count() == 1000
+    assert tuples(rejected_records(parsed), "file_name", "line_no", "raw_text") == [("pairs.csv", 2, 'q,"cut')]
 
 
 def test_csv_files_are_read_by_their_header(spark, tmp_path):
     (tmp_path / "pairs.csv").write_text(f'{BOM}answer,id,question\na,1,"q,"\n,2,q\na,3\n', "utf-8")
     parsed = read_parsed_records(spark, str(tmp_path / "pairs.csv"))
-    assert tuples(parsed, "record_id", "question", "answer") == [(1, "q,", "a"), (2, "q", None), (3, None, None)]
-    assert tuples(rejected_records(parsed)) == [(2, "pairs.csv", ",2,q", "incomplete"), (3, "pairs.csv", "a,3", "bad")]
+    assert tuples(parsed, "record_id", "question", "answer") == [(2, "q,", "a"), (3, "q", None), (4, None, None)]
+    rejected = [(3, "pairs.csv", 3, ",2,q", "incomplete"), (4, "pairs.csv", 4, "a,3", "bad")]
+    assert tuples(rejected_records(parsed)) == rejected
 
 
 def test_a_csv_file_with_other_columns_than_the_rest_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("answer,question\na,q\n")
-    with pytest.raises(Exception, match="expected the header question,answer in .*swapped.csv"):
-        read_raw_records(spark, str(tmp_path)).collect()
+    (tmp_path / "pairs.csv").write_text("question,answer\nq,a\nq,a\n")
+    with pytest.raises(Exception, match="expected the header question,answer in swapped.csv"):
+        read_parsed_records(spark, str(tmp_path))
 
 
 def test_a_dataset_folder_of_csv_is_read_by_column_names(spark, tmp_path):
@@ -110,7 +138,7 @@ def test_raw_pairs_are_read_whole_and_can_be_cast_to_text(spark, tmp_path):
     write_file(tmp_path / "qa_pairs.parquet", rows, SCHEMAS["qa_pairs"])
     assert [tuple(row.values()) for row in files.scan_parquet(spark, str(tmp_path)).toArrow().to_pylist()] == rows
     assert tuples(cleaning.columns_as_text(spark, str(tmp_path))) == [
-        (9, "q", None, "", "-1", "1.0E7", "2025-01-31 19:00:00"),
+        (9, "q", None, "", "-1", "1.0E7", "2025-01-31 12:00:00+00:00"),
         (10, None, "a", "t", None, None, None),
     ]
 

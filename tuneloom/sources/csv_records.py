@@ -2,8 +2,8 @@
 
 Spark's CSV reader repairs what it can: it accepts stray quotes and records that were cut off inside
 quotes. Training data should not hold such guesses, so files are first cut into raw records and each
-record is then matched strictly and on its own. A malformed record is reported with its text. As in any
-CSV, a quote that opens a field and is never closed takes in the lines up to the next quote.
+record is then matched strictly and on its own. A malformed record is reported with its text, and
+never affects another: lines are joined only where they make a well-formed record together.
 """
 
 from collections.abc import Sequence
@@ -13,24 +13,26 @@ from pyspark.sql import functions as F
 
 from tuneloom.functions.paths import percent_decode
 from tuneloom.operators.joins import broadcast_if_small
-from tuneloom.operators.ordering import Ordering, max_before, sum_before, with_position
+from tuneloom.operators.ordering import Ordering, max_before, min_after, rows_before, sum_before, with_position
+from tuneloom.runtime import files
 from tuneloom.runtime.scratch import checkpoint, computed_once, stage
 from tuneloom.sources.csv import BYTE_ORDER_MARK
-from tuneloom.sources.parquet import spread
-from tuneloom.validation import require_columns
+from tuneloom.sources.parquet import spread, write_parquet
+from tuneloom.sources.versions import publish
+from tuneloom.validation import require_columns, require_paths
 
 PAIR_COLUMNS = ("question", "answer")
-#: Files up to this size are cut into records by one task each; larger ones by many tasks.
-WHOLE_FILE_BYTES = 64 << 20
 
+_CSV_NAMES = "*.{csv,CSV,csv.gz,csv.bz2,csv.zst}"
 # Nothing backtracks, so fields of any length match in linear time and without recursion.
 _OPEN_QUOTE = r'"(?>[^"]+|"")*+'
-_STRICT_FIELD = rf'\G((?>{_OPEN_QUOTE}"|[^,"\r\n]*)),'
-_LOOSE_FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+[^,\n]*+'
-_LOOSE_RECORD = rf"({_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+)\n?+"
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
-# A record id is the number of the file, followed by this many bits for the number of the record.
+_FIELD = rf'(?>{_OPEN_QUOTE}"|[^,"\r\n]*)'
+_STRICT_FIELD = rf"\G({_FIELD}),"
+_ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
+_ENDS_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
+# A record id is the number of the file, followed by this many bits for the record's first line.
 _RECORD_BITS = 40
+_LINE_BYTES = 1024
 
 
 def parse_records(records: DataFrame, columns: Sequence[str] = PAIR_COLUMNS) -> DataFrame:
@@ -58,89 +60,98 @@ def complete_pairs(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
-    """All other parsed records, with their file, their text and the `reason`: "bad" or "incomplete"."""
+    """All other parsed records, with their origin, their text and the `reason`: "bad" or "incomplete"."""
     reason = F.when(F.col("status") == "bad", "bad").otherwise("incomplete")
-    return parsed.where(~_is_complete()).select("record_id", "file_name", "raw_text", reason.alias("reason"))
+    return parsed.where(~_is_complete()).withColumn("reason", reason).drop("status", *PAIR_COLUMNS)
 
 
 def read_parsed_records(spark: SparkSession, path: str) -> DataFrame:
     """Parse the CSV file or folder at `path`, or the raw records of a ``.parquet`` table, once.
 
-    Files are read by the columns of their header, which must include `question` and `answer`. The raw
-    text is kept only for rejected records.
+    Files are read by the columns of their header, which must include `question` and `answer`. A file with
+    another header than the rest fails the job, since all its records would be misread. The raw text is kept
+    only for rejected records.
     """
     if path.rstrip("/").endswith(".parquet"):
         records = require_columns(spark.read.parquet(path), "record_id", "file_name", "raw_text")
         parsed = parse_records(spread(records))
     else:
-        columns = require_columns(spark.read.csv(path, header=True, escape='"'), *PAIR_COLUMNS).columns
-        parsed = parse_records(read_raw_records(spark, path, columns), columns)
+        headed = spark.read.options(**_only_csv_files(spark, path)).csv(path, header=True, escape='"')
+        columns = require_columns(headed, *PAIR_COLUMNS).columns
+        parsed = parse_records(_without_headers(read_raw_records(spark, path), columns), columns)
     return stage(parsed.withColumn("raw_text", F.when(~_is_complete(), F.col("raw_text"))))
 
 
-def read_raw_records(
-    spark: SparkSession, path: str, columns: Sequence[str] = PAIR_COLUMNS, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Cut CSV files into `record_id, file_name, raw_text`, leaving out each file's header.
+def read_raw_records(spark: SparkSession, path: str) -> DataFrame:
+    """Cut a file, or the CSV files of a folder, into `record_id, file_name, line_no, raw_text`.
 
-    Ids ascend by file name and place in the file, however Spark divides the files among tasks. A file
-    whose header does not name exactly the `columns` fails the job, since all its records would be misread.
+    A record is valid fields up to a line end; a line at which none begins is a record by itself. Ids ascend by
+    file name and place in the file, and nothing depends on how Spark divides the files among tasks.
     """
     file = F.col("_metadata.file_path").alias("file")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    listing = spark.read.format("binaryFile").load(path).select(file, is_large.alias("is_large"))
-    listing = checkpoint(listing.withColumn("name", percent_decode("file")))
-
-    texts = F.regexp_extract_all("value", F.lit(_LOOSE_RECORD))
-    small_files = spark.read.text(path, wholetext=True).where(~is_large)
-    records = small_files.select(file, F.posexplode(texts).alias("record_no", "text"))
-    if not listing.where("is_large").isEmpty():
-        lines = spark.read.text(path, lineSep="\n").where(is_large)
-        block = F.col("_metadata.file_block_start").alias("block")
-        records = records.unionByName(_join_lines(lines.select(file, block, "value")))
-
+    lines = spark.read.options(**_only_csv_files(spark, path)).text(path, lineSep="\n")
+    records = _join_lines(lines.select(file, F.col("_metadata.file_block_start").alias("block"), "value"))
+    listing = spark.read.options(**_only_csv_files(spark, path)).format("binaryFile").load(path)
+    listing = checkpoint(listing.select(file).withColumn("name", percent_decode("file")))
     numbers = broadcast_if_small(with_position(listing, [], ["name"], "file_no"), at_most=listing)
     text = F.col("text")
-    is_header = F.translate(text, BYTE_ORDER_MARK + '"\r', "").isin("", ",".join(columns))
-    refusal = F.raise_error(F.concat(F.lit(f"expected the header {','.join(columns)} in "), "file"))
-    return (
-        records.where(F.when(F.col("record_no") > 0, True).when(is_header, False).otherwise(refusal))
-        .join(numbers, "file")
-        .select(
-            (F.shiftleft("file_no", _RECORD_BITS) + F.col("record_no")).alias("record_id"),
-            F.substring_index("name", "/", -1).alias("file_name"),
-            F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("raw_text"),
-        )
+    return records.join(numbers, "file").select(
+        (F.shiftleft("file_no", _RECORD_BITS) + F.col("line_no")).alias("record_id"),
+        F.substring_index("name", "/", -1).alias("file_name"),
+        "line_no",
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("raw_text"),
     )
 
 
+def check_csv_files(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
+    """The parsed records of question/answer files, with or without headers. Bad ones also go to the quarantine."""
+    require_paths(path=path, quarantine_path=quarantine_path)
+    is_bad = F.col("status") == "bad"
+    parsed = parse_records(read_raw_records(spark, path))
+    parsed = stage(parsed.withColumn("raw_text", F.when(is_bad, F.col("raw_text"))))
+    publish(rejected_records(parsed.where(is_bad)), quarantine_path, write_parquet)
+    return parsed.drop("raw_text")
+
+
+def _only_csv_files(spark: SparkSession, path: str) -> dict[str, str]:
+    return {} if files.is_file(spark, path) else {"pathGlobFilter": _CSV_NAMES}
+
+
+def _without_headers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    is_header = F.translate("raw_text", BYTE_ORDER_MARK + '"', "").isin("", ",".join(columns))
+    refusal = F.raise_error(F.concat(F.lit(f"expected the header {','.join(columns)} in "), "file_name"))
+    return records.where(F.when(F.col("line_no") > 1, True).when(is_header, False).otherwise(refusal))
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of large files together to records, without reading any file from start to end.
+    """Put lines together to records, without reading any file from start to end.
 
-    Each line is tried both ways: as if it began outside quotes and as if it began inside. Either both
-    tries end alike, which settles the state whatever came before, or the line keeps the state, or it
-    flips it. A line's true state is then the last settled one, flipped as often as it has been since.
+    Each line is tried both ways. Begun outside quotes, it `opens` a longer record if it ends inside them and
+    the next line that does not stay inside ends that record properly. Begun inside, it `stays` there or not.
+    Either both tries end alike, which settles the state whatever came before, or the line keeps the state, or
+    it flips it. A line's true state is then the last settled one, flipped as often as it has been since.
     """
-    lines = stage(
-        lines.withColumns(
-            {
-                "line": F.monotonically_increasing_id(),
-                "opens": F.col("value").rlike(_ENDS_IN_QUOTES).cast("int"),
-                "stays": F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES).cast("int"),
-            }
-        )
-    )
-    opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
-    settles = F.when(opens == stays, F.struct("block", "line", (opens + flips).alias("parity")))
-    begins_record = 1 - (F.coalesce("settled.parity", F.lit(0)) + flips) % 2
-
-    ordering = Ordering.of(lines, ["file"], ["block", "line"])
-    lines = ordering.measure(lines, flips=sum_before((opens > stays).cast("int")))
+    continued = F.concat(F.lit('"'), "value")
+    tries = {
+        "line": F.monotonically_increasing_id(),
+        "ends_in_quotes": F.col("value").rlike(_ENDS_IN_QUOTES),
+        "stays": continued.rlike(_ENDS_IN_QUOTES),
+        "closes": continued.rlike(_ENDS_RECORD),
+    }
+    lines = stage(lines.withColumns(tries))
+    opens, stays = F.col("ends_in_quotes") & F.col("next_end.closes").eqNullSafe(True), F.col("stays")
+    settles = F.when(opens == stays, F.struct("earlier", (opens.cast("int") + F.col("flips")).alias("parity")))
+    begins_inside = (F.zeroifnull("settled.parity") + F.col("flips")) % 2 == 1
+
+    ordering = Ordering.of(lines, ["file"], ["block", "line"], _LINE_BYTES)
+    ends = F.when(~stays, F.struct("block", "line", "closes"))
+    lines = ordering.measure(lines, next_end=min_after(ends), earlier=rows_before())
+    lines = ordering.measure(lines, flips=sum_before((opens & ~stays).cast("int")))
     lines = ordering.measure(lines, settled=max_before(settles))
-    lines = ordering.measure(lines, earlier=sum_before(begins_record))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
-    record_no = (F.col("earlier") + begins_record - 1).alias("record_no")
-    return lines.groupBy("file", record_no).agg(F.array_join(in_order, "\n").alias("text"))
+    goes_on = F.when(begins_inside, stays).otherwise(opens)
+    last_line = F.when(goes_on, F.col("next_end.line")).otherwise(F.col("line"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("earlier", "value")))["value"], "\n")
+    return lines.groupBy("file", last_line).agg((F.min("earlier") + 1).alias("line_no"), text.alias("text"))
 
 
 def _unquote(token: Column) -> Column:
