@@ -10,22 +10,23 @@ import pytest
 from pyspark import TaskContext
 
 from tests import brute_force
-from tests.helpers import frame, sql_rows, tuples
-from tests.toy_model import COLON, LOGITS, SAMPLING, STOP, TOKENIZER, TOKENS, request, table_model
+from tests.helpers import frame, settings, sql_rows, tuples
+from tests.toy_model import COLON, LOGITS, SAMPLING, STOP, TOKENIZER, TOKENS, dense_forward, request, table_model
 from tuneloom.models.function_model import FunctionModel
 from tuneloom.operators.generation import Responder, Sampling
 from tuneloom.operators.scoring import mean_loss, score_examples
 from tuneloom.plans.inference import ReplyStore, answer_requests
 from tuneloom.queries import datasets_sql, models, streams
 from tuneloom.queries.inputs import load_models
+from tuneloom.runtime.session import MAX_MODEL_BYTES
 from tuneloom.sources.tables import SCHEMAS
 
 REQUESTS = SCHEMAS["chat_requests"]
 
 
 def function_model(_):
-    dense = np.array([[LOGITS.get((before, token), 0.0) for token in TOKENS] for before in TOKENS])
-    return FunctionModel("toy", lambda: lambda ids, places: dense[ids[places]])
+    forward = dense_forward()
+    return FunctionModel("toy", lambda: forward)
 
 
 @pytest.mark.parametrize("make_model", [table_model, function_model])
@@ -68,15 +69,15 @@ def test_a_stored_choice_table_draws_as_the_dense_model_does(spark, as_if_huge,
 
 
 def test_a_task_that_dies_midway_is_repeated_with_the_same_draws(spark):
-    steady = function_model(spark)
+    steady, forward = function_model(spark), dense_forward()
 
     def load_flaky():
-        forward, calls = steady.load(), count()
+        calls = count()
 
-        def flaky(ids, places):
+        def flaky(*batch):
             if next(calls) == 5 and TaskContext.get().attemptNumber() == 0:
                 raise MemoryError("executor lost")
-            return forward(ids, places)
+            return forward(*batch)
 
         return flaky
 
@@ -85,6 +86,46 @@ def test_a_task_that_dies_midway_is_repeated_with_the_same_draws(spark):
     assert tuples(retried) == tuples(Responder(steady, TOKENIZER, SAMPLING).answer(requests))
 
 
+def test_a_model_is_called_once_per_batch_and_step_and_batching_changes_no_reply(spark):
+    calls, dense = spark.sparkContext.accumulator(0), dense_forward()
+
+    def forward(ids, mask, wanted):
+        """Looks at every unmasked token so far, so that misplaced padding would show."""
+        calls.add(1)
+        return dense(np.cumsum((ids + 1) * mask, axis=1) % 12, mask, wanted)
+
+    def replies(batch_size):
+        model = FunctionModel("toy", lambda: forward, batch_size)
+        return tuples(Responder(model, TOKENIZER, SAMPLING).answer(requests))
+
+    requests = frame(spark, [request(number, "ab" * number) for number in range(30)], REQUESTS).coalesce(1)
+    together = replies(30)
+    assert calls.value == max(len(new_ids) for _, _, new_ids, _ in together)
+    assert together == replies(1) == replies(7)
+
+    calls.value = 0
+    examples = frame(spark, [([4] * length,) for length in range(2, 32)], "input_ids array<bigint>").coalesce(1)
+    assert mean_loss(examples, FunctionModel("toy", lambda: forward, 10)).first().n_targets == 465
+    assert calls.value == 3
+
+
+def test_a_model_may_keep_its_state_between_steps(spark):
+    dense = dense_forward()
+
+    class Stateful:
+        def begin(self, ids, mask):
+            return lambda rows, last: dense(last, None, slice(None))
+
+    requests = frame(spark, [request(number) for number in range(20)], REQUESTS)
+    replies = Responder(FunctionModel("toy", Stateful), TOKENIZER, SAMPLING).answer(requests)
+    assert tuples(replies) == tuples(Responder(function_model(spark), TOKENIZER, SAMPLING).answer(requests))
+
+
+def test_a_model_too_large_for_a_worker_is_refused(spark, as_if_huge):
+    with settings(spark, {MAX_MODEL_BYTES: 100}), pytest.raises(ValueError, match=MAX_MODEL_BYTES):
+        table_model(spark).sampler(0.7, 0.9)
+
+
 def test_a_rerun_answers_only_requests_without_a_stored_reply(spark, tmp_path):
     rows = [request(1), request(1), request(2, None), request(3), request(4)]
     job = str(tmp_path), function_model(spark), TOKENIZER

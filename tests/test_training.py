@@ -19,7 +19,6 @@ from tuneloom.operators.scoring import mean_loss
 from tuneloom.plans.datasets import DatasetSettings, read_packs
 from tuneloom.plans.training import finetune_on_csv, train_from_token_rows
 from tuneloom.sources.tables import SCHEMAS
-from tuneloom.sources.versions import VersionedOutput
 
 
 class ScriptedLearner:
@@ -39,7 +38,7 @@ class ScriptedLearner:
         return frame(self.spark, [(int(Path(folder).read_text()),)], "evaluation int")
 
     def _save(self, evaluation, folder):
-        Path(folder).parent.mkdir(exist_ok=True)
+        Path(folder).parent.mkdir(parents=True, exist_ok=True)
         Path(folder).write_text(str(evaluation))
         return Losses(1.0, self.losses[evaluation])
 
@@ -88,26 +87,27 @@ def test_the_next_token_model_holds_up_on_test_rows_that_it_never_saw(spark, tmp
     assert held_out_loss(splits["test"], logits) <= 1.05 * held_out_loss(splits["test"], smoothed)
     log = tuples(trained.log)
     assert log[-1][1] < log[0][1]
-    assert min(loss for _, _, loss in log) == pytest.approx(held_out_loss(splits["validation"], logits), abs=1e-5)
+    assert min(loss for _, _, loss, _ in log) == pytest.approx(held_out_loss(splits["validation"], logits), abs=1e-5)
 
     untested = frame(spark, [row for row in rows[::-1] if row[1] != "test"], SCHEMAS["token_rows"])
     assert tuples(train_from_token_rows(untested, vocab, str(tmp_path / "b"), schedule).model) == tuples(trained.model)
 
 
-def test_a_tuned_adapter_lowers_the_loss_on_the_test_split(spark, tmp_path):
+def test_tuning_ends_by_patience_and_lowers_the_loss_on_the_test_split(spark, tmp_path):
     # The pairs and the broken records are made up for the test.
     records = [f"{'ab' * (1 + number % 3)},{'cdefg' * (1 + number % 4)}" for number in range(40)]
     (tmp_path / "pairs.csv").write_text("\n".join(["question,answer", *records, "a,", 'a,"cut']))
-    dataset, schedule = DatasetSettings("", TEMPLATE), Schedule(max_steps=4, eval_steps=2)
     base = table_model(spark)
-    trained = finetune_on_csv(spark, str(tmp_path / "pairs.csv"), str(tmp_path), base, dataset, schedule=schedule)
+    trained = finetune_on_csv(spark, str(tmp_path / "pairs.csv"), str(tmp_path), base, DatasetSettings("", TEMPLATE))
+    assert [is_best for *_, is_best in tuples(trained.log)[-4:]] == [True, False, False, False]
+    assert tuples(spark.read.parquet(f"{tmp_path}/result/tokenizer")) == tuples(base.vocab)
 
     _, down, up = map(np.array, zip(*tuples(trained.model)))
     tuned = {pair: LOGITS.get(pair, 0) + change for pair, change in np.ndenumerate(down @ up.T)}
-    packs = read_packs(spark, VersionedOutput(spark, str(tmp_path / "dataset")).current() + "/packs")
+    packs = read_packs(spark, f"{tmp_path}/dataset/packs")
     examples = unpack_examples(packs, "id", "split").collect()
     val, test = ([row.input_ids for row in examples if row.split == split] for split in ("val", "test"))
-    logged = {step: loss for step, _, loss in tuples(trained.log)}
+    logged = {step: loss for step, _, loss, _ in tuples(trained.log)}
     assert logged[0] == pytest.approx(held_out_loss(val, LOGITS), rel=1e-5)
     assert logged[trained.best_step] == pytest.approx(held_out_loss(val, tuned), rel=1e-5)
     assert held_out_loss(test, tuned) < 0.8 * held_out_loss(test, LOGITS)

@@ -1,10 +1,12 @@
 """A model over twelve tokens, small enough to check by hand. Its requests are made up for the tests."""
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 from tests.helpers import frame
 from tests.odd_rows import NOON
 from tuneloom.functions.chat import ChatTemplate
+from tuneloom.models.function_model import Forward
 from tuneloom.models.table_model import TableModel
 from tuneloom.models.tokenizers import VocabularyTokenizer
 from tuneloom.operators.generation import Sampling
@@ -31,5 +33,10 @@ def table_model(spark: SparkSession, logits: dict[tuple[int, int], float] = LOGI
     return TableModel(frame(spark, weights, SCHEMAS["model_weights"]), frame(spark, VOCABULARY, SCHEMAS["token_vocab"]))
 
 
+def dense_forward() -> Forward:
+    dense = np.array([[LOGITS.get((before, token), 0.0) for token in TOKENS] for before in TOKENS])
+    return lambda ids, mask, wanted: dense[ids[wanted]]
+
+
 def request(request_id: int, user_input: str | None = "abc", limit: int | None = None) -> tuple:
     return request_id, NOON, None, user_input, limit

@@ -22,15 +22,20 @@ MAX_TOKENS = 1024
 PACK_GROUP_SIZE = 1000
 BATCH_SIZE = 4
 BATCHES_PER_STEP = 4
+MASKED_BATCH_SIZE = 2
 EPOCHS = 3
 TRAINING_SEED = 3407
 PAD_ID = 0
 UNKNOWN_ID = 1
 IGNORED_LABEL = -100
+TOKEN_BYTES = 8
 
 # Evaluations in a row without improvement after which a run stops.
 PATIENCE = 3
 
+# The sequences that a caller's model gets at a time.
+MODEL_BATCH_SIZE = 8
+
 # Sampling of replies, and the word that precedes a reply in decoded text.
 MAX_NEW_TOKENS = 512
 TEMPERATURE = 0.7

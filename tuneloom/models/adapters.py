@@ -21,12 +21,10 @@ from tuneloom.models.table_model import TableModel
 from tuneloom.models.tokenizers import collect_vocabulary
 from tuneloom.models.training import Losses
 from tuneloom.runtime.scratch import checkpoint, ship_package
+from tuneloom.runtime.session import MAX_MODEL_BYTES, require_within
 from tuneloom.runtime.task_table import TaskTable
 from tuneloom.sources.parquet import write_parquet
 
-#: The adapter goes to every task at every step, so its size is checked: 256 MB at most.
-MAX_ADAPTER_NUMBERS = 1 << 25
-
 # The dense logits that a task holds at a time, and the least number that is worth a task.
 _BLOCK_CELLS, _TASK_CELLS = 1 << 20, 1 << 22
 # Adam's decay rates for the mean and the square of the gradient, and its guard against division by zero.
@@ -43,10 +41,10 @@ class AdapterSettings:
     weight_decay: float = 0.01
     seed: int = TRAINING_SEED
 
-    def rate_at(self, step: int, max_steps: int) -> float:
-        """The rate rises during the warm-up and then falls linearly towards zero."""
+    def rate_at(self, step: int, max_steps: int | None) -> float:
+        """The rate rises during the warm-up. If the number of steps is set, it then falls linearly towards zero."""
         rising = step / max(self.warmup_steps, 1)
-        falling = (max_steps + 1 - step) / max(max_steps + 1 - self.warmup_steps, 1)
+        falling = (max_steps + 1 - step) / max(max_steps + 1 - self.warmup_steps, 1) if max_steps else 1
         return self.learning_rate * min(rising, falling)
 
 
@@ -62,10 +60,9 @@ class _State(NamedTuple):
 class AdapterLearner:
     """Learns from `counts` of token pairs. Pairs with an id outside the vocabulary are left out."""
 
-    def __init__(self, counts: DataFrame, base: TableModel, max_steps: int, settings: AdapterSettings):
-        if len(base.token_ids) * 2 * settings.rank > MAX_ADAPTER_NUMBERS:
-            raise ValueError(f"an adapter of rank {settings.rank} is too large for this vocabulary")
+    def __init__(self, counts: DataFrame, base: TableModel, max_steps: int | None, settings: AdapterSettings):
         self.spark = counts.sparkSession
+        require_within(self.spark, MAX_MODEL_BYTES, base.token_ids.nbytes * 2 * settings.rank, "the adapter")
         self.token_ids = base.token_ids
         self.max_steps = max_steps
         self.settings = settings
@@ -136,9 +133,9 @@ def adapted_model(base: TableModel, adapter: DataFrame, name: str = "adapted") -
         prev_ids, next_ids, listed = (part.to_numpy() for part in weights.read().sort_by("prev_id").columns)
         starts = np.searchsorted(prev_ids, np.arange(len(down) + 1))
 
-        def forward(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-            logits = down[ids[places]] @ up.T
-            for row, token in zip(logits, ids[places]):
+        def forward(ids: np.ndarray, mask: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+            logits = down[ids[wanted]] @ up.T
+            for row, token in zip(logits, ids[wanted]):
                 followers = slice(starts[token], starts[token + 1])
                 row[next_ids[followers]] += listed[followers]
             return logits
@@ -195,4 +192,5 @@ def _task_sums(
         weights[cells] -= n_train
         sums[contexts, :rank] = weights @ up
         sums[:, rank : 2 * rank] += weights.T @ down[contexts]
-    yield pa.record_batch({"place": np.arange(len(sums)), "sums": from_matrix(sums)})
+    # On a binary grid, the tasks' parts add up to the same total in any order.
+    yield pa.record_batch({"place": np.arange(len(sums)), "sums": from_matrix(np.round(sums * 2**20) / 2**20)})

@@ -14,6 +14,9 @@ Picker = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 class Sampler(Protocol):
     """A model with fixed sampling settings. It is pickled and runs inside Spark tasks."""
 
+    #: The most prompts that `begin` takes at a time.
+    batch_size: int
+
     def begin(self, prompts: pa.ListArray) -> Picker:
         """Start on a batch of tokenized prompts."""
 

@@ -1,45 +1,47 @@
 """Any causal language model that the caller can load in Python, such as a Torch or ONNX model."""
 
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.defaults import IGNORED_LABEL
+from tuneloom.defaults import IGNORED_LABEL, MODEL_BATCH_SIZE, PAD_ID
 from tuneloom.models.base import TOP_P_TOLERANCE, Picker, Sampler
+from tuneloom.models.lists import lengths_of, padded
 from tuneloom.runtime.scratch import ship_package
+from tuneloom.runtime.task_table import PerWorker
+from tuneloom.validation import require_positive
 
-#: A forward pass. Given the ids of one sequence and some places in it, it returns one row of logits per
-#: place, which scores every id of the vocabulary as the token after that place.
-Forward = Callable[[np.ndarray, np.ndarray], np.ndarray]
+#: A forward pass over a padded batch. It gets three matrices of one shape: the ids, the attention mask, and
+#: the mask of the wanted places. For each wanted place, row by row, it returns the logits of the next token.
+#:
+#: To keep state such as a key-value cache while generating, it may also have a method `begin(ids, mask)`,
+#: which takes a batch of prompts padded on the left and returns a `Step`.
+Forward = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+#: Given the numbers of a batch's unfinished rows and their last tokens, returns their next logits. At the
+#: first step, those tokens are the last of the prompts.
+Step = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# The model that this Python worker used last. Workers outlive tasks, and a large model is slow to load.
-_loaded: dict[uuid.UUID, Forward] = {}
 
-
-@dataclass(frozen=True)
 class FunctionModel:
     """`load` is called once per Python worker, on the executor, so the weights never travel through Spark."""
 
-    name: str
-    load: Callable[[], Forward]
-    _key: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False)
-
-    def forward(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-        if self._key not in _loaded:
-            _loaded.clear()
-            _loaded[self._key] = self.load()
-        return _loaded[self._key](ids, places)
+    def __init__(self, name: str, load: Callable[[], Forward], batch_size: int = MODEL_BATCH_SIZE):
+        require_positive(batch_size=batch_size)
+        self.name, self.forward, self.batch_size = name, PerWorker(load), batch_size
 
     def total_losses(self, examples: DataFrame, by: Sequence[str]) -> DataFrame:
         @F.arrow_udf("n_targets long, nll double")
         def score(ids: pa.Array, labels: pa.Array) -> pa.Array:
-            scores = [_score(self.forward, *example) for example in zip(ids.to_pylist(), labels.to_pylist())]
-            return pa.array(scores, pa.struct({"n_targets": pa.int64(), "nll": pa.float64()}))
+            n_targets, nll = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+            # Examples of like length share a batch, which keeps the padding small.
+            by_length = np.argsort(lengths_of(ids), kind="stable")
+            for rows in np.split(by_length, range(self.batch_size, len(ids), self.batch_size)):
+                n_targets[rows], nll[rows] = _score(self.forward.get(), ids.take(rows), labels.take(rows))
+            return pa.StructArray.from_arrays([n_targets, nll], ["n_targets", "nll"])
 
         ship_package(examples.sparkSession)
         targets = "labels" if "labels" in examples.columns else "input_ids"
@@ -52,39 +54,56 @@ class FunctionModel:
         )
 
     def sampler(self, temperature: float, top_p: float) -> Sampler:
-        return _FunctionSampler(self.forward, temperature, top_p)
+        return _FunctionSampler(self.forward, self.batch_size, temperature, top_p)
 
 
 @dataclass(frozen=True)
 class _FunctionSampler:
-    forward: Forward
+    forward: PerWorker[Forward]
+    batch_size: int
     temperature: float
     top_p: float
 
     def begin(self, prompts: pa.ListArray) -> Picker:
-        sequences = prompts.to_pylist()
-
-        def pick(rows: np.ndarray, last: np.ndarray, draws: np.ndarray) -> np.ndarray:
-            for row, draw in zip(rows, draws):
-                ids = sequences[row]
-                ids.append(self._draw(self.forward(np.array(ids), np.array([len(ids) - 1]))[0], draw))
-            return np.array([sequences[row][-1] for row in rows], np.int64)
-
-        return pick
-
-    def _draw(self, logits: np.ndarray, draw: float) -> int:
-        order = np.argsort(-logits, kind="stable")
-        reached = np.cumsum(np.exp((logits[order].astype(np.float64) - logits.max()) / self.temperature))
-        last = np.searchsorted(reached, (self.top_p - TOP_P_TOLERANCE) * reached[-1])
-        return int(order[np.searchsorted(reached, draw * reached[last], side="right")])
-
-
-def _score(forward: Forward, ids: list[int] | None, labels: list[int] | None) -> tuple[int, float]:
-    targets = np.array((labels or [])[1:], np.int64)
-    places = np.flatnonzero(targets != IGNORED_LABEL)
-    if not len(places):
-        return 0, 0.0
-    logits = forward(np.array(ids), places).astype(np.float64)
-    logits -= logits.max(axis=1, keepdims=True)
-    losses = np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(places)), targets[places]]
-    return len(places), float(losses.sum())
+        forward, (ids, mask) = self.forward.get(), padded(prompts, PAD_ID, "left")
+        step = forward.begin(ids, mask) if hasattr(forward, "begin") else _without_state(forward, ids, mask)
+        return lambda rows, last, draws: self._draw(step(rows, last).astype(np.float64), draws)
+
+    def _draw(self, logits: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        weights = np.exp((logits - logits.max(axis=1, keepdims=True)) / self.temperature)
+        totals, rows = weights.sum(axis=1, keepdims=True), np.arange(len(logits))[:, None]
+        # Tokens below this weight hold less than 1 - top_p together, so they need no sorting.
+        n_likely = (weights >= (1 - self.top_p) * totals / logits.shape[1]).sum(axis=1).max()
+        likely = np.sort(np.argpartition(-logits, n_likely - 1)[:, :n_likely])
+        order = likely[rows, np.argsort(-logits[rows, likely], kind="stable")]
+        reached = np.cumsum(weights[rows, order], axis=1)
+        last = (reached < (self.top_p - TOP_P_TOLERANCE) * totals).sum(axis=1, keepdims=True)
+        return order[rows, (reached <= draws[:, None] * reached[rows, last]).sum(axis=1, keepdims=True)].ravel()
+
+
+def _without_state(forward: Forward, ids: np.ndarray, mask: np.ndarray) -> Step:
+    """Steps that pass the unfinished sequences whole each time."""
+    ids, mask, held = ids[:, :-1], mask[:, :-1], np.arange(len(ids))
+
+    def step(rows: np.ndarray, last: np.ndarray) -> np.ndarray:
+        nonlocal ids, mask, held
+        going_on, held = np.isin(held, rows), rows
+        ids, mask = np.column_stack([ids[going_on], last]), np.column_stack([mask[going_on], np.ones(len(rows), bool)])
+        wanted = np.zeros_like(mask)
+        wanted[:, -1] = True
+        return forward(ids, mask, wanted)
+
+    return step
+
+
+def _score(forward: Forward, ids: pa.ListArray, labels: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of targets of each example, and their summed loss."""
+    targets = np.roll(padded(labels, IGNORED_LABEL)[0], -1, axis=1)
+    targets[:, -1:] = IGNORED_LABEL
+    wanted = targets != IGNORED_LABEL
+    losses = np.zeros(wanted.shape)
+    if wanted.any():
+        logits = forward(*padded(ids, PAD_ID), wanted).astype(np.float64)
+        logits -= logits.max(axis=1, keepdims=True)
+        losses[wanted] = np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(len(logits)), targets[wanted]]
+    return wanted.sum(axis=1), losses.sum(axis=1)

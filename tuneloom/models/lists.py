@@ -54,3 +54,13 @@ def count_below(rising: pa.ListArray, limits: pa.ListArray) -> pa.ListArray:
     keys = (row_of_each_value(rising) << 32) + rising.flatten().to_numpy()
     found = np.searchsorted(keys, (owners << 32) + limits.flatten().fill_null(0).to_numpy())
     return to_lists((found - (np.cumsum(lengths) - lengths)[owners]).astype(np.int32), lengths_of(limits))
+
+
+def padded(lists: pa.ListArray, filler: int, side: str = "right") -> tuple[np.ndarray, np.ndarray]:
+    """The lists as the rows of a matrix, and the mask of the places that hold their values."""
+    lengths = lengths_of(lists)
+    mask = np.arange(lengths.max(initial=0)) < lengths[:, None]
+    mask = mask if side == "right" else mask[:, ::-1].copy()
+    matrix = np.full(mask.shape, filler, np.int64)
+    matrix[mask] = lists.flatten().to_numpy()
+    return matrix, mask

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tuneloom.models.base import TOP_P_TOLERANCE, Picker
-from tuneloom.runtime.task_table import TaskTable
+from tuneloom.runtime.task_table import PerWorker, TaskTable
 
 
 def token_runs(weights: DataFrame, token_ids: np.ndarray) -> DataFrame:
@@ -61,38 +61,39 @@ class _Line(NamedTuple):
     size: np.ndarray
     share: np.ndarray
 
+    @classmethod
+    def of(cls, table: TaskTable, even_choices: int) -> "_Line":
+        runs = table.read().sort_by([("prev_id", "ascending"), ("low", "ascending")])
+        contexts, context_no = np.unique(runs["prev_id"].to_numpy(), return_inverse=True)
+        # One more context, with a single run, serves all tokens that have no listed follower.
+        return cls(
+            contexts,
+            np.append(context_no + runs["low"].to_numpy(), len(contexts)),
+            np.append(runs["first"].to_numpy(), 0),
+            np.append(runs["size"].to_numpy(), even_choices),
+            np.append(runs["share"].to_numpy(), 1 / even_choices),
+        )
+
 
-@dataclass
+@dataclass(frozen=True)
 class TableSampler:
-    """Draws from the `runs` of the last token, or evenly from the first `even_choices` ids if it has none."""
+    """Draws from the runs of the last token, or evenly from the lowest ids if it has none."""
 
-    runs: TaskTable
+    line: PerWorker[_Line]
     token_ids: np.ndarray
-    even_choices: int
+    batch_size: int = 100_000
 
     @classmethod
     def of(cls, weights: DataFrame, token_ids: np.ndarray, temperature: float, top_p: float) -> "TableSampler":
-        runs = likeliest_runs(token_runs(weights, token_ids), temperature, top_p)
-        return cls(TaskTable.of(runs), token_ids, math.ceil((top_p - TOP_P_TOLERANCE) * len(token_ids)))
+        runs = TaskTable.of(likeliest_runs(token_runs(weights, token_ids), temperature, top_p))
+        even_choices = math.ceil((top_p - TOP_P_TOLERANCE) * len(token_ids))
+        return cls(PerWorker(partial(_Line.of, runs, even_choices)), token_ids)
 
     def begin(self, prompts: pa.ListArray) -> Picker:
         return self._pick
 
-    @cached_property
-    def _line(self) -> _Line:
-        runs = self.runs.read().sort_by([("prev_id", "ascending"), ("low", "ascending")])
-        contexts, context_no = np.unique(runs["prev_id"].to_numpy(), return_inverse=True)
-        # One more context, with a single run, serves all tokens that have no listed follower.
-        return _Line(
-            contexts,
-            np.append(context_no + runs["low"].to_numpy(), len(contexts)),
-            np.append(runs["first"].to_numpy(), 0),
-            np.append(runs["size"].to_numpy(), self.even_choices),
-            np.append(runs["share"].to_numpy(), 1 / self.even_choices),
-        )
-
     def _pick(self, rows: np.ndarray, last: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        line = self._line
+        line = self.line.get()
         context_no = np.searchsorted(line.contexts, last)
         is_listed = np.searchsorted(line.contexts, last, side="right") > context_no
         points = np.where(is_listed, context_no, len(line.contexts)) + draws

@@ -15,10 +15,7 @@ from tuneloom.defaults import UNKNOWN_ID
 from tuneloom.functions.text import WHITESPACE
 from tuneloom.models.lists import lengths_of, row_of_each_value, to_lists
 from tuneloom.runtime import files
-
-# A tokenizer is sent to every executor, so its size is checked. Real ones are about a tenth of this.
-MAX_VOCABULARY_PIECES = 2_000_000
-MAX_TOKENIZER_BYTES = 256 << 20
+from tuneloom.runtime.session import MAX_MODEL_BYTES, MAX_VOCABULARY_PIECES, require_within, size_limit
 
 # The `tokenizers` library needs about a hundred bytes per token, so it gets this many characters at a time.
 _PORTION_CHARACTERS = 1 << 20
@@ -26,9 +23,8 @@ _PORTION_CHARACTERS = 1 << 20
 
 def collect_vocabulary(vocab: DataFrame) -> pa.Table:
     """The rows of a vocabulary table in order of `token_id`."""
-    rows = vocab.orderBy("token_id").limit(MAX_VOCABULARY_PIECES + 1).toArrow()
-    if len(rows) > MAX_VOCABULARY_PIECES:
-        raise ValueError(f"a vocabulary may have at most {MAX_VOCABULARY_PIECES} pieces")
+    rows = vocab.orderBy("token_id").limit(size_limit(vocab.sparkSession, MAX_VOCABULARY_PIECES) + 1).toArrow()
+    require_within(vocab.sparkSession, MAX_VOCABULARY_PIECES, len(rows), "the vocabulary")
     return rows
 
 
@@ -38,8 +34,6 @@ class Tokenizer(ABC):
     def __init__(self, ids: Mapping[str, int], special_ids: Collection[int], definition: str):
         self.ids = dict(ids)
         self.special_ids = sorted(special_ids)
-        #: No token covers more characters than this.
-        self.longest_piece = max(map(len, ids), default=1)
         #: Changes whenever the tokenizer does, so that restartable jobs can tell.
         self.fingerprint = hashlib.sha256(definition.encode()).hexdigest()
 
@@ -132,8 +126,7 @@ class FileTokenizer(Tokenizer):
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, markers: Sequence[str] = ()) -> "FileTokenizer":
-        if files.file_size(spark, path) > MAX_TOKENIZER_BYTES:
-            raise ValueError(f"a tokenizer file may have at most {MAX_TOKENIZER_BYTES} bytes: {path}")
+        require_within(spark, MAX_MODEL_BYTES, files.file_size(spark, path), f"the tokenizer file {path}")
         return cls(spark.read.text(path, wholetext=True).first()[0], markers)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -42,18 +42,22 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class Schedule:
-    """Evaluate every `eval_steps` steps; stop at `max_steps` or after `patience` evaluations without gain."""
+    """Evaluate every `eval_steps` steps; stop after `patience` evaluations without gain, or at any `max_steps`."""
 
-    max_steps: int
+    max_steps: int | None
     eval_steps: int
     patience: int = PATIENCE
 
     def __post_init__(self):
-        require_positive(max_steps=self.max_steps, eval_steps=self.eval_steps, patience=self.patience)
+        require_positive(max_steps=self.last_step, eval_steps=self.eval_steps, patience=self.patience)
+
+    @property
+    def last_step(self) -> float:
+        return math.inf if self.max_steps is None else self.max_steps
 
 
 class Trained(NamedTuple):
-    """The saved best model, the step it is from, and the log of `step, loss, eval_loss`."""
+    """The saved best model, the step it is from, and the log of `step, loss, eval_loss, is_best`."""
 
     model: DataFrame
     best_step: int
@@ -75,8 +79,10 @@ def count_pairs(examples: DataFrame, split: str, train: str, validation: str) ->
     )
 
 
-def train(spark: SparkSession, learner: Learner, output: str, schedule: Schedule, inputs: str) -> Trained:
-    """Train, and publish the best checkpoint and the log as ``model`` and ``log`` in ``output/result``.
+def train(
+    spark: SparkSession, learner: Learner, output: str, schedule: Schedule, inputs: str, **companions: DataFrame
+) -> Trained:
+    """Train, and publish the best checkpoint as ``model``, the ``log`` and any `companions` in ``output/result``.
 
     Every evaluation commits a checkpoint to ``output/checkpoints``. A later call resumes from the last
     one, provided that `inputs`, a fingerprint of the data and the learner's settings, is the same.
@@ -88,7 +94,7 @@ def train(spark: SparkSession, learner: Learner, output: str, schedule: Schedule
     while not _is_finished(log, schedule):
         folder = checkpoints.new_folder(last)
         if log:
-            step = min(log[-1]["step"] + schedule.eval_steps, schedule.max_steps)
+            step = min(log[-1]["step"] + schedule.eval_steps, schedule.last_step)
             steps = range(log[-1]["step"] + 1, step + 1)
             losses = learner.advance(checkpoints.locate(log[-1]["folder"]), checkpoints.locate(folder), steps)
         else:
@@ -98,9 +104,11 @@ def train(spark: SparkSession, learner: Learner, output: str, schedule: Schedule
         last = checkpoints.commit(last, [log[_best(log)]["folder"], folder], run=run, log=log)
 
     best = log[_best(log)]
+    losses = spark.createDataFrame(pa.Table.from_pylist(log, _LOG_SCHEMA)).coalesce(1)
     parts = {
         "model": learner.export(checkpoints.locate(best["folder"])),
-        "log": spark.createDataFrame(pa.Table.from_pylist(log, _LOG_SCHEMA)).coalesce(1),
+        "log": losses.withColumn("is_best", F.col("step") == best["step"]),
+        **companions,
     }
 
     def write(folder: str) -> None:
@@ -120,4 +128,4 @@ def _best(log: Sequence[dict]) -> int:
 
 
 def _is_finished(log: Sequence[dict], schedule: Schedule) -> bool:
-    return bool(log) and (log[-1]["step"] >= schedule.max_steps or len(log) - 1 - _best(log) >= schedule.patience)
+    return bool(log) and (log[-1]["step"] >= schedule.last_step or len(log) - 1 - _best(log) >= schedule.patience)

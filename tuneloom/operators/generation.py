@@ -59,7 +59,9 @@ class Responder:
         def complete(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for texts, limits, seeds in batches:
                 prompts = cut_to(tokenizer.encode(texts), sampling.max_prompt_tokens)
-                new_ids = _extend(sampler, prompts, limits.to_numpy(), seeds.to_numpy(), stop_id)
+                limits, seeds = limits.to_numpy(), seeds.to_numpy()
+                cuts = [slice(at, at + sampler.batch_size) for at in range(0, len(prompts), sampler.batch_size)]
+                new_ids = pa.concat_arrays([_extend(sampler, prompts[c], limits[c], seeds[c], stop_id) for c in cuts])
                 columns = [prompts.value_lengths(), new_ids, tokenizer.decode(join_lists(prompts, new_ids))]
                 yield pa.StructArray.from_arrays(columns, ["n_prompt_tokens", "new_ids", "decoded"])
 

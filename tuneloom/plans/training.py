@@ -15,7 +15,7 @@ from tuneloom.sources.versions import fingerprint
 from tuneloom.validation import require_paths
 
 NEXT_TOKEN_SCHEDULE = Schedule(max_steps=8, eval_steps=1)
-ADAPTER_SCHEDULE = Schedule(max_steps=10, eval_steps=2)
+ADAPTER_SCHEDULE = Schedule(max_steps=None, eval_steps=3)
 
 
 def train_from_token_rows(
@@ -38,13 +38,17 @@ def finetune_on_csv(
     adapter: AdapterSettings = AdapterSettings(),
     schedule: Schedule = ADAPTER_SCHEDULE,
 ) -> Trained:
-    """Build the packed dataset in ``output/dataset``, and tune an adapter of `base` on its training split."""
+    """Build the packed dataset in ``output/dataset``, and tune an adapter of `base` on its training split.
+
+    Every step takes the gradient over all training packs, so it is a whole epoch. By default only the validation
+    loss ends the run. The best adapter is saved together with the vocabulary, as ``tokenizer``.
+    """
     require_paths(csv_path=csv_path, output=output)
     packs = build_packed_dataset(spark, csv_path, f"{output}/dataset", base.tokenizer, dataset).packs
     counts = checkpoint(count_pairs(unpack_examples(packs, "record_id", "split"), "split", "train", "val"))
     learner = AdapterLearner(counts, base, schedule.max_steps, adapter)
     inputs = fingerprint(_digest(counts, base.weights), base.tokenizer.fingerprint, adapter)
-    return train(spark, learner, output, schedule, inputs)
+    return train(spark, learner, output, schedule, inputs, tokenizer=base.vocab)
 
 
 def _digest(first: DataFrame, second: DataFrame) -> tuple[int, int]:

@@ -1,7 +1,6 @@
 """Training, evaluating and applying models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tuneloom.functions.tokens import truncate
 from tuneloom.operators.rendering import render_pairs
@@ -52,10 +51,9 @@ def train_next_token_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finetune_chat_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune an adapter of the base model on the packed CSV pairs, and return the log with the saved step marked."""
+    """Tune an adapter of the base model on the packed CSV pairs until validation loss stops it, and return the best."""
     base = load_models(spark, data_dir).named("base")
-    trained = finetune_on_csv(spark, table_path(data_dir, "csv_records"), scratch_path(spark, "tuning"), base)
-    return trained.log.withColumn("is_best", F.col("step") == trained.best_step)
+    return finetune_on_csv(spark, table_path(data_dir, "csv_records"), scratch_path(spark, "tuning"), base).model
 
 
 def _cut_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,16 @@ from pyspark.sql import SparkSession
 SLICE_ROWS = "spark.tuneloom.sliceRows"
 #: Narrow tables of up to this many rows are broadcast in joins; larger ones are shuffled.
 BROADCAST_ROWS = "spark.tuneloom.broadcastRows"
+#: A layer of a stored table that exceeds this many bytes is divided by key, into parts of about that size.
+BUCKET_BYTES = "spark.tuneloom.bucketBytes"
+#: Every Python worker holds a whole tokenizer or model, so these are refused above so many pieces or bytes.
+MAX_VOCABULARY_PIECES = "spark.tuneloom.maxVocabularyPieces"
+MAX_MODEL_BYTES = "spark.tuneloom.maxModelBytes"
 #: Lets a task keep a file open for each split, where Spark would otherwise sort its rows by split first.
 OPEN_FILE_PER_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
+_SIZE_LIMITS = {MAX_VOCABULARY_PIECES: 2_000_000, MAX_MODEL_BYTES: 1 << 30}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other classic session."""
@@ -55,3 +62,17 @@ def slice_rows(spark: SparkSession) -> int:
 
 def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
+
+
+def bucket_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKET_BYTES, str(64 << 20)))
+
+
+def size_limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_SIZE_LIMITS[setting])))
+
+
+def require_within(spark: SparkSession, setting: str, size: int, what: str) -> None:
+    """Fail, naming the setting to raise, if `size` exceeds its limit."""
+    if size > (limit := size_limit(spark, setting)):
+        raise ValueError(f"{what} is too large: {setting} is {limit}")

@@ -1,6 +1,8 @@
-"""Lookup tables that every Python task needs whole, such as the parameters of a model."""
+"""Things that every Python task needs whole, such as the parameters of a model."""
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,23 +10,44 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from tuneloom.runtime.scratch import stage
-from tuneloom.runtime.session import broadcast_rows
+from tuneloom.runtime.session import MAX_MODEL_BYTES, broadcast_rows, require_within
+
+_NUMBER_BYTES = 8
+
+# What this Python worker loaded last. Workers outlive tasks, and a large model is slow to load.
+_loaded: dict[uuid.UUID, object] = {}
+
+
+@dataclass(frozen=True)
+class PerWorker[Value]:
+    """A value that `load` makes once in each Python worker, however many tasks ask for it."""
+
+    load: Callable[[], Value]
+    _key: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False)
+
+    def get(self) -> Value:
+        if self._key not in _loaded:
+            _loaded.clear()
+            _loaded[self._key] = self.load()
+        return _loaded[self._key]
 
 
 @dataclass(frozen=True)
 class TaskTable:
-    """A small table travels with the tasks. A large one is stored, and each executor fetches its files."""
+    """A small table travels with the tasks. A larger one is stored, and each executor fetches its files."""
 
     source: pa.Table | list[str]
 
     @classmethod
     def of(cls, rows: DataFrame) -> "TaskTable":
-        """Make rows of a few numbers each available to tasks."""
+        """Make rows of a few numbers each available to tasks, provided that a worker may hold them."""
         spark, most = rows.sparkSession, broadcast_rows(rows.sparkSession)
         probe = rows.limit(most + 1).toArrow()
         if len(probe) <= most:
             return cls(probe)
-        paths = stage(rows).inputFiles()
+        stored = stage(rows)
+        require_within(spark, MAX_MODEL_BYTES, stored.count() * len(rows.columns) * _NUMBER_BYTES, "the model")
+        paths = stored.inputFiles()
         for path in paths:
             spark.sparkContext.addFile(path)
         return cls([path.rpartition("/")[2] for path in paths])
