@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, tuples
+from tuneloom.runtime import files
 from tuneloom.runtime.scratch import scratch_path, shared_folder
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.sources.versions import VersionedOutput
@@ -25,21 +26,37 @@ def note(text):
 def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
     (tmp_path / "valuable.txt").write_text("not written by the library")
     output = VersionedOutput(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        output.current()
-    folders = [output.publish(note(f"run {number}")) for number in range(6)]
+    assert {output.publish(note(f"run {number}")) for number in range(6)} == {str(tmp_path)}
     with pytest.raises(InterruptedError):
         output.publish(note("half"))
-    assert Path(output.current(), "note").read_text() == "run 5"
-    assert output.stale_folders() == folders[:-1]
-    assert all(Path(path).exists() for path in [*folders, tmp_path / "valuable.txt"])
+    assert (tmp_path / "note").read_text() == "run 5"
+    assert [Path(folder, "note").read_text() for folder in output.stale_folders()] == [f"run {n}" for n in range(5)]
+    assert sorted(path.name for path in tmp_path.glob("[!_]*")) == ["note", "valuable.txt"]
+
+
+def test_a_file_of_someone_else_is_never_replaced(spark, tmp_path):
+    (tmp_path / "note").write_text("mine")
+    with pytest.raises(FileExistsError, match="no job here wrote"):
+        VersionedOutput(spark, str(tmp_path)).publish(note("theirs"))
+    assert (tmp_path / "note").read_text() == "mine"
+
+
+@pytest.mark.parametrize("n_renames", [0, 1])
+def test_renames_that_were_cut_short_are_finished_by_the_next_call(spark, tmp_path, monkeypatch, n_renames):
+    output = VersionedOutput(spark, str(tmp_path))
+    output.publish(note("first"))
+    moves = iter([files.move] * n_renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(files, "move", lambda *paths: next(moves)(*paths))
+        output.publish(note("second"), "inputs")
+    output.publish(note("half"), "inputs")
+    assert (tmp_path / "note").read_text() == "second"
 
 
 def test_an_output_is_reused_only_under_the_same_fingerprint(spark, tmp_path):
     output = VersionedOutput(spark, str(tmp_path))
-    first = output.publish(note("first"), "a")
-    assert output.publish(note("half"), "a") == first
-    assert output.publish(note("second"), "b") != first
+    for text, fingerprint, expected in [("first", "a", "first"), ("half", "a", "first"), ("second", "b", "second")]:
+        assert Path(output.publish(note(text), fingerprint), "note").read_text() == expected
 
 
 def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
@@ -56,14 +73,12 @@ def test_the_newest_row_of_a_key_counts_while_layers_are_folded(spark, tmp_path)
     assert tuples(table.read()) == []
     for number, keys in enumerate([["a", None], ["a", "b"], [], [None, "c"], ["b"]]):
         changes = {key: number or None for key in keys}
-        table.upsert(frame(spark, changes.items(), "key string, n int"), label=f"batch {number}")
+        table.upsert(frame(spark, changes.items(), "key string, n int"), f"batch {number}")
         expected |= changes
     assert dict(tuples(table.read())) == expected
     assert table.read().count() == len(expected)
     assert table.applied() == [f"batch {number}" for number in range(5)]
     assert len(table.output.latest().folders) == 2
-    with pytest.raises(ValueError, match="several folders"):
-        table.output.current()
 
 
 def test_a_stopped_upsert_leaves_the_table_readable(spark, tmp_path):
@@ -71,7 +86,7 @@ def test_a_stopped_upsert_leaves_the_table_readable(spark, tmp_path):
     table.upsert(spark.range(2).withColumn("n", F.lit(1)))
     dying = spark.range(2).withColumn("n", F.when(F.col("id") == 0, 2).otherwise(F.raise_error("lost executor")))
     with pytest.raises(Exception, match="lost executor"):
-        table.upsert(dying, label="second")
+        table.upsert(dying, "second")
     assert (tuples(table.read()), table.applied()) == ([(0, 1), (1, 1)], [])
 
 

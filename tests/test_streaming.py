@@ -4,16 +4,18 @@ import random
 from itertools import count
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_same_rows, frame, sql_rows, tuples
+from tests.helpers import arrow_table, assert_same_rows, files_without, frame, settings, sql_rows, tuples, unreadable
 from tests.toy_model import SAMPLING, TOKENIZER, request, table_model
 from tuneloom.operators.clipping import Fences
 from tuneloom.operators.generation import Responder
 from tuneloom.plans.inference import ReplyStore
 from tuneloom.queries import cleaning_sql, files_sql, streams_sql
 from tuneloom.queries.inputs import load_tokenizer
+from tuneloom.runtime.session import BUCKET_BYTES
 from tuneloom.sources.tables import SCHEMAS, table_path
 from tuneloom.streaming import pairs, requests, training_logs
 from tuneloom.streaming.runner import JobFolder, arriving_files
@@ -96,3 +98,29 @@ def test_a_request_delivered_again_is_answered_once(spark, tmp_path):
     replies = feed.deliver([request(1), request(2), request(3, None)])
     assert tuples(replies) == tuples(responder.answer(frame(spark, [request(1), request(2)], feed.schema)))
     assert tuples(ReplyStore(spark, str(feed.folder)).rejected.read(), "request_id") == [(3,)]
+
+
+def test_a_small_batch_opens_only_the_replies_of_its_own_keys(spark, tmp_path):
+    responder = Responder(table_model(spark), TOKENIZER, SAMPLING)
+    feed = Feed(spark, tmp_path, "chat_requests", requests.answer_arrivals, responder)
+    with settings(spark, {BUCKET_BYTES: 2000}):
+        replies = tuples(feed.deliver([request(number) for number in range(300)]))
+    with unreadable(files_without(feed.folder / "replies", "request_id", 7)):
+        after = feed.deliver([request(7)])
+    assert tuples(after) == replies
+
+
+def test_runs_that_only_go_on_never_read_their_history(spark, data_dir, tmp_path):
+    log = pq.read_table(table_path(data_dir, "train_log"))
+    early = pc.field("step") <= pc.approximate_median(log["step"]).as_py()
+    feed = Feed(spark, tmp_path, "train_log", training_logs.watch_early_stopping)
+    with settings(spark, {BUCKET_BYTES: 1000}):
+        feed.deliver(log.filter(early))
+    with unreadable(files_without(feed.folder / "evaluations", "run_id")):
+        result = feed.deliver(log.filter(~early))
+    assert_same_rows(result, sql_rows(data_dir, streams_sql.STREAM_EARLY_STOP))
+
+    again = log.filter(early & pc.field("eval_loss").is_valid())[:1]
+    with unreadable(files_without(feed.folder, "run_id", again["run_id"][0].as_py())):
+        result = feed.deliver(again)
+    assert_same_rows(result, sql_rows(data_dir, streams_sql.STREAM_EARLY_STOP))

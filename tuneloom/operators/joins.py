@@ -21,19 +21,22 @@ def broadcast_if_small(side: DataFrame, at_most: DataFrame | None = None) -> Dat
 
     `at_most` may name a table that is cheaper to count and has at least as many rows.
     """
-    return F.broadcast(side) if _is_small(side if at_most is None else at_most) else side
+    n_rows = (side if at_most is None else at_most).count()
+    return F.broadcast(side) if n_rows <= broadcast_rows(side.sparkSession) else side
 
 
 def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that drops, without a shuffle, rows which match no row of `wanted` on its columns.
 
-    It is a cheap first filter before an exact join: it keeps every matching row and may keep others.
+    It is a cheap first filter before an exact join: it keeps every matching row and may keep others. What is
+    broadcast is a bit set of bounded size, which only gets less selective as `wanted` grows.
     """
-    if not _is_small(wanted):
-        return lambda rows: rows
     digest = F.xxhash64(*wanted.columns)
-    digests = F.broadcast(wanted.select(digest.alias("_digest")))
-    return lambda rows: rows.join(digests, digest == F.col("_digest"), "semi")
+    word = F.pmod(F.shiftright(digest, 6), broadcast_rows(wanted.sparkSession))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, 64).cast("int"))
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return lambda rows: rows.join(words, is_set, "semi")
 
 
 def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spread_by: ColumnOrName) -> DataFrame:
@@ -64,7 +67,3 @@ def salted_join(
     salted = rows.withColumn("_digest", digest).withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     same_group = F.equal_null(key, "_key") & (F.col("_salt") == F.col("_copy"))
     return salted.join(copies.withColumnRenamed(key, "_key"), same_group, how).drop("_key", "_digest", "_salt", "_copy")
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return rows.count() <= broadcast_rows(rows.sparkSession)

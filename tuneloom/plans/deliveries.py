@@ -10,7 +10,8 @@ from tuneloom.operators.cleaning import drop_incomplete
 from tuneloom.operators.clipping import clip_lengths
 from tuneloom.operators.duplicates import keep_first
 from tuneloom.sources.keyed_table import KeyedTable
-from tuneloom.validation import require_paths
+from tuneloom.sources.versions import stamped_files
+from tuneloom.validation import require_columns, require_paths
 
 _SCHEMA = "question string, row_id bigint, answer string, a_len bigint, n_seen bigint"
 
@@ -29,19 +30,18 @@ class PreparedTable:
         """
         if name in self.table.applied():
             return False
-        complete = drop_incomplete(delivery).select("question", "row_id", "answer")
-        new = keep_first(complete, n_seen=F.count("*")).alias("new")
-        old = self.table.read(including=complete.select("question")).alias("old")
-        old_wins = F.col("old.row_id") < F.col("new.row_id")
-        merged = new.join(old.hint("merge"), "question", "left").select(
-            "question",
-            F.least("old.row_id", "new.row_id").alias("row_id"),
-            F.when(old_wins, F.col("old.answer")).otherwise(clean_text(F.col("new.answer"))).alias("answer"),
-            (F.zeroifnull("old.n_seen") + F.col("new.n_seen")).alias("n_seen"),
-        )
-        self.table.upsert(merged.withColumn("a_len", word_count("answer")), label=name)
+        self._merge(delivery, name)
         return True
 
+    def merge_files(self, path: str) -> int:
+        """Merge those Parquet files at `path` that have not been merged in their present form, and count them."""
+        spark, applied = self.table.spark, set(self.table.applied())
+        stamped = {f"file {stamp}": file for file, stamp in stamped_files(spark, path).collect()}
+        new = {label: file for label, file in stamped.items() if label not in applied}
+        if new:
+            self._merge(require_columns(spark.read.parquet(*new.values()), "row_id", "question", "answer"), *new)
+        return len(new)
+
     def merge_by_month(self, raw: DataFrame) -> None:
         """Merge each UTC calendar month of `collected_at` as one delivery, in time order."""
         micros = F.unix_micros("collected_at")
@@ -62,3 +62,16 @@ class PreparedTable:
         """
         rows = clip_lengths(self.table.read(), ["a_len"])
         return rows.withColumn("passes", F.col("a_len") > SHORT_ANSWER_WORDS)
+
+    def _merge(self, delivery: DataFrame, *labels: str) -> None:
+        complete = drop_incomplete(delivery).select("question", "row_id", "answer")
+        new = keep_first(complete, n_seen=F.count("*")).alias("new")
+        old = self.table.read(including=complete.select("question")).alias("old")
+        old_wins = F.col("old.row_id") < F.col("new.row_id")
+        merged = new.join(old.hint("merge"), "question", "left").select(
+            "question",
+            F.least("old.row_id", "new.row_id").alias("row_id"),
+            F.when(old_wins, F.col("old.answer")).otherwise(clean_text(F.col("new.answer"))).alias("answer"),
+            (F.zeroifnull("old.n_seen") + F.col("new.n_seen")).alias("n_seen"),
+        )
+        self.table.upsert(merged.withColumn("a_len", word_count("answer")), *labels)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.operators.training_log import curves, loss_series
+from tuneloom.operators.training_log import curves, is_evaluation, is_training_point, loss_series
 from tuneloom.runtime.scratch import stage
 from tuneloom.sources.keyed_table import KeyedTable
 from tuneloom.sources.parquet import write_parquet
@@ -14,6 +14,9 @@ from tuneloom.validation import require_columns, require_paths
 SERIES_SCHEMA = "log_id bigint, run_id bigint, series string, point_no bigint, step bigint, value double"
 CURVE_SCHEMA = "run_id bigint, step bigint, train_loss double, eval_loss double"
 
+_LOSSES = ("train_loss", "eval_loss")
+_ABOVE_ALL_LOG_IDS = 2**63 - 1
+
 
 def report_metrics(log: DataFrame, output: str) -> str:
     """Publish the loss series of all runs, ready to chart, and return the folder.
@@ -50,22 +53,31 @@ class CurveTable:
 
     def __init__(self, spark: SparkSession, path: str):
         require_paths(path=path)
-        self.table = KeyedTable(spark, path, f"{CURVE_SCHEMA}, origin string", ["run_id", "step"])
+        schema = f"{CURVE_SCHEMA}, origin string, train_loss_rank bigint, eval_loss_rank bigint"
+        self.table = KeyedTable(spark, path, schema, ["run_id", "step"])
 
-    def start(self, log: DataFrame) -> None:
-        """Fill the table from the collector's log, unless that has been done."""
-        if "log" not in self.table.applied():
-            self.table.upsert(curves(log).withColumn("origin", F.lit("log")), label="log")
+    def add_log(self, log: DataFrame) -> None:
+        """Merge records of the collector. Logs may come in any order, overlap or repeat."""
+        last_ids = {
+            "train_loss_rank": F.max(F.when(is_training_point(), F.col("log_id"))),
+            "eval_loss_rank": F.max(F.when(is_evaluation(), F.col("log_id"))),
+        }
+        self._merge(curves(log, **last_ids), "log", log)
 
     def backfill(self, entries: DataFrame) -> None:
         """Let state file entries set the losses they hold. Nothing is deleted, and a repeat changes nothing."""
-        new, old = curves(entries, arrival="entry_no").alias("new"), self.table.read().alias("old")
-        merged = new.join(old, self.table.keys, "left").select(
-            *self.table.keys,
-            *[F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in ("train_loss", "eval_loss")],
-            F.when(F.col("origin").isin("log", "both"), "both").otherwise("state").alias("origin"),
-        )
-        self.table.upsert(merged)
+        ranks = {f"{loss}_rank": F.when(F.isnotnull(loss), _ABOVE_ALL_LOG_IDS) for loss in _LOSSES}
+        self._merge(curves(entries, arrival="entry_no").withColumns(ranks), "state", entries)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop(*[f"{loss}_rank" for loss in _LOSSES])
+
+    def _merge(self, points: DataFrame, origin: str, source: DataFrame) -> None:
+        """Of a stored and a new loss, that of the higher rank counts, and the new one on a tie."""
+        old = self.table.read(including=source.select("run_id")).alias("old")
+        merged = [F.when(F.col("origin") != origin, "both").otherwise(origin).alias("origin")]
+        for loss in _LOSSES:
+            rank = F.greatest(f"old.{loss}_rank", f"new.{loss}_rank")
+            value = F.when(F.col(f"new.{loss}_rank") == rank, F.col(f"new.{loss}")).otherwise(F.col(f"old.{loss}"))
+            merged += [value.alias(loss), rank.alias(f"{loss}_rank")]
+        self.table.upsert(points.alias("new").join(old, self.table.keys, "left").select(*self.table.keys, *merged))

@@ -1,15 +1,18 @@
 """A stored Parquet table with one row per key, changed by atomic upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tuneloom.functions.columns import is_among
 from tuneloom.operators.duplicates import keep_first
 from tuneloom.operators.joins import key_filter
-from tuneloom.sources.versions import VersionedOutput
+from tuneloom.runtime import files
+from tuneloom.runtime.session import bucket_bytes
+from tuneloom.sources.versions import Commit, VersionedOutput
 
 
 class KeyedTable:
@@ -17,7 +20,8 @@ class KeyedTable:
 
     An upsert writes only the rows it is given, so its cost does not grow with the table. Whenever
     `fan_in` layers of the same age class have piled up they are folded into one, which keeps the number
-    of layers logarithmic in the number of upserts. A stopped upsert leaves the table as it was.
+    of layers logarithmic in the number of upserts. A large layer is partitioned by a hash of the first key,
+    so a lookup opens only the files of its own keys. A stopped upsert leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 8):
@@ -30,20 +34,20 @@ class KeyedTable:
         self.fan_in = fan_in
 
     def applied(self) -> list[str]:
-        """The labels of all labelled upserts so far."""
+        """The labels of all upserts so far."""
         return self.output.latest().notes.get("applied", [])
 
     def read(self, including: DataFrame | None = None) -> DataFrame:
-        """The current rows. Given some key columns in `including`, rows of other keys may be left out."""
+        """The current rows. Given the leading key columns in `including`, rows of other keys may be left out."""
         last = self.output.latest()
-        return self._merged(last.folders, last.notes.get("overlapping", False), including)
+        return self._merged(last.notes.get("layers", {}), last.notes.get("overlapping", False), including)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, *labels: str) -> None:
         """Store `rows`, which hold each key at most once, in place of any rows with the same keys.
 
-        The `label` is recorded in the same commit, so that a caller can tell what has been applied.
+        The `labels` are recorded in the same commit, so that a caller can tell what has been applied.
         """
-        self._add_layer(rows, overlapping=True, labels=[label] if label else [])
+        self._add_layer(rows, overlapping=True, labels=list(labels))
 
     def append(self, rows: DataFrame) -> None:
         """Store rows whose keys are all new. A table that is only appended to reads without a shuffle."""
@@ -51,35 +55,56 @@ class KeyedTable:
 
     def _add_layer(self, rows: DataFrame, overlapping: bool, labels: list[str]) -> None:
         last = self.output.latest()
-
-        def write(layer: DataFrame) -> str:
-            folder = self.output.new_folder(last)
-            layer.select(*self.schema.names).to(self.schema).write.parquet(self.output.locate(folder))
-            return folder
-
         overlapping = overlapping or last.notes.get("overlapping", False)
-        folders, folds = [*last.folders, write(rows)], [*last.notes.get("folds", []), 0]
+        layers = [*last.notes.get("layers", {}).items(), self._write(rows, last)]
+        folds = [*last.notes.get("folds", []), 0]
         while folds[-self.fan_in :] == [folds[-1]] * self.fan_in:
-            folders[-self.fan_in :] = [write(self._merged(folders[-self.fan_in :], overlapping))]
+            layers[-self.fan_in :] = [self._write(self._merged(dict(layers[-self.fan_in :]), overlapping), last)]
             folds[-self.fan_in :] = [folds[-1] + 1]
-        applied = last.notes.get("applied", []) + labels
-        self.output.commit(last, folders, folds=folds, overlapping=overlapping, applied=applied)
-
-    def _merged(self, folders: list[str], overlapping: bool, including: DataFrame | None = None) -> DataFrame:
-        if not folders:
+        notes = {"folds": folds, "overlapping": overlapping, "applied": last.notes.get("applied", []) + labels}
+        self.output.commit(last, list(dict(layers)), layers=dict(layers), **notes)
+
+    def _write(self, rows: DataFrame, after: Commit) -> tuple[str, int]:
+        """The folder of a new layer and its number of buckets, a power of two that its written size decides."""
+        plain, divided = self.output.new_folder(after), self.output.new_folder(after)
+        rows.select(*self.schema.names).to(self.schema).write.parquet(self.output.locate(plain))
+        size = files.folder_size(self.spark, self.output.locate(plain))
+        n_buckets = 1 << (size // bucket_bytes(self.spark)).bit_length()
+        if n_buckets == 1:
+            return plain, 1
+        placed = self._scan(plain, 1).withColumn("key_bucket", self._bucket(n_buckets)).hint("rebalance", "key_bucket")
+        placed.write.partitionBy("key_bucket").parquet(self.output.locate(divided))
+        return divided, n_buckets
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)), n_buckets)
+
+    def _scan(self, folder: str, n_buckets: int, touched: list[int] | None = None) -> DataFrame:
+        if n_buckets == 1:
+            return self.spark.read.schema(self.schema).parquet(self.output.locate(folder))
+        rows = self.spark.read.schema(f"{self.schema.toDDL()}, key_bucket long").parquet(self.output.locate(folder))
+        if touched is not None:
+            rows = rows.where(is_among("key_bucket", {bucket % n_buckets for bucket in touched}))
+        return rows.drop("key_bucket")
+
+    def _merged(self, layers: Mapping[str, int], overlapping: bool, including: DataFrame | None = None) -> DataFrame:
+        if not layers:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        wanted = key_filter(including) if including is not None else lambda rows: rows
-
-        def read(*names: str) -> DataFrame:
-            return wanted(self.spark.read.schema(self.schema).parquet(*map(self.output.locate, names)))
-
-        oldest, *later = folders
+        touched, most_buckets = None, max(layers.values())
+        if including is not None and most_buckets > 1:
+            touched = [row[0] for row in including.select(self._bucket(most_buckets)).distinct().collect()]
+        scans = [self._scan(folder, n_buckets, touched) for folder, n_buckets in layers.items()]
+        if including is not None:
+            typed = including.to(StructType([self.schema[name] for name in including.columns]))
+            scans = list(map(key_filter(typed), scans))
+
+        oldest, *later = scans
         if not overlapping or not later:
-            return read(*folders)
-        layers = [read(folder).withColumn("_age", F.lit(age)) for age, folder in enumerate(reversed(later))]
-        changed = keep_first(reduce(DataFrame.union, layers), self.keys, "_age") if len(later) > 1 else layers[0]
+            return reduce(DataFrame.union, scans)
+        aged = reduce(DataFrame.union, [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(later[::-1])])
+        changed = keep_first(aged, self.keys, "_age") if len(later) > 1 else aged
         # The oldest layer is usually most of the table. While the later ones are small, it needs no shuffle.
-        replaced = read(*later).select(*[F.col(key).alias(f"_later_{key}") for key in self.keys])
+        replaced = aged.select(*[F.col(key).alias(f"_later_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_later_{key}")) for key in self.keys]
-        return read(oldest).join(replaced, same_key, "anti").union(changed.drop("_age"))
+        return oldest.join(replaced, same_key, "anti").union(changed.drop("_age"))

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.defaults import PATIENCE
-from tuneloom.operators.training_log import curves, early_stopping, evaluations
+from tuneloom.operators.training_log import curves, early_stopping, equivalent_points, evaluations
 from tuneloom.runtime.scratch import checkpoint
 from tuneloom.streaming.runner import JobFolder, RunningJob
 
 _EVALUATION_SCHEMA = "run_id bigint, step bigint, eval_loss double, log_id bigint"
-_STATUS_SCHEMA = "run_id bigint, n_evals bigint, stop_step bigint, best_step bigint, best_eval_loss double"
+_STATUS_SCHEMA = (
+    "run_id bigint, n_evals bigint, stop_step bigint, best_step bigint, best_eval_loss double, "
+    "n_stale bigint, last_eval_step bigint, patience int"
+)
 
 
 def track_curves(log: DataFrame, folder: JobFolder) -> RunningJob:
@@ -21,18 +24,27 @@ def watch_early_stopping(log: DataFrame, folder: JobFolder, patience: int = PATI
     """Keep every run's stop signal and best checkpoint current in the table ``status``.
 
     A late or replaced evaluation can move or withdraw a signal, so a run's whole history is needed.
-    That may be too much for one state entry. It is kept in the table ``evaluations`` instead, and each
-    batch works out the status of the runs it touches afresh.
+    That may be too much for one state entry, so it is kept in the table ``evaluations``. It is read only
+    for runs whose past has changed; a run that merely goes on continues from its stored status.
     """
     history = folder.table(log.sparkSession, "evaluations", _EVALUATION_SCHEMA, ["run_id", "step"])
     status = folder.table(log.sparkSession, "status", _STATUS_SCHEMA, ["run_id"])
 
     def update(records: DataFrame) -> None:
         arrived = checkpoint(evaluations(records))
-        runs = arrived.select("run_id").distinct()
-        stored = history.read(including=runs).select(*history.keys, F.col("log_id").alias("stored_id"))
-        superseded = F.coalesce(F.col("stored_id") > F.col("log_id"), F.lit(False))
-        history.upsert(arrived.join(stored, history.keys, "left").where(~superseded))
-        status.upsert(early_stopping(history.read(including=runs), patience))
-
-    return RunningJob([folder.for_each_batch(log, "status", update)], status.read)
+        firsts = arrived.groupBy("run_id").agg(F.min("step").alias("first_new_step"))
+        known = checkpoint(status.read(including=arrived.select("run_id")).join(firsts, "run_id"))
+        goes_on = (F.col("first_new_step") > F.col("last_eval_step")) & (F.col("patience") == patience)
+        changed = known.where(~goes_on).select("run_id")
+        stored = history.read(including=changed).join(changed, "run_id", "semi")
+        points = checkpoint(evaluations(arrived.unionByName(stored)))
+        history.upsert(points.join(arrived.select(*history.keys), history.keys, "semi"))
+
+        resumed = equivalent_points(known.where(goes_on))
+        stops = early_stopping(points.unionByName(resumed, allowMissingColumns=True), patience)
+        stops = stops.join(resumed.select("run_id", "n_skipped").distinct(), "run_id", "left")
+        n_evals = F.col("n_evals") + F.zeroifnull("n_skipped")
+        status.upsert(stops.withColumns({"n_evals": n_evals, "patience": F.lit(patience)}))
+
+    query = folder.for_each_batch(log, "status", update)
+    return RunningJob([query], lambda: status.read().drop("n_stale", "last_eval_step", "patience"))
