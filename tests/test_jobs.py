@@ -6,21 +6,35 @@ from collections import Counter, defaultdict
 from itertools import accumulate, batched
 from pathlib import Path
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, plan_of, sql_rows, tuples, write_file
+from tests.helpers import (
+    assert_same_rows,
+    files_without,
+    frame,
+    plan_of,
+    settings,
+    sql_rows,
+    tuples,
+    unreadable,
+    write_file,
+)
 from tests.odd_rows import BOM, FIVE_WORDS, NOON
 from tuneloom.defaults import SYSTEM_PROMPT
 from tuneloom.functions.chat import ChatTemplate
 from tuneloom.models.tokenizers import VocabularyTokenizer
 from tuneloom.plans import datasets as dataset_jobs
+from tuneloom.plans import prepare
 from tuneloom.plans.datasets import DatasetSettings, read_packs
 from tuneloom.plans.deliveries import PreparedTable
 from tuneloom.plans.metrics import CurveTable, log_from_states, read_series, report_metrics
 from tuneloom.plans.prepare import prepare_chat_files, prepare_prompt_files
 from tuneloom.plans.recipes import clean_first
 from tuneloom.queries import datasets, datasets_sql, preparation, preparation_sql
+from tuneloom.runtime.session import BUCKET_BYTES
 from tuneloom.sources.tables import SCHEMAS
 from tuneloom.sources.versions import VersionedOutput
 
@@ -30,7 +44,11 @@ BRIEF = DatasetSettings("", ChatTemplate("", "[", "]", ";"), max_tokens=200)
 
 
 def json_lines(folder):
-    return [line for path in sorted(Path(folder).rglob("*.json")) for line in path.read_text("utf-8").splitlines()]
+    return [line for path in sorted(Path(folder).glob("*.json")) for line in path.read_text("utf-8").splitlines()]
+
+
+def die(*args, **options):
+    raise InterruptedError
 
 
 def assert_three_way_split(rows):
@@ -66,13 +84,13 @@ def without(rows, *names):
     ],
     ids=["clean first", "measure first"],
 )
-def test_recipes_match_their_sql_without_any_python_stage(spark, data_dir, query, statement, share):
+def test_recipes_match_their_sql_without_any_python_stage(spark, data_dir, stored_plans, query, statement, share):
     result = query(spark, data_dir)
     rows = result.toArrow().to_pylist()
     assert_same_rows(without(rows, "split"), sql_rows(data_dir, statement))
     held_out = math.ceil(share * len(rows))
     assert Counter(row["split"] for row in rows) == {"val": held_out, "train": len(rows) - held_out}
-    assert "Python" not in plan_of(result)
+    assert "Python" not in "".join([*stored_plans, plan_of(result)])
 
 
 @pytest.mark.parametrize(("lengths", "kept"), [([1, 20, 20, 20, 20], 5), ([2, 2, 2, 2, 50], 0), ([2, 3, 4], 1)])
@@ -81,7 +99,7 @@ def test_the_length_filter_reads_the_clamped_length(spark, lengths, kept):
     assert clean_first(raw).count() == kept
 
 
-def test_chat_files_are_complete_and_replaced_by_a_rerun(spark, tmp_path):
+def test_chat_files_are_complete_and_replaced_by_a_rerun(spark, tmp_path, monkeypatch):
     paths = [str(tmp_path / name) for name in ("train", "val", "csv")]
     schema = f"{RAW}, `asked.in` bigint, a_len double"
     for run, n_rows in enumerate([9, 5]):
@@ -89,8 +107,12 @@ def test_chat_files_are_complete_and_replaced_by_a_rerun(spark, tmp_path):
         source = write_file(tmp_path / f"{run}.parquet", rows, schema)
         done = prepare_chat_files(spark, source, *paths, periods={"asked.in": "month"})
 
-    train, val, table = (VersionedOutput(spark, path).current() for path in paths)
-    assert (len(json_lines(train)), len(json_lines(val))) == (4, 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(prepare, "write_messages", die)
+        prepare_chat_files(spark, str(tmp_path / "0.parquet"), *paths)
+
+    train, val, table = paths
+    assert (spark.read.json(train).count(), spark.read.json(val, recursiveFileLookup=True).count()) == (4, 1)
     [held_out] = done.pairs.where("split = 'val'").collect()
     contents = {"system": SYSTEM_PROMPT, "user": f"hỏi {held_out.row_id}", "assistant": FIVE_WORDS}
     assert json.loads(json_lines(val)[0]) == {"messages": [{"role": r, "content": c} for r, c in contents.items()]}
@@ -163,8 +185,8 @@ def test_a_restart_reuses_finished_stages_and_a_change_reruns_later_ones(spark,
     write_file(tmp_path / "raw" / "0.parquet", [(number, f"q{number}", FIVE_WORDS) for number in range(12)], RAW)
     clean = VersionedOutput(spark, str(tmp_path / "out" / "clean"))
 
-    def run(settings=BRIEF):
-        return dataset_jobs.build_shards_from_raw(spark, f"{tmp_path}/raw", f"{tmp_path}/out", CHARACTERS, settings)
+    def run(chosen=BRIEF):
+        return dataset_jobs.build_shards_from_raw(spark, f"{tmp_path}/raw", f"{tmp_path}/out", CHARACTERS, chosen)
 
     def example_ids(folder):
         return sorted(key for (keys,) in tuples(read_packs(spark, folder), "example_ids") for key in keys)
@@ -179,8 +201,8 @@ def test_a_restart_reuses_finished_stages_and_a_change_reruns_later_ones(spark,
     shards = run()
     assert example_ids(shards) == list(range(12))
     assert tuples(read_packs(spark, shards)) == tuples(read_packs(spark, str(stop.value)))
-    assert run() == shards
-    assert run(DatasetSettings(seed=1)) != shards
+    assert VersionedOutput(spark, run()).latest().number == 1
+    assert VersionedOutput(spark, run(DatasetSettings(seed=1))).latest().number == 2
     assert clean.latest().number == 1
 
     write_file(tmp_path / "raw" / "1.parquet", [(12, "new", FIVE_WORDS), (13, "<emptied>", FIVE_WORDS)], RAW)
@@ -207,11 +229,99 @@ def test_backfilling_twice_changes_nothing_and_bad_states_are_set_aside(spark, t
     history = '{"log_history": [{"step": 2, "eval_loss": 5}, {"step": 3, "loss": 6}]}'
     states = frame(spark, [(1, 1, NOON, history), (2, 1, NOON, history[:-1])], SCHEMAS["trainer_states"])
     entries = log_from_states(states, str(tmp_path / "bad"))
-    quarantine = spark.read.parquet(VersionedOutput(spark, str(tmp_path / "bad")).current())
+    quarantine = spark.read.parquet(str(tmp_path / "bad"))
     assert tuples(quarantine, "state_json") == [(history[:-1],)]
 
     table = CurveTable(spark, str(tmp_path / "curves"))
     for _ in range(2):
-        table.start(frame(spark, [(step, 1, step, None, 1.0, None) for step in (1, 2)], SCHEMAS["train_log"]))
+        table.add_log(frame(spark, [(step, 1, step, None, 1.0, None) for step in (1, 2)], SCHEMAS["train_log"]))
         table.backfill(entries)
         assert tuples(table.read()) == [(1, 1, 1, None, "log"), (1, 2, 1, 5, "both"), (1, 3, 6, None, "state")]
+
+
+def test_a_second_log_is_merged_and_the_later_record_of_a_step_counts(spark, tmp_path):
+    table = CurveTable(spark, str(tmp_path))
+    table.add_log(frame(spark, [(5, 1, 1, None, 1.0, None), (6, 1, 2, None, 2.0, None)], SCHEMAS["train_log"]))
+    later = [(4, 1, 1, None, 9.0, None), (7, 1, 2, None, 3.0, None), (8, 1, 3, None, None, 4.0)]
+    table.add_log(frame(spark, later, SCHEMAS["train_log"]))
+    assert tuples(table.read()) == [(1, 1, 1, None, "log"), (1, 2, 3, None, "log"), (1, 3, None, 4, "log")]
+
+
+def test_new_files_at_a_known_path_are_merged_and_open_only_their_own_keys(spark, tmp_path):
+    table, inbox = PreparedTable(spark, str(tmp_path / "table")), tmp_path / "my inbox"
+    write_file(inbox / "0.parquet", [(number, f"q{number}", FIVE_WORDS) for number in range(200)], RAW)
+    with settings(spark, {BUCKET_BYTES: 500}):
+        assert table.merge_files(str(inbox)) == 1
+    write_file(inbox / "1.parquet", [(-1, "q7", "earlier")], RAW)
+    with unreadable(files_without(tmp_path / "table", "question", "q7")):
+        assert [table.merge_files(str(inbox)) for _ in range(2)] == [1, 0]
+    assert tuples(table.read(), "row_id", "n_seen") == [(-1, 2), *[(n, 1) for n in range(200) if n != 7]]
+
+
+@pytest.mark.parametrize(
+    ("job", "path", "file_format"),
+    [("packed", "text", "json"), ("labelled", "", "parquet"), ("metrics", "combined", "parquet")],
+)
+def test_a_plain_reader_sees_just_the_last_successful_run(spark, tmp_path, job, path, file_format):
+    out, schema = str(tmp_path / "out"), "pair_id bigint, question string, answer string"
+
+    def run(ids, tokenizer=CHARACTERS):
+        source = tmp_path / f"in-{ids[0]}"
+        if job == "packed":
+            source.write_text("question,answer\n" + "q,a\n" * len(ids))
+            dataset_jobs.build_packed_dataset(spark, str(source), out, tokenizer, BRIEF)
+        elif job == "labelled":
+            write_file(source / "train.parquet", [(key, "q", "a") for key in ids], schema)
+            dataset_jobs.build_labelled_dataset(spark, str(source), out, tokenizer, BRIEF, "parquet")
+        else:
+            log = frame(spark, [(key, 1, key, None, 2.0, None) for key in ids], SCHEMAS["train_log"])
+            report_metrics(log if tokenizer else log.where("assert_true(step < 0) IS NULL"), out)
+
+    run([1, 2, 3, 4, 5])
+    run([6, 7])
+    with pytest.raises(Exception, match="NoneType|is not true"):
+        run([8], tokenizer=None)
+    assert spark.read.load(f"{out}/{path}", file_format).count() == 2
+
+
+def test_pairs_with_and_without_ids_are_not_mixed(spark, tmp_path):
+    lines = [json.dumps({"pair_id": key, "question": "q", "answer": "a"}) for key in (100, None)]
+    (tmp_path / "train.jsonl").write_text("\n".join(lines))
+    with pytest.raises(ValueError, match="others have none"):
+        dataset_jobs.build_labelled_dataset(spark, str(tmp_path), str(tmp_path / "out"), CHARACTERS, BRIEF)
+
+
+def test_periods_that_pandas_wrote_are_exported_as_text_unasked(spark, tmp_path):
+    periods = {code: pd.PeriodIndex(["2024-05-31"], freq=code) for code in "DMQY"}
+    pairs = pd.DataFrame({"row_id": [1], "question": "q", "answer": FIVE_WORDS, "number": 648, **periods})
+    pairs.to_parquet(tmp_path / "raw.parquet")
+    done = prepare_chat_files(spark, *[str(tmp_path / name) for name in ("raw.parquet", "train", "val", "csv")])
+    assert tuples(done.pairs, "number", *periods) == [("648", "2024-05-31", "2024-05", "2024Q2", "2024")]
+
+
+def test_batches_pad_the_labelled_rows_and_change_nothing_else(spark, data_dir):
+    labelled = {row.pair_id: row for row in datasets.build_masked_dataset(spark, data_dir).collect()}
+    batches = defaultdict(list)
+    for row in datasets.build_masked_batches(spark, data_dir).collect():
+        batches[row.split, row.batch_no].append(row)
+    for (split, batch_no), rows in batches.items():
+        width = max(len(labelled[row.pair_id].input_ids) for row in rows)
+        for row in rows:
+            _, own_split, ids, mask, labels, _ = labelled[row.pair_id]
+            n_pads, step = width - len(ids), batch_no // 4 + 1 if split == "train" else None
+            lists = ids + [0] * n_pads, mask + [0] * n_pads, labels + [-100] * n_pads
+            assert row[1:] == (own_split, batch_no, step, *lists, len(ids), len(labels) - labels.count(-100))
+    for split in ("train", "val", "test"):
+        by_id = list(batched(sorted(key for key, row in labelled.items() if row.split == split), 2))
+        found = [tuple(sorted(row.pair_id for row in batches[split, number])) for number in range(len(by_id))]
+        assert list(map(len, found)) == list(map(len, by_id))
+        assert (found == by_id) == (split != "train")
+
+
+def test_batch_files_can_be_read_in_order(spark, tmp_path, as_if_huge):
+    rows = [(key, "q", "a" * key) for key in range(60)]
+    source = write_file(tmp_path / "train.parquet", rows, "pair_id bigint, question string, answer string")
+    dataset_jobs.build_labelled_batches(spark, source, str(tmp_path / "out"), CHARACTERS, BRIEF, "parquet")
+    files = [pq.read_table(file)["batch_no"].to_pylist() for file in sorted(tmp_path.glob("out/split=train/*.parquet"))]
+    assert len(files) > 1 and all(len(numbers) % 2 == 0 for numbers in files[:-1])
+    assert sum(files, []) == [place // 2 for place in range(44)]

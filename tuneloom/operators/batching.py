@@ -5,7 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tuneloom.defaults import BATCH_SIZE, BATCHES_PER_STEP, EPOCHS, MAX_TOKENS, PAD_ID, TRAINING_SEED
+from tuneloom.defaults import (
+    BATCH_SIZE,
+    BATCHES_PER_STEP,
+    EPOCHS,
+    IGNORED_LABEL,
+    MASKED_BATCH_SIZE,
+    MAX_TOKENS,
+    PAD_ID,
+    TOKEN_BYTES,
+    TRAINING_SEED,
+)
 from tuneloom.functions.numbers import quotient
 from tuneloom.functions.tokens import ones, pad, truncate
 from tuneloom.operators.ordering import SLICE, in_chunks, with_position
@@ -56,12 +66,44 @@ def pad_in_batches(
 ) -> DataFrame:
     """Batch each group's examples in `order`, and pad `input_ids` to the longest of the batch.
 
-    Adds `batch_no`, `padded_ids` and `attention_mask`. Pad prompts on the left, so that they end together.
+    Adds `batch_no`, `padded_ids` and `attention_mask`, and pads any `labels` with the ignored label. Pad
+    prompts on the left, so that they end together.
     """
-    batched = in_chunks(examples, by, order, batch_size, "batch_no")
+    batched = in_chunks(examples, by, order, batch_size, "batch_no", MAX_TOKENS * TOKEN_BYTES)
     width = F.max(F.array_size("input_ids")).over(Window.partitionBy(*by, SLICE, "batch_no"))
     padded = {
         "padded_ids": pad("input_ids", "_width", pad_id, side),
         "attention_mask": pad(ones("input_ids"), "_width", 0, side),
     }
+    if "labels" in examples.columns:
+        padded["labels"] = pad("labels", "_width", IGNORED_LABEL, side)
     return batched.withColumn("_width", width).withColumns(padded).drop("_width", SLICE)
+
+
+def training_batches(
+    labelled: DataFrame,
+    key: str,
+    batch_size: int = MASKED_BATCH_SIZE,
+    batches_per_step: int = BATCHES_PER_STEP,
+    pad_id: int = PAD_ID,
+    seed: int = TRAINING_SEED,
+) -> DataFrame:
+    """Padded batches of labelled rows within each `split`, in the order in which a trainer takes them.
+
+    The "train" rows are shuffled, and their batches get an optimizer `step` from 1. Other splits go by `key`.
+    """
+    require_positive(batches_per_step=batches_per_step)
+    is_training = F.col("split") == "train"
+    drawn = labelled.withColumn("_draw", F.when(is_training, F.xxhash64(F.lit(seed), key)).otherwise(0))
+    padded = pad_in_batches(drawn, ["_draw", key], ["split"], batch_size, pad_id)
+    return padded.sortWithinPartitions("split", "batch_no", "_draw", key).select(
+        key,
+        "split",
+        "batch_no",
+        F.when(is_training, quotient("batch_no", batches_per_step) + 1).alias("step"),
+        "padded_ids",
+        "attention_mask",
+        "labels",
+        F.array_size("input_ids").alias("n_tokens"),
+        F.array_size(F.array_remove("labels", IGNORED_LABEL)).alias("n_labels"),
+    )

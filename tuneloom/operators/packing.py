@@ -5,14 +5,14 @@ It is sequential, so it runs on groups of consecutive examples, which bounds the
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.defaults import BATCH_SIZE, BATCHES_PER_STEP, MAX_TOKENS, PACK_GROUP_SIZE
+from tuneloom.defaults import BATCH_SIZE, BATCHES_PER_STEP, MAX_TOKENS, PACK_GROUP_SIZE, TOKEN_BYTES
 from tuneloom.functions.numbers import quotient
 from tuneloom.operators.ordering import SLICE, in_chunks, with_position
 from tuneloom.runtime.scratch import checkpoint, ship_package
@@ -33,12 +33,18 @@ def best_fit(lengths: Iterable[int], capacity: int) -> list[int]:
 
 
 def pack_examples(
-    examples: DataFrame, key: str, split: str, max_tokens: int = MAX_TOKENS, group_size: int = PACK_GROUP_SIZE
+    examples: DataFrame,
+    key: str,
+    split: str,
+    max_tokens: int = MAX_TOKENS,
+    group_size: int = PACK_GROUP_SIZE,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per pack: `group_no`, `pack_no`, `example_ids`, `seq_lengths` and the joined `input_ids`.
 
     Within each `split`, examples are grouped in order of their unique integer `key`. A group's examples
     are placed longest first. Token lists must already be cut to `max_tokens`; they are shuffled once.
+    Each column in `carry` comes along as a list with one value per example.
     """
 
     def pack_group(group: pa.Table) -> pa.Table:
@@ -56,21 +62,23 @@ def pack_examples(
                 "example_ids": pa.ListArray.from_arrays(edges, ids),
                 "seq_lengths": pa.ListArray.from_arrays(edges, lengths),
                 "input_ids": pa.ListArray.from_arrays(tokens.offsets.take(edges), tokens.values),
+                **{name: pa.ListArray.from_arrays(edges, placed[name].combine_chunks()) for name in carry},
             }
         )
 
     ship_package(examples.sparkSession)
-    rows = examples.select(split, F.col(key).cast("long").alias("id"), F.col("input_ids").cast("array<bigint>"))
-    grouped = in_chunks(rows, [split], ["id"], group_size, "group_no")
+    rows = examples.select(split, F.col(key).cast("long").alias("id"), F.col("input_ids").cast("array<bigint>"), *carry)
+    grouped = in_chunks(rows, [split], ["id"], group_size, "group_no", max_tokens * TOKEN_BYTES)
     schema = (
         f"{split} string, group_no bigint, pack_no int, "
         "example_ids array<bigint>, seq_lengths array<int>, input_ids array<bigint>"
     )
+    schema += "".join(f", {name} array<{rows.schema[name].dataType.simpleString()}>" for name in carry)
     measured = grouped.withColumn("length", F.array_size("input_ids"))
     return measured.groupBy(split, SLICE, "group_no").applyInArrow(pack_group, schema)
 
 
-def unpack_examples(packs: DataFrame, key: str, split: str) -> DataFrame:
+def unpack_examples(packs: DataFrame, key: str, split: str, carry: Sequence[str] = ()) -> DataFrame:
     """One row per packed example: its `input_ids`, its `pack_id` and its `pack_offset` in that pack.
 
     A pack's id is the key of its first example, which makes it unique across groups and splits.
@@ -84,7 +92,12 @@ def unpack_examples(packs: DataFrame, key: str, split: str) -> DataFrame:
     start = F.get("_starts", "_at")
     tokens = F.slice("input_ids", start + 1, F.get("seq_lengths", "_at"))
     return members.select(
-        key, tokens.alias("input_ids"), split, F.get("example_ids", 0).alias("pack_id"), start.alias("pack_offset")
+        key,
+        *[F.get(name, "_at").alias(name) for name in carry],
+        tokens.alias("input_ids"),
+        split,
+        F.get("example_ids", 0).alias("pack_id"),
+        start.alias("pack_offset"),
     )
 
 

@@ -1,6 +1,6 @@
 """From clean pairs to tokenized train, validation and test shards."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom import __version__
-from tuneloom.defaults import MAX_TOKENS, SPLIT_SEED, SYSTEM_PROMPT, TRAINING_HOLDOUTS
+from tuneloom.defaults import MASKED_BATCH_SIZE, MAX_TOKENS, PAD_ID, SPLIT_SEED, SYSTEM_PROMPT, TRAINING_HOLDOUTS
 from tuneloom.functions.chat import DEFAULT_TEMPLATE, ChatTemplate
 from tuneloom.functions.tokens import ones
 from tuneloom.models.tokenizers import Tokenizer
+from tuneloom.operators.batching import training_batches
 from tuneloom.operators.cleaning import cast_to_text, drop_incomplete
 from tuneloom.operators.ordering import with_position
 from tuneloom.operators.packing import pack_examples
@@ -24,7 +25,7 @@ from tuneloom.sources.csv import read_csv, write_csv
 from tuneloom.sources.csv_records import complete_pairs, read_parsed_records, rejected_records
 from tuneloom.sources.dataset_folder import read_dataset_folder
 from tuneloom.sources.jsonl import write_jsonl
-from tuneloom.sources.parquet import read_raw_pairs, spread, write_parquet
+from tuneloom.sources.parquet import period_columns, read_raw_pairs, spread, write_parquet
 from tuneloom.sources.versions import VersionedOutput, files_fingerprint, fingerprint
 from tuneloom.validation import require_paths
 
@@ -36,6 +37,10 @@ MASKED_SCHEMA = (
     "pair_id bigint, input_ids array<bigint>, attention_mask array<int>, labels array<bigint>, "
     "has_labels boolean, split string"
 )
+BATCH_SCHEMA = (
+    "pair_id bigint, batch_no bigint, step bigint, padded_ids array<bigint>, attention_mask array<int>, "
+    "labels array<bigint>, n_tokens int, n_labels int, split string"
+)
 
 
 @dataclass(frozen=True)
@@ -54,15 +59,15 @@ class DatasetSettings:
     def split_and_render(self, pairs: DataFrame, key: str) -> DataFrame:
         return self.render(assign_splits(pairs, key, self.holdouts, self.seed))
 
-    def pack(self, rendered: DataFrame, key: str, tokenizer: Tokenizer) -> DataFrame:
-        return pack_examples(tokenize(rendered, tokenizer, max_tokens=self.max_tokens), key, "split", self.max_tokens)
+    def pack(self, rendered: DataFrame, key: str, tokenizer: Tokenizer, carry: Sequence[str] = ()) -> DataFrame:
+        tokens = tokenize(rendered, tokenizer, max_tokens=self.max_tokens)
+        return pack_examples(tokens, key, "split", self.max_tokens, carry=carry)
 
 
 class PackedDataset(NamedTuple):
-    """The published folder, the rendered examples, and the packs as read back from the folder."""
+    """The published folder, and the packs as read back from it."""
 
     folder: str
-    examples: DataFrame
     packs: DataFrame
 
 
@@ -72,11 +77,13 @@ def build_packed_dataset(
     output: str,
     tokenizer: Tokenizer,
     settings: DatasetSettings = DatasetSettings(),
+    with_text: bool = False,
 ) -> PackedDataset:
     """Turn CSV pairs into rendered splits and packed token sequences.
 
     The published folder holds ``text`` (JSON lines) and ``packs`` (Parquet), each with a subfolder per
     split, and ``quarantine`` with the bad and incomplete records. A rerun replaces all three together.
+    If `with_text`, each pack also lists the `text` of its examples.
     """
     require_paths(csv_path=csv_path, output=output)
     records = read_parsed_records(spark, csv_path)
@@ -86,10 +93,11 @@ def build_packed_dataset(
     def write(folder: str) -> None:
         write_parquet(rejected_records(records), f"{folder}/quarantine")
         write_jsonl(examples.drop("record_id"), f"{folder}/text", partition_by="split")
-        write_parquet(settings.pack(examples, "record_id", tokenizer), f"{folder}/packs", partition_by="split")
+        packs = settings.pack(examples, "record_id", tokenizer, ["text"] if with_text else [])
+        write_parquet(packs, f"{folder}/packs", partition_by="split")
 
     folder = VersionedOutput(spark, output).publish(write)
-    return PackedDataset(folder, examples, read_packs(spark, f"{folder}/packs"))
+    return PackedDataset(folder, read_packs(spark, f"{folder}/packs", with_text))
 
 
 def build_labelled_dataset(
@@ -105,16 +113,33 @@ def build_labelled_dataset(
     Publishes Parquet in `MASKED_SCHEMA`, a subfolder per split, and returns the folder. A rerun replaces it.
     """
     require_paths(dataset_folder=dataset_folder, output=output)
-    pairs = read_dataset_folder(spark, dataset_folder, file_format=file_format)
-    pairs = pairs.select("pair_id", "question", "answer").dropna(subset=["question", "answer"])
-    pairs = _with_pair_ids(spread(pairs) if file_format == "parquet" else stage(pairs))
-    labelled = label_answers(settings.split_and_render(pairs, "pair_id"), tokenizer, settings.max_tokens)
+    labelled = _labelled_pairs(spark, dataset_folder, tokenizer, settings, file_format)
     rows = labelled.select(
         "pair_id", "input_ids", ones("input_ids").alias("attention_mask"), "labels", "has_labels", "split"
     )
     return VersionedOutput(spark, output).publish(lambda folder: write_parquet(rows, folder, "split"))
 
 
+def build_labelled_batches(
+    spark: SparkSession,
+    dataset_folder: str,
+    output: str,
+    tokenizer: Tokenizer,
+    settings: DatasetSettings = DatasetSettings(),
+    file_format: str = "json",
+    batch_size: int = MASKED_BATCH_SIZE,
+    pad_id: int = PAD_ID,
+) -> str:
+    """Like `build_labelled_dataset`, but shuffled, batched and padded for a trainer, in `BATCH_SCHEMA`.
+
+    A split's files hold whole batches, which ascend by file name and place in the file.
+    """
+    require_paths(dataset_folder=dataset_folder, output=output)
+    labelled = _labelled_pairs(spark, dataset_folder, tokenizer, settings, file_format)
+    rows = training_batches(labelled, "pair_id", batch_size, pad_id=pad_id)
+    return VersionedOutput(spark, output).publish(lambda folder: write_parquet(rows, folder, "split"))
+
+
 def build_shards_from_raw(
     spark: SparkSession,
     input_path: str,
@@ -130,11 +155,10 @@ def build_shards_from_raw(
     turns empty text into null, so pairs that cleaning has emptied are left out. Returns the shard folder.
     """
     require_paths(input_path=input_path, output=output)
-    raw = read_raw_pairs(spark, input_path)
-    clean_folder = VersionedOutput(spark, f"{output}/clean").publish(
-        lambda folder: write_csv(clean_first(raw, periods), folder),
-        fingerprint(__version__, files_fingerprint(spark, input_path), sorted((periods or {}).items())),
-    )
+    raw, periods = read_raw_pairs(spark, input_path), period_columns(spark, input_path, periods)
+    inputs = fingerprint(__version__, files_fingerprint(spark, input_path), sorted(periods.items()))
+    cleaned = VersionedOutput(spark, f"{output}/clean")
+    clean_folder = cleaned.publish(lambda folder: write_csv(clean_first(raw, periods), folder), inputs)
 
     def write_shards(folder: str) -> None:
         clean = read_csv(spark, clean_folder, cast_to_text(raw).schema)
@@ -143,16 +167,27 @@ def build_shards_from_raw(
         write_parquet(packs, folder, partition_by="split")
 
     shards = VersionedOutput(spark, f"{output}/shards")
-    return shards.publish(write_shards, fingerprint(clean_folder, tokenizer.fingerprint, settings))
+    return shards.publish(write_shards, fingerprint(inputs, tokenizer.fingerprint, settings))
 
 
-def read_packs(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(PACK_SCHEMA).parquet(folder)
+def read_packs(spark: SparkSession, folder: str, with_text: bool = False) -> DataFrame:
+    return spark.read.schema(f"{PACK_SCHEMA}, text array<string>" if with_text else PACK_SCHEMA).parquet(folder)
+
+
+def _labelled_pairs(
+    spark: SparkSession, dataset_folder: str, tokenizer: Tokenizer, settings: DatasetSettings, file_format: str
+) -> DataFrame:
+    pairs = read_dataset_folder(spark, dataset_folder, file_format=file_format)
+    pairs = pairs.select("pair_id", "question", "answer").dropna(subset=["question", "answer"])
+    pairs = _with_pair_ids(spread(pairs) if file_format == "parquet" else stage(pairs))
+    return label_answers(settings.split_and_render(pairs, "pair_id"), tokenizer, settings.max_tokens)
 
 
 def _with_pair_ids(pairs: DataFrame) -> DataFrame:
-    """Number the pairs by their content if the folder lacks ids, so that splits are still repeatable."""
+    """Number the pairs by their content if none has an id, so that splits are still repeatable."""
     if pairs.where(F.isnull("pair_id")).isEmpty():
         return pairs
+    if not pairs.where(F.isnotnull("pair_id")).isEmpty():
+        raise ValueError("some pairs have a pair_id and others have none")
     keys = {"_digest": F.xxhash64("question", "answer"), "_copy": F.monotonically_increasing_id()}
     return with_position(stage(pairs.drop("pair_id").withColumns(keys)), [], list(keys), "pair_id").drop(*keys)

@@ -19,9 +19,8 @@ from tuneloom.sources.tables import PAIR_PERIODS, read_spread, read_table, table
 def build_sft_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build rendered and packed splits from CSV pairs, and show where each example went."""
     source, out = table_path(data_dir, "csv_records"), scratch_path(spark, "packed")
-    built = datasets.build_packed_dataset(spark, source, out, load_tokenizer(spark, data_dir))
-    placed = unpack_examples(built.packs, "record_id", "split")
-    return built.examples.select("record_id", "text").join(placed.hint("merge"), "record_id")
+    built = datasets.build_packed_dataset(spark, source, out, load_tokenizer(spark, data_dir), with_text=True)
+    return unpack_examples(built.packs, "record_id", "split", carry=["text"])
 
 
 def build_masked_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +31,14 @@ def build_masked_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("pair_id", "split", "input_ids", "attention_mask", "labels", "has_labels")
 
 
+def build_masked_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build shuffled, padded batches of ids, masks and answer-only labels from the published dataset."""
+    source, out = table_path(data_dir, "qa_dataset"), scratch_path(spark, "batches")
+    folder = datasets.build_labelled_batches(spark, source, out, load_tokenizer(spark, data_dir), file_format="parquet")
+    rows = spark.read.schema(datasets.BATCH_SCHEMA).parquet(folder)
+    return rows.select("pair_id", "split", *rows.drop("pair_id", "split").columns)
+
+
 def raw_to_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw pairs to packed shards in one restartable job, and show where each example went."""
     source, out = table_path(data_dir, "qa_pairs"), scratch_path(spark, "shards")
