@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+import tokenizers
 
 from tests.helpers import tuples, write_file
 from tests.toy_model import VOCABULARY, request
@@ -32,14 +33,14 @@ def vocab(spark, tmp_path):
 
 def test_the_prepared_csv_feeds_the_packing_job(spark, run, raw, vocab, tmp_path):
     run("prepare", input=raw, train=tmp_path / "train", val=tmp_path / "val", csv=tmp_path / "csv")
-    folder = run("pack", input=run("locate", output=tmp_path / "csv"), tokenizer=vocab, output=tmp_path / "packed")
+    folder = run("pack", input=tmp_path / "csv", tokenizer=vocab, output=tmp_path / "packed")
     assert sum(len(lengths) for (lengths,) in tuples(spark.read.parquet(f"{folder}/packs"), "seq_lengths")) == 10
 
 
 def test_a_trained_model_can_be_charted_evaluated_and_asked(spark, run, vocab, tmp_path):
     examples = write_file(tmp_path / "tokens.parquet", [(1, "train", [1, 4, 5, 6])], SCHEMAS["token_rows"])
     run("train", input=examples, vocab=vocab, output=tmp_path / "run", max_steps=1)
-    result = run("locate", output=tmp_path / "run" / "result")
+    result = tmp_path / "run" / "result"
     series = spark.read.parquet(run("metrics", input=f"{result}/log", output=tmp_path / "charts") + "/combined")
     assert tuples(series, "series", "step") == [("train", 0), ("train", 1)]
 
@@ -50,6 +51,29 @@ def test_a_trained_model_can_be_charted_evaluated_and_asked(spark, run, vocab, t
     assert "abc|" in run("generate", input=requests, output=tmp_path / "replies", max_new_tokens=3, **model)
 
 
+def test_own_model_tokenizer_file_and_chat_format_can_be_given(spark, run, tmp_path):
+    letters = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "a": 1, "b": 2}, unk_token="?"))
+    letters.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+    letters.save(str(tmp_path / "letters.json"))
+    markers = {"begin": "", "header_open": "", "header_close": r"\n", "end_of_turn": ";"}
+    own = {"tokenizer": tmp_path / "letters.json", **markers}
+
+    write_file(tmp_path / "set" / "train.parquet", [(1, "a", "b")], "pair_id bigint, question string, answer string")
+    job = {"input": tmp_path / "set", "output": tmp_path / "batches", "format": "parquet"}
+    folder = run("batches", "--add-markers", system_prompt="a", system_preamble="b ", **job, **own)
+    ids = [0, 2, 1, 3, 0, 1, 3, 0, 2, 3]
+    assert tuples(spark.read.parquet(folder), "padded_ids", "labels") == [(ids, [-100] * 8 + ids[8:])]
+
+    source = "import numpy\ndef load(): return lambda ids, mask, wanted: numpy.tile([0, 0, 50], (wanted.sum(), 1))"
+    (tmp_path / "always_b.py").write_text(source)
+    spark.sparkContext.addPyFile(str(tmp_path / "always_b.py"))
+    own["model_factory"] = "always_b:load"
+    (tmp_path / "test.csv").write_text("question,answer\na,b\n")
+    assert "always_b" in run("evaluate", input=tmp_path / "test.csv", quarantine=tmp_path / "bad", **own)
+    requests = write_file(tmp_path / "requests.parquet", [request(1)], SCHEMAS["chat_requests"])
+    assert "[2, 2, 2]" in run("generate", input=requests, output=tmp_path / "replies", max_new_tokens=3, **own)
+
+
 def test_the_analysis_writes_all_its_tables(run, raw, tmp_path):
     folder = Path(run("analyse", input=raw, output=tmp_path / "analysis"))
     names = {"columns", "texts", "histogram", "density", "box_plots", "outliers", "longest"}

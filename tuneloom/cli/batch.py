@@ -4,6 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tuneloom import defaults
 from tuneloom.cli import options as opt
 from tuneloom.cli.options import command
 from tuneloom.operators.training_log import as_records
@@ -17,11 +18,14 @@ from tuneloom.plans.prepare import prepare_chat_files, prepare_prompt_files
 from tuneloom.queries.catalog import named_queries
 from tuneloom.sources.parquet import write_parquet
 from tuneloom.sources.versions import VersionedOutput, publish
-from tuneloom.validation import require_columns
 
 _DATASET = opt.TOKENIZER | opt.RENDERING | opt.SEED
 _FORMAT = {"--format": {"choices": ["json", "csv", "parquet"], "default": "json"}}
 _TUNING = opt.BASE_MODEL | opt.RENDERING | opt.SEED | opt.schedule_options(training.ADAPTER_SCHEDULE)
+_BATCHING = {
+    "--batch-size": {"type": int, "default": defaults.MASKED_BATCH_SIZE},
+    "--pad-id": {"type": int, "default": defaults.PAD_ID},
+}
 _INSTALMENTS = {"--instalments": {"type": int, "default": 1, "help": "commit the replies in this many parts"}}
 
 
@@ -48,9 +52,8 @@ def analyse(spark: SparkSession, args: Namespace) -> str:
 
 @command("input", "table")
 def merge(spark: SparkSession, args: Namespace) -> str:
-    """Merge a delivery of raw pairs into the prepared table, once."""
-    delivery = require_columns(spark.read.parquet(args.input), "row_id", "question", "answer")
-    return "merged" if PreparedTable(spark, args.table).merge(args.input.rstrip("/"), delivery) else "already merged"
+    """Merge the files of raw pairs at a path into the prepared table, each file once."""
+    return f"new files merged: {PreparedTable(spark, args.table).merge_files(args.input)}"
 
 
 @command("input", "output", options=_DATASET)
@@ -67,6 +70,13 @@ def label(spark: SparkSession, args: Namespace) -> str:
     return datasets.build_labelled_dataset(spark, args.input, args.output, tokenizer, settings, args.format)
 
 
+@command("input", "output", options=_DATASET | _FORMAT | _BATCHING)
+def batches(spark: SparkSession, args: Namespace) -> str:
+    """Turn a dataset folder into shuffled, padded batches in which only the answers count."""
+    job = args.input, args.output, opt.tokenizer(spark, args), opt.dataset_settings(args)
+    return datasets.build_labelled_batches(spark, *job, args.format, args.batch_size, args.pad_id)
+
+
 @command("input", "output", options=_DATASET | opt.PERIODS)
 def shards(spark: SparkSession, args: Namespace) -> str:
     """Go from raw pairs to packed shards, reusing finished stages."""
@@ -111,9 +121,9 @@ def metrics(spark: SparkSession, args: Namespace) -> str:
 
 @command("log", "states", "table", "quarantine")
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fill the gaps of a stored table of loss curves from trainer state files."""
+    """Merge a log into a stored table of loss curves, and fill its gaps from trainer state files."""
     table = CurveTable(spark, args.table)
-    table.start(opt.read(spark, "train_log", args.log))
+    table.add_log(opt.read(spark, "train_log", args.log))
     table.backfill(log_from_states(opt.read(spark, "trainer_states", args.states), args.quarantine))
     return table.read()
 
@@ -131,8 +141,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | str:
     return publish(rows, args.output, write_parquet) if args.output else rows
 
 
-@command("output", options={"--stale": {"action": "store_true", "help": "list the folders that are out of use"}})
-def locate(spark: SparkSession, args: Namespace) -> str:
-    """Print the folder that holds the current data of an output."""
-    output = VersionedOutput(spark, args.output)
-    return "\n".join(output.stale_folders()) if args.stale else output.current()
+@command("output")
+def stale(spark: SparkSession, args: Namespace) -> str:
+    """List the superseded and abandoned folders of an output, which are safe to remove."""
+    return "\n".join(VersionedOutput(spark, args.output).stale_folders())

@@ -1,5 +1,6 @@
 """Options that several commands share, and the objects they stand for."""
 
+import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom import defaults
+from tuneloom.functions.chat import DEFAULT_TEMPLATE, ChatTemplate
 from tuneloom.models.adapters import adapted_model
 from tuneloom.models.base import Model
+from tuneloom.models.function_model import FunctionModel
 from tuneloom.models.table_model import TableModel
 from tuneloom.models.tokenizers import FileTokenizer, Tokenizer, VocabularyTokenizer
 from tuneloom.models.training import Schedule
@@ -25,22 +28,37 @@ PERIODS: Options = {
         "action": "append",
         "default": [],
         "metavar": "COLUMN[=month]",
-        "help": "a column that counts each month, quarter or year since 1970",
+        "help": "a column that counts each day, month, quarter or year since 1970, if the files do not mark it",
     }
 }
 PROMPT: Options = {"--system-prompt": {"default": defaults.SYSTEM_PROMPT}}
 SEED: Options = {"--seed": {"type": int, "default": defaults.SPLIT_SEED, "help": "seed of the split"}}
-RENDERING: Options = PROMPT | {"--max-tokens": {"type": int, "default": defaults.MAX_TOKENS}}
+TEMPLATE: Options = {
+    f"--{name.replace('_', '-')}": {
+        "default": value,
+        "type": lambda text: text.replace("\\n", "\n"),
+        "metavar": "TEXT",
+        "help": f"part of the chat format, with \\n for a line feed; by default {value!r}",
+    }
+    for name, value in vars(DEFAULT_TEMPLATE).items()
+}
+RENDERING: Options = PROMPT | TEMPLATE | {"--max-tokens": {"type": int, "default": defaults.MAX_TOKENS}}
 TOKENIZER: Options = {
-    "--tokenizer": {"required": True, "metavar": "PATH", "help": "a .json tokenizer file or a vocabulary table"}
+    "--tokenizer": {"required": True, "metavar": "PATH", "help": "a .json tokenizer file or a vocabulary table"},
+    "--add-markers": {"action": "store_true", "help": "give the format's markers ids of their own in a tokenizer file"},
 }
 BASE_MODEL: Options = {
     "--weights": {"required": True, "metavar": "PATH", "help": "a table of logits"},
     "--vocab": {"required": True, "metavar": "PATH", "help": "a vocabulary table"},
     "--model": {"help": "the model to use, if the weights hold several"},
 }
-MODEL: Options = BASE_MODEL | {"--adapter": {"metavar": "PATH", "help": "an adapter that finetune has saved"}}
-SAMPLING: Options = {
+MODEL: Options = {
+    **{flag: settings | {"required": False} for flag, settings in (BASE_MODEL | TOKENIZER).items()},
+    "--adapter": {"metavar": "PATH", "help": "an adapter that finetune has saved"},
+    "--model-factory": {"metavar": "MODULE:FUNCTION", "help": "loads your own model on an executor; needs --tokenizer"},
+    "--batch-size": {"type": int, "default": defaults.MODEL_BATCH_SIZE, "help": "sequences per call of your own model"},
+}
+SAMPLING: Options = TEMPLATE | {
     "--max-new-tokens": {"type": int, "default": defaults.MAX_NEW_TOKENS},
     "--temperature": {"type": float, "default": defaults.TEMPERATURE},
     "--top-p": {"type": float, "default": defaults.TOP_P},
@@ -79,14 +97,18 @@ def periods(args: Namespace) -> dict[str, str]:
     return {name: frequency or "month" for name, _, frequency in (text.partition("=") for text in args.period)}
 
 
+def template(args: Namespace) -> ChatTemplate:
+    return ChatTemplate(**{name: getattr(args, name) for name in vars(DEFAULT_TEMPLATE)})
+
+
 def dataset_settings(args: Namespace) -> DatasetSettings:
     seed = getattr(args, "seed", defaults.SPLIT_SEED)
-    return DatasetSettings(args.system_prompt, max_tokens=args.max_tokens, seed=seed)
+    return DatasetSettings(args.system_prompt, template(args), args.max_tokens, seed=seed)
 
 
 def tokenizer(spark: SparkSession, args: Namespace) -> Tokenizer:
     if args.tokenizer.endswith(".json"):
-        return FileTokenizer.from_file(spark, args.tokenizer)
+        return FileTokenizer.from_file(spark, args.tokenizer, template(args).markers() if args.add_markers else ())
     return VocabularyTokenizer.from_table(read(spark, "token_vocab", args.tokenizer))
 
 
@@ -100,12 +122,18 @@ def base_model(spark: SparkSession, args: Namespace) -> TableModel:
 
 
 def model_and_tokenizer(spark: SparkSession, args: Namespace) -> tuple[Model, Tokenizer]:
+    own, table = [args.model_factory, args.tokenizer], [args.weights, args.vocab]
+    if all(own) and not any([*table, args.adapter]):
+        factory = args.model_factory
+        return FunctionModel(factory, lambda: pkgutil.resolve_name(factory)(), args.batch_size), tokenizer(spark, args)
+    if any(own) or not all(table):
+        raise ValueError("give either --weights and --vocab, or --model-factory and --tokenizer")
     base = base_model(spark, args)
     return adapted_model(base, spark.read.parquet(args.adapter)) if args.adapter else base, base.tokenizer
 
 
 def sampling(args: Namespace) -> Sampling:
-    return Sampling(args.max_new_tokens, args.temperature, args.top_p)
+    return Sampling(args.max_new_tokens, args.temperature, args.top_p, template=template(args))
 
 
 def schedule(args: Namespace) -> Schedule:

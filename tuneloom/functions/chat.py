@@ -26,6 +26,11 @@ class ChatTemplate:
     end_of_turn: str = "<|eot_id|>"
     system_preamble: str = ""
 
+    def markers(self) -> list[str]:
+        """The markers without the white space around them, as a tokenizer should know them."""
+        parts = self.begin, self.header_open, self.header_close, self.end_of_turn
+        return [part.strip() for part in parts if part.strip()]
+
     def header(self, role: str) -> str:
         return self.header_open + role + self.header_close
 
