@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.helpers import arrow_table, settings
+from tests.helpers import arrow_table, plan_of, settings
 from tests.odd_rows import ODD_ROWS
 from tuneloom.runtime.session import BROADCAST_ROWS, SLICE_ROWS, build_session
 from tuneloom.sources.tables import SCHEMAS, table_path
@@ -28,6 +28,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             # Far from UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Asia/Ho_Chi_Minh",
             # Tests are many short jobs, which the JVM's optimizing compiler would only slow down.
@@ -47,8 +48,30 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Fills with the plan of every step that the test has written or checkpointed."""
+    plans = []
+
+    def record(owner: type, name: str) -> None:
+        original = getattr(owner, name)
+
+        def recording(self, *args, **options):
+            plans.append(plan_of(self._df if owner is DataFrameWriter else self))
+            return original(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    for file_format in ("parquet", "json", "csv"):
+        record(DataFrameWriter, file_format)
+    record(type(spark.range(0)), "checkpoint")
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

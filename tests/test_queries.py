@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tests.helpers import assert_same_rows, plan_of, sql_rows
+from tests.helpers import UNSCALABLE, assert_same_rows, plan_of, sql_rows
 from tuneloom.queries.catalog import named_queries
 
 QUERIES = named_queries()
@@ -14,8 +14,6 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-# Plan steps that pair all rows, funnel a stage into few tasks, or call Python row by row.
-UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|Coalesce|BatchEvalPython"
 SIZE_DEPENDENT = [
     "drop_reasons",
     "duplicate_rows",
@@ -26,7 +24,9 @@ SIZE_DEPENDENT = [
     "pack_sequences",
     "packing_savings",
     "pad_batches",
+    "render_conversation_parts",
     "render_conversations",
+    "response_only_labels",
     "run_leaderboard",
     "run_summary",
     "scan_parquet_in_order",
@@ -36,20 +36,19 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, data_dir, stored_plans, name):
     rows = QUERIES[name](spark, data_dir)
-    assert not re.search(UNSCALABLE, plan_of(rows))
+    assert not re.search(UNSCALABLE, "".join([*stored_plans, plan_of(rows)]))
     assert_same_rows(rows, sql_rows(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_paths_for_huge_tables_give_the_same_rows(spark, data_dir, as_if_huge, name):
+def test_paths_for_huge_tables_give_the_same_rows(spark, data_dir, as_if_huge, stored_plans, name):
     rows = QUERIES[name](spark, data_dir)
-    assert not re.search(UNSCALABLE, plan_of(rows))
+    assert not re.search(UNSCALABLE, "".join([*stored_plans, plan_of(rows)]))
     assert_same_rows(rows, sql_rows(data_dir, STATEMENTS[name]))
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_accepts_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir).toArrow().to_pylist()
