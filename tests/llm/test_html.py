@@ -67,7 +67,9 @@ def test_held_out_composed_pages_are_extracted_accurately():
         ('<p hidden>no<p style="display: none">no<p>yes<svg><text>no</text></svg><select><option>no', ["yes"]),
         ("</div></b>a</p>b<hr>c<!-- never closed", ["a", "b", "c"]),
         ("&#" + "9" * 5000 + ";<a href='", ["�"]),
+        ("<b><p>" + "<i>" * 100_000 + "</b>" * 100_000 + "end", ["end"]),
     ],
+    ids=["inline", "raw text", "nesting", "hidden", "stray ends", "endless reference", "misnested"],
 )
 def test_markup_is_read_as_a_browser_shows_it(page, blocks):
     assert [node.text for node in parse(page) if node.text] == blocks

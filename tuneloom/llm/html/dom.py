@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -113,7 +113,7 @@ def parse(page: str) -> list[Node]:
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.nodes, self.stack, self.n_open = [Node(0, 1, 0, 0)], [_Open("", 0, 0)], Counter()
+        self.nodes, self.stack, self.places = [Node(0, 1, 0, 0)], [_Open("", 0, 0)], defaultdict(list, {"": [0]})
         self.pieces, self.link_chars, self.n_tags, self.common_hints = [], 0, 0, -1
 
     def add_text(self, text: str) -> None:
@@ -147,19 +147,15 @@ class _TreeBuilder:
             in_link = top.in_link or (tag == "a" and "href" in attributes.lower())
             self.stack.append(_Open(tag, top.node, top.block, top.inline_hints | hints, in_link, top.hidden or hidden))
             self.n_tags += 1
-        self.n_open[tag] += 1
+        self.places[tag].append(len(self.stack) - 1)
 
     def close(self, tag: str) -> None:
-        if not self.n_open[tag]:
-            if tag == "p":
-                self._end_text()
-            return
+        places = self.places[tag]
         # The end of an inline element does not reach out of the block that it stands in.
-        floor = 0 if tag in _GROUP_OF else self.stack[-1].block
-        for place in range(len(self.stack) - 1, floor, -1):
-            if self.stack[place].tag == tag:
-                self._pop_to(place)
-                return
+        if places and (tag in _GROUP_OF or places[-1] > self.stack[-1].block):
+            self._pop_to(places[-1])
+        elif tag == "p":
+            self._end_text()
 
     def finish(self) -> list[Node]:
         self._pop_to(0)
@@ -173,7 +169,7 @@ class _TreeBuilder:
                 self.nodes[top.node].end = len(self.nodes)
                 if 0 < top.node == len(self.nodes) - 1:
                     self.nodes.pop()
-            self.n_open[self.stack.pop().tag] -= 1
+            self.places[self.stack.pop().tag].pop()
 
     def _end_text(self) -> None:
         if not self.pieces:
