@@ -40,7 +40,7 @@ class KeyedTable:
     def read(self, including: DataFrame | None = None) -> DataFrame:
         """The current rows. Given the leading key columns in `including`, rows of other keys may be left out."""
         last = self.output.latest()
-        return self._merged(last.notes.get("layers", {}), last.notes.get("overlapping", False), including)
+        return self._merged(_layers(last), last.notes.get("overlapping", False), including)
 
     def upsert(self, rows: DataFrame, *labels: str) -> None:
         """Store `rows`, which hold each key at most once, in place of any rows with the same keys.
@@ -56,13 +56,13 @@ class KeyedTable:
     def _add_layer(self, rows: DataFrame, overlapping: bool, labels: list[str]) -> None:
         last = self.output.latest()
         overlapping = overlapping or last.notes.get("overlapping", False)
-        layers = [*last.notes.get("layers", {}).items(), self._write(rows, last)]
+        layers = [*_layers(last).items(), self._write(rows, last)]
         folds = [*last.notes.get("folds", []), 0]
         while folds[-self.fan_in :] == [folds[-1]] * self.fan_in:
             layers[-self.fan_in :] = [self._write(self._merged(dict(layers[-self.fan_in :]), overlapping), last)]
             folds[-self.fan_in :] = [folds[-1] + 1]
         notes = {"folds": folds, "overlapping": overlapping, "applied": last.notes.get("applied", []) + labels}
-        self.output.commit(last, list(dict(layers)), layers=dict(layers), **notes)
+        self.output.commit(last, list(dict(layers)), n_buckets=dict(layers), **notes)
 
     def _write(self, rows: DataFrame, after: Commit) -> tuple[str, int]:
         """The folder of a new layer and its number of buckets, a power of two that its written size decides."""
@@ -108,3 +108,8 @@ class KeyedTable:
         replaced = aged.select(*[F.col(key).alias(f"_later_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"_later_{key}")) for key in self.keys]
         return oldest.join(replaced, same_key, "anti").union(changed.drop("_age"))
+
+
+def _layers(commit: Commit) -> dict[str, int]:
+    """Each layer's folder and number of buckets, oldest first."""
+    return {folder: commit.notes["n_buckets"][folder] for folder in commit.folders}
