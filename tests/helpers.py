@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tuneloom.sources.tables import SCHEMAS, table_path
-
 #: Plan steps that pair all rows, funnel a stage into few tasks, or call Python row by row.
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|Coalesce|BatchEvalPython"
 
@@ -43,9 +41,9 @@ def sql_rows(data_dir: str, sql: str) -> list[dict]:
     """Run a statement in an in-process DuckDB that has a view for each table of the folder."""
     with duckdb.connect() as connection:
         connection.execute("SET threads = 2")
-        for name in SCHEMAS:
-            if name in sql:
-                connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         names = [column[0] for column in connection.execute(sql).description]
         return [dict(zip(names, row)) for row in connection.fetchall()]
 

@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,19 +12,21 @@ from tuneloom.cli.options import Command
 from tuneloom.runtime.session import build_session
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser("tuneloom", description="Prepare chat training data and analyse training runs on Spark.")
+def build_parser(program: str, description: str, *modules: ModuleType) -> ArgumentParser:
+    """A parser with a subcommand for each command of the `modules`."""
+    parser = ArgumentParser(program, description=description)
     parser.add_argument("--master", help="Spark master; by default that of the environment")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in {**vars(batch), **vars(streams)}.items():
+    for name, command in (member for module in modules for member in vars(module).items()):
         if isinstance(command, Command):
             about = command.run.__doc__
             command.configure(subcommands.add_parser(name.replace("_", "-"), help=about, description=about))
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, parser: ArgumentParser | None = None) -> None:
+    about = "Prepare chat training data and analyse training runs on Spark."
+    args = (parser or build_parser("tuneloom", about, batch, streams)).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tuneloom").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
