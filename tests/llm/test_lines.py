@@ -58,9 +58,9 @@ def test_many_batches_are_compacted_into_levels_of_sorted_runs(spark, as_if_huge
 def test_a_later_delivery_counts_the_lines_of_earlier_ones(spark, tmp_path):
     def deliver(*ids: int) -> list[tuple]:
         docs = documents(spark, [(i, NOTICE) for i in ids])
-        return tuples(remove_frequent_lines(docs, LineRuns(spark, str(tmp_path)), n_batches=1), "doc_id", "text")
+        return tuples(remove_frequent_lines(docs, LineRuns(spark, str(tmp_path)), 1, str(ids)), "doc_id", "text")
 
-    assert deliver(1, 2) == [(1, NOTICE), (2, NOTICE)]
+    assert deliver(1, 2) == deliver(1, 2) == [(1, NOTICE), (2, NOTICE)]
     assert deliver(3) == [(3, "")]
     with pytest.raises(ValueError, match="was built with"):
         LineRuns(spark, str(tmp_path), min_docs=5)

@@ -35,7 +35,8 @@ class LineRuns:
     """
 
     def __init__(self, spark: SparkSession, path: str, min_chars: int = 20, min_docs: int = 3, fan_in: int = 3):
-        require_positive(min_docs=min_docs, runs_merged_into_another=fan_in - 1)
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, not {fan_in}")
         self.spark, self.output = spark, VersionedOutput(spark, path)
         self.min_chars, self.min_docs, self.fan_in = min_chars, min_docs, fan_in
         notes = self.output.latest().notes
@@ -47,9 +48,15 @@ class LineRuns:
         """The level of each current run, oldest first."""
         return self.output.latest().notes.get("levels", [])
 
-    def add(self, batches: Iterable[DataFrame]) -> None:
-        """Add batches of `doc_id` and line `hashes` in turn. They take effect together or not at all."""
+    def add(self, batches: Iterable[DataFrame], delivery: str | None = None) -> None:
+        """Add batches of `doc_id` and line `hashes` in turn, unless a `delivery` of this name has been added.
+
+        They take effect together or not at all.
+        """
         last = self.output.latest()
+        deliveries = last.notes.get("deliveries", [])
+        if delivery is not None and delivery in deliveries:
+            return
         runs, levels, n_batches = list(last.folders), self.levels(), last.notes.get("n_batches", 0)
         for batch in batches:
             lines = batch.select("doc_id", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash"))
@@ -60,8 +67,8 @@ class LineRuns:
             while levels[-self.fan_in :] == [levels[-1]] * self.fan_in:
                 runs[-self.fan_in :] = [self._write(self._merged(runs[-self.fan_in :]), last)]
                 levels[-self.fan_in :] = [levels[-1] + 1]
-        rule = [self.min_chars, self.min_docs]
-        self.output.commit(last, runs, levels=levels, n_batches=n_batches, n_buckets=self.n_buckets, rule=rule)
+        fixed = {"rule": [self.min_chars, self.min_docs], "n_buckets": self.n_buckets}
+        self.output.commit(last, runs, levels=levels, n_batches=n_batches, deliveries=[*deliveries, delivery], **fixed)
 
     def frequent(self) -> DataFrame:
         """The `hash` and `keeper` of each frequent line."""
@@ -99,6 +106,7 @@ def remove_frequent_lines(
     docs: DataFrame,
     runs: LineRuns | None = None,
     n_batches: int = 4,
+    delivery: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -109,7 +117,7 @@ def remove_frequent_lines(
     several documents, rows that tie for the largest id all keep the line, and a null id is the smallest.
 
     Pass the same `runs` for one delivery after another to count lines across them. A line then stays only
-    in the first delivery that had it.
+    in the first delivery that had it. Name each `delivery`, so that a rerun does not count it twice.
     """
     require_positive(n_batches=n_batches)
     runs = runs or LineRuns(docs.sparkSession, scratch_path(docs.sparkSession, "line-runs"))
@@ -117,7 +125,7 @@ def remove_frequent_lines(
     lines = F.split(or_empty("text"), "\n")
     with workspace(docs.sparkSession) as store:
         hashed = store(texts.select("row", "doc_id", _line_hashes(lines, runs.min_chars).alias("hashes")))
-        runs.add(_by_descending_id(hashed, n_batches))
+        runs.add(_by_descending_id(hashed, n_batches), delivery)
 
         placed = hashed.select("row", "doc_id", F.posexplode("hashes").alias("place", "hash"))
         placed = placed.where(F.col("hash").isNotNull()).withColumn("hash", F.unhex("hash"))
