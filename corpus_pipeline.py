@@ -5,6 +5,8 @@ the stage before it kept. Null and empty texts go in the first stage, and all bu
 second. Null ids and sources are allowed, other columns are carried along, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tuneloom.llm.queries import read_corpus_table
 from tuneloom.llm.sharding import assign_shards
 from tuneloom.llm.workspace import workspace
 from tuneloom.runtime.scratch import stage
+from tuneloom.runtime.session import build_session
+from tuneloom.sources.parquet import write_parquet
+from tuneloom.sources.versions import publish
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +63,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, last = (function for _, function in STAGES)
     with workspace(spark) as store:
         for function in earlier:
-            docs = store(function(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+            # Only what the last stage reads has to outlive this block.
+            docs = (stage if function is earlier[-1] else store)(function(spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="gets a subfolder per shard; a rerun replaces them")
+    args = parser.parse_args(arguments)
+    shards = run(SparkSession.getActiveSession() or build_session(), args.data)
+    print(publish(shards, args.output, lambda rows, folder: write_parquet(rows, folder, partition_by="shard")))
+
+
+if __name__ == "__main__":
+    main()
