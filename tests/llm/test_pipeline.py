@@ -35,3 +35,10 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_file(tmp_path / "documents.parquet", [], DOCUMENTS)
     write_file(tmp_path / "benchmark.parquet", [], ITEMS)
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_command_publishes_shards_of_the_sample_corpus(spark, sample_dir, tmp_path):
+    corpus_pipeline.main(["--data", sample_dir, "--output", str(tmp_path)])
+    shards = spark.read.parquet(str(tmp_path))
+    assert shards.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]
+    assert {n for _, n in tuples(shards.groupBy("doc_id").count())} == {1, 2}

@@ -20,6 +20,8 @@ from tuneloom.operators.joins import join_group_facts
 from tuneloom.runtime.scratch import ship_package, stage
 from tuneloom.validation import require_positive
 
+MIN_REPEAT_BYTES = 400
+
 # Shares of this size are sorted within the processor's cache.
 _SHARE_BYTES = 1 << 16
 # A crowded anchor's fragments are dealt again with a reach that is shorter by this factor.
@@ -29,7 +31,7 @@ _SPANS = "array<struct<start: int, end: int>>"
 
 def remove_repeats(
     docs: DataFrame,
-    min_bytes: int = 400,
+    min_bytes: int = MIN_REPEAT_BYTES,
     max_anchor_bytes: int = 1 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
