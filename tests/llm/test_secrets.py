@@ -63,6 +63,12 @@ def test_a_bare_key_is_found_and_ordinary_long_strings_are_not(spark, model):
     assert tuples(found) == [(1, [("random", 2, 28)])]
 
 
+def test_a_path_does_not_hide_a_key_and_a_placeholder_is_none(model):
+    path = "com/services/incoming-webhooks/production/notifications/"
+    with_key, *others = model.scores([path + KEY, path + "x" * 24, "XXXX-XXXX-XXXX-XXXX", ""])
+    assert with_key >= 8 > max(others)
+
+
 def test_overlapping_spans_are_redacted_once(spark, model):
     rows = [(1, f"é token={string.hexdigits[:16] * 2}.x and {KEY}."), (2, None), (3, "nothing here")]
     docs = documents(spark, rows)

@@ -40,10 +40,17 @@ class RandomnessModel:
         ordinary, random = (_probabilities(own, smoothing) for own in counts.reshape(2, *[_N_SYMBOLS] * 3))
         return cls(np.log(random / ordinary).astype(np.float32).ravel())
 
-    def scores(self, texts: Sequence[str]) -> np.ndarray:
-        """Each text's log-likelihood ratio: above 0 where the model of random strings explains it better."""
+    def scores(self, texts: Sequence[str], window: int = 16) -> np.ndarray:
+        """Each text's log-likelihood ratio: above 0 where the model of random strings explains it better.
+
+        If `window` consecutive characters score higher, they count, so a long path cannot hide the key within it.
+        """
         trigrams, owners = _trigrams(pa.array(texts, pa.large_string()))
-        return np.bincount(owners, self.log_ratios[trigrams], len(texts))
+        ratios = self.log_ratios[trigrams].astype(np.float64)
+        scores, sums = np.bincount(owners, ratios, len(texts)), np.append(0, np.cumsum(ratios))
+        starts = np.flatnonzero(owners[: max(len(owners) - window + 1, 0)] == owners[window - 1 :])
+        np.maximum.at(scores, owners[starts], sums[starts + window] - sums[starts])
+        return scores
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

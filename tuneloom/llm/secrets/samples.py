@@ -27,6 +27,8 @@ _KEY_ALPHABETS = [
 ]
 # Programming interfaces whose names supply the words that code uses and prose lacks.
 _CODE_NAMESPACES = [builtins, logging, unittest.TestCase, str, F, DataFrame, pa]
+# Acronyms that stay in capitals within camel-case names.
+_ACRONYMS = "API CPU CSS CSV DB DNS HTML HTTP ID IO JSON PDF SQL SSL TCP UI URL UTF XML".split()
 
 
 def labelled_samples(
@@ -58,11 +60,16 @@ def labelled_samples(
 
 
 def _identifier(rng: random.Random, vocabulary: list[str]) -> str:
-    """A few words in one of the usual casings, sometimes with a version or a year."""
+    """A few words in one of the usual casings, sometimes with a version or a year; or a placeholder for a key."""
+    if rng.random() < 0.05:
+        filler = rng.choice("xX0" * 10 + string.ascii_letters + string.digits)
+        return rng.choice(["", "-"]).join([filler * rng.randint(4, 8)] * 4)
     casing = rng.choice([str.lower, str.lower, str.capitalize, str.capitalize, str.upper])
     parts = [casing(word) for word in rng.choices(vocabulary, k=rng.randint(2, 5))]
     if casing is str.capitalize and rng.random() < 0.5:
         parts[0] = parts[0].lower()
+    if casing is str.capitalize and rng.random() < 0.15:
+        parts.insert(rng.randint(0, len(parts)), rng.choice(_ACRONYMS))
     if rng.random() < 0.2:
         number = rng.choice([f"v{rng.randint(1, 9)}", str(rng.randint(0, 256)), str(rng.randint(1990, 2030))])
         parts.insert(rng.randint(1, len(parts)), number)
