@@ -78,6 +78,6 @@ def read_trainer_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_train_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the loss curves, then backfill what the collector lost from the state files."""
     table = CurveTable(spark, scratch_path(spark, "curves"))
-    table.start(read_table(spark, data_dir, "train_log"))
+    table.add_log(read_table(spark, data_dir, "train_log"))
     table.backfill(read_trainer_states(spark, data_dir))
     return table.read()
