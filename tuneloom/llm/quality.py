@@ -133,13 +133,13 @@ def _fit_prior(hosts: DataFrame, weakest: float, strongest: float) -> tuple[floa
 
 
 def _repeat_words(found: Column, width: int) -> Column:
-    """Distinct hashes prove that most texts repeat nothing. In the others, the windows themselves are sorted."""
-    starts = F.sequence(F.lit(1), F.size(found) - (width - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(found, start, width)))
+    """Windows are told apart by 64-bit hashes. Only the few texts that repeat one need them sorted."""
+    starts = F.sequence(F.lit(0), F.size(found) - width)
+    windows = F.transform(starts, lambda start: F.xxhash64(*[F.get(found, start + k) for k in range(width)]))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"])
+            return entry["hash"].isin(F.get(ordered, i - 1)["hash"], F.get(ordered, i + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -147,12 +147,9 @@ def _repeat_words(found: Column, width: int) -> Column:
         new_words = F.transform(places, lambda place, i: F.least(place - F.get(places, i - 1), F.lit(width)))
         return F.aggregate(new_words, F.lit(0), lambda total, n: total + n)
 
-    def count(texts: Column) -> Column:
-        def entry(text: Column, i: Column) -> Column:
-            return F.struct(F.xxhash64(text).alias("hash"), text.alias("window"), i.alias("start"))
-
-        all_distinct = F.size(F.array_distinct(F.transform(texts, lambda text: F.xxhash64(text)))) == F.size(texts)
-        ordered = F.sort_array(F.transform(texts, entry))
+    def count(hashes: Column) -> Column:
+        ordered = F.sort_array(F.arrays_zip(hashes.alias("hash"), starts.alias("start")))
+        all_distinct = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_distinct, 0).otherwise(let(let(ordered, repeated_starts), covered))
 
     return let(windows, count)
