@@ -76,6 +76,21 @@ def test_texts_that_repeat_only_themselves_match_brute_force(spark, min_bytes):
     assert tuples(found, "doc_id", "n_bytes", "spans", "kept") == brute_force(rows, min_bytes)
 
 
+def test_exact_copies_that_others_quote_in_part_go_whole(spark):
+    rng = random.Random(4)
+    texts = [rng.randbytes(30).hex() for _ in range(60)]
+    rows = list(enumerate([*texts, *texts, *[f"<{text[5:-5]}>" for text in texts]]))
+    found = remove_repeats(documents(spark, rows), min_bytes=48)
+    assert tuples(found, "doc_id", "n_bytes", "spans", "kept") == brute_force(rows, 48)
+
+
+def test_a_huge_text_with_many_spans_takes_linear_time(spark):
+    rng = random.Random(3)
+    blocks = [rng.randbytes(200).hex() for _ in range(20_000)]
+    found = remove_repeats(documents(spark, [(1, "<".join(blocks)), (2, ">".join(blocks))]))
+    assert tuples(found, "doc_id", "text") == [(1, "<" * 19_999), (2, ">" * 19_999)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 

@@ -52,18 +52,21 @@ def remove_repeats(
     with workspace(docs.sparkSession) as store:
         reach = max(min_bytes * 3 // 4, 1)
         suffixes = _repeated_suffixes(texts.select("row", "data"), min_bytes, reach, max_anchor_bytes, store)
-        covered = F.struct("start", (F.col("stop") + (min_bytes - 1)).alias("end"))
-        removed = stage(suffixes.groupBy("row").agg(let(F.sort_array(F.collect_list(covered)), _merged).alias("spans")))
+        ends = F.col("stop") + (min_bytes - 1)
+        # Pairing the sorted starts with the sorted ends covers the same bytes, with no span inside another.
+        unnested = F.arrays_zip(F.sort_array(F.collect_list("start")), F.sort_array(F.collect_list(ends))).cast(_SPANS)
+        removed = stage(suffixes.groupBy("row").agg(let(unnested, _merged).alias("spans")))
     return (
         texts.join(removed.hint("shuffle_hash"), "row", "left")
         .withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-        .select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", _outside_spans().alias("kept"))
+        .withColumns({"n_bytes": F.length("data").cast("long"), "kept": let(F.col("data"), _outside_spans)})
+        .select("doc_id", "n_bytes", "spans", "kept")
         .withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
     )
 
 
 def _repeated_suffixes(texts: DataFrame, length: int, reach: int, max_anchor_bytes: int, store: Store) -> DataFrame:
-    """Disjoint ranges of the suffixes of `texts` whose first `length` bytes occur elsewhere."""
+    """Ranges of the suffixes of `texts` whose first `length` bytes occur elsewhere."""
     fragments = store(texts.mapInArrow(partial(cut_fragments, length=length, reach=reach), FRAGMENTS))
     anchors = store(fragments.groupBy("anchor").count().where(F.col("count") > 1))
     shared = store(join_group_facts(fragments, anchors, "anchor", "count", "row").drop("count"))
@@ -103,12 +106,15 @@ def _repeated_suffixes(texts: DataFrame, length: int, reach: int, max_anchor_byt
 def _with_bytes(fragments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """Cut the fragments' bytes from their texts, and number the pieces."""
 
-    def cut(fragment: Column) -> Column:
-        data = F.substring("data", fragment["start"] + 1, fragment["stop"] - fragment["start"] + (length - 1))
-        return fragment.withField("data", data)
+    def cut(data: Column) -> Column:
+        def with_data(fragment: Column) -> Column:
+            n_bytes = fragment["stop"] - fragment["start"] + (length - 1)
+            return fragment.withField("data", F.substring(data, fragment["start"] + 1, n_bytes))
+
+        return F.transform("own", with_data)
 
     wanted = fragments.groupBy("row").agg(F.collect_list(F.struct("anchor", "crowded", "start", "stop")).alias("own"))
-    pieces = texts.join(wanted.hint("shuffle_hash"), "row").select("row", F.inline(F.transform("own", cut)))
+    pieces = texts.join(wanted.hint("shuffle_hash"), "row").select("row", F.inline(let(F.col("data"), cut)))
     return pieces.withColumn("piece", F.monotonically_increasing_id())
 
 
@@ -119,9 +125,9 @@ def _merged(spans: Column) -> Column:
     return F.arrays_zip(opening["start"], closing["end"]).cast(_SPANS)
 
 
-def _outside_spans() -> Column:
+def _outside_spans(data: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), "spans.end")
-    ends = F.concat("spans.start", F.array(F.length("data")))
+    ends = F.concat("spans.start", F.array(F.length(data)))
     # Only strings can be joined. Casts between them and bytes change nothing, even in the middle of a character.
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring("data", start + 1, end - start).cast("string"))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
     return F.array_join(gaps, "").cast("binary")
