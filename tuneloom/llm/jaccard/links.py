@@ -1,8 +1,8 @@
 """Bringing token sets that share a prefix token into a common tile, without listing their pairs.
 
 Each set moves to the home of the most central set that it shares a prefix token with, and large homes are
-cut into blocks. The first round compares within blocks. Every block also gets its home's own set, so a huge
-group of near copies is connected in linear time. The second round covers the rest exactly: wherever a
+cut into blocks. The first pass compares within blocks. Every block also gets its home's own set, so a huge
+group of near copies is connected in linear time. The second pass covers the rest exactly: wherever a
 token's holders lie in several blocks and are not known to be connected, their blocks meet.
 """
 
@@ -85,7 +85,7 @@ def _cut_into_blocks(members: DataFrame, store: Store) -> tuple[DataFrame, DataF
 
 
 def _seats_across_blocks(postings: DataFrame, members: DataFrame, store: Store) -> DataFrame:
-    """The tiles (`row`, `tile`, `label`) in which all pairs meet that the first round has left open."""
+    """The tiles (`row`, `tile`, `label`) in which all pairs meet that the first pass has left open."""
     postings = store(postings.drop("hub", "hub_rank").join(members.select("row", "rank", "block", "label"), "row"))
     is_open = (F.min("label") != F.max("label")) & (F.min("block") != F.max("block"))
     tokens = postings.groupBy("token").agg(
