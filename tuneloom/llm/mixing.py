@@ -20,10 +20,12 @@ from tuneloom.llm.workspace import Store, workspace
 from tuneloom.operators.joins import broadcast_if_small, join_group_facts
 from tuneloom.operators.ordering import with_position
 from tuneloom.runtime.scratch import stage
-from tuneloom.runtime.session import slice_rows
+from tuneloom.runtime.session import shuffle_partitions, slice_rows
 from tuneloom.validation import require_positive
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
+# Ranges reach partitions by hash, so it takes several per partition to spread a source evenly.
+_RANGES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ def _plan(texts: DataFrame, mixture: Mixture) -> DataFrame:
         sized = store(texts.select("row", "doc_id", "source", count_words("text").alias("size"), key))
         sources = store(sized.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size")))
         sources = _with_targets(store(_with_weights(sources, mixture.weights)), mixture)
-        summed = _with_words_before(join_group_facts(sized, sources, "source", "n_docs", "row"), store)
+        summed = _with_words_before(join_group_facts(sized, sources, "source", "n_docs", "row"), sized.count(), store)
 
         budget, source_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
         last_epoch = F.least(F.greatest(budget % source_size - F.col("words_before"), F.lit(0)), "size")
@@ -118,9 +120,10 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
         level, n_capped = (budget - (capped_words or 0)) / free_weight, now_capped
 
 
-def _with_words_before(rows: DataFrame, store: Store) -> DataFrame:
+def _with_words_before(rows: DataFrame, n_rows: int, store: Store) -> DataFrame:
     """Prefix sums by key within each source. Keys are uniform, so equal key ranges cut a source evenly."""
-    n_ranges = F.ceil(F.col("n_docs") / slice_rows(rows.sparkSession))
+    even_share = n_rows // (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
+    n_ranges = F.ceil(F.col("n_docs") / min(even_share, slice_rows(rows.sparkSession)))
     rows = rows.withColumn("range", F.struct("source", F.floor((F.col("key") / 2.0**64 + 0.5) * n_ranges).alias("n")))
     earlier_ranges = Window.partitionBy("range.source").orderBy("range.n").rowsBetween(*_EARLIER_ROWS)
     totals = rows.groupBy("range").agg(F.sum("size").alias("size"))
