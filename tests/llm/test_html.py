@@ -40,6 +40,9 @@ HAND_WRITTEN = {
     "unmarked": f"""<div class="a1">{LINKS}</div><div class="a2"><div class="a3"><h1>{TITLE}</h1><p>{FIRST}</p>
         <p>{SECOND}</p></div><div class="a4"><h3>More</h3><ul>{'<li><a href="/x">Another story of the day</a>' * 5}</ul>
         </div></div><div class="a5">Copyright Town Post. {LINKS}</div>""",
+    "interrupted": f"""<div id="topnav">{LINKS}</div><div class="story"><h2>{TITLE}</h2><p>{FIRST}</p></div>
+        <div class="promo"><p>{REMARK}</p></div><div class="story"><p>{SECOND}</p></div>
+        <div id="usercomments"><p>{REMARK}</p></div><div id="sitefooter">Imprint and privacy</div>""",
     "table": f"""<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td><h2>{TITLE}</h2><p>{FIRST}<p>{SECOND}
         <tr><td colspan=2>Copyright Town Post</table>""",
 }

@@ -19,11 +19,11 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 6, rate: float = 0.2
+        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 100, depth: int = 6, rate: float = 0.25
     ) -> "BoostedTrees":
         """Minimize the logistic loss by Newton steps.
 
-        Each tree sees half of the features, and about a tenth of the examples, drawn and weighted by their errors.
+        Each tree sees half of the features, and about a sixth of the examples, drawn and weighted by their errors.
         """
         rng, (n_features, n_examples), n_leaves = np.random.default_rng(0), features.shape, 1 << depth
         edges = np.array([_bin_edges(values) for values in features])
@@ -33,7 +33,7 @@ class BoostedTrees:
         for tree in range(n_trees):
             chance = 1 / (1 + np.exp(-log_odds))
             errors = np.abs(labels - chance) + 1e-9
-            odds_seen = np.minimum(errors / errors.sum() * max(n_examples // 10, _MIN_EXAMPLES), 1)
+            odds_seen = np.minimum(errors / errors.sum() * max(n_examples // 6, _MIN_EXAMPLES), 1)
             seen, used = rng.random(n_examples) < odds_seen, rng.permutation(n_features)[n_features // 2 :]
             residuals, weights = (values[seen] / odds_seen[seen] for values in (labels - chance, chance - chance**2))
             splits, cuts, values = _grow(bins[used].compress(seen, axis=1), residuals, weights, depth)

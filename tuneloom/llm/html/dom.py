@@ -37,6 +37,8 @@ HINT_WORDS = {
 
 _GROUP_OF = {tag: group for group, tags in enumerate(TAG_GROUPS.values()) for tag in tags.split()}
 _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words.split()}
+# These also count inside compounds such as "mainmenu" and "commentlist".
+_COMPOUND_PART = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|sidebar|nav$")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_SHOWN = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT_END = {
@@ -189,5 +191,6 @@ def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     hints = 0
     for word in _NAME_WORD.findall(" ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))])):
-        hints |= _HINT_OF.get(word.lower(), 0)
+        part = _COMPOUND_PART.search(word.lower())
+        hints |= _HINT_OF.get(part[0] if part else word.lower(), 0)
     return hints, tag in _NEVER_SHOWN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

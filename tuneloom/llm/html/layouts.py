@@ -39,7 +39,9 @@ class _Page:
     def __init__(self, rng: random.Random):
         self.rng, self.blocks = rng, []
         self.semantic, self.named = rng.choice([(1, 1), (1, 1), (0, 1), (0.5, 1), (0.5, 0.7), (1, 0), (0, 0)])
-        self.richness, self.verbosity = rng.uniform(0.2, 0.9), rng.choice([3, 10, 25, 50, 50, 120])
+        self.richness, self.unmarked = rng.uniform(0.2, 0.9), not (self.semantic or self.named)
+        # Without any marks, nobody could tell an article of a few words from the furniture around it.
+        self.verbosity = rng.choice([25, 50, 120] if self.unmarked else [3, 10, 25, 50, 50, 120])
         self.paragraph_tag = rng.choice(["p"] * 7 + ["div"])
 
     def html(self) -> str:
@@ -48,7 +50,7 @@ class _Page:
         column = self._part("main", column) if self._chance(0.5) else self._wrapped(column)
         left, right = self.rng.sample([column, self._some(self._sidebar)], 2)
         bottom = self._some(self._advert) + (self._footer() if self._chance(0.85) else "") + self._some(self._notice)
-        if self._chance(0.1):
+        if self._chance(0.35 if self.unmarked else 0.05):
             body = f"<table><tr><td>{top}<tr><td>{left}<td>{right}<tr><td>{bottom}</table>"
         elif self._chance(0.12):
             body = f'{top}<div class="{self.rng.choice(_MISLEADING_CLASSES)}">{left}{right}</div>{bottom}'
@@ -57,6 +59,9 @@ class _Page:
         return f"<html><body>{f'<form>{body}</form>' if self._chance(0.03) else body}</body></html>"
 
     def _article(self) -> str:
+        if self._chance(0.05):
+            self.blocks.append(self._prose(2 * self.verbosity))
+            return self._part("article", self.blocks[-1])
         tag = self.rng.choice(["h1"] * 6 + ["h2", ""])
         title = tag and self._block(tag, self._words(1, 12))
         if title and self._chance(0.25):
@@ -69,7 +74,11 @@ class _Page:
         ending = self._some(self._share, self._footer, self._comments) if self._chance(0.4 * self.named) else ""
         if self._chance(0.12):
             return title + self._part("article", body + ending)
-        return title + body + ending if self._chance(0.08) else self._part("article", title + body + ending)
+        if self._chance(0.12 * self.named):
+            opening = f'<div class="{self.rng.choice(_PARTS["article"][1].split())}">'
+            return f"{opening}{title}{body}</div>{self._advert()}{opening}{self._stretch(False)}</div>"
+        whole = title + body + ending
+        return whole if self._chance(0.3 if self.unmarked else 0.08) else self._part("article", whole)
 
     def _stretch(self, with_heading: bool) -> str:
         pieces = [self._block(self.rng.choice(["h2", "h3"]), self._words(1, 8))] if with_heading else []
@@ -95,9 +104,11 @@ class _Page:
         return f"<{kind}>{inner}</{kind}>"
 
     def _block(self, tag: str, text: str) -> str:
-        """A block of the main text, sometimes with a link in it."""
+        """A block of the main text, sometimes partly or wholly a link."""
         self.blocks.append(text)
         words = text.split()
+        if tag != "div" and self._chance(0.15 if tag == "h1" else 0.02):
+            return f'<{tag}><a href="/">{text}</a></{tag}>'
         if len(words) > 5 and self._chance(0.4 * self.richness):
             start = self.rng.randrange(len(words))
             stop = start + self.rng.randint(1, len(words) // 2)
@@ -106,7 +117,7 @@ class _Page:
 
     def _header(self) -> str:
         tag = self.rng.choice(["div", "div", "h1"])
-        name = self._link(3) if self._chance(0.7) else self._words(1, 3)
+        name = self._link(3) if self._chance(0.5) else self._words(1, 3)
         return self._part("header", f"<{tag}>{name}</{tag}>" + self._some(lambda: self._remark(8), self._menu))
 
     def _menu(self) -> str:
