@@ -4,15 +4,19 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.runtime import files
 from tuneloom.runtime.scratch import ship_package
 
-_BLANK_LINE = b"\r\n\r\n"
+_LINE_END = b"\r\n"
+_BLANK_LINE = 2 * _LINE_END
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
@@ -20,36 +24,79 @@ _BATCH_BYTES = 4 << 20
 
 
 def write_warc(records: DataFrame, folder: str, max_file_records: int = 20_000) -> None:
-    """Write a new folder of gzip-compressed WARC files. Each file is one gzip stream."""
-    content = records.select(F.concat("head", "payload").cast("string"))
-    options = {"maxRecordsPerFile": max_file_records, "zlib.compress.level": "BEST_SPEED"}
-    content.write.options(**options).text(folder, compression="gzip", lineSep=_BLANK_LINE.decode())
+    """Write a new folder of ``.warc.gz`` files. A null head or payload is written as empty.
+
+    Each record is a gzip member of its own, so that a reader who knows its offset can unpack it alone.
+    """
+    spark = records.sparkSession
+    ship_package(spark)
+
+    @F.arrow_udf("binary")
+    def compress(contents: pa.Array) -> pa.Array:
+        return pa.array([_gzip_less_final_zero(content + _BLANK_LINE) for content in contents.to_pylist()], pa.binary())
+
+    # The text writer passes any bytes through, but must end each row with something: here, that final zero.
+    members = compress(F.concat(*[F.coalesce(name, F.lit(b"")) for name in ("head", "payload")]))
+    writer = records.select(members.cast("string")).write.option("maxRecordsPerFile", max_file_records)
+    writer.text(folder, compression="none", lineSep="\0")
+    for name in files.list_names(spark, folder):
+        if name.endswith(".txt"):
+            files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of all files at `path`, plain or gzip-compressed as a whole or by record.
 
-    A task holds one stored file, of up to 2 GB, and unpacks it piece by piece. A malformed file fails the job.
+    A file named ``*.gz`` streams through its task, and may have any size. Any other file is held whole, up to
+    2 GB. Blank lines between records are skipped, and a malformed file fails the job.
     """
     ship_package(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_parse_files, "head binary, payload binary")
+    is_gzip = F.col("_metadata.file_name").endswith(".gz")
+    # Spark unpacks these files itself and never divides one among tasks, so their pieces arrive in order.
+    pieces = spark.read.text(path, lineSep=_BLANK_LINE.decode()).where(is_gzip)
+    streamed = pieces.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)))
+    whole = spark.read.format("binaryFile").load(path).where(~is_gzip).select("path", "content")
+    return whole.union(streamed).mapInArrow(_parse_files, "head binary, payload binary")
+
+
+def _gzip_less_final_zero(content: bytes) -> bytes:
+    """A member ends in the top byte of its length. From 16 MiB on that is no zero, so an empty member follows."""
+    member = gzip.compress(content, compresslevel=1, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = pa.BufferReader(content.as_buffer())
-            if stream.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC:
-                stream = gzip.GzipFile(fileobj=stream)
-            yield from _in_batches(_parse(io.BufferedReader(stream, 1 << 16), path))
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+    for path, own_rows in groupby(rows, itemgetter(0)):
+        stream = io.BufferedReader(_JoinedPieces(map(itemgetter(1), own_rows)))
+        if stream.peek().startswith(_GZIP_MAGIC):
+            stream = gzip.GzipFile(fileobj=stream)
+        yield from _in_batches(_parse(stream, path))
+
+
+class _JoinedPieces(io.RawIOBase):
+    """Consecutive, non-empty pieces of a file as one stream."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if n_bytes := self._current.readinto(buffer):
+            return n_bytes
+        self._current = io.BytesIO(next(self._pieces, b""))
+        return self._current.readinto(buffer)
 
 
 def _parse(stream: BinaryIO, path: str) -> Iterator[dict[str, bytes]]:
     """Records are delimited by their stated length alone, since a payload may hold anything."""
     while version := stream.readline():
+        if version == _LINE_END:
+            continue
         lines = [version]
-        while lines[-1] not in (b"\r\n", b""):
+        while lines[-1] not in (_LINE_END, b""):
             lines.append(stream.readline())
         head = b"".join(lines)
         length = _CONTENT_LENGTH.search(head)
