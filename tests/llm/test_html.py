@@ -45,6 +45,13 @@ HAND_WRITTEN = {
         <div id="usercomments"><p>{REMARK}</p></div><div id="sitefooter">Imprint and privacy</div>""",
     "table": f"""<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td><h2>{TITLE}</h2><p>{FIRST}<p>{SECOND}
         <tr><td colspan=2>Copyright Town Post</table>""",
+    "bare": f"""<body><ul>{LINKS.replace("<a ", "<li><a ")}</ul><h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><hr>
+        <p><small>&copy; 2024 Town Post</small></p></body>""",
+    "captioned": f"""<nav>{LINKS}</nav><main><article><h1>{TITLE}</h1><p>{FIRST}</p>
+        <div><span>Advertisement</span><p>{REMARK}</p></div><p>{SECOND}</p>
+        <section><h2>2 Comments</h2>{f"<div><p>{REMARK}</p></div>" * 2}</section></article></main>""",
+    "tagged": f"""<nav>{LINKS}</nav><h1>{TITLE}</h1><div class="post category-social tag-advertising tag-comments">
+        <p>{FIRST}</p><p>{SECOND}</p></div><div class="widget-area"><p>{REMARK}</p></div>""",
 }
 
 
@@ -53,6 +60,12 @@ def test_hand_written_layouts_give_exactly_their_article(layout):
     assert main_texts([HAND_WRITTEN[layout]], starter_model())[0].split("\n\n") == [TITLE, FIRST, SECOND]
 
 
+def test_article_text_that_only_resembles_furniture_stays():
+    blocks = [TITLE, FIRST, "Comments from the council", "Copyright 2019 The Authors. Free to copy.", SECOND]
+    page = "<nav>{}</nav><article><h1>{}</h1><p>{}<section><h2>{}</h2><p>{}<p>{}</section></article>"
+    assert main_texts([page.format(LINKS, *blocks)], starter_model())[0].split("\n\n") == blocks
+
+
 def test_held_out_composed_pages_are_extracted_accurately():
     pages, blocks = zip(*map(compose_page, range(10_000, 10_300)))
     found = {block for text in main_texts(pages, starter_model()) for block in text.split("\n\n")}

@@ -34,11 +34,22 @@ HINT_WORDS = {
     "action": "form newsletter subscribe signup login search share sharing social tags",
     "comments": "comment comments reply replies respond responses discussion feedback",
 }
+#: Customary English captions. One that opens a box says as much about that box as a class name would.
+CAPTIONS = {
+    "sidebar": r"(related|popular|recent|more) (articles|posts|stories)|most read|you (may|might) also like",
+    "advert": r"advertisements?|sponsored( content| links)?",
+    "action": r"share this( \w+)?|follow us|(subscribe to our )?newsletter",
+    "comments": r"(\d+ |reader |user )?comments( \(\d+\))?|\d+ (comment|replies|responses)|leave a (comment|reply)",
+}
 
 _GROUP_OF = {tag: group for group, tags in enumerate(TAG_GROUPS.values()) for tag in tags.split()}
 _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words.split()}
 # These also count inside compounds such as "mainmenu" and "commentlist".
 _COMPOUND_PART = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|sidebar|nav$")
+_CAPTION = re.compile("|".join(f"(?P<{hint}>{text}):?" for hint, text in CAPTIONS.items()), re.IGNORECASE)
+# Blogs list an article's subjects among its classes. "tag-advertising" does not make it an advert.
+_SUBJECT_CLASS = re.compile(r"(?<![\w-])(?:tag|category)-[\w-]+")
+_BOX_GROUPS = {_GROUP_OF[tag] for tag in ("div", "section", "aside", "td")}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_SHOWN = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT_END = {
@@ -180,8 +191,19 @@ class _TreeBuilder:
             parent, end = self.stack[-1].node, len(self.nodes) + 1
             group, link_chars = self.nodes[parent].tag_group, min(self.link_chars, len(text))
             self.nodes.append(Node(parent, end, group, self.common_hints, text, link_chars, self.n_tags))
+            if caption := _CAPTION.fullmatch(text):
+                self._captioned_node().hints |= 1 << list(HINT_WORDS).index(caption.lastgroup)
         self.pieces, self.link_chars, self.n_tags, self.common_hints = [], 0, 0, -1
 
+    def _captioned_node(self) -> Node:
+        """The innermost box that the last block of text opens, or else that block itself."""
+        place = len(self.nodes) - 1
+        while place > 1 and self.nodes[place].parent == place - 1:
+            place -= 1
+            if self.nodes[place].tag_group in _BOX_GROUPS:
+                return self.nodes[place]
+        return self.nodes[-1]
+
 
 @lru_cache(maxsize=1024)
 def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
@@ -189,8 +211,8 @@ def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
     if tag in ("html", "body"):
         return 0, False
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    hints = 0
-    for word in _NAME_WORD.findall(" ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))])):
+    names, hints = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))]), 0
+    for word in _NAME_WORD.findall(_SUBJECT_CLASS.sub("", names)):
         part = _COMPOUND_PART.search(word.lower())
         hints |= _HINT_OF.get(part[0] if part else word.lower(), 0)
     return hints, tag in _NEVER_SHOWN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

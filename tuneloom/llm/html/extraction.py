@@ -62,7 +62,7 @@ def train_extractor(labelled: DataFrame, max_nodes: int = 200_000) -> BoostedTre
 
 
 @cache
-def starter_model(n_pages: int = 1000) -> BoostedTrees:
+def starter_model(n_pages: int = 1400) -> BoostedTrees:
     """A model for those who have no labelled pages, fitted to `n_pages` composed ones."""
     return BoostedTrees.fit(*_examples(*zip(*map(compose_page, range(n_pages)))))
 

@@ -9,6 +9,7 @@ from tuneloom.llm.arrays import offsets_of, ranges, run_offsets
 from tuneloom.llm.html.dom import HINT_WORDS, TAG_GROUPS, parse
 
 _CONTENT_HINT = 1 << list(HINT_WORDS).index("content")
+_IMPRINT_OPENINGS = ("©", "Copyright ")
 
 
 class Forest:
@@ -81,7 +82,9 @@ class Forest:
         own = [link_density, share, chars / np.maximum(n_blocks, 1)]
         above = [values[ancestor] for ancestor in (self.parent, self.parent[self.parent]) for values in own]
         per_tag = chars / (self.subtree_sum(self.n_tags) + 1)
-        return [chars, n_blocks, per_tag, n_stops / np.maximum(chars, 1), position, position + share, *own, *above]
+        n_imprints = self.subtree_sum(np.array([text.startswith(_IMPRINT_OPENINGS) for text in self.texts]))
+        wording = [n_stops / np.maximum(chars, 1), n_imprints / np.maximum(n_blocks, 1)]
+        return [chars, n_blocks, per_tag, *wording, position, position + share, *own, *above]
 
     def _sibling_features(self, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
         """A block of text that fills its element has that element's siblings."""

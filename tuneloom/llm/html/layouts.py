@@ -23,9 +23,11 @@ _PARTS = {
     "comment": ("article", "comment reply comment-content item"),
     "footer": ("footer", "footer site-footer copyright colophon"),
 }
+# How likely a page is to give a part its HTML5 element, and how likely a telling class name.
+_MARKUP_STYLES = [(1, 1), (1, 1), (0, 1), (0.5, 1), (0.5, 0.7), (0, 0.6), (1, 0), (0, 0)]
 _NEUTRAL_CLASSES = "container wrapper row col inner box grid page x1 c-27".split()
 _MISLEADING_CLASSES = "has-sidebar content-sidebar-wrap with-ads nav-open comments-enabled".split()
-# The features see only lengths and punctuation, so any words will do.
+# The features see little more than lengths and punctuation, so any words will do.
 _FILLER_WORDS = [f"{number:x}" + "o" * (number % 5) for number in range(5000)]
 
 
@@ -38,13 +40,16 @@ def compose_page(seed: int) -> tuple[str, list[str]]:
 class _Page:
     def __init__(self, rng: random.Random):
         self.rng, self.blocks = rng, []
-        self.semantic, self.named = rng.choice([(1, 1), (1, 1), (0, 1), (0.5, 1), (0.5, 0.7), (1, 0), (0, 0)])
+        self.semantic, self.named = rng.choice(_MARKUP_STYLES)
         self.richness, self.unmarked = rng.uniform(0.2, 0.9), not (self.semantic or self.named)
         # Without any marks, nobody could tell an article of a few words from the furniture around it.
         self.verbosity = rng.choice([25, 50, 120] if self.unmarked else [3, 10, 25, 50, 50, 120])
-        self.paragraph_tag = rng.choice(["p"] * 7 + ["div"])
+        self.paragraph_tag = rng.choice(["p"] * 5 + ["div"])
 
     def html(self) -> str:
+        if self._chance(0.2 if self.unmarked else 0.02):
+            story = self._block("h1", self._words(1, 12)) + self._stretch(False)
+            return f"<html><body>{self._menu()}{story}{self._footer()}</body></html>"
         top = self._some(self._notice, self._header, self._menu, self._advert)
         column = self._article() + self._some(self._share, self._advert, self._sidebar, self._form, self._comments)
         column = self._part("main", column) if self._chance(0.5) else self._wrapped(column)
@@ -67,9 +72,9 @@ class _Page:
         if title and self._chance(0.25):
             title = self._part("title", title)
         stretches = [self._stretch(i > 0) for i in range(self.rng.choice([1, 1, 1, 2, 3, 5]))]
-        if self._chance(0.2):
-            wrapper = self.rng.choice(["section", "div"])
-            stretches = [f"<{wrapper}>{stretch}</{wrapper}>" for stretch in stretches]
+        if self._chance(0.35):
+            wrapper, n_leading = self.rng.choice(["section", "section", "div"]), self.rng.randint(0, 1)
+            stretches[n_leading:] = [f"<{wrapper}>{stretch}</{wrapper}>" for stretch in stretches[n_leading:]]
         body = self._part("body", "".join(stretches)) if self._chance(0.35) else "".join(stretches)
         ending = self._some(self._share, self._footer, self._comments) if self._chance(0.4 * self.named) else ""
         if self._chance(0.12):
@@ -83,7 +88,8 @@ class _Page:
     def _stretch(self, with_heading: bool) -> str:
         pieces = [self._block(self.rng.choice(["h2", "h3"]), self._words(1, 8))] if with_heading else []
         for _ in range(self.rng.choice([1, 1, 2, 3, 4, 6, 8, 20])):
-            pieces.append(self._block(self.paragraph_tag, self._prose(self.verbosity)))
+            text = self._imprint() if self._chance(0.02) else self._prose(self.verbosity)
+            pieces.append(self._block(self.paragraph_tag, text))
             if self._chance(0.25 * self.richness):
                 pieces.append(self._inset())
             if self._chance(0.15 * self.richness):
@@ -121,7 +127,7 @@ class _Page:
         return self._part("header", f"<{tag}>{name}</{tag}>" + self._some(lambda: self._remark(8), self._menu))
 
     def _menu(self) -> str:
-        return self._part("menu", self._links(2))
+        return self._links(2) if self._chance(0.4 if self.unmarked else 0.1) else self._part("menu", self._links(2))
 
     def _share(self) -> str:
         return self._part("share", self._some(lambda: self._words(1, 2) + " ") + self._links(self.rng.choice([2, 9])))
@@ -157,7 +163,13 @@ class _Page:
         return self._part("comments", thread, "ol" if listed else "div")
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(lambda: self._links(3), lambda: self._remark(35)) + self._remark(10))
+        if self._chance(0.3 if self.unmarked else 0.05):
+            return f"<p>{self._imprint()}</p>"
+        last = f"<p>{self._imprint()}</p>" if self._chance(0.5) else self._remark(10)
+        return self._part("footer", self._some(lambda: self._links(3), lambda: self._remark(35)) + last)
+
+    def _imprint(self) -> str:
+        return f"© {self._prose(8)}"
 
     def _part(self, kind: str, content: str, plain_tag: str = "div") -> str:
         element, classes = _PARTS[kind]
