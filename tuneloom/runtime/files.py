@@ -34,12 +34,6 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and host. A catalog would take a relative one to lie in its warehouse."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
