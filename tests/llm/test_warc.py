@@ -1,15 +1,23 @@
 import base64
 import gzip
 import hashlib
+import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, tuples, write_file
+from tests.helpers import frame, settings, tuples, write_file
 from tests.llm.corpora import PAGES, documents, in_order
 from tuneloom.llm import queries, warc
 
+RECORDS = "head binary, payload binary"
+
+
+def resource(payload: bytes) -> tuple[bytes, bytes]:
+    return b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % len(payload), payload
+
 
 def brute_force(pages: list[tuple]) -> list[tuple]:
     first, results = {}, []
@@ -52,7 +60,7 @@ def test_foreign_files_keep_their_headers_and_binary_payloads(spark, tmp_path):
     (tmp_path / "in/b.warc.gz").write_bytes(gzip.compress(head + payload + b"\r\n\r\n") * 2)
     warc.store_records(warc.read_warc(spark, f"{tmp_path}/in"), f"{tmp_path}/archive")
     warc.write_warc(warc.restore_records(spark, f"{tmp_path}/archive"), f"{tmp_path}/out")
-    written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.gz"))
+    written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.warc.gz"))
     assert written == (head + payload + b"\r\n\r\n") * 3
 
     # This file is cut off on purpose.
@@ -61,6 +69,31 @@ def test_foreign_files_keep_their_headers_and_binary_payloads(spark, tmp_path):
         warc.read_warc(spark, f"{tmp_path}/in").collect()
 
 
+def test_each_record_can_be_unpacked_alone(spark, tmp_path):
+    records = [resource(payload) for payload in (b"", b"\0", bytes(range(256)), bytes(1 << 24), b"last")]
+    warc.write_warc(frame(spark, records, RECORDS).repartition(1), f"{tmp_path}/out", max_file_records=3, seekable=True)
+    names, members = [file.name for file in tmp_path.glob("out/part-*")], []
+    assert len(names) == 2 and all(name.endswith(".warc.gz") for name in names)
+    for rest in ((tmp_path / "out" / name).read_bytes() for name in names):
+        while rest:
+            one_member = zlib.decompressobj(wbits=31)
+            members.append(one_member.decompress(rest))
+            assert one_member.eof
+            rest = one_member.unused_data
+    assert sorted(filter(None, members)) == sorted(head + payload + b"\r\n\r\n" for head, payload in records)
+
+
+def test_compressed_files_are_streamed_whatever_line_ends_their_payloads_hold(spark, tmp_path):
+    rng = random.Random(1)
+    records = [resource(bytes(rng.choices(b"\r\n\r\n\xff", k=50 * i)) + b"\r\n" * (i % 3)) for i in range(90)]
+    for i in range(3):
+        members = [gzip.compress(head + payload + b"\r\n\r\n") for head, payload in records[i::3]]
+        (tmp_path / f"{i}.warc.gz").write_bytes(b"".join(members))
+    no_whole_files = {"spark.sql.sources.binaryFile.maxLength": 1, "spark.sql.execution.arrow.maxBytesPerBatch": 2000}
+    with settings(spark, no_whole_files):
+        assert tuples(warc.read_warc(spark, str(tmp_path))) == sorted(records)
+
+
 @pytest.mark.parametrize("damage", [lambda rows: rows.withColumn("payload", F.lit(b"x")), lambda rows: rows.limit(0)])
 def test_a_changed_or_lost_payload_is_noticed(spark, tmp_path, damage):
     warc.store_records(frame(spark, [(b"head", b"payload")], "head binary, payload binary"), f"{tmp_path}/good")

@@ -44,8 +44,8 @@ def import_warc(spark: SparkSession, args: Namespace) -> str:
 
 @command("input", "output")
 def export_warc(spark: SparkSession, args: Namespace) -> str:
-    """Rebuild the records of an archive as a new folder of WARC files."""
-    warc.write_warc(warc.restore_records(spark, args.input), args.output)
+    """Rebuild the records of an archive as a new folder of WARC files, compressed record by record."""
+    warc.write_warc(warc.restore_records(spark, args.input), args.output, seekable=True)
     return args.output
 
 

@@ -18,30 +18,31 @@ from tuneloom.runtime.scratch import ship_package
 _LINE_END = b"\r\n"
 _BLANK_LINE = 2 * _LINE_END
 _GZIP_MAGIC = b"\x1f\x8b"
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _BATCH_BYTES = 4 << 20
 
 
-def write_warc(records: DataFrame, folder: str, max_file_records: int = 20_000) -> None:
+def write_warc(records: DataFrame, folder: str, max_file_records: int = 20_000, seekable: bool = False) -> None:
     """Write a new folder of ``.warc.gz`` files. A null head or payload is written as empty.
 
-    Each record is a gzip member of its own, so that a reader who knows its offset can unpack it alone.
+    Each file is one gzip stream. If `seekable`, each record is a gzip member of its own instead, so that a replay
+    tool can unpack it alone from its offset. That takes more time and space.
     """
     spark = records.sparkSession
-    ship_package(spark)
-
-    @F.arrow_udf("binary")
-    def compress(contents: pa.Array) -> pa.Array:
-        return pa.array([_gzip_less_final_zero(content + _BLANK_LINE) for content in contents.to_pylist()], pa.binary())
-
-    # The text writer passes any bytes through, but must end each row with something: here, that final zero.
-    members = compress(F.concat(*[F.coalesce(name, F.lit(b"")) for name in ("head", "payload")]))
-    writer = records.select(members.cast("string")).write.option("maxRecordsPerFile", max_file_records)
-    writer.text(folder, compression="none", lineSep="\0")
+    content = F.concat(*[F.coalesce(name, F.lit(b"")) for name in ("head", "payload")])
+    # The text writer passes any bytes through, but must end each row with something.
+    if seekable:
+        ship_package(spark)
+        content = F.arrow_udf(_members_less_final_zero, "binary")(content)
+        options = {"lineSep": "\0", "compression": "none"}
+    else:
+        options = {"lineSep": _BLANK_LINE.decode(), "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    records.select(content.cast("string")).write.options(maxRecordsPerFile=max_file_records, **options).text(folder)
     for name in files.list_names(spark, folder):
-        if name.endswith(".txt"):
-            files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+        if name.startswith("part-"):
+            files.move(spark, f"{folder}/{name}", f"{folder}/{name.partition('.txt')[0]}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -59,10 +60,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return whole.union(streamed).mapInArrow(_parse_files, "head binary, payload binary")
 
 
-def _gzip_less_final_zero(content: bytes) -> bytes:
+def _members_less_final_zero(contents: pa.Array) -> pa.Array:
     """A member ends in the top byte of its length. From 16 MiB on that is no zero, so an empty member follows."""
-    member = gzip.compress(content, compresslevel=1, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    members = (gzip.compress(content + _BLANK_LINE, compresslevel=1, mtime=0) for content in contents.to_pylist())
+    return pa.array([(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members], pa.binary())
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
