@@ -93,30 +93,23 @@ def early_stopping(points: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """
     require_positive(patience=patience)
     points = checkpoint(points.select("run_id", "step", "eval_loss"))
-    ordering = Ordering.of(points, ["run_id"], ["step"])
-    points = ordering.measure(points, position=rows_before())
-    points = ordering.measure(points, earlier=min_before(_candidate("position")))
-    points = points.withColumn("best", F.least("earlier", _candidate("position")))
-
-    stale = F.col("position") - F.coalesce("best.position", F.lit(-1))
-    runs = points.groupBy("run_id").agg(
-        F.count("*").alias("n_evals"),
-        F.min("best").alias("best"),
-        F.max("step").alias("last_eval_step"),
-        F.min(F.when(stale == patience, F.struct("step", "position", "best"))).alias("stop"),
+    improved = F.col("best_step").isNotNull().cast("int")
+    n_stale = F.least(F.col("n_evals") - improved, F.lit(patience))
+    outcome = F.struct(
+        F.get("first_steps", improved + patience - 1).alias("stop_step"),
+        (F.col("position") + improved + n_stale).alias("n_evals_used"),
+        "best_step",
+        "best_eval_loss",
+        n_stale.alias("n_stale"),
     )
-    restored = F.when(F.isnull("stop"), F.col("best")).otherwise(F.col("stop.best"))
-    n_used = F.coalesce(F.col("stop.position") + 1, "n_evals")
-    return runs.select(
-        "run_id",
-        "n_evals",
-        F.col("stop.step").alias("stop_step"),
-        n_used.alias("n_evals_used"),
-        restored["step"].alias("best_step"),
-        restored["eval_loss"].alias("best_eval_loss"),
-        (n_used - F.zeroifnull(restored["position"] + 1)).alias("n_stale"),
-        "last_eval_step",
+    first_stop = F.min_by(outcome, F.when(n_stale == patience, F.col("position")))
+    streaks = _streaks(points, patience + 1)
+    runs = streaks.groupBy("run_id").agg(
+        F.sum("n_evals").alias("n_evals"),
+        F.coalesce(first_stop, F.max_by(outcome, "position")).alias("outcome"),
+        F.max("last_step").alias("last_eval_step"),
     )
+    return runs.select("run_id", "n_evals", "outcome.*", "last_eval_step")
 
 
 def equivalent_points(stops: DataFrame) -> DataFrame:
@@ -210,6 +203,25 @@ def _last_per_step(records: DataFrame, value: str) -> DataFrame:
     return last.agg(F.max_by(value, "log_id").alias(value), F.max("log_id").alias("log_id"))
 
 
-def _candidate(*carry: str) -> Column:
+def _streaks(points: DataFrame, n_first: int) -> DataFrame:
+    """One row for each improvement and the stale evaluations after it, and one for those before any improvement.
+
+    `position` is where a streak starts in its run. `first_steps` begins with its first `n_first` steps, and holds
+    no more than that from any one slice.
+    """
+    ordering = Ordering.of(points, ["run_id"], ["step"])
+    points = ordering.measure(points, position=rows_before(), earlier=min_before(_candidate()))
+    best, far_back = F.least("earlier", _candidate()), F.lag("step", n_first).over(ordering.window)
+    points = points.withColumns({"best": best, "is_early": far_back.isNull() | (far_back < best["step"])})
+    return points.groupBy("run_id", F.col("best.step").alias("best_step")).agg(
+        F.min("best.eval_loss").alias("best_eval_loss"),
+        F.count("*").alias("n_evals"),
+        F.min("position").alias("position"),
+        F.sort_array(F.collect_list(F.when(F.col("is_early"), F.col("step")))).alias("first_steps"),
+        F.max("step").alias("last_step"),
+    )
+
+
+def _candidate() -> Column:
     """A finite evaluation as a struct that sorts best first; null for any other."""
-    return F.when(is_finite("eval_loss"), F.struct("eval_loss", "step", *carry))
+    return F.when(is_finite("eval_loss"), F.struct("eval_loss", "step"))
