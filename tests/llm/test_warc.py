@@ -91,7 +91,7 @@ def test_compressed_files_are_streamed_whatever_line_ends_their_payloads_hold(sp
         (tmp_path / f"{i}.warc.gz").write_bytes(b"".join(members))
     no_whole_files = {"spark.sql.sources.binaryFile.maxLength": 1, "spark.sql.execution.arrow.maxBytesPerBatch": 2000}
     with settings(spark, no_whole_files):
-        assert tuples(warc.read_warc(spark, str(tmp_path))) == sorted(records)
+        assert tuples(warc.read_warc(spark, str(tmp_path), streamed=True)) == sorted(records)
 
 
 @pytest.mark.parametrize("damage", [lambda rows: rows.withColumn("payload", F.lit(b"x")), lambda rows: rows.limit(0)])

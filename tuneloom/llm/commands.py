@@ -38,7 +38,7 @@ def archive_pages(spark: SparkSession, args: Namespace) -> str:
 @command("input", "output")
 def import_warc(spark: SparkSession, args: Namespace) -> str:
     """Store the records of WARC files in a new content-addressed archive."""
-    warc.store_records(warc.read_warc(spark, args.input), args.output)
+    warc.store_records(warc.read_warc(spark, args.input, streamed=True), args.output)
     return args.output
 
 

@@ -45,19 +45,21 @@ def write_warc(records: DataFrame, folder: str, max_file_records: int = 20_000,
             files.move(spark, f"{folder}/{name}", f"{folder}/{name.partition('.txt')[0]}.warc.gz")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
     """The records of all files at `path`, plain or gzip-compressed as a whole or by record.
 
-    A file named ``*.gz`` streams through its task, and may have any size. Any other file is held whole, up to
-    2 GB. Blank lines between records are skipped, and a malformed file fails the job.
+    A task holds one stored file, of up to 2 GB. If `streamed`, files named ``*.gz`` pass through it in pieces
+    instead, and may have any size. Blank lines between records are skipped, and a malformed file fails the job.
     """
     ship_package(spark)
-    is_gzip = F.col("_metadata.file_name").endswith(".gz")
-    # Spark unpacks these files itself and never divides one among tasks, so their pieces arrive in order.
-    pieces = spark.read.text(path, lineSep=_BLANK_LINE.decode()).where(is_gzip)
-    streamed = pieces.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)))
-    whole = spark.read.format("binaryFile").load(path).where(~is_gzip).select("path", "content")
-    return whole.union(streamed).mapInArrow(_parse_files, "head binary, payload binary")
+    contents = spark.read.format("binaryFile").load(path)
+    if streamed:
+        is_gzip = F.col("_metadata.file_name").endswith(".gz")
+        # Spark unpacks these files itself and never divides one among tasks, so their pieces arrive in order.
+        pieces = spark.read.text(path, lineSep=_BLANK_LINE.decode()).where(is_gzip)
+        pieces = pieces.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)))
+        contents = contents.where(~is_gzip).select("path", "content").union(pieces)
+    return contents.select("path", "content").mapInArrow(_parse_files, "head binary, payload binary")
 
 
 def _members_less_final_zero(contents: pa.Array) -> pa.Array:
