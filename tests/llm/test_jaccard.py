@@ -10,6 +10,7 @@ from tests.llm.corpora import documents, edited, in_order, prose
 from tuneloom.llm import queries
 from tuneloom.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tuneloom.llm.jaccard.components import connected_components
+from tuneloom.llm.jaccard.links import block_meetings
 from tuneloom.llm.jaccard.tiles import candidate_matrix
 from tuneloom.runtime.scratch import stage
 
@@ -81,6 +82,16 @@ def test_no_link_between_different_sets_is_lost(spark, similarity):
     assert sorted(Counter(class_of.values()).values()) == sorted(Counter(sets).values())
 
 
+def test_a_frequent_token_is_joined_in_small_parts_and_loses_no_meeting(spark, as_if_huge):
+    postings = [(9, 700, row, 50, 60, row >= 3, row // 10) for row in range(700)]
+    schema = "token long, n_holders long, row long, size long, max_partner long, in_core boolean, block long"
+    meetings = tuples(block_meetings(frame(spark, postings, schema), stage), "row", "to_core", "target", "salt")
+    to_outsiders = [(row, False, 0) for row in range(700)]
+    to_core = [(row, True, block) for row in range(3) for block in range(70)]
+    assert [meeting[:3] for meeting in meetings] == sorted(to_outsiders + to_core)
+    assert max(Counter((side, salt) for _, side, _, salt in meetings).values()) < 25
+
+
 def test_each_further_order_removes_candidates():
     rng = np.random.default_rng(6)
     universe = rng.integers(1 << 50, size=300)

@@ -8,12 +8,13 @@ token's holders lie in several blocks and are not known to be connected, their b
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.llm.jaccard.tiles import LINKS, SCORED_LINKS, Similarity, all_links, spanning_links
 from tuneloom.llm.workspace import Store
 from tuneloom.operators.joins import join_group_facts
+from tuneloom.runtime.session import slice_rows
 
 # A block's matrices grow with the square of its sets, so each set counts as at least this part of a block.
 _MAX_BLOCK_SETS = 500
@@ -93,21 +94,37 @@ def _seats_across_blocks(postings: DataFrame, members: DataFrame, store: Store)
     )
     postings = join_group_facts(postings, store(tokens.where("is_open")), "token", "n_holders", "row")
     in_core = (F.col("label") == F.col("core")).alias("in_core")
-    postings = store(postings.select("token", "row", "size", "max_partner", "label", in_core))
+    postings = store(postings.select("token", "n_holders", "row", "size", "max_partner", "label", in_core))
 
     # Sets that did not connect to their home get blocks of their own, so that few tiles involve them.
     involved = members.join(postings.select("row"), "row", "semi")
     new_home = F.xxhash64("home", F.col("label") == F.col("home"))
     blocks, _ = _cut_into_blocks(store(involved.select("row", "load", new_home.alias("home"))), store)
-    postings = postings.join(blocks.select("row", "block"), "row")
+    meetings = block_meetings(postings.join(blocks.select("row", "block"), "row"), store)
+    feasible = (F.col("max_partner") >= F.col("smallest")) & (F.col("size") <= F.col("largest_partner"))
+    tile = F.xxhash64(F.least("block", "target"), F.greatest("block", "target"))
+    return meetings.where(feasible).select("row", tile.alias("tile"), "label").distinct()
+
+
+def block_meetings(postings: DataFrame, store: Store) -> DataFrame:
+    """Each posting with every `target` block in which its token has holders that it may not be connected with.
+
+    A frequent token is joined under several values of `salt`. The side that includes the token's core, which
+    may be a huge group of near copies, is dealt over the salts, and the side outside the core is copied to each.
+    """
+    n_salts = F.ceil(F.col("n_holders") / slice_rows(postings.sparkSession))
+
+    def salts(copied: Column, dealt_by: str) -> Column:
+        own = F.array(F.pmod(F.xxhash64(dealt_by), n_salts))
+        return F.explode(F.when(copied, F.sequence(F.lit(0).cast("long"), n_salts - 1)).otherwise(own))
+
     targets = store(
-        postings.groupBy("token", F.col("in_core").alias("to_core"), F.col("block").alias("target")).agg(
+        postings.groupBy("token", "n_holders", F.col("in_core").alias("to_core"), F.col("block").alias("target")).agg(
             F.min("size").alias("smallest"), F.max("max_partner").alias("largest_partner")
         )
     )
     # A token's core is connected already, so its sets look only for holders outside it.
     sides = F.when(F.col("in_core"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    meetings = postings.withColumn("to_core", F.explode(sides)).join(targets, ["token", "to_core"])
-    feasible = (F.col("max_partner") >= F.col("smallest")) & (F.col("size") <= F.col("largest_partner"))
-    tile = F.xxhash64(F.least("block", "target"), F.greatest("block", "target"))
-    return meetings.where(feasible).select("row", tile.alias("tile"), "label").distinct()
+    seekers = postings.withColumn("to_core", F.explode(sides)).withColumn("salt", salts(F.col("to_core"), "row"))
+    targets = targets.withColumn("salt", salts(~F.col("to_core"), "target")).drop("n_holders")
+    return seekers.join(targets, ["token", "to_core", "salt"])
