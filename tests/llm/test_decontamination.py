@@ -1,13 +1,15 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.helpers import frame, plan_of, tuples
+from tests.helpers import frame, plan_of, settings, tuples
 from tests.llm.corpora import DOCS, documents, in_order, prose
 from tuneloom.llm import queries
 from tuneloom.llm.arrays import Words
@@ -83,6 +85,17 @@ def test_odd_rows_match_brute_force_in_one_block_and_in_several(spark, block_byt
     assert [row[0] for row in tuples(kept, "doc_id")] == [1, 2, 4, 5, 7, 8, 20, 21]
 
 
+def test_copies_of_one_text_stay_spread_when_the_benchmark_has_several_blocks(spark, as_if_huge):
+    rng = random.Random(3)
+    items = [(item_id, prose(rng, 20)) for item_id in range(4)]
+    rows = [(doc_id, " ".join(text for _, text in items)) for doc_id in range(400)]
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = benchmark_overlap(documents(spark, rows), frame(spark, items, ITEMS), Contamination(block_bytes=300))
+        placed = tuples(found.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in placed] == brute_force(rows, items)
+    assert max(Counter(row[-1] for row in placed).values()) < 100
+
+
 def test_empty_tables_and_the_plan(spark):
     no_items = frame(spark, [], ITEMS)
     assert benchmark_overlap(documents(spark, []), no_items).count() == 0

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.llm.arrays import text_chunks
-from tuneloom.llm.corpus import boxed, field, unboxed
+from tuneloom.llm.corpus import Corpus, boxed, field, unboxed
 from tuneloom.llm.decontamination.wu_manber import MATCHES, Searcher
 from tuneloom.llm.expressions import or_empty
 from tuneloom.runtime.scratch import ship_package, stage
@@ -49,18 +49,22 @@ def benchmark_overlap(
 
     `benchmark` has the columns `item_id` and `text`.
     """
-    found = _matches(docs, benchmark, rule, text_column)
+    found = _matches(docs, benchmark, rule, id_column, text_column)
     return found.select(field(id_column).alias("doc_id"), "n_words", "hit_words", "item_ids", "contaminated")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination(), text_column: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: Contamination = Contamination(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """The rows that are not contaminated, with all their columns."""
-    return unboxed(_matches(docs, benchmark, rule, text_column).where(~F.col("contaminated")))
+    return unboxed(_matches(docs, benchmark, rule, id_column, text_column).where(~F.col("contaminated")))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination, text_column: str) -> DataFrame:
+def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination, id_column: str, text_column: str) -> DataFrame:
     ship_package(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
     n_blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // rule.block_bytes + 1
@@ -68,10 +72,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination, text_co
         items = stage(items.distinct())
     first, *later = [items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == i) for i in range(n_blocks)]
 
-    rows, text = boxed(docs), field(text_column)
-    found = rows.withColumn("found", _search(text, first, rule)).select("doc", "found.*")
+    rows, text = Corpus.of(docs, id_column).rows if later else boxed(docs), field(text_column)
+    found = rows.withColumn("found", _search(text, first, rule)).select(*rows.columns, "found.*")
     if later:
-        found = found.join(_hits_by_digest(rows, text, later, rule), _digest(text) == F.col("digest"), "left")
+        found = found.join(_hits_by_row(rows, text, later, rule), "row", "left")
         more = {name: F.coalesce(F.col("more")[name], F.array()) for name in ("hit_words", "item_ids")}
         found = found.withColumns({name: F.sort_array(F.array_union(name, more[name])) for name in more})
     n_hit = F.size("hit_words").cast("long")
@@ -83,15 +87,15 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination, text_co
     )
 
 
-def _hits_by_digest(rows: DataFrame, text: Column, blocks: list[DataFrame], rule: Contamination) -> DataFrame:
-    """Search one block after the other, and store only the hits."""
+def _hits_by_row(rows: DataFrame, text: Column, blocks: list[DataFrame], rule: Contamination) -> DataFrame:
+    """Search one block after the other, and store only the hits. Copies keep their own rows, so no key is hot."""
 
     def hits(block: DataFrame) -> DataFrame:
-        found = rows.select(_digest(text).alias("digest"), _search(text, block, rule).alias("found"))
+        found = rows.select("row", _search(text, block, rule).alias("found"))
         return stage(found.where(F.size("found.hit_words") > 0))
 
-    merged = [F.flatten(F.collect_set(F.col("found")[name])).alias(name) for name in ("hit_words", "item_ids")]
-    return reduce(DataFrame.union, map(hits, blocks)).groupBy("digest").agg(F.struct(*merged).alias("more"))
+    merged = [F.flatten(F.collect_list(F.col("found")[name])).alias(name) for name in ("hit_words", "item_ids")]
+    return reduce(DataFrame.union, map(hits, blocks)).groupBy("row").agg(F.struct(*merged).alias("more"))
 
 
 def _search(text: Column, block: DataFrame, rule: Contamination) -> Column:
@@ -105,7 +109,3 @@ def _search(text: Column, block: DataFrame, rule: Contamination) -> Column:
 
     # The mark keeps Spark from copying the search into a filter on its result.
     return search.asNondeterministic()(text)
-
-
-def _digest(text: Column) -> Column:
-    return F.sha2(or_empty(text), 256)
