@@ -45,6 +45,12 @@ def test_heavy_repeated_and_null_ids_are_spread_and_light_ones_stay_together(spa
     assert len({shard for doc_id, _, shard in placed if doc_id == 2}) == 1
 
 
+def test_all_rows_of_an_id_are_found_whether_or_not_it_was_spread(spark, tmp_path):
+    rows, path = [(1, "x" * 30)] * 12 + [(None, "y" * 30)] * 9 + [(2, "z" * 10)] * 3, str(tmp_path / "shards")
+    write_shards(documents(spark, rows), path, 100)
+    assert [find_document(spark, path, doc_id).count() for doc_id in (1, None, 2, 3)] == [12, 9, 3, 0]
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards")).count() == 0
     assert read_directory(spark, str(tmp_path / "shards")).count() == 0

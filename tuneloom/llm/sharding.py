@@ -10,13 +10,16 @@ spread by serial numbers, which may differ between runs.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.functions.columns import column
 from tuneloom.llm.corpus import boxed, field, unboxed
 from tuneloom.llm.workspace import Store, workspace
 from tuneloom.operators.joins import broadcast_if_small
+from tuneloom.runtime import files
 from tuneloom.runtime.scratch import stage
 from tuneloom.validation import require_positive
 
@@ -27,19 +30,29 @@ _HASH_BITS = 62
 _SPARE_BITS = 3
 
 
+class _Sharded(NamedTuple):
+    """`spread_ids` lists the `hash` of each id whose rows overflow a shard, if there is any."""
+
+    rows: DataFrame
+    directory: DataFrame
+    spread_ids: DataFrame | None
+
+
 def assign_shards(
     docs: DataFrame, max_bytes: int = SHARD_BYTES, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """All rows with their `shard`, which replaces any such column. Each shard's rows lie together."""
-    return _sharded(docs, max_bytes, id_column, text_column)[0]
+    return _sharded(docs, max_bytes, id_column, text_column).rows
 
 
 def write_shards(
     docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Write a new folder with one Parquet file per shard and the directory, and return a scan of the shards."""
-    rows, directory = _sharded(docs, max_bytes, id_column, text_column)
+    rows, directory, spread_ids = _sharded(docs, max_bytes, id_column, text_column)
     rows.write.partitionBy("shard").parquet(path)
+    if spread_ids is not None:
+        spread_ids.write.parquet(f"{path}/_directory/spread_ids")
     directory.write.parquet(f"{path}/_directory/buckets")
     return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -50,21 +63,25 @@ def read_directory(spark: SparkSession, path: str) -> DataFrame:
 
 
 def find_document(spark: SparkSession, path: str, doc_id: object, id_column: str = "doc_id") -> DataFrame:
-    """The rows with this id, read from just the shard that the directory names. Spread ids are not found."""
-    shard_at_depth = _bucket(_hash(F.lit(doc_id)), F.col("depth"))
-    shards = [row.shard for row in read_directory(spark, path).where(F.col("shard") == shard_at_depth).collect()]
-    return spark.read.parquet(path).where(F.col("shard").isin(shards) & F.col(id_column).eqNullSafe(doc_id))
+    """The rows with this id, read from just the shard that the directory names, or from all if it was spread."""
+    hashed, spread_ids = _hash(F.lit(doc_id)), f"{path}/_directory/spread_ids"
+    rows = spark.read.parquet(path).where(column(id_column).eqNullSafe(doc_id))
+    if files.exists(spark, spread_ids) and not spark.read.parquet(spread_ids).where(F.col("hash") == hashed).isEmpty():
+        return rows
+    own = read_directory(spark, path).where(F.col("shard") == _bucket(hashed, F.col("depth")))
+    return rows.where(F.col("shard").isin([row.shard for row in own.collect()]))
 
 
-def _sharded(docs: DataFrame, max_bytes: int, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+def _sharded(docs: DataFrame, max_bytes: int, id_column: str, text_column: str) -> _Sharded:
     require_positive(max_bytes=max_bytes)
     n_bytes = F.sum(F.zeroifnull(F.octet_length(field(text_column)))).alias("n_bytes")
-    rows = boxed(docs).withColumn("hash", _hash(field(id_column)))
+    rows, spread_ids = boxed(docs).withColumn("hash", _hash(field(id_column))), None
     with workspace(docs.sparkSession) as store:
         keys = store(rows.groupBy("hash").agg(n_bytes, F.count("*").alias("n_rows")))
         overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_rows") > 1)
         if not keys.where(overflows).isEmpty():
-            heavy = broadcast_if_small(stage(keys.where(overflows).select("hash")))
+            spread_ids = stage(keys.where(overflows).select("hash"))
+            heavy = broadcast_if_small(spread_ids)
             serial = F.concat(F.lit("copy "), F.monotonically_increasing_id())
             spread = stage(rows.join(heavy, "hash", "semi").withColumn("hash", _hash(serial)))
             rows = rows.join(heavy, "hash", "anti").unionByName(spread)
@@ -78,7 +95,7 @@ def _sharded(docs: DataFrame, max_bytes: int, id_column: str, text_column: str)
     rows = rows.withColumn("slot", _bucket("hash", F.lit(common_depth))).repartition("slot")
     own = F.filter("buckets", lambda bucket: bucket["shard"] == _bucket("hash", bucket["depth"]))[0]
     placed = unboxed(rows.join(slots.hint("shuffle_hash"), "slot"), shard=own["shard"])
-    return placed.sortWithinPartitions("shard"), directory
+    return _Sharded(placed.sortWithinPartitions("shard"), directory, spread_ids)
 
 
 def _split_until_all_fit(keys: DataFrame, max_bytes: int, store: Store) -> DataFrame:
