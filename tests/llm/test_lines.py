@@ -74,3 +74,8 @@ def test_the_query_matches_brute_force(spark, sample_dir):
     rows = tuples(queries.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = [(*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in brute_force(rows)]
     assert tuples(queries.frequent_lines(spark, sample_dir)) == expected
+
+
+def test_a_new_store_has_no_frequent_lines(spark, tmp_path):
+    frequent = LineRuns(spark, str(tmp_path / "runs")).frequent()
+    assert (frequent.dtypes, frequent.count()) == ([("hash", "binary"), ("keeper", "bigint")], 0)

@@ -25,6 +25,7 @@ from tuneloom.validation import require_positive
 
 # `keeper` is the largest id that holds the line in the earliest `batch` that has it.
 _RUN_SCHEMA = "hash binary, n_docs bigint, keeper bigint, batch bigint"
+_RUN_ROWS = f"array<struct<{_RUN_SCHEMA}>>"
 
 
 class LineRuns:
@@ -71,8 +72,9 @@ class LineRuns:
         self.output.commit(last, runs, levels=levels, n_batches=n_batches, deliveries=[*deliveries, delivery], **fixed)
 
     def frequent(self) -> DataFrame:
-        """The `hash` and `keeper` of each frequent line."""
-        merged = self._merged(self.output.latest().folders)
+        """The `hash` and `keeper` of each frequent line; none before the first batch."""
+        runs = self.output.latest().folders
+        merged = self._merged(runs) if runs else self.spark.range(0).select(F.inline(F.array().cast(_RUN_ROWS)))
         return merged.where(F.col("n_docs") >= self.min_docs).select("hash", "keeper")
 
     def _merged(self, runs: list[str]) -> DataFrame:
