@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +92,8 @@ def label_conversations(
 
     The result is that of tokenizing each conversation whole and then truncating. A long one is first
     tokenized in parts, by many tasks. Their real token counts tell which parts reach into the sequence limit,
-    and only those meet in one task, to be tokenized as one text.
+    and only those meet in one task, to be tokenized as one text. Where so many tokens merge across the parts
+    that this text falls short, the conversation is done again with more parts.
     """
     parts = stage(cut_into_parts(turns, part_turns))
     # Only a full part can have another one after it.
@@ -99,18 +101,34 @@ def label_conversations(
     counted = tokenize(parts.withColumn("text", text), tokenizer, lists=())
     counted = checkpoint(counted.select("conv_id", "part_no", "n_tokens"))
     placed = Ordering.of(counted, ["conv_id"], ["part_no"]).measure(counted, earlier=sum_before("n_tokens"))
-    # Tokens may merge where parts are joined, so parts are taken up to twice the limit.
-    in_reach = placed.where(F.col("earlier") < 2 * max_tokens).select("conv_id", "part_no")
+    pending = placed.join(parts.where(~F.col("is_whole")).select("conv_id").distinct(), "conv_id", "anti")
+    # The last tokens of an opening might merge with what follows, so it must end well beyond the limit.
+    falls_short = F.col("may_go_on") & (2 * F.col("n_tokens") <= 3 * max_tokens)
+    finished, reach = [], 2 * max_tokens
+    while True:
+        labelled = stage(_label_openings(parts, pending, reach, tokenizer, template, max_tokens))
+        finished.append(labelled.where(~falls_short).select("conv_id", "input_ids", "labels", "n_labels"))
+        if labelled.where(falls_short).isEmpty():
+            return reduce(DataFrame.union, finished)
+        pending, reach = pending.join(labelled.where(falls_short), "conv_id", "semi"), 4 * reach
+
+
+def _label_openings(
+    parts: DataFrame, placed: DataFrame, reach: int, tokenizer: Tokenizer, template: ChatTemplate, max_tokens: int
+) -> DataFrame:
+    """Join, tokenize and label those parts of each conversation that have fewer than `reach` `earlier` tokens."""
+    ends_beyond = (F.col("earlier") + F.zeroifnull("n_tokens") >= reach).alias("ends_beyond")
+    in_reach = placed.where(F.col("earlier") < reach).select("conv_id", "part_no", ends_beyond)
     messages = F.flatten(F.sort_array(F.collect_list(F.struct("part_no", "messages")))["messages"])
     rendered = (
-        parts.join(in_reach, ["conv_id", "part_no"], "semi")
+        parts.join(in_reach, ["conv_id", "part_no"])
         .groupBy("conv_id")
-        .agg(messages.alias("messages"))
-        .join(parts.where(~F.col("is_whole")).select("conv_id").distinct(), "conv_id", "anti")
+        .agg(messages.alias("messages"), F.bool_or("ends_beyond").alias("may_go_on"))
         .withColumn("text", template.render("messages"))
     )
     tokens = tokenize(rendered, tokenizer, max_tokens=max_tokens, marks=template.response_edges("messages"))
-    labelled = tokens.select("conv_id", "input_ids", labels_between("input_ids", "tokens_before").alias("labels"))
+    labels = labels_between("input_ids", "tokens_before").alias("labels")
+    labelled = tokens.select("conv_id", "may_go_on", "n_tokens", "input_ids", labels)
     return labelled.withColumn("n_labels", F.array_size(F.array_remove("labels", IGNORED_LABEL)))
 
 
