@@ -25,18 +25,31 @@ def broadcast_if_small(side: DataFrame, at_most: DataFrame | None = None) -> Dat
     return F.broadcast(side) if n_rows <= broadcast_rows(side.sparkSession) else side
 
 
-def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def key_filter(wanted: DataFrame, inverted: bool = False) -> Callable[[DataFrame], DataFrame]:
     """A step that drops, without a shuffle, rows which match no row of `wanted` on its columns.
 
     It is a cheap first filter before an exact join: it keeps every matching row and may keep others. What is
-    broadcast is a bit set of bounded size, which only gets less selective as `wanted` grows.
+    broadcast is a bit set of bounded size, which only gets less selective as `wanted` grows. If `inverted`, the
+    step keeps exactly the rows that it would otherwise drop.
     """
     digest = F.xxhash64(*wanted.columns)
     word = F.pmod(F.shiftright(digest, 6), broadcast_rows(wanted.sparkSession))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, 64).cast("int"))
     words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return lambda rows: rows.join(words, is_set, "semi")
+    return lambda rows: rows.join(words, is_set, "anti" if inverted else "semi")
+
+
+def join_sparse_facts(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An "inner" or "left" join in which only those wide `rows` are shuffled that may have `facts`.
+
+    `facts` is read several times, and for a left join `rows` is read twice.
+    """
+    wanted = facts.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
+    joined = key_filter(wanted)(rows).join(facts, key, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(key_filter(wanted, inverted=True)(rows), allowMissingColumns=True)
 
 
 def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, spread_by: ColumnOrName) -> DataFrame:
