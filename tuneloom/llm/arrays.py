@@ -3,6 +3,7 @@
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,12 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
+    """Sort each of consecutive pieces in place."""
+    for start, stop in pairwise(offsets.tolist()):
+        values[start:stop].sort()
+
+
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut consecutive pieces into stretches of at most `limit` in total. A larger piece stands alone."""
     offsets, start = offsets_of(sizes), 0
@@ -66,6 +73,12 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each of consecutive pieces as one value, which Spark stores far faster than a list of numbers."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def word_alphabet(separators: bytes) -> bytes:
     """A byte translation table that lower-cases A-Z and turns the other `separators` into spaces."""
     upper, lower = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
