@@ -49,7 +49,21 @@ def test_an_exported_archive_can_be_imported_again(spark, run, tmp_path):
     assert tuples(spark.read.parquet(f"{second}/heads")) == tuples(spark.read.parquet(f"{first}/heads"))
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.frequent_lines, queries.near_duplicates])
+def test_filtered_documents_are_searched_and_rearranged(spark, run, tmp_path):
+    rng = random.Random(3)
+    rows = [(i, prose(rng, 30).replace(" ", " " if i % 2 else "$$ "), i % 2) for i in range(60)]
+    docs = write_file(tmp_path / "docs.parquet", rows, "doc_id long, text string, quality int")
+    good = run("apply-filter", docs, "--model", run("train-filter", docs, "--labels", docs))
+    items = write_file(tmp_path / "items.parquet", [(1, rows[7][1])], "item_id long, text string")
+    found = run("search", items, "--index", run("index", good), "--top=1")
+    assert tuples(spark.read.parquet(found), "item_id", "doc_id") == [(1, 7)]
+    rearranged = run("infill", good, "--percent=100", "--spm-percent=0", "--sentinels", "[p]", "[m]", "[s]")
+    assert [(i, text[:3]) for i, text in tuples(spark.read.parquet(rearranged), "doc_id", "text")] == [
+        (i, "[p]") for i in range(1, 60, 2)
+    ]
+
+
+@pytest.mark.parametrize("query", [query for name, query in vars(queries).items() if name.upper() in vars(queries_sql)])
 def test_query_matches_its_sql(spark, sample_dir, stored_plans, query):
     rows, statement = query(spark, sample_dir), getattr(queries_sql, query.__name__.upper())
     assert not re.search(UNSCALABLE, "".join([*stored_plans, plan_of(rows)]))

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.cli.options import Options, command
 from tuneloom.llm import warc
+from tuneloom.llm.classifier import THRESHOLD, Classifier, Training, drop_low_scores, train_classifier, with_labels
 from tuneloom.llm.decontamination import Contamination, drop_contaminated
 from tuneloom.llm.html import extract_main_text, train_extractor
+from tuneloom.llm.infilling import Infilling, fill_in_middle
 from tuneloom.llm.jaccard import Similarity, drop_near_duplicates
 from tuneloom.llm.lines import LineRuns, remove_frequent_lines
 from tuneloom.llm.mixing import Mixture, mix_sources
 from tuneloom.llm.quality import QualityRules, drop_low_quality
 from tuneloom.llm.repeats import MIN_REPEAT_BYTES, remove_repeats
+from tuneloom.llm.search import Bm25, SearchIndex
 from tuneloom.llm.secrets import RandomnessModel, labelled_samples, redact_secrets
 from tuneloom.llm.sharding import SHARD_BYTES, write_shards
 from tuneloom.sources.parquet import spread, write_parquet
@@ -21,6 +24,8 @@ from tuneloom.sources.versions import files_fingerprint, publish
 _LABELLED = {"--labelled": {"metavar": "PATH", "help": "your own training rows"}}
 _WEIGHTS = {"--weight": {"action": "append", "required": True, "metavar": "SOURCE=WEIGHT"}}
 _RUNS = {"--runs": {"metavar": "PATH", "help": "keep the line hashes here, to count lines across deliveries"}}
+_LABEL = {"--label": {"default": "quality", "metavar": "COLUMN", "help": "the column that is 1 for good documents"}}
+_SENTINELS = {"--sentinels": {"nargs": 3, "default": Infilling().sentinels, "metavar": ("PREFIX", "MIDDLE", "SUFFIX")}}
 
 
 def _settings(defaults: object, *names: str) -> Options:
@@ -63,6 +68,20 @@ def filter_quality(spark: SparkSession, args: Namespace) -> str:
     return publish(drop_low_quality(_input(spark, args), rules), args.output, write_parquet)
 
 
+@command("input", "labels", "output", options=_LABEL | _settings(Training(), "cost"))
+def train_filter(spark: SparkSession, args: Namespace) -> str:
+    """Train a classifier on labelled documents, and save it for apply-filter."""
+    labelled = with_labels(_input(spark, args), spark.read.parquet(args.labels), args.label)
+    return train_classifier(labelled, Training(cost=args.cost)).save(spark, args.output)
+
+
+@command("input", "model", "output", options={"--threshold": {"type": float, "default": THRESHOLD}})
+def apply_filter(spark: SparkSession, args: Namespace) -> str:
+    """Drop the documents to which a saved classifier gives a low score."""
+    kept = drop_low_scores(_input(spark, args), Classifier.load(spark, args.model), args.threshold)
+    return publish(kept, args.output, write_parquet)
+
+
 @command("input", "output", options=_LABELLED)
 def redact(spark: SparkSession, args: Namespace) -> str:
     """Replace passwords, keys and tokens by a mark."""
@@ -100,6 +119,19 @@ def decontaminate(spark: SparkSession, args: Namespace) -> str:
     return publish(kept, args.output, write_parquet)
 
 
+@command("input", "output", options=_settings(Bm25(), "k1_tenths", "b_percent"))
+def index(spark: SparkSession, args: Namespace) -> str:
+    """Build a search index of the documents."""
+    return SearchIndex.build(_input(spark, args), args.output, Bm25(args.k1_tenths, args.b_percent)).path
+
+
+@command("input", "index", "output", options={"--top": {"type": int, "default": 10}})
+def search(spark: SparkSession, args: Namespace) -> str:
+    """Find the best documents of an index for each row of item_id and text."""
+    found = SearchIndex.open(spark, args.index).search(_input(spark, args), args.top)
+    return publish(found, args.output, write_parquet)
+
+
 @command("input", "output", options=_WEIGHTS | _settings(Mixture(), "scale", "max_epochs", "seed"))
 def mix(spark: SparkSession, args: Namespace) -> str:
     """Repeat or thin out the named sources until their words stand in the given proportion."""
@@ -108,6 +140,13 @@ def mix(spark: SparkSession, args: Namespace) -> str:
     return publish(mixed, args.output, write_parquet)
 
 
+@command("input", "output", options=_settings(Infilling(), "percent", "spm_percent", "unit", "seed") | _SENTINELS)
+def infill(spark: SparkSession, args: Namespace) -> str:
+    """Rearrange some of the texts for fill-in-the-middle training."""
+    settings = Infilling(args.percent, args.spm_percent, args.unit, args.seed, tuple(args.sentinels))
+    return publish(fill_in_middle(_input(spark, args), settings), args.output, write_parquet)
+
+
 @command("input", "output", options={"--max-bytes": {"type": int, "default": SHARD_BYTES}})
 def shard(spark: SparkSession, args: Namespace) -> str:
     """Write documents as a new folder of shards of bounded size."""

@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.llm import warc
+from tuneloom.llm.classifier import THRESHOLD, is_held_out, score_documents, train_classifier, with_labels
 from tuneloom.llm.decontamination import benchmark_overlap
 from tuneloom.llm.html import extract_main_text
+from tuneloom.llm.infilling import fill_in_middle, restored_text
 from tuneloom.llm.jaccard import near_duplicate_groups
 from tuneloom.llm.lines import remove_frequent_lines
 from tuneloom.llm.mixing import plan_mixture
 from tuneloom.llm.quality import judge_documents
 from tuneloom.llm.repeats import remove_repeats
+from tuneloom.llm.search import SearchIndex
 from tuneloom.llm.secrets import PATTERN_KINDS, RandomnessModel, find_secrets, labelled_samples
 from tuneloom.llm.sharding import read_directory, write_shards
 from tuneloom.operators.joins import broadcast_if_small
@@ -108,3 +111,30 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document."""
     return plan_mixture(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, from a classifier that never saw the labels of a held-out fifth."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_classifier(with_labels(docs, labels.where(~is_held_out("doc_id")), "quality"))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_documents(docs, model).select("doc_id", is_held_out("doc_id").alias("held_out"), "score", predicted)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, to see where the benchmark's words come from."""
+    index = SearchIndex.build(read_corpus_table(spark, data_dir, "documents"), scratch_path(spark, "index"))
+    return index.search(read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, and proof that nothing of it is lost."""
+    return fill_in_middle(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text("text"), 256).alias("restored_sha256"),
+    )

@@ -64,3 +64,53 @@ reached AS (
 SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id, count(*) AS component_size
 FROM sets JOIN reached USING (doc_id) GROUP BY doc_id, len(shingles)
 """
+
+RANKED_DOCUMENTS = f"""
+WITH uses AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM documents)
+    GROUP BY doc_id, term
+),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM uses GROUP BY doc_id),
+corpus AS (SELECT count(*) AS n_docs, sum(n) AS n_terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM uses, corpus GROUP BY term, n_docs
+),
+asked AS (
+    SELECT query, item_id, unnest({_ALPHANUMERIC_WORDS}) AS term
+    FROM (SELECT *, row_number() OVER () AS query FROM benchmark)
+),
+scores AS (
+    SELECT query, item_id, doc_id,
+        sum(weight * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_docs // n_terms))))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN uses USING (term) JOIN lengths USING (doc_id), corpus
+    GROUP BY query, item_id, doc_id HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY query ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+INFILLED_DOCUMENTS = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
+        [('0x' || sha256('42:' || doc_id)[i : i + 7])::BIGINT FOR i IN [1, 9, 17, 25]] AS draws
+    FROM documents
+),
+pieces AS (
+    SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 50 THEN 'plain'
+            WHEN draws[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form,
+        coalesce(array_to_string(units[1 : cuts[1]], ''), '') AS prefix,
+        coalesce(array_to_string(units[cuts[1] + 1 : cuts[2]], ''), '') AS middle,
+        coalesce(array_to_string(units[cuts[2] + 1 : n], ''), '') AS suffix
+    FROM docs
+)
+SELECT doc_id, n, form,
+    CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle) ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM pieces
+"""
