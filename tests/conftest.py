@@ -1,5 +1,7 @@
 import os
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,6 +50,14 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def remote_folder(spark: SparkSession, tmp_path: Path) -> str:
+    """`tmp_path` under an address that only Hadoop's file systems can open, like that of a cluster's store."""
+    store = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.s{store}.link./data", tmp_path.as_uri())
+    return f"viewfs://s{store}/data"
+
+
 @pytest.fixture
 def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
     """Fills with the plan of every step that the test has written or checkpointed."""

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -85,6 +87,18 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed them all on."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost executor")
+
+    numbered = rows.toDF(*map(str, range(len(rows.columns))))
+    return numbered.mapInArrow(pass_on, numbered.schema).toDF(*rows.columns)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -95,7 +109,9 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
     contents = {file: file.read_bytes() for file in files}
     assert contents
     for file, content in contents.items():
+        before = file.stat()
         file.write_bytes(bytes(len(content)))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
     try:
         yield
     finally:
@@ -104,5 +120,5 @@ def unreadable(files: Iterable[Path]) -> Iterator[None]:
 
 
 def files_without(folder: Path, column: str, *values: object) -> list[Path]:
-    files = folder.rglob("key_bucket=*/*.parquet")
+    files = [file for file in folder.rglob("key_bucket=*/*.parquet") if column in pq.read_schema(file).names]
     return [file for file in files if not set(values) & set(pq.ParquetFile(file).read()[column].to_pylist())]

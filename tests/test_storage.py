@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, tuples
+from tests.helpers import frame, settings, tuples
 from tuneloom.runtime import files
 from tuneloom.runtime.scratch import scratch_path, shared_folder
-from tuneloom.sources.keyed_table import KeyedTable
+from tuneloom.runtime.session import BUCKET_BYTES
+from tuneloom.sources.keyed_table import Change, KeyedTable, change_together
 from tuneloom.sources.versions import VersionedOutput
 
 
@@ -70,24 +71,52 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
 
 def test_the_newest_row_of_a_key_counts_while_layers_are_folded(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], fan_in=2), {}
+    batches = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], fan_in=5, name="batches")
     assert tuples(table.read()) == []
     for number, keys in enumerate([["a", None], ["a", "b"], [], [None, "c"], ["b"]]):
         changes = {key: number or None for key in keys}
-        table.upsert(frame(spark, changes.items(), "key string, n int"), f"batch {number}")
+        rows = frame(spark, changes.items(), "key string, n int")
+        change_together(Change(table, rows), Change(batches, spark.range(number, number + 1), all_new=True))
         expected |= changes
     assert dict(tuples(table.read())) == expected
     assert table.read().count() == len(expected)
-    assert table.applied() == [f"batch {number}" for number in range(5)]
-    assert len(table.output.latest().folders) == 2
+    assert tuples(batches.read()) == [(number,) for number in range(5)]
+    assert len(table.output.latest().folders) == 2 + 1
+
+
+def test_a_large_layer_is_stored_only_in_its_divided_form(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    with settings(spark, {BUCKET_BYTES: 1000}):
+        table.append(spark.range(1000))
+    assert {file.parent.name.partition("=")[0] for file in tmp_path.rglob("*.parquet")} == {"key_bucket"}
+    assert (table.read().count(), table.output.stale_folders()) == (1000, [])
 
 
 def test_a_stopped_upsert_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"])
     table.upsert(spark.range(2).withColumn("n", F.lit(1)))
     dying = spark.range(2).withColumn("n", F.when(F.col("id") == 0, 2).otherwise(F.raise_error("lost executor")))
+    batches = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], name="batches")
     with pytest.raises(Exception, match="lost executor"):
-        table.upsert(dying, "second")
-    assert (tuples(table.read()), table.applied()) == ([(0, 1), (1, 1)], [])
+        change_together(Change(batches, spark.range(1)), Change(table, dying))
+    assert (tuples(table.read()), tuples(batches.read())) == ([(0, 1), (1, 1)], [])
+
+
+def test_many_files_are_swapped_at_once_between_the_moves_of_the_success_marker(spark, tmp_path, monkeypatch):
+    def parts(run):
+        def write(folder):
+            Path(folder).mkdir(parents=True)
+            for name in ["_SUCCESS", *[f"{number}-{run}" for number in range(50)]]:
+                Path(folder, name).touch()
+
+        return write
+
+    output, move, moved = VersionedOutput(spark, str(tmp_path)), files.move, []
+    output.publish(parts("old"))
+    monkeypatch.setattr(files, "move", lambda *paths: (move(*paths), moved.append(paths[1].rpartition("-")[2][-8:])))
+    output.publish(parts("new"))
+    assert moved == ["_SUCCESS", *["old"] * 50, *["new"] * 50, "_SUCCESS"]
+    assert len(list(tmp_path.glob("*-new"))) == 50 and not list(tmp_path.glob("*-old"))
 
 
 def test_scratch_files_lie_in_the_shared_folder(spark):

@@ -15,3 +15,8 @@ def percent_decode(text: ColumnOrName) -> Column:
     """Undo percent escapes. A plus sign stays, and so does text that is not validly escaped."""
     text = column(text)
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def file_of_row() -> Column:
+    """The path of the file that a row was read from, spelled alike by all of Spark's file sources."""
+    return percent_decode(F.col("_metadata.file_path"))

@@ -1,6 +1,29 @@
-"""Calendar periods, independent of the session's time zone."""
+"""Calendar periods, independent of the session's time zone.
 
+A period is stored as its ordinal: the number of periods since the one with which pandas begins to count, in or
+just before 1970. Its frequency is one of the names below, or a pandas code:
+
+==========  ==============================  =================================
+Name        Codes                           Ordinal 0 as text
+==========  ==============================  =================================
+year        Y, Y-JAN to Y-DEC               1970
+quarter     Q, Q-JAN to Q-DEC               1970Q1
+month       M                               1970-01
+week        W, W-MON to W-SUN               1969-12-22/1969-12-28
+day         D, or B to skip weekends        1970-01-01
+hour        h                               1970-01-01 00:00
+minute      min                             1970-01-01 00:00
+second      s; finer are ms, us and ns      1970-01-01 00:00:00
+==========  ==============================  =================================
+
+What follows the dash is the last month of the fiscal year or the last day of the week. A multiple, as in "15min",
+changes neither the ordinal nor the text.
+"""
+
+import re
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,23 +32,108 @@ from tuneloom.functions.columns import ColumnOrName, column
 from tuneloom.functions.numbers import quotient
 
 _EPOCH_YEAR = 1970
-_MICROS_PER_DAY = 86_400_000_000
-# The labels that follow the year, for each period of a year.
-_FREQUENCIES = {"month": [f"-{month:02d}" for month in range(1, 13)], "quarter": ["Q1", "Q2", "Q3", "Q4"], "year": [""]}
+_SECONDS_PER_DAY = 86_400
+_MICROS_PER_DAY = _SECONDS_PER_DAY * 10**6
+_FIRST_DAY, _LAST_DAY = ((day - date(_EPOCH_YEAR, 1, 1)).days for day in (date.min, date.max))
+# The one 64-bit number below the negative of this is how pandas stores a missing period.
+_MAX_ORDINAL = 2**63 - 1
+_MONTHS = "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC".split()
+_WEEKDAYS = "SUN MON TUE WED THU FRI SAT".split()
+# Other spellings of the frequency codes: plain names, and the letters that pandas used before version 2.2.
+_SPELLINGS = {
+    "Y": ["year", "A"],
+    "Q": ["quarter"],
+    "M": ["month"],
+    "W": ["week"],
+    "D": ["day"],
+    "h": ["hour", "H"],
+    "min": ["minute", "T"],
+    "s": ["second", "S"],
+    "ms": ["L"],
+    "us": ["U"],
+    "ns": ["N"],
+}
 
 
 def period_text(ordinal: ColumnOrName, frequency: str = "month") -> Column:
-    """A count of periods since 1970 as text: month 648 is "2024-01". Null outside the years 1 to 9999."""
-    if frequency == "day":
-        in_range = column(ordinal).between(*[(day - date(_EPOCH_YEAR, 1, 1)).days for day in (date.min, date.max)])
-        return F.when(in_range, F.date_from_unix_date(column(ordinal).cast("int")).cast("string"))
-    if frequency not in _FREQUENCIES:
-        raise ValueError(f"frequency must be one of day, {', '.join(_FREQUENCIES)}, not {frequency!r}")
-    ordinal, labels = column(ordinal), _FREQUENCIES[frequency]
+    """A period as text: month 648 is "2024-01". Null if it reaches outside the Gregorian years 1 to 9999."""
+    return _WRITERS[frequency_code(frequency)](column(ordinal).cast("long"))
+
+
+def frequency_code(frequency: str) -> str:
+    """The one code for all spellings of a frequency: "W-SUN" for "week", "min" for "15T"."""
+    unit, _, anchor = re.sub(r"^\d+", "", frequency).partition("-")
+    unit = next((code for code, others in _SPELLINGS.items() if unit in others), unit)
+    anchor = anchor or {"Y": "DEC", "Q": "DEC", "W": "SUN"}.get(unit)
+    code = f"{unit}-{anchor}" if anchor else unit
+    if code not in _WRITERS:
+        raise ValueError(f"unknown period frequency {frequency!r}")
+    return code
+
+
+def _months_text(ordinal: Column, labels: list[str], last_month: int = 12) -> Column:
+    """`labels` follow the year, one for each of its periods. A fiscal year is named after the year in which it ends."""
     per_year, epoch = len(labels), _EPOCH_YEAR * len(labels)
-    year = F.lpad(quotient(ordinal + epoch, per_year).cast("string"), 4, "0")
+    n_before_year_one = -(-(12 - last_month) * per_year // 12)
+    year = _digits(quotient(ordinal + epoch, per_year), 4)
     label = F.get(F.lit(labels), F.pmod(ordinal, per_year).cast("int"))
-    return F.when(ordinal.between(per_year - epoch, 10_000 * per_year - 1 - epoch), F.concat(year, label))
+    in_range = ordinal.between(per_year + n_before_year_one - epoch, 10_000 * per_year - 1 - epoch)
+    return F.when(in_range, F.concat(year, label))
+
+
+def _week_text(ordinal: Column, last_weekday: int) -> Column:
+    """Day 0 was a Thursday, so week 0 ends on one of the days from -4, a Sunday, to 2."""
+    last_day = 7 * _near_the_calendar(ordinal) + last_weekday - 4
+    return F.concat(_day_text(last_day - 6), F.lit("/"), _day_text(last_day))
+
+
+def _business_day_text(ordinal: Column) -> Column:
+    n_weekends = _floor_quotient(_near_the_calendar(ordinal) + 3, 5)
+    return _day_text(ordinal + 2 * n_weekends)
+
+
+def _day_text(ordinal: Column) -> Column:
+    return F.date_from_unix_date(_near_the_calendar(ordinal).cast("int")).cast("string")
+
+
+def _clock_text(ordinal: Column, seconds: int = 1, decimals: int = 0) -> Column:
+    """A period lasts either whole `seconds`, or the part of a second that so many `decimals` can show."""
+    per_day = _SECONDS_PER_DAY // seconds * 10**decimals
+    second = quotient(F.pmod(ordinal, per_day), 10**decimals) * seconds
+    clock = [quotient(second, 3600), quotient(second, 60) % 60, second % 60][: 3 if seconds == 1 else 2]
+    fraction = [F.lit("."), _digits(F.pmod(ordinal, 10**decimals), decimals)] if decimals else []
+    time = F.concat_ws(":", *[_digits(part, 2) for part in clock])
+    text = F.concat(_day_text(_floor_quotient(ordinal, per_day)), F.lit(" "), time, *fraction)
+    return F.when(ordinal >= -_MAX_ORDINAL, text)
+
+
+def _near_the_calendar(ordinal: Column) -> Column:
+    """Null unless so many days lie within the calendar. Arithmetic on what remains cannot overflow."""
+    return F.when(ordinal.between(_FIRST_DAY, _LAST_DAY), ordinal)
+
+
+def _floor_quotient(number: Column, divisor: int) -> Column:
+    return quotient(number, divisor) - (number % divisor < 0).cast("long")
+
+
+def _digits(number: Column, width: int) -> Column:
+    return F.lpad(number.cast("string"), width, "0")
+
+
+_WRITERS: dict[str, Callable[[Column], Column]] = {
+    **{
+        f"{unit}-{month}": partial(_months_text, labels=labels, last_month=number)
+        for unit, labels in {"Y": [""], "Q": ["Q1", "Q2", "Q3", "Q4"]}.items()
+        for number, month in enumerate(_MONTHS, 1)
+    },
+    "M": partial(_months_text, labels=[f"-{month:02d}" for month in range(1, 13)]),
+    **{f"W-{day}": partial(_week_text, last_weekday=number) for number, day in enumerate(_WEEKDAYS)},
+    "B": _business_day_text,
+    "D": _day_text,
+    "h": partial(_clock_text, seconds=3600),
+    "min": partial(_clock_text, seconds=60),
+    **{unit: partial(_clock_text, decimals=3 * number) for number, unit in enumerate(["s", "ms", "us", "ns"])},
+}
 
 
 def utc_day(moment: ColumnOrName) -> Column:

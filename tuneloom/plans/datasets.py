@@ -25,7 +25,8 @@ from tuneloom.sources.csv import read_csv, write_csv
 from tuneloom.sources.csv_records import complete_pairs, read_parsed_records, rejected_records
 from tuneloom.sources.dataset_folder import read_dataset_folder
 from tuneloom.sources.jsonl import write_jsonl
-from tuneloom.sources.parquet import period_columns, read_raw_pairs, spread, write_parquet
+from tuneloom.sources.parquet import read_raw_pairs, spread, write_parquet
+from tuneloom.sources.period_marks import period_columns
 from tuneloom.sources.versions import VersionedOutput, files_fingerprint, fingerprint
 from tuneloom.validation import require_paths
 

@@ -1,59 +1,87 @@
-"""Keeping the prepared table current as raw pairs are delivered."""
+"""Keeping the prepared table current as raw pairs are delivered.
 
-from pyspark.sql import DataFrame, SparkSession
+A delivered row is known by its content: its `row_id`, question and answer. It counts once, however often and in
+whatever file it comes. So a file that was touched, renamed, uploaded again, encoded anew or cut into other files
+changes nothing, and one that has grown adds just its new rows.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.defaults import SHORT_ANSWER_WORDS
+from tuneloom.functions.paths import file_of_row
 from tuneloom.functions.periods import utc_day
 from tuneloom.functions.text import clean_text, word_count
 from tuneloom.operators.cleaning import drop_incomplete
 from tuneloom.operators.clipping import clip_lengths
 from tuneloom.operators.duplicates import keep_first
-from tuneloom.sources.keyed_table import KeyedTable
+from tuneloom.runtime import files
+from tuneloom.runtime.scratch import session_folder, stage
+from tuneloom.sources.keyed_table import Change, KeyedTable, change_together
 from tuneloom.sources.versions import stamped_files
-from tuneloom.validation import require_columns, require_paths
+from tuneloom.validation import require_columns, require_paths, require_positive
 
-_SCHEMA = "question string, row_id bigint, answer string, a_len bigint, n_seen bigint"
+_PAIRS = "question string, row_id bigint, answer string, a_len bigint, n_seen bigint"
+_SEEN_ROWS = "row_id bigint, digest bigint"
+_DELIVERIES = "stamp bigint, name string, n_new_rows bigint"
 
 
 class PreparedTable:
-    """One row per exact question: its first complete row so far, cleaned, and how often it was seen."""
+    """One row per exact question: its first complete row so far, cleaned, and how often it was seen.
+
+    Two narrow tables change in the same commits: the digests of all rows seen, and the deliveries applied. The
+    first makes merging exact; the second only spares reading a delivery again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         require_paths(path=path)
-        self.table = KeyedTable(spark, path, _SCHEMA, ["question"])
+        self.spark = spark
+        self.table = KeyedTable(spark, path, _PAIRS, ["question"])
+        self._seen = KeyedTable(spark, path, _SEEN_ROWS, ["row_id", "digest"], name="seen")
+        self._applied = KeyedTable(spark, path, _DELIVERIES, ["stamp"], name="deliveries")
+
+    def merge(self, name: str, delivery: DataFrame, revision: int = 0) -> bool:
+        """Merge a delivery of raw pairs, and tell whether it brought any new row.
 
-    def merge(self, name: str, delivery: DataFrame) -> bool:
-        """Merge a delivery of raw pairs, unless one of this `name` was merged before; tell which.
+        It is not even read if this `name` and `revision` were merged before. Earlier deliveries are not read again,
+        and their order makes no difference to the table.
+        """
+        stamp = F.xxhash64(F.lit(name), F.lit(revision).cast("long"))
+        arrival = self.spark.range(1, numPartitions=1).select(stamp.alias("stamp"), F.lit(name).alias("name"))
+        is_new = self._applied.read().where(F.col("stamp") == stamp).isEmpty()
+        return is_new and self._merge(arrival, delivery, F.lit(name)) > 0
+
+    def merge_files(self, path: str, files_per_commit: int = 10_000) -> int:
+        """Merge the Parquet files at `path`, each as a delivery, and count those that brought new rows.
 
-        Earlier deliveries are not read again, and their order makes no difference to the table.
+        A file is not opened if it was merged with its present name, size and modification time. The others are
+        taken `files_per_commit` at a time, so that a stop loses no more work than that, and must have equal columns.
         """
-        if name in self.table.applied():
-            return False
-        self._merge(delivery, name)
-        return True
-
-    def merge_files(self, path: str) -> int:
-        """Merge those Parquet files at `path` that have not been merged in their present form, and count them."""
-        spark, applied = self.table.spark, set(self.table.applied())
-        stamped = {f"file {stamp}": file for file, stamp in stamped_files(spark, path).collect()}
-        new = {label: file for label, file in stamped.items() if label not in applied}
-        if new:
-            self._merge(require_columns(spark.read.parquet(*new.values()), "row_id", "question", "answer"), *new)
-        return len(new)
+        require_positive(files_per_commit=files_per_commit)
+        listing, n_useful = stage(stamped_files(self.spark, path).withColumnRenamed("path", "name")), 0
+        while True:
+            waiting = listing.join(self._applied.read(), "stamp", "anti")
+            arrivals = stage(waiting.orderBy("name").limit(files_per_commit))
+            if not (paths := [row.name for row in arrivals.collect()]):
+                return n_useful
+            rows = self.spark.read.parquet(*map(_as_literal_glob, paths))
+            n_useful += self._merge(arrivals, rows, file_of_row())
 
     def merge_by_month(self, raw: DataFrame) -> None:
-        """Merge each UTC calendar month of `collected_at` as one delivery, in time order."""
-        micros = F.unix_micros("collected_at")
+        """Merge each UTC calendar month of `collected_at` as one delivery, in time order.
+
+        A month that has gained late rows since it was merged is a new revision.
+        """
+        micros, ids = F.unix_micros("collected_at"), F.bit_xor(F.xxhash64("row_id"))
         months = (
             raw.where(F.col("collected_at").isNotNull())
             .groupBy(F.trunc(utc_day("collected_at"), "month").alias("month"))
-            .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
-            .select("first", "last", F.date_format("month", "yyyy-MM"))
+            .agg(F.min(micros).alias("first"), F.max(micros).alias("last"), ids.alias("ids"))
+            .select("first", "last", F.date_format("month", "yyyy-MM"), "ids")
         )
-        for first, last, name in sorted(months.collect()):
+        for first, last, name, revision in sorted(months.collect()):
             span = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-            self.merge(name, raw.where(F.col("collected_at").between(*span)))
+            self.merge(name, raw.where(F.col("collected_at").between(*span)), revision)
 
     def read(self) -> DataFrame:
         """The table, with `passes` for the rows that the main recipe would keep.
@@ -63,15 +91,43 @@ class PreparedTable:
         rows = clip_lengths(self.table.read(), ["a_len"])
         return rows.withColumn("passes", F.col("a_len") > SHORT_ANSWER_WORDS)
 
-    def _merge(self, delivery: DataFrame, *labels: str) -> None:
-        complete = drop_incomplete(delivery).select("question", "row_id", "answer")
-        new = keep_first(complete, n_seen=F.count("*")).alias("new")
-        old = self.table.read(including=complete.select("question")).alias("old")
-        old_wins = F.col("old.row_id") < F.col("new.row_id")
+    def deliveries(self) -> DataFrame:
+        """The `name` of each applied delivery or file, and in `n_new_rows` how many rows it was the first to bring."""
+        return self._applied.read().drop("stamp")
+
+    def _merge(self, arrivals: DataFrame, rows: DataFrame, origin: Column) -> int:
+        """Apply `arrivals`, of which `origin` names one for each of the `rows`, and count those with new rows."""
+        complete = drop_incomplete(require_columns(rows, "row_id", "question", "answer"))
+        texts = [F.col(name).cast("string") for name in ("question", "answer")]
+        named = complete.select(F.col("row_id").cast("long"), *texts, origin.alias("name"))
+        named = named.withColumn("digest", F.xxhash64("question", "answer"))
+        with files.temporary_folder(self.spark, session_folder(self.spark)) as work:
+            seen = self._seen.read(including=named.select("row_id"))
+            new = stage(keep_first(named, self._seen.keys, "name").join(seen, self._seen.keys, "anti"), work)
+            gains = new.groupBy("name").agg(F.count("*").alias("n_new_rows"))
+            entries = arrivals.unionByName(gains, allowMissingColumns=True).groupBy("name")
+            entries = entries.agg(F.max("stamp").alias("stamp"), F.zeroifnull(F.sum("n_new_rows")).alias("n_new_rows"))
+            change_together(
+                Change(self.table, self._updated(new)),
+                Change(self._seen, new, all_new=True),
+                Change(self._applied, entries, all_new=True),
+            )
+            return gains.count()
+
+    def _updated(self, rows: DataFrame) -> DataFrame:
+        """The table's rows for the questions of new `rows`, once those are merged."""
+        new = keep_first(rows.select("question", "row_id", "answer"), n_seen=F.count("*")).alias("new")
+        old = self.table.read(including=rows.select("question")).alias("old")
+        old_wins = F.col("old.row_id") <= F.col("new.row_id")
         merged = new.join(old.hint("merge"), "question", "left").select(
             "question",
             F.least("old.row_id", "new.row_id").alias("row_id"),
             F.when(old_wins, F.col("old.answer")).otherwise(clean_text(F.col("new.answer"))).alias("answer"),
             (F.zeroifnull("old.n_seen") + F.col("new.n_seen")).alias("n_seen"),
         )
-        self.table.upsert(merged.withColumn("a_len", word_count("answer")), *labels)
+        return merged.withColumn("a_len", word_count("answer"))
+
+
+def _as_literal_glob(path: str) -> str:
+    """Spark's readers take every path as a pattern."""
+    return "".join(f"\\{character}" if character in "{}[]*?\\" else character for character in path)

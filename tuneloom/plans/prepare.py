@@ -12,7 +12,8 @@ from tuneloom.operators.splitting import assign_splits
 from tuneloom.plans.recipes import clean_first, measure_first
 from tuneloom.sources.csv import write_csv
 from tuneloom.sources.jsonl import write_messages, write_prompt_response
-from tuneloom.sources.parquet import period_columns, read_raw_pairs
+from tuneloom.sources.parquet import read_raw_pairs
+from tuneloom.sources.period_marks import period_columns
 from tuneloom.sources.versions import publish_together
 from tuneloom.validation import require_paths
 

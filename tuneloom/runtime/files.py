@@ -1,13 +1,18 @@
 """Small bookkeeping files, through the same Hadoop file systems that Spark reads data from."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# A call to a remote store is mostly waiting, so this many are kept under way.
+_CONCURRENT_CALLS = 32
+_CONCAT_CAPABILITY = "fs.capability.paths.concat"
+
 
 def _java(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
@@ -34,6 +39,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with scheme and host, as listings spell it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -41,6 +52,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in statuses)
 
 
+def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    file_system, location = _locate(spark, folder)
+    return {status.getPath().getName(): status.getLen() for status in file_system.listStatus(location)}
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getLen()
@@ -76,6 +92,40 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def concurrently[Item, Result](call: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """The results of independent file system calls. A few are made in turn, which is quicker than starting threads."""
+    items = list(items)
+    if len(items) <= _CONCURRENT_CALLS:
+        return [call(item) for item in items]
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        return list(pool.map(call, items))
+
+
+def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move each source to its target, in no particular order."""
+    concurrently(lambda source: move(spark, source, targets[source]), targets)
+
+
+def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Turn non-empty parts, which lie side by side in a temporary folder, into one file that appears whole.
+
+    A store that can chain blocks, such as HDFS, moves no bytes for this. On any other they are streamed.
+    """
+    if len(parts) == 1:
+        return move(spark, parts[0], target)
+    (file_system, joined), locations = _locate(spark, f"{parts[0]}.joined"), [_locate(spark, p)[1] for p in parts]
+    chains_blocks = file_system.hasPathCapability(joined, _CONCAT_CAPABILITY)
+    with closing(file_system.create(joined, False)) as output:
+        for location in [] if chains_blocks else locations:
+            with closing(file_system.open(location)) as stream:
+                stream.transferTo(output)
+    if chains_blocks:
+        sources = spark.sparkContext._gateway.new_array(_java(spark, "org.apache.hadoop.fs.Path"), len(parts))
+        sources[:] = locations
+        file_system.concat(joined, sources)
+    return move(spark, joined.toString(), target)
+
+
 def create_session_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in `parent` that lasts until the application exits."""
     path = f"{parent.rstrip('/')}/tuneloom-{uuid.uuid4().hex}"
@@ -97,6 +147,26 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+class OwnFolders:
+    """Folders that the running job makes, and may therefore remove again. No other path can be removed this way."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, set()
+
+    def claim(self, path: str) -> str:
+        """Note a uniquely named folder that the job is about to write."""
+        if exists(self._spark, path):
+            raise FileExistsError(path)
+        self._paths.add(path)
+        return path
+
+    def keep_only(self, paths: Collection[str]) -> None:
+        for path in self._paths.difference(paths):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)
+
+
 def few_input_files(scan: DataFrame, fewer_than: int) -> list[str] | None:
     """The paths that `scan` reads, or None if there are too many to be worth fetching."""
     uris = scan._jdf.inputFiles()
@@ -109,13 +179,17 @@ def count_row_groups(spark: SparkSession, path: str) -> int:
         return reader.getRowGroups().size()
 
 
-def footer_value(scan: DataFrame, key: str) -> str | None:
-    """What the writer of the first Parquet file of `scan` noted under `key`."""
+def footer_notes(scan: DataFrame, keys: Sequence[str], max_files: int) -> dict[str, list[str | None]]:
+    """What the writers noted under `keys` in up to `max_files` Parquet files, spread evenly over those of `scan`."""
+
+    def notes(path: str) -> list[str | None]:
+        with closing(_parquet_reader(scan.sparkSession, path)) as reader:
+            noted = reader.getFileMetaData().getKeyValueMetaData()
+            return [noted.get(key) for key in keys]
+
     uris = scan._jdf.inputFiles()
-    if not len(uris):
-        return None
-    with closing(_parquet_reader(scan.sparkSession, unquote(uris[0]))) as reader:
-        return reader.getFileMetaData().getKeyValueMetaData().get(key)
+    paths = [unquote(uris[place]) for place in range(0, len(uris), len(uris) // max_files + 1)]
+    return {path: notes(path) for path in paths if file_size(scan.sparkSession, path)}
 
 
 def _parquet_reader(spark: SparkSession, path: str) -> JavaObject:

@@ -1,7 +1,8 @@
 """A stored Parquet table with one row per key, changed by atomic upserts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,12 @@ from tuneloom.runtime.session import bucket_bytes
 from tuneloom.sources.versions import Commit, VersionedOutput
 
 
+class _Layer(NamedTuple):
+    folder: str
+    n_buckets: int
+    n_folds: int
+
+
 class KeyedTable:
     """A stack of layers, one per upsert, in which the newest row of a key counts.
 
@@ -22,9 +29,13 @@ class KeyedTable:
     `fan_in` layers of the same age class have piled up they are folded into one, which keeps the number
     of layers logarithmic in the number of upserts. A large layer is partitioned by a hash of the first key,
     so a lookup opens only the files of its own keys. A stopped upsert leaves the table as it was.
+
+    Tables of different `name` may share a path, and can then be changed in one commit by `change_together`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 8):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fan_in: int = 8, name: str = "rows"
+    ):
         if fan_in < 2:
             raise ValueError(f"fan_in must be at least 2, not {fan_in}")
         self.spark = spark
@@ -32,49 +43,49 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.fan_in = fan_in
-
-    def applied(self) -> list[str]:
-        """The labels of all upserts so far."""
-        return self.output.latest().notes.get("applied", [])
+        self.name = name
 
     def read(self, including: DataFrame | None = None) -> DataFrame:
         """The current rows. Given the leading key columns in `including`, rows of other keys may be left out."""
-        last = self.output.latest()
-        return self._merged(_layers(last), last.notes.get("overlapping", False), including)
-
-    def upsert(self, rows: DataFrame, *labels: str) -> None:
-        """Store `rows`, which hold each key at most once, in place of any rows with the same keys.
+        return self._merged(*self._state(self.output.latest()), including)
 
-        The `labels` are recorded in the same commit, so that a caller can tell what has been applied.
-        """
-        self._add_layer(rows, overlapping=True, labels=list(labels))
+    def upsert(self, rows: DataFrame) -> None:
+        """Store `rows`, which hold each key at most once, in place of any rows with the same keys."""
+        change_together(Change(self, rows))
 
     def append(self, rows: DataFrame) -> None:
         """Store rows whose keys are all new. A table that is only appended to reads without a shuffle."""
-        self._add_layer(rows, overlapping=False, labels=[])
-
-    def _add_layer(self, rows: DataFrame, overlapping: bool, labels: list[str]) -> None:
-        last = self.output.latest()
-        overlapping = overlapping or last.notes.get("overlapping", False)
-        layers = [*_layers(last).items(), self._write(rows, last)]
-        folds = [*last.notes.get("folds", []), 0]
-        while folds[-self.fan_in :] == [folds[-1]] * self.fan_in:
-            layers[-self.fan_in :] = [self._write(self._merged(dict(layers[-self.fan_in :]), overlapping), last)]
-            folds[-self.fan_in :] = [folds[-1] + 1]
-        notes = {"folds": folds, "overlapping": overlapping, "applied": last.notes.get("applied", []) + labels}
-        self.output.commit(last, list(dict(layers)), n_buckets=dict(layers), **notes)
-
-    def _write(self, rows: DataFrame, after: Commit) -> tuple[str, int]:
-        """The folder of a new layer and its number of buckets, a power of two that its written size decides."""
-        plain, divided = self.output.new_folder(after), self.output.new_folder(after)
-        rows.select(*self.schema.names).to(self.schema).write.parquet(self.output.locate(plain))
-        size = files.folder_size(self.spark, self.output.locate(plain))
-        n_buckets = 1 << (size // bucket_bytes(self.spark)).bit_length()
-        if n_buckets == 1:
-            return plain, 1
-        placed = self._scan(plain, 1).withColumn("key_bucket", self._bucket(n_buckets)).hint("rebalance", "key_bucket")
-        placed.write.partitionBy("key_bucket").parquet(self.output.locate(divided))
-        return divided, n_buckets
+        change_together(Change(self, rows, all_new=True))
+
+    def _state(self, commit: Commit) -> tuple[list[_Layer], bool]:
+        """The layers, oldest first, and whether a key may be in several."""
+        if commit.number and "tables" not in commit.notes:
+            raise ValueError(f"{self.output.path} holds something other than keyed tables of this version")
+        layers, overlapping = commit.notes.get("tables", {}).get(self.name, ([], False))
+        return [_Layer(*layer) for layer in layers], overlapping
+
+    def _state_with(self, rows: DataFrame, all_new: bool, last: Commit) -> tuple[list[_Layer], bool]:
+        layers, overlapping = self._state(last)
+        layers, overlapping = [*layers, self._write(rows, 0, last)], overlapping or not all_new
+        while [layer.n_folds for layer in layers[-self.fan_in :]] == [layers[-1].n_folds] * self.fan_in:
+            folded = self._merged(layers[-self.fan_in :], overlapping)
+            layers[-self.fan_in :] = [self._write(folded, layers[-1].n_folds + 1, last)]
+        return layers, overlapping
+
+    def _write(self, rows: DataFrame, n_folds: int, after: Commit) -> _Layer:
+        """The written size decides the number of buckets, a power of two, so the rows first go to a draft."""
+        folder = self.output.new_folder(after)
+        with files.temporary_folder(self.spark, self.output.locate("")) as work:
+            draft = f"{work}/draft"
+            rows.select(*self.schema.names).to(self.schema).write.parquet(draft)
+            n_buckets = 1 << (files.folder_size(self.spark, draft) // bucket_bytes(self.spark)).bit_length()
+            if n_buckets == 1:
+                files.move(self.spark, draft, self.output.locate(folder))
+            else:
+                drafted = self.spark.read.schema(self.schema).parquet(draft)
+                placed = drafted.withColumn("key_bucket", self._bucket(n_buckets)).hint("rebalance", "key_bucket")
+                placed.write.partitionBy("key_bucket").parquet(self.output.locate(folder))
+        return _Layer(folder, n_buckets, n_folds)
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)), n_buckets)
@@ -87,14 +98,14 @@ class KeyedTable:
             rows = rows.where(is_among("key_bucket", {bucket % n_buckets for bucket in touched}))
         return rows.drop("key_bucket")
 
-    def _merged(self, layers: Mapping[str, int], overlapping: bool, including: DataFrame | None = None) -> DataFrame:
+    def _merged(self, layers: Sequence[_Layer], overlapping: bool, including: DataFrame | None = None) -> DataFrame:
         if not layers:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        touched, most_buckets = None, max(layers.values())
+        touched, most_buckets = None, max(layer.n_buckets for layer in layers)
         if including is not None and most_buckets > 1:
             touched = [row[0] for row in including.select(self._bucket(most_buckets)).distinct().collect()]
-        scans = [self._scan(folder, n_buckets, touched) for folder, n_buckets in layers.items()]
+        scans = [self._scan(layer.folder, layer.n_buckets, touched) for layer in layers]
         if including is not None:
             typed = including.to(StructType([self.schema[name] for name in including.columns]))
             scans = list(map(key_filter(typed), scans))
@@ -110,6 +121,20 @@ class KeyedTable:
         return oldest.join(replaced, same_key, "anti").union(changed.drop("_age"))
 
 
-def _layers(commit: Commit) -> dict[str, int]:
-    """Each layer's folder and number of buckets, oldest first."""
-    return {folder: commit.notes["n_buckets"][folder] for folder in commit.folders}
+class Change(NamedTuple):
+    """An upsert of `rows` into `table`, or an append if their keys are `all_new`."""
+
+    table: KeyedTable
+    rows: DataFrame
+    all_new: bool = False
+
+
+def change_together(*changes: Change) -> None:
+    """Change different tables of one path, so that readers see all of the changes or none."""
+    output = changes[0].table.output
+    if len({table.name for table, *_ in changes if table.output.path == output.path}) < len(changes):
+        raise ValueError("the tables must share their path and differ in name")
+    last = output.latest()
+    changed = {table.name: table._state_with(rows, all_new, last) for table, rows, all_new in changes}
+    states = last.notes.get("tables", {}) | changed
+    output.commit(last, [folder for layers, _ in states.values() for folder, *_ in layers], tables=states)

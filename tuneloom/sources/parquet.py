@@ -1,16 +1,10 @@
 """Parquet files, including raw pair tables whose only order is that of their files."""
 
-import json
-import logging
-import re
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneloom.functions.columns import column
 from tuneloom.functions.paths import percent_decode
-from tuneloom.operators.cleaning import periods_to_text
 from tuneloom.operators.joins import broadcast_if_small
 from tuneloom.operators.ordering import Ordering, sum_before
 from tuneloom.runtime import files
@@ -22,9 +16,6 @@ from tuneloom.validation import require_columns
 _MAX_ORDERED_FILES = 100_000
 _MANY_FILES = 16
 _BYTES_WORTH_A_TASK = 1 << 20
-# The frequency codes of pandas period types, as in "period[M]" and "period[Q-DEC]".
-_PERIOD_CODES = {"D": "day", "M": "month", "Q": "quarter", "Y": "year", "A": "year"}
-_logger = logging.getLogger(__name__)
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
@@ -75,26 +66,3 @@ def read_raw_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Read raw question/answer pairs with all their columns. File order serves if there is no `row_id`."""
     pairs = require_columns(spark.read.parquet(path), "question", "answer")
     return pairs if "row_id" in pairs.columns else read_in_order(spark, path, "row_id")
-
-
-def period_columns(spark: SparkSession, path: str, declared: Mapping[str, str] | None = None) -> dict[str, str]:
-    """The frequency of each period column: those that pandas marked in the files' metadata, and the `declared`.
-
-    Spark reads a period as a bare count since 1970. Like the schema, the marks are taken from one of the files.
-    """
-    noted = json.loads(files.footer_value(spark.read.format("binaryFile").load(path), "pandas") or "{}")
-    found = {}
-    for described in noted.get("columns", []):
-        name, mark = described["field_name"], re.fullmatch(r"period\[(\w+).*]", described["numpy_type"])
-        if mark and mark[1] in _PERIOD_CODES:
-            found[name] = _PERIOD_CODES[mark[1]]
-            _logger.info("column %s of %s holds periods and is written out by %s", name, path, found[name])
-        elif mark:
-            _logger.warning("column %s of %s stays a number: %s is not supported", name, path, mark[0])
-    return found | dict(declared or {})
-
-
-def read_with_periods(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, str]]:
-    """Read Parquet with its marked period columns as text, and tell which those are."""
-    periods = period_columns(spark, path)
-    return periods_to_text(spark.read.parquet(path), periods), periods

@@ -18,12 +18,13 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.functions.paths import file_of_row
 from tuneloom.runtime import files
 
 _FOLDER_NAME = re.compile(r"v(\d{6,})-[0-9a-f]{8}")
@@ -108,12 +109,12 @@ class VersionedOutput:
             return
         draft = self.locate(commit.folders[-1])
         waiting = files.list_names(self.spark, draft)
-        if waiting == commit.notes["entries"]:
-            for name, folder in commit.notes["replaced"].items():
-                if files.exists(self.spark, f"{self.path}/{name}"):
-                    files.move(self.spark, f"{self.path}/{name}", f"{self.locate(folder)}/{name}")
-        for name in reversed(waiting):
-            files.move(self.spark, f"{draft}/{name}", f"{self.path}/{name}")
+        present = set(files.list_names(self.spark, self.path) if waiting == commit.notes["entries"] else [])
+        replaced = {name: folder for name, folder in commit.notes["replaced"].items() if name in present}
+        for names in _marker_and_rest(replaced):
+            files.move_all(self.spark, {f"{self.path}/{n}": f"{self.locate(replaced[n])}/{n}" for n in names})
+        for names in reversed(_marker_and_rest(waiting)):
+            files.move_all(self.spark, {f"{draft}/{name}": f"{self.path}/{name}" for name in names})
 
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:06d}.json"
@@ -143,4 +144,9 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
 def stamped_files(spark: SparkSession, path: str) -> DataFrame:
     """The `path` of each file at `path`, and a `stamp` of its name, size and modification time."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.select("path", F.xxhash64("path", "length", "modificationTime").alias("stamp"))
+    stamp = F.xxhash64("path", "length", "modificationTime").alias("stamp")
+    return listing.select(file_of_row().alias("path"), stamp)
+
+
+def _marker_and_rest(names: Collection[str]) -> list[list[str]]:
+    return [[name for name in names if name == "_SUCCESS"], [name for name in names if name != "_SUCCESS"]]
