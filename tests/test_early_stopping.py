@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tests.helpers import frame, plan_of, tuples
+from tests.helpers import frame, plan_of, tuples, write_file
 from tuneloom.operators.training_log import early_stopping
 
 
@@ -20,11 +20,21 @@ def follow_run(losses: list[float], patience: int) -> tuple:
 
 
 @pytest.mark.parametrize("patience", [1, 3, 150])
-def test_streaks_that_cross_slices_stop_where_a_loop_would(spark, as_if_huge, patience):
+def test_streaks_that_cross_slices_stop_where_a_loop_would(spark, as_if_huge, tmp_path, patience):
     rng = random.Random(patience)
     runs = [rng.choices([1.0, 2.0, 3.0, math.nan, math.inf, -math.inf], k=rng.randint(1, 7)) for _ in range(40)]
     runs += [[max(100.0 - step, 0.0) for step in range(400)] + [-1.0], [math.nan] * 200 + [1.0]]
     rows = [(run_id, step, loss) for run_id, losses in enumerate(runs) for step, loss in enumerate(losses)]
-    stops = early_stopping(frame(spark, rows, "run_id long, step long, eval_loss double"), patience)
-    assert plan_of(stops).count("Scan ExistingRDD") == 2
+    log = spark.read.parquet(write_file(tmp_path / "log.parquet", rows, "run_id long, step long, eval_loss double"))
+    stops = early_stopping(log, patience)
+    assert plan_of(stops).count("FileScan") == 2
+    assert "shufflepartitionidpassthrough" in plan_of(stops)
     assert tuples(stops) == [(run_id, *follow_run(losses, patience)) for run_id, losses in enumerate(runs)]
+
+
+def test_short_runs_take_one_shuffle_in_which_the_last_record_of_a_step_counts(spark, stored_plans):
+    losses = [3.0, 2.0, 2.0, 4.0, 2.0, 1.0]
+    rows = [(10 + step, 7, step, loss) for step, loss in enumerate(losses)] + [(1, 7, 3, 0.0), (99, 7, 4, None)]
+    stops = early_stopping(frame(spark, rows, "log_id long, run_id long, step long, eval_loss double"))
+    assert plan_of(stops).count("Exchange") == 1 and "SortAggregate" not in plan_of(stops) and not stored_plans
+    assert tuples(stops) == [(7, *follow_run(losses, 3))]

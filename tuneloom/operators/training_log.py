@@ -21,6 +21,8 @@ from tuneloom.validation import require_positive
 
 # A rise must pass its fence by more than this, so that floating-point noise is no spike.
 _SPIKE_TOLERANCE = 1e-9
+# The lowest loss of a run that has had no finite one yet.
+_NO_LOSS = "double('inf')"
 
 
 def is_evaluation() -> Column:
@@ -83,33 +85,33 @@ def best_evaluations(log: DataFrame) -> DataFrame:
     )
 
 
-def early_stopping(points: DataFrame, patience: int = PATIENCE) -> DataFrame:
+def early_stopping(log: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Per run, where training stops after `patience` evaluations in a row without improvement.
 
-    `points` are the `evaluations` of a log. One improves if it is finite and strictly below every earlier
-    finite one. Gives `n_evals`, `stop_step` (null without a stop), `n_evals_used` up to there, and
-    `best_step` and `best_eval_loss` of the checkpoint that would then be restored. `n_stale` evaluations
-    follow that one up to the stop, or else up to `last_eval_step`.
+    An evaluation improves if it is finite and strictly below every earlier finite one. Gives `n_evals`,
+    `stop_step` (null without a stop), `n_evals_used` up to there, and `best_step` and `best_eval_loss` of the
+    checkpoint that would then be restored. `n_stale` evaluations follow that one up to the stop, or else up to
+    `last_eval_step`.
+
+    Nothing is stored, so `log` should be cheap to read. It needs no `log_id` if no step is evaluated twice.
     """
     require_positive(patience=patience)
-    points = checkpoint(points.select("run_id", "step", "eval_loss"))
-    improved = F.col("best_step").isNotNull().cast("int")
-    n_stale = F.least(F.col("n_evals") - improved, F.lit(patience))
-    outcome = F.struct(
-        F.get("first_steps", improved + patience - 1).alias("stop_step"),
-        (F.col("position") + improved + n_stale).alias("n_evals_used"),
-        "best_step",
-        "best_eval_loss",
-        n_stale.alias("n_stale"),
-    )
-    first_stop = F.min_by(outcome, F.when(n_stale == patience, F.col("position")))
-    streaks = _streaks(points, patience + 1)
-    runs = streaks.groupBy("run_id").agg(
-        F.sum("n_evals").alias("n_evals"),
-        F.coalesce(first_stop, F.max_by(outcome, "position")).alias("outcome"),
-        F.max("last_step").alias("last_eval_step"),
-    )
-    return runs.select("run_id", "n_evals", "outcome.*", "last_eval_step")
+    n_used = f"int(low < {_NO_LOSS}) + {patience:d}"
+    stop = f"if(n >= {n_used}, start, NULL)"
+
+    def of_last_used_streak(value: str) -> str:
+        return f"if(count({stop}) > 0, min_by({value}, {stop}), max_by({value}, start))"
+
+    totals = [
+        "sum(n) AS n_evals",
+        f"min(get(first_steps, {n_used} - 1)) AS stop_step",
+        f"coalesce(min({stop} + {n_used}), sum(n)) AS n_evals_used",
+        f"{of_last_used_streak(f'if(low < {_NO_LOSS}, first_steps[0], NULL)')} AS best_step",
+        f"{of_last_used_streak(f'if(low < {_NO_LOSS}, low, NULL)')} AS best_eval_loss",
+        f"{of_last_used_streak(f'least(n - int(low < {_NO_LOSS}), {patience:d})')} AS n_stale",
+        "max(last_step) AS last_eval_step",
+    ]
+    return _streaks(log.where(is_evaluation()), patience + 1).groupBy("run_id").agg(*map(F.expr, totals))
 
 
 def equivalent_points(stops: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def summarize_runs(runs: DataFrame, log: DataFrame, patience: int = PATIENCE) ->
         F.max_by("loss", F.when(is_training_point(), F.struct("step", "log_id"))).alias("last_train_loss"),
     )
     return (
-        runs.join(early_stopping(evaluations(log), patience), "run_id", "left")
+        runs.join(early_stopping(log, patience), "run_id", "left")
         .join(ends, "run_id", "left")
         .select(
             "run_id",
@@ -203,23 +205,23 @@ def _last_per_step(records: DataFrame, value: str) -> DataFrame:
     return last.agg(F.max_by(value, "log_id").alias(value), F.max("log_id").alias("log_id"))
 
 
-def _streaks(points: DataFrame, n_first: int) -> DataFrame:
+def _streaks(records: DataFrame, n_first: int) -> DataFrame:
     """One row for each improvement and the stale evaluations after it, and one for those before any improvement.
 
-    `position` is where a streak starts in its run. `first_steps` begins with its first `n_first` steps, and holds
-    no more than that from any one slice.
+    A streak is known by `low`, the lowest finite loss so far. It has `n` evaluations from position `start` of its
+    run on. `first_steps` begins with its first `n_first` steps, and holds no more than that from any one slice.
     """
-    ordering = Ordering.of(points, ["run_id"], ["step"])
-    points = ordering.measure(points, position=rows_before(), earlier=min_before(_candidate()))
-    best, far_back = F.least("earlier", _candidate()), F.lag("step", n_first).over(ordering.window)
-    points = points.withColumns({"best": best, "is_early": far_back.isNull() | (far_back < best["step"])})
-    return points.groupBy("run_id", F.col("best.step").alias("best_step")).agg(
-        F.min("best.eval_loss").alias("best_eval_loss"),
-        F.count("*").alias("n_evals"),
-        F.min("position").alias("position"),
-        F.sort_array(F.collect_list(F.when(F.col("is_early"), F.col("step")))).alias("first_steps"),
-        F.max("step").alias("last_step"),
-    )
+    ordering = Ordering.of(records, ["run_id"], ["step"])
+    # While every run fits a task, one shuffle by run serves all of the steps below.
+    points = records if ordering.cuts else records.repartition("run_id")
+    points = _last_per_step(points, "eval_loss") if "log_id" in records.columns else points
+    finite = F.expr(f"if(abs(eval_loss) < {_NO_LOSS}, eval_loss, {_NO_LOSS})")
+    points = ordering.measure(points, position=rows_before(), earlier=min_before(finite))
+    low = F.least("earlier", finite)
+    points = points.withColumns({"low": low, "low_far_back": F.lag(low, n_first).over(ordering.window)})
+    first_steps = "sort_array(collect_list(if(low <=> low_far_back, NULL, step))) AS first_steps"
+    totals = ["count(*) AS n", "min(position) AS start", first_steps, "max(step) AS last_step"]
+    return points.groupBy("run_id", "low").agg(*map(F.expr, totals))
 
 
 def _candidate() -> Column:

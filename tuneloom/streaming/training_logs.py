@@ -41,7 +41,7 @@ def watch_early_stopping(log: DataFrame, folder: JobFolder, patience: int = PATI
         history.upsert(points.join(arrived.select(*history.keys), history.keys, "semi"))
 
         resumed = equivalent_points(known.where(goes_on))
-        stops = early_stopping(points.unionByName(resumed, allowMissingColumns=True), patience)
+        stops = early_stopping(points.drop("log_id").unionByName(resumed.drop("n_skipped")), patience)
         stops = stops.join(resumed.select("run_id", "n_skipped").distinct(), "run_id", "left")
         n_evals = F.col("n_evals") + F.zeroifnull("n_skipped")
         status.upsert(stops.withColumns({"n_evals": n_evals, "patience": F.lit(patience)}))
