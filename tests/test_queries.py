@@ -17,6 +17,7 @@ STATEMENTS = {
 SIZE_DEPENDENT = [
     "drop_reasons",
     "duplicate_rows",
+    "early_stop_step",
     "encode_prompt_batches",
     "example_losses",
     "loss_spikes",
@@ -24,6 +25,7 @@ SIZE_DEPENDENT = [
     "pack_sequences",
     "packing_savings",
     "pad_batches",
+    "prune_checkpoints",
     "render_conversation_parts",
     "render_conversations",
     "response_only_labels",

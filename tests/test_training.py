@@ -19,6 +19,7 @@ from tuneloom.operators.scoring import mean_loss
 from tuneloom.plans.datasets import DatasetSettings, read_packs
 from tuneloom.plans.training import finetune_on_csv, train_from_token_rows
 from tuneloom.sources.tables import SCHEMAS
+from tuneloom.sources.versions import VersionedOutput
 
 
 class ScriptedLearner:
@@ -75,6 +76,19 @@ def test_training_resumes_unless_its_inputs_changed(spark, tmp_path):
     assert train(spark, restarted, str(tmp_path), Schedule(6, 2), "other inputs").best_step == 4
 
 
+def test_a_run_keeps_its_best_and_latest_checkpoint_and_leaves_those_of_earlier_runs(spark, tmp_path):
+    checkpoints = VersionedOutput(spark, f"{tmp_path}/checkpoints")
+
+    def stored() -> set[str]:
+        return {path.name for path in (tmp_path / "checkpoints" / "_versions").iterdir()}
+
+    train(spark, ScriptedLearner(spark, [4, 1, 3, 2, 5]), str(tmp_path), Schedule(8, 2), "inputs")
+    first = stored()
+    assert first == set(checkpoints.latest().folders) and sorted(name[:7] for name in first) == ["v000002", "v000005"]
+    train(spark, ScriptedLearner(spark, [3, 2, 1]), str(tmp_path), Schedule(4, 2), "other inputs")
+    assert stored() == first | set(checkpoints.latest().folders) and len(stored()) == 3
+
+
 def test_the_next_token_model_holds_up_on_test_rows_that_it_never_saw(spark, tmp_path):
     splits = {"train": [*chains(60, 1), None, [], [3], [3, 99]], "validation": chains(30, 2), "test": chains(100, 3)}
     rows = [(number, name, ids) for name, lists in splits.items() for number, ids in enumerate(lists)]

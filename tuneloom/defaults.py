@@ -33,6 +33,10 @@ TOKEN_BYTES = 8
 # Evaluations in a row without improvement after which a run stops.
 PATIENCE = 3
 
+# A run saves a checkpoint every so many steps, and keeps this many of them.
+SAVE_STEPS = 50
+CHECKPOINT_LIMIT = 2
+
 # The sequences that a caller's model gets at a time.
 MODEL_BATCH_SIZE = 8
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tuneloom.defaults import PATIENCE
 from tuneloom.models.table_model import adjacent_pairs
+from tuneloom.runtime.files import OwnFolders
 from tuneloom.sources.parquet import write_parquet
 from tuneloom.sources.versions import VersionedOutput, fingerprint
 from tuneloom.validation import require_positive
@@ -84,24 +85,27 @@ def train(
 ) -> Trained:
     """Train, and publish the best checkpoint as ``model``, the ``log`` and any `companions` in ``output/result``.
 
-    Every evaluation commits a checkpoint to ``output/checkpoints``. A later call resumes from the last
-    one, provided that `inputs`, a fingerprint of the data and the learner's settings, is the same.
+    Every evaluation commits a checkpoint to ``output/checkpoints``, and of those that this call has saved, only
+    the best and the latest stay. A later call resumes from the last one, provided that `inputs`, a fingerprint
+    of the data and the learner's settings, is the same. It removes nothing that an earlier call left.
     """
-    checkpoints = VersionedOutput(spark, f"{output}/checkpoints")
+    checkpoints, own = VersionedOutput(spark, f"{output}/checkpoints"), OwnFolders(spark)
     run, last = fingerprint(inputs, schedule), checkpoints.latest()
     log = last.notes["log"] if last.notes.get("run") == run else []
 
     while not _is_finished(log, schedule):
         folder = checkpoints.new_folder(last)
+        path = own.claim(checkpoints.locate(folder))
         if log:
             step = min(log[-1]["step"] + schedule.eval_steps, schedule.last_step)
             steps = range(log[-1]["step"] + 1, step + 1)
-            losses = learner.advance(checkpoints.locate(log[-1]["folder"]), checkpoints.locate(folder), steps)
+            losses = learner.advance(checkpoints.locate(log[-1]["folder"]), path, steps)
         else:
-            step, losses = 0, learner.start(checkpoints.locate(folder))
+            step, losses = 0, learner.start(path)
         _logger.info("step %d: loss %s, validation loss %s", step, *losses)
         log = [*log, {"step": step, "folder": folder, **losses._asdict()}]
         last = checkpoints.commit(last, [log[_best(log)]["folder"], folder], run=run, log=log)
+        own.keep_only([checkpoints.locate(kept) for kept in last.folders])
 
     best = log[_best(log)]
     losses = spark.createDataFrame(pa.Table.from_pylist(log, _LOG_SCHEMA)).coalesce(1)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneloom.operators import training_log
 from tuneloom.plans.metrics import CurveTable, log_from_states, read_series, report_metrics
+from tuneloom.plans.retention import plan_retention
 from tuneloom.runtime.scratch import scratch_path
 from tuneloom.sources.tables import read_spread, read_table
 
@@ -38,10 +39,15 @@ def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_stop_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each run would stop after three evaluations in a row without improvement."""
-    stops = training_log.early_stopping(training_log.evaluations(read_table(spark, data_dir, "train_log")))
+    stops = training_log.early_stopping(read_table(spark, data_dir, "train_log"))
     return stops.select("run_id", "stop_step", "n_evals_used")
 
 
+def prune_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when each checkpoint goes if a run keeps only two, never losing its best or its latest."""
+    return plan_retention(read_table(spark, data_dir, "train_log"), scratch_path(spark, "retention")).lifetimes
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize what early stopping would restore and save in each registered run."""
     runs = read_table(spark, data_dir, "training_runs")

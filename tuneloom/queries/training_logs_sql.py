@@ -44,6 +44,25 @@ FROM evals GROUP BY run_id
 
 EARLY_STOP_STEP = f"WITH {RUN_STATUS} SELECT run_id, stop_step, n_evals_used FROM status"
 
+#: Replays every run save by save.
+PRUNE_CHECKPOINTS = f"""
+WITH RECURSIVE {LOG_POINTS},
+saves AS (
+    SELECT run_id, step, eval_loss, row_number() OVER so_far AS number,
+        (min({{'loss': eval_loss, 'step': step}}) FILTER (isfinite(eval_loss)) OVER so_far).step AS best_step
+    FROM (SELECT DISTINCT run_id, step FROM train_log WHERE step > 0 AND step % 50 = 0)
+    LEFT JOIN evals USING (run_id, step) WINDOW so_far AS (PARTITION BY run_id ORDER BY step)),
+replay AS (
+    SELECT run_id, number, step, NULL::BIGINT AS also_held, NULL::BIGINT AS deleted FROM saves WHERE number = 1
+    UNION ALL
+    SELECT saves.run_id, saves.number, saves.step,
+        CASE WHEN also_held = best_step THEN also_held ELSE replay.step END,
+        CASE WHEN also_held = best_step THEN replay.step ELSE also_held END
+    FROM replay JOIN saves ON saves.run_id = replay.run_id AND saves.number = replay.number + 1)
+SELECT saves.run_id, saves.step, eval_loss, best_step, replay.step AS deleted_at_step
+FROM saves LEFT JOIN replay ON replay.run_id = saves.run_id AND replay.deleted = saves.step
+"""
+
 RUN_SUMMARY = f"""
 WITH {RUN_STATUS}
 SELECT run_id, recipe, stop_step, best_step AS restored_step, best_eval_loss AS restored_eval_loss,
