@@ -12,9 +12,11 @@ from tuneloom.plans import datasets, training
 from tuneloom.plans.analysis import analyse_pairs
 from tuneloom.plans.deliveries import PreparedTable
 from tuneloom.plans.evaluation import evaluate_on_csv
+from tuneloom.plans.export import export_as_csv
 from tuneloom.plans.inference import answer_requests
 from tuneloom.plans.metrics import CurveTable, log_from_states, report_metrics
 from tuneloom.plans.prepare import prepare_chat_files, prepare_prompt_files
+from tuneloom.plans.retention import plan_retention
 from tuneloom.queries.catalog import named_queries
 from tuneloom.sources.parquet import write_parquet
 from tuneloom.sources.versions import VersionedOutput, publish
@@ -27,6 +29,12 @@ _BATCHING = {
     "--pad-id": {"type": int, "default": defaults.PAD_ID},
 }
 _INSTALMENTS = {"--instalments": {"type": int, "default": 1, "help": "commit the replies in this many parts"}}
+_FILE_NAME = {"--file-name": {"metavar": "NAME", "help": "write just this one file, in the order of the source"}}
+_RETENTION = {
+    "--store": {"metavar": "PATH", "help": "the folder that holds RUN/checkpoint-STEP; it is only listed"},
+    "--save-steps": {"type": int, "default": defaults.SAVE_STEPS},
+    "--limit": {"type": int, "default": defaults.CHECKPOINT_LIMIT},
+}
 
 
 @command("input", "train", "val", "csv", options=opt.PERIODS | opt.PROMPT | opt.SEED)
@@ -52,10 +60,17 @@ def analyse(spark: SparkSession, args: Namespace) -> str:
 
 @command("input", "table")
 def merge(spark: SparkSession, args: Namespace) -> str:
-    """Merge the files of raw pairs at a path into the prepared table, each file once."""
+    """Merge the files of raw pairs at a path into the prepared table, each row once."""
     return f"new files merged: {PreparedTable(spark, args.table).merge_files(args.input)}"
 
 
+@command("input", "output", options=opt.PERIODS | _FILE_NAME)
+def export_csv(spark: SparkSession, args: Namespace) -> str:
+    """Export any Parquet table as CSV, with its periods as calendar text."""
+    export_as_csv(spark, args.input, args.output, opt.periods(args), args.file_name)
+    return args.output
+
+
 @command("input", "output", options=_DATASET)
 def pack(spark: SparkSession, args: Namespace) -> str:
     """Turn CSV pairs into rendered splits and packed token sequences."""
@@ -119,6 +134,13 @@ def metrics(spark: SparkSession, args: Namespace) -> str:
     return report_metrics(log if "run_id" in log.columns else as_records(log), args.output)
 
 
+@command("log", "output", options=_RETENTION)
+def retention(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the checkpoints that exceed each run's limit, and list their folders for removal."""
+    plan = plan_retention(opt.read(spark, "train_log", args.log), args.output, args.save_steps, args.limit, args.store)
+    return plan.lifetimes if plan.stored is None else plan.stored.groupBy("status").sum("n_bytes")
+
+
 @command("log", "states", "table", "quarantine")
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a log into a stored table of loss curves, and fill its gaps from trainer state files."""

@@ -28,7 +28,7 @@ PERIODS: Options = {
         "action": "append",
         "default": [],
         "metavar": "COLUMN[=month]",
-        "help": "a column that counts each day, month, quarter or year since 1970, if the files do not mark it",
+        "help": "an unmarked column that counts periods since 1970, such as day, week or a pandas code like Q-MAR",
     }
 }
 PROMPT: Options = {"--system-prompt": {"default": defaults.SYSTEM_PROMPT}}

@@ -1,10 +1,14 @@
 """Spreadsheet-friendly CSV: UTF-8 with a byte-order mark, a header, and inner quotes doubled."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tuneloom.functions.columns import column
+from tuneloom.runtime import files
+from tuneloom.sources.whole_files import in_ranges, written_parts
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -19,15 +23,30 @@ _DIALECT = {
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files. Each file opens with a byte-order mark and the header."""
+def write_csv(rows: DataFrame, folder: str, header: bool = True) -> None:
+    """Write a new folder of CSV files. With `header`, each opens with a byte-order mark and the column names."""
     values = [
         F.nullif(column(field.name), F.lit("")) if field.dataType == StringType() else column(field.name)
         for field in rows.schema
     ]
     first, *others = rows.columns
+    if not others:
+        # A record of one missing value would be a blank line, which gets lost. Empty text is written in quotes.
+        values = [F.coalesce(column(first).cast("string"), F.lit(""))]
     # Spark has no encoding that writes the mark, so it is made the start of the first column's name.
-    rows.select(*values).toDF(BYTE_ORDER_MARK + first, *others).write.csv(folder, lineSep="\n", **_DIALECT)
+    marked = rows.select(*values).toDF(BYTE_ORDER_MARK + first, *others)
+    marked.write.csv(folder, lineSep="\n", **_DIALECT | {"header": header})
+
+
+def write_csv_file(rows: DataFrame, path: str, order: str) -> None:
+    """Write one new CSV file, sorted by the column `order`, which is left out. Many tasks write a range each."""
+    spark, ordered = rows.sparkSession, in_ranges(rows, order).drop(order)
+    with files.temporary_folder(spark, posixpath.dirname(path) or ".") as work:
+        write_csv(ordered.limit(0), f"{work}/header")
+        write_csv(ordered, f"{work}/ranges", header=False)
+        [header], ranges = written_parts(spark, f"{work}/header"), written_parts(spark, f"{work}/ranges")
+        files.move(spark, header, f"{work}/ranges/header")
+        files.join_files(spark, [f"{work}/ranges/header", *ranges], path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
