@@ -12,11 +12,11 @@ from hypothesis import strategies as st
 from tests.helpers import frame, plan_of, tuples
 from tests.llm.corpora import PAGES, documents
 from tuneloom.llm import queries
-from tuneloom.llm.html import extract_main_text, starter_model, train_extractor
+from tuneloom.llm.html import BoostedTrees, extract_main_text, starter_model, train_extractor
 from tuneloom.llm.html.dom import parse
 from tuneloom.llm.html.extraction import main_texts
 from tuneloom.llm.html.forest import Forest
-from tuneloom.llm.html.layouts import compose_page
+from tuneloom.llm.html.layouts import FAMILIES, compose_page
 
 TITLE = "The river rose overnight"
 OPENING = "Residents of the lower town woke to water in their cellars, and the bridge was closed until noon. "
@@ -74,6 +74,64 @@ def test_held_out_composed_pages_are_extracted_accurately():
     assert len(found & wanted) / len(wanted) > 0.97
 
 
+@pytest.mark.parametrize(
+    ("name", "heading"),
+    [
+        ("binary-search", "Binary search"),
+        ("social-impact", "What it meant for the town"),
+        ("discussion", "4. Discussion"),
+        ("related-work", "Related work"),
+        ("cookie-dough", "Making the dough"),
+        ("comments", "Comments"),
+        ("", "Comments"),
+    ],
+)
+def test_a_section_stays_whose_topic_also_names_furniture(name, heading):
+    section = f'<section id="{name}"><h2>{heading}</h2><p>{SECOND}</p></section>'
+    page = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{FIRST}</p>{section}</article><footer>Imprint</footer>"
+    assert main_texts([page], starter_model())[0].split("\n\n") == [TITLE, FIRST, heading, SECOND]
+
+
+@pytest.mark.parametrize("heading", ["Bình luận", "Ý kiến bạn đọc", "Lukijoiden kommentit (3)"])
+@pytest.mark.parametrize("entry", ["<div><b>Lan</b><p>{}</p></div>", "<article><p>Lan, 2.5.</p><p>{}</p></article>"])
+def test_comments_within_the_article_go_in_any_language(heading, entry):
+    thread = f'<section class="y-kien"><h2>{heading}</h2>{entry.format(REMARK) * 3}</section>'
+    page = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>{thread}</article>"
+    assert main_texts([page], starter_model())[0].split("\n\n") == [TITLE, FIRST, SECOND]
+
+
+@pytest.mark.parametrize("middle", ["", "<main><form><h1>Sign in</h1><label>Name <input></label></form></main>"])
+def test_a_page_without_an_article_gives_nothing(middle):
+    page = f"<header><nav>{LINKS}</nav></header>{middle}<footer><p>{SECOND}</p></footer>"
+    assert main_texts([page], starter_model()) == [""]
+
+
+@pytest.mark.parametrize("left_out", [("table", "manual"), ("bare", "misleading wrapper")])
+def test_kinds_of_layout_that_training_never_saw_are_extracted_accurately(left_out):
+    model = starter_model(families=tuple(family for family in FAMILIES if family not in left_out))
+    for family in left_out:
+        pages, blocks = zip(*[compose_page(seed, [family]) for seed in range(10_000, 10_200)])
+        found = {block for text in main_texts(pages, model) for block in text.split("\n\n")}
+        wanted = set(itertools.chain(*blocks))
+        assert len(found & wanted) > 0.9 * max(len(found), len(wanted))
+
+
+def test_sums_over_subtrees_and_paths_are_those_of_a_walk_up_from_each_node():
+    forest = Forest([*HAND_WRITTEN.values(), None, *[compose_page(seed)[0] for seed in range(5)]])
+    chars, n_blocks, path_hints, nearest_hinted = np.zeros((4, len(forest.texts)))
+    for node, text in enumerate(forest.texts):
+        path = [node]
+        while forest.parent[path[-1]] != path[-1]:
+            path.append(forest.parent[path[-1]])
+        chars[path] += len(text)
+        n_blocks[path] += bool(text)
+        path_hints[node] = forest.hints[path].sum()
+        nearest_hinted[node] = next((above for above in path if forest.hints[above]), path[-1])
+    assert (forest.features()[:2] == [chars, n_blocks]).all()
+    assert (forest.path_sum(forest.hints) == path_hints).all()
+    assert (forest.nearest(forest.hints > 0) == nearest_hinted).all()
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
@@ -84,8 +142,9 @@ def test_held_out_composed_pages_are_extracted_accurately():
         ("</div></b>a</p>b<hr>c<!-- never closed", ["a", "b", "c"]),
         ("&#" + "9" * 5000 + ";<a href='", ["�"]),
         ("<b><p>" + "<i>" * 100_000 + "</b>" * 100_000 + "end", ["end"]),
+        ("<button>no<article>a<button>no</button><video><p>no</video></article><select>no<p>b", ["a", "b"]),
     ],
-    ids=["inline", "raw text", "nesting", "hidden", "stray ends", "endless reference", "misnested"],
+    ids=["inline", "raw text", "nesting", "hidden", "stray ends", "endless reference", "misnested", "open controls"],
 )
 def test_markup_is_read_as_a_browser_shows_it(page, blocks):
     assert [node.text for node in parse(page) if node.text] == blocks
@@ -125,6 +184,16 @@ def test_own_labels_teach_another_idea_of_main_text(spark):
     assert main_texts([page(99)], model) == ["Reader 99 says so."]
 
 
+def test_a_saved_model_has_learned_a_sites_own_class_names(spark, tmp_path):
+    def page(i: int) -> str:
+        boxes = [f"<div class=rumpf><p>Wanted {i:03d}</div>", f"<div class=beiwerk><p>Not me {i:03d}</div>"]
+        return "".join(boxes[:: (-1) ** i])
+
+    model = train_extractor(frame(spark, [(page(i), f"Wanted {i:03d}") for i in range(60)], "html string, text string"))
+    loaded = BoostedTrees.load(spark, model.save(spark, str(tmp_path)))
+    assert main_texts([page(98), page(99)], loaded) == ["Wanted 098", "Wanted 099"]
+
+
 def test_the_query_returns_each_article(spark, sample_dir):
     expected = []
     for page_id, url, page in tuples(queries.read_corpus_table(spark, sample_dir, "pages")):

@@ -4,7 +4,6 @@ A score depends on the text alone, so equal texts score alike. Null and blank te
 the score of the bias. One text must fit a Python worker about twenty times over.
 """
 
-import io
 from dataclasses import astuple, dataclass
 from functools import cached_property
 
@@ -16,15 +15,13 @@ from pyspark.sql import functions as F
 from tuneloom.llm.arrays import text_chunks
 from tuneloom.llm.classifier.features import NGrams
 from tuneloom.llm.corpus import boxed, field, unboxed
-from tuneloom.runtime import files
+from tuneloom.llm.model_files import load_arrays, save_arrays
 from tuneloom.runtime.scratch import ship_package
-from tuneloom.sources.versions import VersionedOutput
 
 #: Losing a good document is taken to cost more than keeping a bad one, so the threshold lies below a half.
 THRESHOLD = 0.3
 
 _SCORED_BYTES = 1 << 20
-_FILE_NAME = "classifier.npz"
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,15 +51,13 @@ class Classifier:
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Publish the model at `path`, in place of any earlier one."""
-        content = io.BytesIO()
-        np.savez_compressed(content, astuple(self.ngrams), self.ratios, self.weights, self.bias)
-        output = VersionedOutput(spark, path)
-        return output.publish(lambda folder: files.create_file(spark, f"{folder}/{_FILE_NAME}", content.getvalue()))
+        fitted = {"ratios": self.ratios, "weights": self.weights, "bias": self.bias}
+        return save_arrays(spark, path, ngrams=astuple(self.ngrams), **fitted)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        ngrams, ratios, weights, bias = np.load(io.BytesIO(files.read_bytes(spark, f"{path}/{_FILE_NAME}"))).values()
-        return cls(NGrams(*ngrams.tolist()), ratios, weights, bias.item())
+        saved = load_arrays(spark, path)
+        return cls(NGrams(*saved["ngrams"].tolist()), saved["ratios"], saved["weights"], saved["bias"].item())
 
     @cached_property
     def _lookups(self) -> tuple[np.ndarray, np.ndarray]:

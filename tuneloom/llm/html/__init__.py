@@ -1,5 +1,6 @@
 """The main text of web pages, chosen by gradient-boosted trees over DOM nodes."""
 
+from tuneloom.llm.html.boosting import BoostedTrees
 from tuneloom.llm.html.extraction import extract_main_text, starter_model, train_extractor
 
-__all__ = ["extract_main_text", "starter_model", "train_extractor"]
+__all__ = ["BoostedTrees", "extract_main_text", "starter_model", "train_extractor"]

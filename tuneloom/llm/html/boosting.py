@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from tuneloom.llm.model_files import load_arrays, save_arrays
 
 _N_BINS = 32
 _LEAF_PENALTY = 3.0
@@ -23,9 +26,10 @@ class BoostedTrees:
     ) -> "BoostedTrees":
         """Minimize the logistic loss by Newton steps.
 
-        Each tree sees half of the features, and about a sixth of the examples, drawn and weighted by their errors.
+        Each tree sees half of the features that vary, and a sixth of the examples, drawn and weighted by their errors.
         """
-        rng, (n_features, n_examples), n_leaves = np.random.default_rng(0), features.shape, 1 << depth
+        rng, n_examples, n_leaves = np.random.default_rng(0), features.shape[1], 1 << depth
+        varying = np.union1d(np.flatnonzero(np.ptp(features, axis=1)), [0])
         edges = np.array([_bin_edges(values) for values in features])
         bins = np.array([np.searchsorted(own, values) for own, values in zip(edges, features)], np.uint8)
         model = cls(*(np.zeros((n_trees, n_leaves), dtype) for dtype in (np.intp, np.float32, np.float64)))
@@ -34,7 +38,7 @@ class BoostedTrees:
             chance = 1 / (1 + np.exp(-log_odds))
             errors = np.abs(labels - chance) + 1e-9
             odds_seen = np.minimum(errors / errors.sum() * max(n_examples // 6, _MIN_EXAMPLES), 1)
-            seen, used = rng.random(n_examples) < odds_seen, rng.permutation(n_features)[n_features // 2 :]
+            seen, used = rng.random(n_examples) < odds_seen, rng.permutation(varying)[len(varying) // 2 :]
             residuals, weights = (values[seen] / odds_seen[seen] for values in (labels - chance, chance - chance**2))
             splits, cuts, values = _grow(bins[used].compress(seen, axis=1), residuals, weights, depth)
             model.split_features[tree], model.thresholds[tree] = used[splits], edges[used[splits], cuts]
@@ -42,6 +46,14 @@ class BoostedTrees:
             log_odds += model._tree_values(tree, features)
         return model
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
+        return cls(**load_arrays(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Publish the model at `path`, in place of any earlier one."""
+        return save_arrays(spark, path, **vars(self))
+
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         return sum(self._tree_values(tree, features) for tree in range(len(self.leaf_values)))
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+import zlib
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,24 +35,38 @@ HINT_WORDS = {
     "action": "form newsletter subscribe signup login search share sharing social tags",
     "comments": "comment comments reply replies respond responses discussion feedback",
 }
-#: Customary English captions. One that opens a box says as much about that box as a class name would.
+# "Comments" in widely used languages. Alone, it may also head a section of the article.
+_COMMENTS = (
+    "comments|kommentare|commentaires|comentarios|comentários|commenti|reacties|komentarze|komentar|yorumlar"
+    "|bình luận|комментарии|التعليقات|评论|コメント|댓글"
+)
+#: Customary captions. One that opens a box says as much about that box as a class name would.
 CAPTIONS = {
     "sidebar": r"(related|popular|recent|more) (articles|posts|stories)|most read|you (may|might) also like",
     "advert": r"advertisements?|sponsored( content| links)?",
     "action": r"share this( \w+)?|follow us|(subscribe to our )?newsletter",
-    "comments": r"(\d+ |reader |user )?comments( \(\d+\))?|\d+ (comment|replies|responses)|leave a (comment|reply)",
+    "comments": rf"\d+ ({_COMMENTS}|comment|replies|responses)|({_COMMENTS}) ?\(\d+\)"
+    r"|(reader|user) comments|leave a (comment|reply)",
 }
+#: The words of classes and those of ids are each hashed into this many bits.
+NAME_BITS = 48
+HINT_BITS = {name: 1 << bit for bit, name in enumerate(HINT_WORDS)}
 
 _GROUP_OF = {tag: group for group, tags in enumerate(TAG_GROUPS.values()) for tag in tags.split()}
-_HINT_OF = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words.split()}
+_HINT_OF = {word: HINT_BITS[name] for name, words in HINT_WORDS.items() for word in words.split()}
 # These also count inside compounds such as "mainmenu" and "commentlist".
 _COMPOUND_PART = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|menu|newsletter|sidebar|nav$")
 _CAPTION = re.compile("|".join(f"(?P<{hint}>{text}):?" for hint, text in CAPTIONS.items()), re.IGNORECASE)
+_BARE_CAPTION = re.compile(f"({_COMMENTS}):?", re.IGNORECASE)
+# Words that say where or what shape a part is. With any other word beside it, a hint in an id may be a topic.
+_LAYOUT_WORDS = frozenset("area bar block bottom box container left list page right site top wrap wrapper".split())
 # Blogs list an article's subjects among its classes. "tag-advertising" does not make it an advert.
 _SUBJECT_CLASS = re.compile(r"(?<![\w-])(?:tag|category)-[\w-]+")
 _BOX_GROUPS = {_GROUP_OF[tag] for tag in ("div", "section", "aside", "td")}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_SHOWN = frozenset("audio button canvas datalist object select svg template video".split())
+# No control holds one of these, so they end any that was left open.
+_SECTIONING = frozenset("article aside footer header main nav section".split())
 _RAW_TEXT_END = {
     tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE)
     for tag in "script style title textarea noscript iframe noframes noembed".split()
@@ -73,6 +88,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_CONTROL_END = re.compile(rf"</({'|'.join(_NEVER_SHOWN)})\b", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
@@ -81,7 +97,11 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True)
 class Node:
-    """Nodes are listed parents first, so a node's subtree is the stretch from itself up to `end`."""
+    """Nodes are listed parents first, so a node's subtree is the stretch from itself up to `end`.
+
+    `weak_hints` are those that may only name a topic, as in the id "binary-search" or the heading "Comments".
+    An anchor is an element whose id repeats its opening text. A lead is an inline element before plain text.
+    """
 
     parent: int
     end: int
@@ -90,6 +110,23 @@ class Node:
     text: str = ""
     link_chars: int = 0
     n_tags: int = 1
+    has_lead: bool = False
+    weak_hints: int = 0
+    is_anchor: bool = False
+    class_bits: int = 0
+    id_bits: int = 0
+
+
+class _Attributes(NamedTuple):
+    """`hints` come from the tag, the role and the classes. An id is customary if it has only hint and layout words."""
+
+    hints: int = 0
+    hidden: bool = False
+    class_bits: int = 0
+    id_bits: int = 0
+    id_words: frozenset[str] = frozenset()
+    id_hints: int = 0
+    id_is_customary: bool = False
 
 
 class _Open(NamedTuple):
@@ -106,6 +143,7 @@ class _Open(NamedTuple):
 def parse(page: str) -> list[Node]:
     """Node 0 is the root. Scripts, styles, comments, controls and hidden elements leave no trace."""
     tree, position = _TreeBuilder(), 0
+    last_ends = {end[1].lower(): end.start() for end in _CONTROL_END.finditer(page)}
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
             tree.add_text(page[position : markup.start()])
@@ -117,7 +155,7 @@ def parse(page: str) -> list[Node]:
         if closing:
             tree.close(tag)
         elif tag not in _RAW_TEXT_END:
-            tree.open(tag, attributes)
+            tree.open(tag, attributes, tag in _NEVER_SHOWN and last_ends.get(tag, 0) < position)
         elif not attributes.endswith("/"):
             position = _RAW_TEXT_END[tag].search(page, position).end()
     tree.add_text(page[position:])
@@ -127,7 +165,9 @@ def parse(page: str) -> list[Node]:
 class _TreeBuilder:
     def __init__(self) -> None:
         self.nodes, self.stack, self.places = [Node(0, 1, 0, 0)], [_Open("", 0, 0)], defaultdict(list, {"": [0]})
-        self.pieces, self.link_chars, self.n_tags, self.common_hints = [], 0, 0, -1
+        self.pieces, self.link_chars, self.n_tags, self.common_hints, self.is_inline = [], 0, 0, -1, []
+        # Elements with an id that have no text yet, and the stack places of the controls that no end tag will close.
+        self.named, self.endless = [], []
 
     def add_text(self, text: str) -> None:
         top = self.stack[-1]
@@ -137,26 +177,35 @@ class _TreeBuilder:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         self.pieces.append(text)
         if not text.isspace():
+            self.is_inline.append(top.block < len(self.stack) - 1)
             self.link_chars += len(text) * top.in_link
             self.common_hints &= top.inline_hints
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, is_endless_control: bool) -> None:
         if tag == "br":
             self.add_text(" ")
         elif tag == "hr":
             self._end_text()
         if tag in _VOID or (attributes.endswith("/") and tag not in _GROUP_OF and tag != "a"):
             return
-        hints, hidden = _read_attributes(tag, attributes)
+        read = _read_attributes(tag, attributes)
+        hints, hidden = read.hints, read.hidden
         if tag in _GROUP_OF:
+            if self.stack[-1].hidden:
+                self._end_open_controls(tag)
             while self.stack[self.stack[-1].block].tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._pop_to(self.stack[-1].block)
             self._end_text()
             top = self.stack[-1]
             self.stack.append(_Open(tag, len(self.nodes), len(self.stack), 0, top.in_link, top.hidden or hidden))
-            self.nodes.append(Node(top.node, 0, _GROUP_OF[tag], hints))
+            node = Node(top.node, 0, _GROUP_OF[tag], read.hints, class_bits=read.class_bits, id_bits=read.id_bits)
+            self.nodes.append(node)
+            if read.id_words:
+                self.named.append((node, read))
         else:
             top = self.stack[-1]
+            if is_endless_control:
+                self.endless.append(len(self.stack))
             in_link = top.in_link or (tag == "a" and "href" in attributes.lower())
             self.stack.append(_Open(tag, top.node, top.block, top.inline_hints | hints, in_link, top.hidden or hidden))
             self.n_tags += 1
@@ -174,7 +223,16 @@ class _TreeBuilder:
         self._pop_to(0)
         return self.nodes
 
+    def _end_open_controls(self, block_tag: str) -> None:
+        places = self.endless[:1]
+        if block_tag in _SECTIONING and not self.places["template"]:
+            places += [self.places[tag][0] for tag in _NEVER_SHOWN if self.places[tag]]
+        if places:
+            self._pop_to(min(places))
+
     def _pop_to(self, place: int) -> None:
+        while self.endless and self.endless[-1] >= place:
+            self.endless.pop()
         while len(self.stack) > place:
             top = self.stack[-1]
             if top.block == len(self.stack) - 1:
@@ -190,10 +248,27 @@ class _TreeBuilder:
         if text := " ".join("".join(self.pieces).split()):
             parent, end = self.stack[-1].node, len(self.nodes) + 1
             group, link_chars = self.nodes[parent].tag_group, min(self.link_chars, len(text))
-            self.nodes.append(Node(parent, end, group, self.common_hints, text, link_chars, self.n_tags))
+            has_lead = self.is_inline[0] and not self.is_inline[-1]
+            self.nodes.append(Node(parent, end, group, self.common_hints, text, link_chars, self.n_tags, has_lead))
             if caption := _CAPTION.fullmatch(text):
-                self._captioned_node().hints |= 1 << list(HINT_WORDS).index(caption.lastgroup)
-        self.pieces, self.link_chars, self.n_tags, self.common_hints = [], 0, 0, -1
+                self._captioned_node().hints |= HINT_BITS[caption.lastgroup]
+            elif _BARE_CAPTION.fullmatch(text):
+                self._captioned_node().weak_hints |= HINT_BITS["comments"]
+            if self.named:
+                self._judge_ids(text)
+        self.pieces, self.link_chars, self.n_tags, self.common_hints, self.is_inline = [], 0, 0, -1, []
+
+    def _judge_ids(self, opening: str) -> None:
+        """An id that was made from a heading, or that has words of its own, says little about its element's part."""
+        is_heading = self.nodes[-1].tag_group in (_GROUP_OF["h1"], _GROUP_OF["h2"])
+        heading_words = set(_name_words(opening)) if is_heading else set()
+        for node, read in self.named:
+            node.is_anchor = read.id_words <= heading_words
+            if read.id_is_customary and not node.is_anchor:
+                node.hints |= read.id_hints
+            else:
+                node.weak_hints |= read.id_hints
+        self.named = []
 
     def _captioned_node(self) -> Node:
         """The innermost box that the last block of text opens, or else that block itself."""
@@ -206,13 +281,33 @@ class _TreeBuilder:
 
 
 @lru_cache(maxsize=1024)
-def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
-    """An element's hint bits, and whether it is hidden. Classes of the whole page hint at nothing."""
+def _read_attributes(tag: str, attributes: str) -> _Attributes:
+    """Classes of the whole page hint at nothing."""
     if tag in ("html", "body"):
-        return 0, False
+        return _Attributes()
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names, hints = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))]), 0
-    for word in _NAME_WORD.findall(_SUBJECT_CLASS.sub("", names)):
-        part = _COMPOUND_PART.search(word.lower())
-        hints |= _HINT_OF.get(part[0] if part else word.lower(), 0)
-    return hints, tag in _NEVER_SHOWN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    classes = _name_words(_SUBJECT_CLASS.sub("", f"{values.get('class', '')} {values.get('role', '')}"))
+    ids = _name_words(values.get("id", ""))
+    return _Attributes(
+        hints=_hints([*_name_words(tag), *classes]),
+        hidden=tag in _NEVER_SHOWN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))),
+        class_bits=_hashed(classes),
+        id_bits=_hashed(ids),
+        id_words=frozenset(ids),
+        id_hints=_hints(ids),
+        id_is_customary=all(word in _LAYOUT_WORDS or _hints([word]) for word in ids),
+    )
+
+
+def _name_words(text: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(text)]
+
+
+def _hints(words: list[str]) -> int:
+    found = (part[0] if (part := _COMPOUND_PART.search(word)) else word for word in words)
+    return sum({_HINT_OF.get(word, 0) for word in found})
+
+
+def _hashed(words: list[str]) -> int:
+    """Two bits for each word, so that trees can tell far more names apart than there are bits."""
+    return sum({1 << (zlib.crc32(word.encode()) >> shift) % NAME_BITS for word in words for shift in (0, 16)})

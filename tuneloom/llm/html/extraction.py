@@ -1,4 +1,7 @@
-"""Training the node classifier, and applying it to whole tables of pages without a shuffle."""
+"""Training the node classifier, and applying it to whole tables of pages without a shuffle.
+
+One page must fit a Python worker many times over: each of its blocks takes a few kilobytes there.
+"""
 
 from collections.abc import Collection, Iterator, Sequence
 from functools import cache
@@ -12,12 +15,14 @@ from pyspark.sql import functions as F
 from tuneloom.llm.arrays import list_array, text_chunks
 from tuneloom.llm.corpus import boxed, field, unboxed
 from tuneloom.llm.html.boosting import BoostedTrees
-from tuneloom.llm.html.forest import Forest
-from tuneloom.llm.html.layouts import compose_page
+from tuneloom.llm.html.forest import N_NAME_FEATURES, Forest
+from tuneloom.llm.html.layouts import FAMILIES, compose_page
 from tuneloom.runtime.scratch import ship_package
 
 _BLOCK_SEPARATOR = "\n\n"
 _FOREST_BYTES = 2 << 20
+# Losing a block of the article is taken to be this many times as bad as keeping a block of furniture.
+_COST_OF_LOSS = 2
 
 
 def extract_main_text(
@@ -42,7 +47,10 @@ def extract_main_text(
 
 def main_texts(pages: Sequence[str | None], model: BoostedTrees) -> list[str]:
     forest = Forest(pages)
-    kept = (forest.decode(model.log_odds(forest.features())) & forest.is_text).tolist()
+    # An element with a single child has the same text, so counting it would count the same evidence again.
+    is_wrapper = ~forest.is_text & (forest.end == np.append(forest.end[1:], 0))
+    log_odds = np.where(is_wrapper, 0, model.log_odds(forest.features()) + np.log(_COST_OF_LOSS))
+    kept = (forest.decode(log_odds) & forest.is_text).tolist()
     bounds = pairwise(forest.offsets.tolist())
     return [_BLOCK_SEPARATOR.join(compress(forest.texts[start:stop], kept[start:stop])) for start, stop in bounds]
 
@@ -62,9 +70,13 @@ def train_extractor(labelled: DataFrame, max_nodes: int = 200_000) -> BoostedTre
 
 
 @cache
-def starter_model(n_pages: int = 1400) -> BoostedTrees:
-    """A model for those who have no labelled pages, fitted to `n_pages` composed ones."""
-    return BoostedTrees.fit(*_examples(*zip(*map(compose_page, range(n_pages)))))
+def starter_model(n_pages: int = 2000, families: tuple[str, ...] = tuple(FAMILIES)) -> BoostedTrees:
+    """A model for those who have no labelled pages, fitted to `n_pages` composed ones.
+
+    It leaves the hashed names aside, since those of real sites would only collide with the composed ones.
+    """
+    features, labels = _examples(*zip(*[compose_page(seed, families) for seed in range(n_pages)]))
+    return BoostedTrees.fit(features[:-N_NAME_FEATURES], labels)
 
 
 def _examples(pages: Sequence[str], main_blocks: Sequence[Collection[str]]) -> tuple[np.ndarray, np.ndarray]:

@@ -6,9 +6,14 @@ from operator import attrgetter
 import numpy as np
 
 from tuneloom.llm.arrays import offsets_of, ranges, run_offsets
-from tuneloom.llm.html.dom import HINT_WORDS, TAG_GROUPS, parse
+from tuneloom.llm.html.dom import HINT_BITS, NAME_BITS, TAG_GROUPS, parse
 
-_CONTENT_HINT = 1 << list(HINT_WORDS).index("content")
+#: The last so many features are the hashed words of classes and ids.
+N_NAME_FEATURES = 2 * NAME_BITS
+
+_CONTENT_HINT = HINT_BITS["content"]
+# A block of up to this many characters could be a name or a date.
+_SIGNATURE_CHARS = 40
 _IMPRINT_OPENINGS = ("©", "Copyright ")
 
 
@@ -23,9 +28,12 @@ class Forest:
         self.root = self.offsets[self.page]
         numbers = attrgetter("parent", "end", "tag_group", "hints", "link_chars", "n_tags")
         parent, end, self.tag_group, self.hints, self.link_chars, self.n_tags = np.array(list(map(numbers, nodes))).T
+        marks = np.array(list(map(attrgetter("has_lead", "weak_hints", "is_anchor", "class_bits", "id_bits"), nodes)))
+        self.has_lead, self.weak_hints, self.is_anchor, self.class_bits, self.id_bits = marks.T
         self.parent, self.end = parent + self.root, end + self.root
         self.chars = np.array(list(map(len, self.texts)))
         self.is_text = self.chars > 0
+        self.hints[self._frames_the_article()] &= _CONTENT_HINT
 
     def subtree_sum(self, values: np.ndarray) -> np.ndarray:
         sums = offsets_of(values)
@@ -55,6 +63,8 @@ class Forest:
             *self._sibling_features(chars, link_density),
             *self._markup_features(),
             *self._layout_features(chars, link_density),
+            *self._section_features(chars, link_density),
+            *self._name_features(),
         ]
         return np.array(rows, np.float32)
 
@@ -74,6 +84,11 @@ class Forest:
             kept[node] = wanted and (parent == node or kept[parent])
         return np.array(kept)
 
+    def _frames_the_article(self) -> np.ndarray:
+        """A box with a headline and most of the page's text is no furniture, whatever it is named after."""
+        chars, holds_headline = self.subtree_sum(self.chars), self.subtree_sum(self.is_in_group("headline")) > 0
+        return self.is_in_group("box") & holds_headline & (2 * chars > chars[self.root])
+
     def _density_features(self, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
         n_blocks, share = self.subtree_sum(self.is_text), chars / np.maximum(chars[self.root], 1)
         n_stops = self.subtree_sum(np.array([text.count(".") + text.count(",") for text in self.texts]))
@@ -103,7 +118,8 @@ class Forest:
         return [values[element] for values in rows]
 
     def _markup_features(self) -> list[np.ndarray]:
-        hints = [self.hints >> bit & 1 for bit in range(len(HINT_WORDS))]
+        hints = [self.hints & bit > 0 for bit in HINT_BITS.values()]
+        hints += [self.weak_hints & bits > 0 for bits in (_CONTENT_HINT, HINT_BITS["comments"], ~_CONTENT_HINT)]
         depth = self.path_sum(np.ones(len(self.own)))
         inside = [self.path_sum(self.is_in_group(name) & ~self.is_text) for name in ("article", "landmark")]
         return [self.is_text, depth, *map(self.is_in_group, TAG_GROUPS), *hints, *map(self.path_sum, hints), *inside]
@@ -112,7 +128,7 @@ class Forest:
         """Where a node lies relative to the headline and to the core: the element with the most plain prose."""
         is_headline = self.is_text & self.is_in_group("headline") & (self.link_chars == 0)
         holds_headline = self.subtree_sum(is_headline) > 0
-        is_content, is_furniture = self.hints == _CONTENT_HINT, self.hints & ~_CONTENT_HINT > 0
+        is_content, is_furniture = self.hints | self.weak_hints == _CONTENT_HINT, self.hints & ~_CONTENT_HINT > 0
         holds_content = self.subtree_sum(is_content) > 0
         # A wrapper such as "with-sidebar" is named after furniture, but gives itself away by what it holds.
         in_furniture = self.path_sum(is_furniture & ~holds_headline)
@@ -146,3 +162,40 @@ class Forest:
             holds_content[self.root],
             self.subtree_sum(is_furniture)[self.root] > 0,
         ]
+
+    def _section_features(self, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
+        """The build of the section around a node, by which a thread of comments differs from prose in any language.
+
+        A thread is a series of entries, which are boxes without a heading or blocks with a lead, and often signed.
+        """
+        n, is_element = len(self.own), ~self.is_text & (self.own != self.root)
+        opening = np.minimum.accumulate(np.where(self.is_text, self.own, n - 1)[::-1])[::-1]
+        is_box = is_element & self.is_in_group("box", "section", "article", "landmark")
+        n_blocks, n_headings = self.subtree_sum(self.is_text), self.subtree_sum(self.is_in_group("heading", "headline"))
+        is_headed = is_box & (n_blocks > 1) & self.is_in_group("heading", "headline")[opening]
+        is_entry = (is_box | is_element & self.is_in_group("item")) & (n_headings == 0) & (self.end - self.own > 2)
+        is_signed = is_entry & (n_blocks > 1) & (self.chars[opening] <= _SIGNATURE_CHARS)
+        in_entries = self.subtree_sum(self.chars * (self.path_sum(is_entry) > 0))
+        counts = np.zeros(n, bool)
+        counts[is_headed] = [any(map(str.isdigit, self.texts[text])) for text in opening[is_headed].tolist()]
+        last_text = np.maximum.accumulate(np.where(self.is_text, self.own, 0))[self.end - 1]
+        of_section = [
+            self.subtree_sum(is_entry),
+            self.subtree_sum(is_signed),
+            self.subtree_sum(is_signed) / np.maximum(n_blocks, 1),
+            self.subtree_sum(self.has_lead) / np.maximum(n_blocks - 1, 1),
+            in_entries / np.maximum(chars - self.chars[opening], 1),
+            np.bincount(self.parent, is_headed, n)[self.parent],
+            last_text == last_text[self.parent],
+            self.is_in_group("headline")[opening],
+            self.weak_hints & ~_CONTENT_HINT > 0,
+            chars / np.maximum(chars[self.parent], 1),
+            *(self.tag_group, is_headed, counts, self.is_anchor, n_headings, n_blocks, link_density),
+        ]
+        section = self.nearest(is_headed | is_element & (self.weak_hints & ~_CONTENT_HINT > 0))
+        return [self.has_lead, *(values[section] for values in of_section)]
+
+    def _name_features(self) -> list[np.ndarray]:
+        """The hashed words of the nearest classes and of the nearest id, by which a site's own names are learned."""
+        nearest = [bits[self.nearest(bits > 0)] for bits in (self.class_bits, self.id_bits)]
+        return [bits >> bit & 1 for bits in nearest for bit in range(NAME_BITS)]

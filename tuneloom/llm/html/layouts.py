@@ -5,6 +5,20 @@ use markup where it exists, and density and position where it does not.
 """
 
 import random
+from collections.abc import Sequence
+
+from tuneloom.llm.html.dom import HINT_WORDS
+
+#: The kinds of layout, each with its weight among pages with telling markup and among those without.
+FAMILIES = {
+    "boxes": (58, 40),
+    "manual": (14, 4),
+    "misleading wrapper": (9, 0),
+    "table": (5, 28),
+    "bare": (2, 20),
+    "one big form": (3, 2),
+    "no article": (9, 0),
+}
 
 # For each part of a page, its HTML5 element, if any, and some customary class names.
 _PARTS = {
@@ -28,55 +42,68 @@ _MARKUP_STYLES = [(1, 1), (1, 1), (0, 1), (0.5, 1), (0.5, 0.7), (0, 0.6), (1, 0)
 _NEUTRAL_CLASSES = "container wrapper row col inner box grid page x1 c-27".split()
 _MISLEADING_CLASSES = "has-sidebar content-sidebar-wrap with-ads nav-open comments-enabled".split()
 # The features see little more than lengths and punctuation, so any words will do.
-_FILLER_WORDS = [f"{number:x}" + "o" * (number % 5) for number in range(5000)]
+_FILLER_WORDS = [str(n).translate(str.maketrans("0123456789", "bfghjkquwz")) + "o" * (n % 5) for n in range(5000)]
+# Any word that names a part of a page can also be what a section is about.
+_TOPICS = " ".join(HINT_WORDS.values()).split()
 
 
-def compose_page(seed: int) -> tuple[str, list[str]]:
-    """A page's html, and the blocks of its main text."""
-    page = _Page(random.Random(seed))
+def compose_page(seed: int, families: Sequence[str] = tuple(FAMILIES)) -> tuple[str, list[str]]:
+    """The html of a page of one of the `families`, and the blocks of its main text."""
+    page = _Page(random.Random(seed), families)
     return page.html(), page.blocks
 
 
 class _Page:
-    def __init__(self, rng: random.Random):
+    def __init__(self, rng: random.Random, families: Sequence[str]):
         self.rng, self.blocks = rng, []
-        self.semantic, self.named = rng.choice(_MARKUP_STYLES)
+        kinds = [(family, style) for family in families for style in _MARKUP_STYLES]
+        [(self.family, style)] = rng.choices(kinds, [FAMILIES[family][not any(style)] for family, style in kinds])
+        self.semantic, self.named = style
         self.richness, self.unmarked = rng.uniform(0.2, 0.9), not (self.semantic or self.named)
         # Without any marks, nobody could tell an article of a few words from the furniture around it.
         self.verbosity = rng.choice([25, 50, 120] if self.unmarked else [3, 10, 25, 50, 50, 120])
         self.paragraph_tag = rng.choice(["p"] * 5 + ["div"])
+        # Short articles are the hard ones, and long ones would otherwise supply nearly all nodes.
+        self.is_brief = not self.unmarked and self._chance(0.5)
 
     def html(self) -> str:
-        if self._chance(0.2 if self.unmarked else 0.02):
+        if self.family == "bare":
             story = self._block("h1", self._words(1, 12)) + self._stretch(False)
             return f"<html><body>{self._menu()}{story}{self._footer()}</body></html>"
         top = self._some(self._notice, self._header, self._menu, self._advert)
-        column = self._article() + self._some(self._share, self._advert, self._sidebar, self._form, self._comments)
+        if self.family == "no article":
+            column = self._some(self._form, self._form, self._notice, self._menu, self._sidebar)
+        else:
+            column = self._article() + self._some(self._share, self._advert, self._sidebar, self._form, self._comments)
         column = self._part("main", column) if self._chance(0.5) else self._wrapped(column)
         left, right = self.rng.sample([column, self._some(self._sidebar)], 2)
         bottom = self._some(self._advert) + (self._footer() if self._chance(0.85) else "") + self._some(self._notice)
-        if self._chance(0.35 if self.unmarked else 0.05):
+        if self.family == "table":
             body = f"<table><tr><td>{top}<tr><td>{left}<td>{right}<tr><td>{bottom}</table>"
-        elif self._chance(0.12):
+        elif self.family == "misleading wrapper":
             body = f'{top}<div class="{self.rng.choice(_MISLEADING_CLASSES)}">{left}{right}</div>{bottom}'
         else:
             body = self._wrapped(top + self._wrapped(left + right) + bottom)
-        return f"<html><body>{f'<form>{body}</form>' if self._chance(0.03) else body}</body></html>"
+        return f"<html><body>{f'<form>{body}</form>' if self.family == 'one big form' else body}</body></html>"
 
     def _article(self) -> str:
         if self._chance(0.05):
-            self.blocks.append(self._prose(2 * self.verbosity))
-            return self._part("article", self.blocks[-1])
+            return self._part("article", self._block(self.rng.choice(["span", "p"]), self._prose(2 * self.verbosity)))
         tag = self.rng.choice(["h1"] * 6 + ["h2", ""])
         title = tag and self._block(tag, self._words(1, 12))
         if title and self._chance(0.25):
             title = self._part("title", title)
-        stretches = [self._stretch(i > 0) for i in range(self.rng.choice([1, 1, 1, 2, 3, 5]))]
-        if self._chance(0.35):
+        stretches = [self._stretch(i > 0) for i in range(self._n_parts())]
+        if self.family == "manual" or self._chance(0.1):
+            tag = self.rng.choice(["section", "section", "div"])
+            stretches += [self._section(tag) for _ in range(self._n_parts())]
+        elif self._chance(0.35):
             wrapper, n_leading = self.rng.choice(["section", "section", "div"]), self.rng.randint(0, 1)
             stretches[n_leading:] = [f"<{wrapper}>{stretch}</{wrapper}>" for stretch in stretches[n_leading:]]
         body = self._part("body", "".join(stretches)) if self._chance(0.35) else "".join(stretches)
         ending = self._some(self._share, self._footer, self._comments) if self._chance(0.4 * self.named) else ""
+        if self._chance(0.15 * self.semantic):
+            ending += self._unnamed_comments()
         if self._chance(0.12):
             return title + self._part("article", body + ending)
         if self._chance(0.12 * self.named):
@@ -85,9 +112,20 @@ class _Page:
         whole = title + body + ending
         return whole if self._chance(0.3 if self.unmarked else 0.08) else self._part("article", whole)
 
+    def _n_parts(self) -> int:
+        return 1 if self.is_brief else self.rng.choice([1, 1, 2, 3, 5])
+
+    def _section(self, tag: str) -> str:
+        """A part of the article whose heading or id happens to have a word that also names furniture."""
+        topic = [*self._words(0, 2).split(), self.rng.choice(_TOPICS) if self._chance(0.7) else self._words(1, 1)]
+        heading = "Comments" if self._chance(0.12) else " ".join(self.rng.sample(topic, len(topic)))
+        name = self.rng.choice([heading, heading, f"{topic[-1]} {self._words(1, 2)}", ""]).replace(" ", "-")
+        heading = self._block(self.rng.choice(["h2", "h3"]), heading)
+        return f'<{tag} id="{name}">{heading}{self._inset() if self._chance(0.2) else self._stretch(False)}</{tag}>'
+
     def _stretch(self, with_heading: bool) -> str:
         pieces = [self._block(self.rng.choice(["h2", "h3"]), self._words(1, 8))] if with_heading else []
-        for _ in range(self.rng.choice([1, 1, 2, 3, 4, 6, 8, 20])):
+        for _ in range(self.rng.choice([1, 1, 2] if self.is_brief else [1, 1, 2, 3, 4, 6, 8, 20])):
             text = self._imprint() if self._chance(0.02) else self._prose(self.verbosity)
             pieces.append(self._block(self.paragraph_tag, text))
             if self._chance(0.25 * self.richness):
@@ -98,19 +136,27 @@ class _Page:
         return "".join(pieces)
 
     def _inset(self) -> str:
-        kind, n = self.rng.choice(["ul", "ol", "table", "blockquote", "figure", "pre"]), self.rng.randint(2, 5)
+        kind, n = self.rng.choice(["ul", "ol", "dl", "table", "blockquote", "figure", "pre"]), self.rng.randint(2, 5)
         if kind == "pre" or (kind == "blockquote" and self._chance(0.5)):
-            return self._block(kind, self._prose(20))
+            return self._wrapped(self._block(kind, self._prose(20)))
         if kind == "table":
             inner = "".join(f"<tr>{''.join(self._block('td', self._words(1, 3)) for _ in 'ab')}</tr>" for _ in range(n))
+        elif kind == "dl":
+            inner = "".join(self._block("dt", self._words(1, 4)) + self._explanation("dd") for _ in range(n))
+        elif kind == "ul" and self._chance(0.4):
+            inner = "".join(self._explanation("li") for _ in range(n))
         elif kind in ("ul", "ol"):
             inner = "".join(self._block("li", self._prose(8)) for _ in range(n))
         else:
             inner = self._block("figcaption" if kind == "figure" else "p", self._prose(15))
         return f"<{kind}>{inner}</{kind}>"
 
+    def _explanation(self, tag: str) -> str:
+        return f"<{tag}>{''.join(self._block('p', self._prose(12)) for _ in range(self.rng.randint(1, 2)))}</{tag}>"
+
     def _block(self, tag: str, text: str) -> str:
-        """A block of the main text, sometimes partly or wholly a link."""
+        """A block of the main text, sometimes partly or wholly a link. Some headings have a number."""
+        text += f" {self.rng.randrange(100)}" if tag.startswith("h") and self._chance(0.25) else ""
         self.blocks.append(text)
         words = text.split()
         if tag != "div" and self._chance(0.15 if tag == "h1" else 0.02):
@@ -119,6 +165,8 @@ class _Page:
             start = self.rng.randrange(len(words))
             stop = start + self.rng.randint(1, len(words) // 2)
             words[start:stop] = [f'<a href="/">{" ".join(words[start:stop])}</a>']
+        elif self._chance(0.08):
+            words[0] = f"<b>{words[0]}</b>"
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _header(self) -> str:
@@ -149,7 +197,11 @@ class _Page:
         return self._part("notice", f"{self._remark(25)} {self._some(lambda: self._link(3))}<button>OK</button>")
 
     def _form(self) -> str:
-        return self._part("form", f"{self._some(self._caption, lambda: self._remark(15))}<label>{self._words(1, 3)}")
+        # A headline above an unmarked form would make it a short article.
+        is_all_there_is = self.family == "no article" and 1 in (self.semantic, self.named)
+        headline = f"<h1>{self._words(1, 3)}</h1>" if is_all_there_is and self._chance(0.4) else ""
+        text = self._some(self._caption, lambda: self._remark(15))
+        return self._part("form", f"{headline}{text}<label>{self._words(1, 3)}")
 
     def _comments(self) -> str:
         def comment() -> str:
@@ -162,6 +214,18 @@ class _Page:
         thread = self._some(self._caption) + "".join(comment() for _ in range(self.rng.randint(1, 7)))
         return self._part("comments", thread, "ol" if listed else "div")
 
+    def _unnamed_comments(self) -> str:
+        """A thread that only its build gives away, as on a site whose names are in another language."""
+        signed_ways = ["<div>{}</div><p>{}</p>", "<b>{}</b><p>{}</p>", "<p>{}</p><p>{}</p>", "<p><b>{}</b> {}</p>"]
+        layout = self.rng.choice([*signed_ways, "<p>{1}</p>"])
+        entry = self.rng.choice(["div", "div", "article", "li", *[""] * layout.startswith("<p><b>")])
+        verbosity, n_entries = self.rng.choice([8, 20, 50]), self.rng.randint(1 + (layout not in signed_ways), 6)
+        entries = [layout.format(self._words(1, 3), self._prose(verbosity)) for _ in range(n_entries)]
+        thread = "".join(f"<{entry}>{text}</{entry}>" if entry else text for text in entries)
+        caption = self.rng.choice(["Comments", self._words(1, 3), f"{self._words(1, 3)} ({n_entries})"])
+        box = self.rng.choice(["section", "div"])
+        return f"<{box}><h2>{caption}</h2>{f'<ol>{thread}</ol>' if entry == 'li' else thread}</{box}>"
+
     def _footer(self) -> str:
         if self._chance(0.3 if self.unmarked else 0.05):
             return f"<p>{self._imprint()}</p>"
@@ -176,7 +240,10 @@ class _Page:
         tag = element if element and self._chance(self.semantic) else plain_tag
         is_named = self._chance(self.named if tag in (plain_tag, "section") else self.named / 3)
         name = self.rng.choice(classes.split() if is_named else _NEUTRAL_CLASSES)
-        return f'<{tag} class="{name}">{content if tag == "p" else self._wrapped(content)}</{tag}>'
+        attribute = self.rng.choice(["class", "class", "class", "id"])
+        if attribute == "id" and self._chance(0.3):
+            name = f"{self._words(1, 1)}-{name}"
+        return f'<{tag} {attribute}="{name}">{content if tag == "p" else self._wrapped(content)}</{tag}>'
 
     def _wrapped(self, content: str) -> str:
         return self._wrapped(f"<div>{content}</div>") if self._chance(0.3 * self.richness) else content
