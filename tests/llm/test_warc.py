@@ -4,13 +4,15 @@ import hashlib
 import random
 import re
 import zlib
+from unittest.mock import ANY
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, settings, tuples, write_file
+from tests.helpers import failing_once, frame, settings, tuples, write_file
 from tests.llm.corpora import PAGES, documents, in_order
 from tuneloom.llm import queries, warc
+from tuneloom.llm.warc.parsing import parse_file
 
 RECORDS = "head binary, payload binary"
 
@@ -71,9 +73,9 @@ def test_foreign_files_keep_their_headers_and_binary_payloads(spark, tmp_path):
 
 def test_each_record_can_be_unpacked_alone(spark, tmp_path):
     records = [resource(payload) for payload in (b"", b"\0", bytes(range(256)), bytes(1 << 24), b"last")]
-    warc.write_warc(frame(spark, records, RECORDS).repartition(1), f"{tmp_path}/out", max_file_records=3, seekable=True)
+    warc.write_warc(frame(spark, records, RECORDS).repartition(1), f"{tmp_path}/out", max_file_bytes=200)
     names, members = [file.name for file in tmp_path.glob("out/part-*")], []
-    assert len(names) == 2 and all(name.endswith(".warc.gz") for name in names)
+    assert len(names) == 4 and all(name.endswith(".warc.gz") for name in names)
     for rest in ((tmp_path / "out" / name).read_bytes() for name in names):
         while rest:
             one_member = zlib.decompressobj(wbits=31)
@@ -91,7 +93,45 @@ def test_compressed_files_are_streamed_whatever_line_ends_their_payloads_hold(sp
         (tmp_path / f"{i}.warc.gz").write_bytes(b"".join(members))
     no_whole_files = {"spark.sql.sources.binaryFile.maxLength": 1, "spark.sql.execution.arrow.maxBytesPerBatch": 2000}
     with settings(spark, no_whole_files):
-        assert tuples(warc.read_warc(spark, str(tmp_path), streamed=True)) == sorted(records)
+        assert tuples(warc.read_warc(spark, str(tmp_path))) == sorted(records)
+
+
+def test_files_are_filled_up_to_their_byte_limit_by_retried_tasks_on_a_remote_store(spark, tmp_path, remote_folder):
+    rng = random.Random(2)
+    records = [resource(rng.randbytes(rng.randrange(800))) for _ in range(200)]
+    warc.write_warc(failing_once(frame(spark, records, RECORDS).repartition(2)), remote_folder, max_file_bytes=10_000)
+    sizes = sorted(file.stat().st_size for file in tmp_path.glob("[!.]*"))
+    assert 9000 < sizes[2] and sizes[-1] <= 10_000
+    assert tuples(warc.read_warc(spark, remote_folder)) == sorted(records)
+
+
+@pytest.mark.parametrize("http", [b"HTTP/1.0 200 OK\nA: b\n\n", b"HTTP/1.0 200 OK\r\nA: b\n\r\n", b"X\r\n\r\n"])
+def test_http_headers_end_at_either_kind_of_blank_line(http):
+    payload = b"one\r\n\r\ntwo\n\n"
+    head = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n" % len(http + payload)
+    assert list(parse_file(iter([head + http + payload + b"\r\n\r\n"]))) == [(head + http, payload)]
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 50, 1 << 20])
+def test_wherever_a_record_is_cut_its_neighbours_are_read(piece_bytes):
+    before, victim, after = (b"".join(resource(payload)) + b"\r\n\r\n" for payload in (b"a", b"b" * 9, b"c" * 99))
+    for stump in [victim[:n_bytes] for n_bytes in range(1, len(victim))] + [b"junk" * 40_000]:
+        content = before + stump + after
+        found = list(parse_file(content[at : at + piece_bytes] for at in range(0, len(content), piece_bytes)))
+        assert found == [resource(b"a"), (len(before), ANY, stump[:4096]), resource(b"c" * 99)]
+
+
+def test_damaged_records_go_to_the_quarantine_and_the_others_are_kept(spark, tmp_path):
+    records = [resource(b"%d" % i * 300) for i in range(100)]
+    whole = [head + payload + b"\r\n\r\n" for head, payload in records]
+    # Two records are cut off on purpose.
+    pieces = [*whole[:40], whole[40][:100], *whole[41:99], whole[99][:70]]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, pieces)))
+    read = warc.read_warc(spark, f"{tmp_path}/a.warc.gz", quarantine=f"{tmp_path}/damaged")
+    assert tuples(read) == sorted(records[:40] + records[41:99])
+    assert tuples(spark.read.parquet(f"{tmp_path}/damaged").drop("file")) == [
+        (len(b"".join(pieces[:i])), "cut-off WARC record", piece) for i, piece in [(40, pieces[40]), (99, ANY)]
+    ]
 
 
 @pytest.mark.parametrize("damage", [lambda rows: rows.withColumn("payload", F.lit(b"x")), lambda rows: rows.limit(0)])

@@ -1,122 +1,117 @@
-"""WARC files, written and read through Spark's own file sources, and so on any store that Spark reaches."""
+"""WARC files, written and read through Spark's own file sources, and so on any store that Spark reaches.
+
+One record must fit a Python worker several times over.
+"""
 
 import gzip
-import io
-import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneloom.llm.warc.parsing import BLANK_LINE, Damage, Record, parse_file
 from tuneloom.runtime import files
-from tuneloom.runtime.scratch import ship_package
+from tuneloom.runtime.scratch import ship_package, stage
+from tuneloom.runtime.session import unless_set
+from tuneloom.sources.parquet import write_parquet
+from tuneloom.sources.versions import publish
+from tuneloom.sources.whole_files import written_parts
+from tuneloom.validation import require_positive
+
+#: The file size that the WARC standard recommends.
+FILE_BYTES = 10**9
 
-_LINE_END = b"\r\n"
-_BLANK_LINE = 2 * _LINE_END
-_GZIP_MAGIC = b"\x1f\x8b"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
-_CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
-_HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _BATCH_BYTES = 4 << 20
+# A task fills its files one after the other. Unless it may keep them open, Spark first sorts its rows by file.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "256"}
+_PARSED = "head binary, payload binary, file string, offset long, reason string"
+_PARSED_ARROW = pa.schema(
+    {"head": pa.binary(), "payload": pa.binary(), "file": pa.string(), "offset": pa.int64(), "reason": pa.string()}
+)
 
 
-def write_warc(records: DataFrame, folder: str, max_file_records: int = 20_000, seekable: bool = False) -> None:
+def write_warc(records: DataFrame, folder: str, max_file_bytes: int = FILE_BYTES) -> None:
     """Write a new folder of ``.warc.gz`` files. A null head or payload is written as empty.
 
-    Each file is one gzip stream. If `seekable`, each record is a gzip member of its own instead, so that a replay
-    tool can unpack it alone from its offset. That takes more time and space.
+    Each record is a gzip member of its own, so that a replay tool can unpack it alone from its offset. Only a file
+    that holds a single record can exceed `max_file_bytes`.
     """
+    require_positive(max_file_bytes=max_file_bytes)
     spark = records.sparkSession
-    content = F.concat(*[F.coalesce(name, F.lit(b"")) for name in ("head", "payload")])
-    # The text writer passes any bytes through, but must end each row with something.
-    if seekable:
-        ship_package(spark)
-        content = F.arrow_udf(_members_less_final_zero, "binary")(content)
-        options = {"lineSep": "\0", "compression": "none"}
-    else:
-        options = {"lineSep": _BLANK_LINE.decode(), "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
-    records.select(content.cast("string")).write.options(maxRecordsPerFile=max_file_records, **options).text(folder)
-    for name in files.list_names(spark, folder):
-        if name.startswith("part-"):
-            files.move(spark, f"{folder}/{name}", f"{folder}/{name.partition('.txt')[0]}.warc.gz")
-
-
-def read_warc(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
+    ship_package(spark)
+    contents = records.select(F.concat(*[F.coalesce(name, F.lit(b"")) for name in ("head", "payload")]).alias("record"))
+    members = contents.mapInArrow(partial(_members, max_file_bytes=max_file_bytes), "file long, member binary")
+    with files.temporary_folder(spark, folder) as work, unless_set(spark, _WITHOUT_SORTING):
+        # The text writer passes any bytes through, but must end each row with something.
+        writer = members.withColumn("member", F.col("member").cast("string")).write.partitionBy("file")
+        writer.text(f"{work}/files", compression="none", lineSep="\0")
+        subfolders = [name for name in files.list_names(spark, f"{work}/files") if name.startswith("file=")]
+        parts = [part for name in subfolders for part in written_parts(spark, f"{work}/files/{name}")]
+        files.move_all(spark, {part: f"{folder}/part-{number:07d}.warc.gz" for number, part in enumerate(parts)})
+
+
+def read_warc(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """The records of all files at `path`, plain or gzip-compressed as a whole or by record.
 
-    A task holds one stored file, of up to 2 GB. If `streamed`, files named ``*.gz`` pass through it in pieces
-    instead, and may have any size. Blank lines between records are skipped, and a malformed file fails the job.
+    Files named ``*.gz`` pass through a task in pieces and may have any size; others must stay under 2 GB. Blank
+    lines between records are skipped.
+
+    A malformed or cut-off record fails the job, unless there is a `quarantine`. That path then gets the `file`,
+    unpacked `offset`, `reason` and `first_bytes` of each damaged stretch, and reading goes on at the next record.
+    A broken gzip stream, after which nothing can be trusted, always fails the job.
     """
     ship_package(spark)
-    contents = spark.read.format("binaryFile").load(path)
-    if streamed:
-        is_gzip = F.col("_metadata.file_name").endswith(".gz")
-        # Spark unpacks these files itself and never divides one among tasks, so their pieces arrive in order.
-        pieces = spark.read.text(path, lineSep=_BLANK_LINE.decode()).where(is_gzip)
-        pieces = pieces.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)))
-        contents = contents.where(~is_gzip).select("path", "content").union(pieces)
-    return contents.select("path", "content").mapInArrow(_parse_files, "head binary, payload binary")
-
-
-def _members_less_final_zero(contents: pa.Array) -> pa.Array:
-    """A member ends in the top byte of its length. From 16 MiB on that is no zero, so an empty member follows."""
-    members = (gzip.compress(content + _BLANK_LINE, compresslevel=1, mtime=0) for content in contents.to_pylist())
-    return pa.array([(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members], pa.binary())
-
-
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
-    for path, own_rows in groupby(rows, itemgetter(0)):
-        stream = io.BufferedReader(_JoinedPieces(map(itemgetter(1), own_rows)))
-        if stream.peek().startswith(_GZIP_MAGIC):
-            stream = gzip.GzipFile(fileobj=stream)
-        yield from _in_batches(_parse(stream, path))
-
-
-class _JoinedPieces(io.RawIOBase):
-    """Consecutive, non-empty pieces of a file as one stream."""
-
-    def __init__(self, pieces: Iterator[bytes]):
-        self._pieces, self._current = pieces, io.BytesIO()
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, buffer: memoryview) -> int:
-        if n_bytes := self._current.readinto(buffer):
-            return n_bytes
-        self._current = io.BytesIO(next(self._pieces, b""))
-        return self._current.readinto(buffer)
-
-
-def _parse(stream: BinaryIO, path: str) -> Iterator[dict[str, bytes]]:
-    """Records are delimited by their stated length alone, since a payload may hold anything."""
-    while version := stream.readline():
-        if version == _LINE_END:
-            continue
-        lines = [version]
-        while lines[-1] not in (_LINE_END, b""):
-            lines.append(stream.readline())
-        head = b"".join(lines)
-        length = _CONTENT_LENGTH.search(head)
-        block = stream.read(int(length[1])) if length else b""
-        if not (version.startswith(b"WARC/") and length and stream.read(len(_BLANK_LINE)) == _BLANK_LINE):
-            raise ValueError(f"malformed or cut-off WARC record in {path}: {head[:200]!r}")
-        http, blank_line, payload = block.partition(_BLANK_LINE) if _HOLDS_HTTP.search(head) else (b"", b"", block)
-        yield {"head": head + http + blank_line, "payload": payload}
-
-
-def _in_batches(records: Iterator[dict[str, bytes]]) -> Iterator[pa.RecordBatch]:
-    batch, n_bytes = [], 0
-    for record in records:
-        batch.append(record)
-        n_bytes += len(record["head"]) + len(record["payload"])
-        if n_bytes >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(batch)
-            batch, n_bytes = [], 0
-    if batch:
-        yield pa.RecordBatch.from_pylist(batch)
+    is_gzip = F.col("_metadata.file_name").endswith(".gz")
+    whole = spark.read.format("binaryFile").load(path).where(~is_gzip).select("path", "content")
+    # Spark unpacks these files itself and never divides one among tasks, so their pieces arrive in order.
+    pieces = spark.read.text(path, lineSep=BLANK_LINE.decode()).where(is_gzip)
+    pieces = pieces.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE)))
+    parsed = whole.union(pieces).mapInArrow(partial(_parse_files, strict=quarantine is None), _PARSED)
+    if quarantine is not None:
+        parsed = stage(parsed)
+        damaged = parsed.where(F.isnotnull("reason")).withColumnRenamed("head", "first_bytes")
+        publish(damaged.select("file", "offset", "reason", "first_bytes"), quarantine, write_parquet)
+    return parsed.where(F.isnull("reason")).select("head", "payload")
+
+
+def _members(batches: Iterator[pa.RecordBatch], max_file_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Each record packed, less its final zero, and with the number of the task's file that has room for it."""
+    file, n_bytes = 0, 0
+    for batch in batches:
+        numbers, members = [], []
+        for record in batch["record"]:
+            member = gzip.compress(record.as_py() + BLANK_LINE, compresslevel=1, mtime=0)
+            # A member ends in the top byte of its length. From 16 MiB on that is no zero, so an empty member follows.
+            member += _EMPTY_MEMBER if member[-1] else b""
+            if n_bytes + len(member) > max_file_bytes:
+                file, n_bytes = file + 1, 0
+            n_bytes += len(member)
+            numbers.append(file)
+            members.append(member[:-1])
+        yield pa.record_batch({"file": pa.array(numbers, pa.int64()), "member": pa.array(members, pa.binary())})
+
+
+def _parse_files(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
+    pieces = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+    rows, n_bytes = [], 0
+    for path, own in groupby(pieces, itemgetter(0)):
+        for found in parse_file(map(itemgetter(1), own)):
+            rows.append(_as_row(found, path, strict))
+            n_bytes += len(rows[-1]["head"]) + len(rows[-1]["payload"])
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _PARSED_ARROW)
+                rows, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _PARSED_ARROW)
+
+
+def _as_row(found: Record | Damage, path: str, strict: bool) -> dict:
+    if isinstance(found, Record):
+        return found._asdict()
+    if strict:
+        raise ValueError(f"{found.reason} at byte {found.offset} of {path}: {found.first_bytes[:200]!r}")
+    return {"head": found.first_bytes, "payload": b"", "file": path, "offset": found.offset, "reason": found.reason}
