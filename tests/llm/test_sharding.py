@@ -3,10 +3,10 @@ from collections import Counter
 
 import xxhash
 
-from tests.helpers import tuples
-from tests.llm.corpora import documents, in_order, prose
+from tests.helpers import frame, tuples, write_file
+from tests.llm.corpora import DOCS, SOURCED_DOCS, documents, in_order, prose
 from tuneloom.llm import queries
-from tuneloom.llm.sharding import assign_shards, find_document, read_directory, write_shards
+from tuneloom.llm.sharding import SHARD_BYTES, assign_shards, find_document, read_directory, write_shards
 
 
 def brute_force(rows: list[tuple], max_bytes: int, shard: int = 1) -> list[tuple]:
@@ -51,6 +51,19 @@ def test_all_rows_of_an_id_are_found_whether_or_not_it_was_spread(spark, tmp_pat
     assert [find_document(spark, path, doc_id).count() for doc_id in (1, None, 2, 3)] == [12, 9, 3, 0]
 
 
+def test_spread_rows_get_the_same_shards_whatever_the_partitioning(spark, as_if_huge):
+    rows = [(1, "xyz"[i % 3] * 30, f"source {i % 20}") for i in range(90)]
+    first, second = (frame(spark, own, SOURCED_DOCS).repartition(n) for own, n in [(rows, 1), (rows[::-1], 5)])
+    assert tuples(assign_shards(first, 200)) == tuples(assign_shards(second, 200))
+
+
+def test_the_query_splits_a_corpus_that_exceeds_the_default_limit(spark, tmp_path):
+    rows = [(i, "x" * (SHARD_BYTES // 10)) for i in range(25)]
+    write_file(tmp_path / "documents.parquet", rows, DOCS)
+    found = tuples(queries.sharded_documents(spark, str(tmp_path)), "doc_id", "shard")
+    assert found == brute_force(rows, SHARD_BYTES) and len({shard for _, shard in found}) >= 3
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards")).count() == 0
     assert read_directory(spark, str(tmp_path / "shards")).count() == 0

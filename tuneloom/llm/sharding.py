@@ -6,7 +6,7 @@ A shard's number is its prefix after a leading 1: the root is 1, and shard `n` s
 
 A document's size is that of its UTF-8 text, 0 for null. One that exceeds the limit by itself gets a shard of its
 own. Rows with the same id, or with none, stay together unless together they exceed the limit; then they are
-spread by serial numbers, which may differ between runs.
+spread by their text and their number among its copies. No shard depends on how the input is partitioned.
 """
 
 from functools import reduce
@@ -19,6 +19,7 @@ from tuneloom.functions.columns import column
 from tuneloom.llm.corpus import boxed, field, unboxed
 from tuneloom.llm.workspace import Store, workspace
 from tuneloom.operators.joins import broadcast_if_small
+from tuneloom.operators.ordering import with_position
 from tuneloom.runtime import files
 from tuneloom.runtime.scratch import stage
 from tuneloom.validation import require_positive
@@ -82,8 +83,7 @@ def _sharded(docs: DataFrame, max_bytes: int, id_column: str, text_column: str)
         if not keys.where(overflows).isEmpty():
             spread_ids = stage(keys.where(overflows).select("hash"))
             heavy = broadcast_if_small(spread_ids)
-            serial = F.concat(F.lit("copy "), F.monotonically_increasing_id())
-            spread = stage(rows.join(heavy, "hash", "semi").withColumn("hash", _hash(serial)))
+            spread = stage(_hashed_apart(rows.join(heavy, "hash", "semi"), text_column, store))
             rows = rows.join(heavy, "hash", "anti").unionByName(spread)
             keys = keys.where(~overflows).drop("n_rows").union(store(spread.groupBy("hash").agg(n_bytes)))
         directory = stage(_split_until_all_fit(keys, max_bytes, store))
@@ -98,6 +98,19 @@ def _sharded(docs: DataFrame, max_bytes: int, id_column: str, text_column: str)
     return _Sharded(placed.sortWithinPartitions("shard"), directory, spread_ids)
 
 
+def _hashed_apart(rows: DataFrame, text_column: str, store: Store) -> DataFrame:
+    """Give each row a hash of its own. Copies of a text are numbered by their other columns, where those differ."""
+    keys = {
+        "text_hash": F.xxhash64("hash", field(text_column)),
+        "row_hash": F.xxhash64(F.col("doc").cast("string")),
+        "serial": F.monotonically_increasing_id(),
+    }
+    rows = store(rows.withColumns(keys))
+    numbers = with_position(rows.select(*keys), ["text_hash"], ["row_hash", "serial"]).select("serial", "position")
+    own_key = F.concat_ws(" copy ", "text_hash", "position")
+    return rows.join(numbers, "serial").select("doc", _hash(own_key).alias("hash"))
+
+
 def _split_until_all_fit(keys: DataFrame, max_bytes: int, store: Store) -> DataFrame:
     """The final buckets. Each pass looks only at the keys of the buckets that the last one left oversized."""
     oversized = (F.col("shard_bytes") > max_bytes) & (F.col("n_keys") > 1)
