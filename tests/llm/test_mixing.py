@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import settings, tuples
 from tests.llm.corpora import SOURCED_DOCS, documents, in_order, prose
@@ -86,3 +87,16 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_meets_every_target(spark, sample_dir):
     rows = tuples(queries.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text", "source")
     assert_exact_plan(tuples(queries.source_mixture(spark, sample_dir)), rows)
+
+
+def test_documents_are_taken_in_hash_order_until_each_budget_is_spent(spark, as_if_huge):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, rng.randrange(30)), rng.choice(["a", "b", "b", "b", "c", None])) for i in range(200)]
+    docs = documents(spark, rows, SOURCED_DOCS)
+    keys = dict(tuples(docs.select("doc_id", F.xxhash64(F.lit(Mixture().seed), "doc_id", "text"))))
+    budgets = {source: int(target + 0.5) for source, target in expected_targets(source_sizes(rows)).items()}
+    taken = Counter()
+    for doc_id, text, source in sorted(rows, key=lambda row: keys[row[0]]) * Mixture().max_epochs:
+        n_words = min(size_of(text), budgets[source])
+        taken[doc_id], budgets[source] = taken[doc_id] + n_words, budgets[source] - n_words
+    assert tuples(plan_mixture(docs), "doc_id", "taken") == sorted(taken.items())

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import http.server
+import math
 import random
 import re
 import sqlite3
@@ -16,6 +17,7 @@ from tests.helpers import frame, plan_of, tuples, write_file
 from tests.llm.corpora import DOCS, documents, in_order, prose
 from tuneloom.llm import queries
 from tuneloom.llm.secrets import RandomnessModel, find_secrets, labelled_samples, redact_secrets
+from tuneloom.llm.secrets.markov import ALPHABET
 
 KEY = "q7Xv2LmZ9pKd4RtWb8NcJ3hY"
 
@@ -45,6 +47,33 @@ def test_the_models_tell_held_out_keys_from_real_identifiers(model):
     assert (model.scores(names) >= 8).mean() <= 0.01
 
 
+def test_scores_are_the_log_likelihood_ratios_of_the_backed_off_counts(spark):
+    samples = [("x9Q", True), ("Q9x9", True), ("get_id", False), ("get", False), (None, True), ("skipped", None)]
+
+    def likelihood(text: str, is_random: bool) -> float:
+        seen = [f"^^{own}"[i : i + 3] for own, label in samples if own and label is is_random for i in range(len(own))]
+        product = 1.0
+        for i in range(len(text)):
+            chance = 1 / (len(ALPHABET) + 1)
+            for gram in (f"^^{text}"[start : i + 3] for start in (i + 2, i + 1, i)):
+                n_contexts = sum(trigram[:2].endswith(gram[:-1]) for trigram in seen)
+                chance = (sum(trigram.endswith(gram) for trigram in seen) + 2 * chance) / (n_contexts + 2)
+            product *= chance
+        return product
+
+    texts = ["get_x", "9x9Q", "z", ""]
+    model = RandomnessModel.train(frame(spark, samples, "text string, is_random boolean"), smoothing=2)
+    expected = [math.log(likelihood(text, True) / likelihood(text, False)) for text in texts]
+    assert model.scores(texts) == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_samples_do_not_depend_on_what_has_been_imported(spark, monkeypatch):
+    docs = frame(spark, [(1, "some plain words")], DOCS)
+    before = tuples(labelled_samples(docs, n_samples=200))
+    monkeypatch.setattr("pyarrow.freshly_imported_submodule", None, raising=False)
+    assert tuples(labelled_samples(docs, n_samples=200)) == before
+
+
 def test_odd_rows_have_the_spans_of_the_patterns(spark, model):
     rng = random.Random(2)
     pieces = ["Token", "API_KEY", "paſſword", "toKen", "=", ": ", '"', " ", "😀", "AKIA", "A" * 12, "a1" * 8, "b" * 7]

@@ -1,17 +1,14 @@
 """Labelled training strings for a corpus that comes without any."""
 
-import builtins
-import logging
 import random
-import re
 import string
-import unittest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneloom.functions.columns import column
+from tuneloom.llm.secrets.code_words import CODE_WORDS
 from tuneloom.validation import require_positive
 
 # What keys and tokens are drawn from: hexadecimal, base32, base36, base62 and the two kinds of base64.
@@ -25,8 +22,6 @@ _KEY_ALPHABETS = [
     string.ascii_letters + string.digits + "+/",
     string.ascii_letters + string.digits + "_-",
 ]
-# Programming interfaces whose names supply the words that code uses and prose lacks.
-_CODE_NAMESPACES = [builtins, logging, unittest.TestCase, str, F, DataFrame, pa]
 # Acronyms that stay in capitals within camel-case names.
 _ACRONYMS = "API CPU CSS CSV DB DNS HTML HTTP ID IO JSON PDF SQL SSL TCP UI URL UTF XML".split()
 
@@ -50,9 +45,8 @@ def labelled_samples(
     found = chosen.select(F.explode(F.split(text, "[^A-Za-z0-9+/]+")).alias("word"))
     found = found.where(F.col("word").rlike("^[A-Z]?[a-z]{2,40}$")).distinct()
     corpus_words = found.orderBy(F.xxhash64("word"), "word").limit(max_words).toArrow()["word"].to_pylist()
-    code_words = re.findall("[A-Z]?[a-z]{2,}", " ".join(name for space in _CODE_NAMESPACES for name in dir(space)))
 
-    vocabularies = [corpus_words or code_words, code_words]
+    vocabularies = [corpus_words or CODE_WORDS, CODE_WORDS]
     ordinary = [_identifier(rng, rng.choice(vocabularies)) for _ in range(n_samples)]
     keys = ["".join(rng.choices(rng.choice(_KEY_ALPHABETS), k=rng.randint(16, 48))) for _ in range(n_samples)]
     table = pa.table({"text": ordinary + keys, "is_random": [False] * n_samples + [True] * n_samples})
