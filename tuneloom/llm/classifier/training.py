@@ -25,7 +25,7 @@ from tuneloom.llm.classifier.model import Classifier
 from tuneloom.llm.classifier.solvers import fit_hinge, fit_sigmoid
 from tuneloom.llm.expressions import or_empty
 from tuneloom.llm.workspace import workspace
-from tuneloom.operators.joins import join_sparse_facts
+from tuneloom.operators.joins import broadcast_if_small, join_sparse_facts
 from tuneloom.runtime.scratch import ship_package, stage
 from tuneloom.validation import require_positive
 
@@ -68,7 +68,7 @@ def with_labels(
     """The `text` and `label` of each labelled document. One that has both labels gives two rows."""
     known = labels.select(column(id_column).alias("id"), column(label_column).cast("boolean").alias("label"))
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
-    return join_sparse_facts(texts, stage(known.dropna().distinct()), "id").drop("id")
+    return join_sparse_facts(texts, broadcast_if_small(stage(known.dropna().distinct())), "id").drop("id")
 
 
 def train_classifier(
