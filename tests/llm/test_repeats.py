@@ -9,10 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.helpers import tuples
+from tests.helpers import plan_of, tuples
 from tests.llm.corpora import documents, edited, in_order, prose
 from tuneloom.llm import queries
-from tuneloom.llm.repeats import remove_repeats
+from tuneloom.llm.repeats import drop_repeats, remove_repeats
 from tuneloom.llm.repeats.difference_cover import suffix_array
 
 
@@ -30,6 +30,18 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return in_order(results)
 
 
+def word_spans(rows: list[tuple], length: int) -> list[tuple]:
+    texts = [(text or "").encode().lower().split() for _, text in rows]
+    windows = [[tuple(words[i : i + length]) for i in range(len(words) - length + 1)] for words in texts]
+    counts, results = Counter(window for own in windows for window in own), []
+    for (doc_id, _), own in zip(rows, windows):
+        covered = bytearray(len(own) + length)
+        for i in (i for i, window in enumerate(own) if counts[window] > 1):
+            covered[i : i + length] = b"\1" * length
+        results.append((doc_id, [run.span() for run in re.finditer(b"\1+", covered)]))
+    return in_order(results)
+
+
 @given(st.lists(st.integers(1, 3), max_size=200), st.integers(1, 250), st.sampled_from([1, 1 << 28]))
 def test_suffixes_are_sorted_to_the_asked_depth(symbols, depth, scale):
     order = suffix_array(np.array(symbols, np.int64) * scale, depth).tolist()
@@ -91,13 +103,33 @@ def test_a_huge_text_with_many_spans_takes_linear_time(spark):
     assert tuples(found, "doc_id", "text") == [(1, "<" * 19_999), (2, ">" * 19_999)]
 
 
+def test_passages_of_short_or_rewrapped_words_are_reported_although_no_bytes_go(spark, as_if_huge):
+    rng = random.Random(5)
+    short, wrapped, too_few = prose(rng, 51, 10), prose(rng, 150), prose(rng, 50)
+    passages = [short, short.upper(), wrapped, wrapped.replace(" ", "\r\n"), too_few, too_few, "a " * 52, "b " * 51]
+    passages += [f"{prose(rng, 9)} {short} {prose(rng, 9)}" for _ in range(300)]
+    rows = [(i, f"<{i} {passage} {i}>") for i, passage in enumerate(passages)] + [(None, None), (-1, ""), (-1, " ")]
+    found = remove_repeats(documents(spark, rows), min_words=51)
+    assert tuples(found, "doc_id", "word_spans", "spans") == [(*row, []) for row in word_spans(rows, 51)]
+
+
+def test_as_a_stage_it_keeps_all_columns_and_does_not_shuffle_untouched_texts(spark, as_if_huge):
+    docs = documents(spark, [(1, "<shared passage"), (2, "shared passage>"), (3, "alone"), (4, None)])
+    kept = drop_repeats(docs, min_bytes=14)
+    assert kept.columns == docs.columns and "LeftAnti" in plan_of(kept) and "ShuffledHashJoin" not in plan_of(kept)
+    assert tuples(kept, "doc_id", "text") == [(1, "<"), (2, ">"), (3, "alone"), (4, None)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
-    assert remove_repeats(documents(spark, [])).count() == 0
+    assert remove_repeats(documents(spark, []), min_words=51).count() == 0
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
     rows = tuples(queries.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
-    assert tuples(queries.repeated_passages(spark, sample_dir)) == [
+    found = tuples(queries.repeated_passages(spark, sample_dir))
+    assert [row[:5] for row in found] == [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, n_bytes, spans, kept in brute_force(rows, 400)
     ]
+    assert [row[5] for row in found] == [sum(end - start for start, end in spans) for _, spans in word_spans(rows, 51)]
+    assert all(has_repeats == (n_removed + n_words > 0) for _, _, n_removed, _, _, n_words, has_repeats in found)

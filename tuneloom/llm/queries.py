@@ -12,7 +12,7 @@ from tuneloom.llm.jaccard import near_duplicate_groups
 from tuneloom.llm.lines import remove_frequent_lines
 from tuneloom.llm.mixing import plan_mixture
 from tuneloom.llm.quality import judge_documents
-from tuneloom.llm.repeats import remove_repeats
+from tuneloom.llm.repeats import MIN_REPEAT_WORDS, remove_repeats
 from tuneloom.llm.search import SearchIndex
 from tuneloom.llm.secrets import PATTERN_KINDS, RandomnessModel, find_secrets, labelled_samples
 from tuneloom.llm.sharding import read_directory, write_shards
@@ -57,14 +57,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all strings of 400 bytes that occur twice are removed."""
-    no_bytes = F.lit(0).cast("long")
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    """What each document loses when all strings of 400 bytes that occur twice are removed.
+
+    `n_repeated_words` also counts its words in repeated passages of over 50 words, however few bytes those take.
+    `has_repeats` tells whether either kind was found.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=MIN_REPEAT_WORDS).select(
         "doc_id",
         "n_bytes",
-        F.aggregate("spans", no_bytes, lambda total, span: total + span["end"] - span["start"]).alias("n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered("word_spans").alias("n_repeated_words"),
+        (F.size("spans") + F.size("word_spans") > 0).alias("has_repeats"),
     )
 
 

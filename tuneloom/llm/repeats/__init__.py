@@ -1,5 +1,5 @@
 """Removing long byte strings that occur more than once in a corpus, by difference-cover suffix sorting."""
 
-from tuneloom.llm.repeats.removal import MIN_REPEAT_BYTES, remove_repeats
+from tuneloom.llm.repeats.removal import MIN_REPEAT_BYTES, MIN_REPEAT_WORDS, drop_repeats, remove_repeats
 
-__all__ = ["MIN_REPEAT_BYTES", "remove_repeats"]
+__all__ = ["MIN_REPEAT_BYTES", "MIN_REPEAT_WORDS", "drop_repeats", "remove_repeats"]

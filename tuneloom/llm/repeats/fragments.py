@@ -11,14 +11,27 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tuneloom.llm.arrays import GOLDEN, ranges, run_offsets, text_bytes, text_chunks
+from tuneloom.llm.arrays import GOLDEN, Words, binary_array, ranges, run_offsets, text_bytes, text_chunks, word_alphabet
+from tuneloom.llm.expressions import BLANKS
 from tuneloom.llm.repeats.difference_cover import repeated_prefixes
 
 #: The suffixes of text `row` that start from byte `start` up to, but not at, byte `stop`.
 SUFFIX_RANGES = "row long, start int, stop int"
 FRAGMENTS = f"{SUFFIX_RANGES}, anchor long, digest binary"
+#: The width of a word's code.
+WORD_BYTES = 4
 
 _HASHED_BYTES = 1 << 16
+_ENCODED_BYTES = 1 << 20
+_ALPHABET = word_alphabet(BLANKS.encode())
+
+
+def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `data` by a code for each of its words, which end at white space and have A-Z in lower case."""
+    for texts in (batch[chunk] for batch in batches for chunk in text_chunks(batch["data"], _ENCODED_BYTES)):
+        words = Words.of(texts["data"], _ALPHABET)
+        codes = (words.hashes() >> 64 - 8 * WORD_BYTES).astype(f"<u{WORD_BYTES}")
+        yield pa.record_batch({"row": texts["row"], "data": binary_array(codes, words.offsets)})
 
 
 def cut_fragments(batches: Iterator[pa.RecordBatch], length: int, reach: int) -> Iterator[pa.RecordBatch]:

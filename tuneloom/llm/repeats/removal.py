@@ -5,6 +5,8 @@ their anchor (see `fragments`), and each share gets its suffix array from the di
 sampled triples are sorted, their names are sorted recursively, the remaining suffixes are merged in, and
 neighbours' prefixes are compared byte by byte. Before any text is shuffled, counts set aside what sorting could
 not change: suffixes whose anchor is unique in the corpus, and all but one of equal fragments.
+
+One text must fit a Python worker several times over.
 """
 
 from functools import partial
@@ -12,16 +14,26 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneloom.llm.corpus import Corpus
+from tuneloom.functions.numbers import quotient
+from tuneloom.llm.corpus import Corpus, field, unboxed
 from tuneloom.llm.expressions import let, or_empty
-from tuneloom.llm.repeats.fragments import FRAGMENTS, SUFFIX_RANGES, cut_fragments, sort_and_compare
+from tuneloom.llm.repeats.fragments import (
+    FRAGMENTS,
+    SUFFIX_RANGES,
+    WORD_BYTES,
+    cut_fragments,
+    encode_words,
+    sort_and_compare,
+)
 from tuneloom.llm.workspace import Store, workspace
-from tuneloom.operators.joins import join_group_facts
+from tuneloom.operators.joins import join_group_facts, join_sparse_facts
 from tuneloom.runtime.scratch import ship_package, stage
 from tuneloom.validation import require_positive
 
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 51
 
+_MAX_ANCHOR_BYTES = 1 << 20
 # Shares of this size are sorted within the processor's cache.
 _SHARE_BYTES = 1 << 16
 # A crowded anchor's fragments are dealt again with a reach that is shorter by this factor.
@@ -32,9 +44,10 @@ _SPANS = "array<struct<start: int, end: int>>"
 def remove_repeats(
     docs: DataFrame,
     min_bytes: int = MIN_REPEAT_BYTES,
-    max_anchor_bytes: int = 1 << 20,
+    max_anchor_bytes: int = _MAX_ANCHOR_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte within a string of `min_bytes` UTF-8 bytes that also starts anywhere else.
 
@@ -42,29 +55,62 @@ def remove_repeats(
     Each input row gives `doc_id`, `n_bytes`, `spans` (the maximal removed byte ranges, end exclusive), `kept`
     (the remaining bytes) and `text` (those bytes as text, with U+FFFD for a character that a span cut).
 
+    A passage of short words, or one that was wrapped anew, can repeat without reaching `min_bytes`. Given
+    `min_words`, the suffixes of the word sequences are sorted as well, and `word_spans` lists the maximal ranges of
+    words within a repeated run of so many. Those are reported, not removed. Words are told apart by 32-bit hashes.
+
     Null and short texts lose nothing. Repeated rows are repeats of each other. `max_anchor_bytes` bounds
     the text that one anchor brings to a task and has no effect on the result.
     """
-    require_positive(min_bytes=min_bytes, max_anchor_bytes=max_anchor_bytes)
-    ship_package(docs.sparkSession)
-    texts = Corpus.of(docs, id_column).select(doc_id=id_column, data=text_column)
-    texts = texts.withColumn("data", or_empty("data").cast("binary"))
-    with workspace(docs.sparkSession) as store:
-        reach = max(min_bytes * 3 // 4, 1)
-        suffixes = _repeated_suffixes(texts.select("row", "data"), min_bytes, reach, max_anchor_bytes, store)
-        ends = F.col("stop") + (min_bytes - 1)
-        # Pairing the sorted starts with the sorted ends covers the same bytes, with no span inside another.
-        unnested = F.arrays_zip(F.sort_array(F.collect_list("start")), F.sort_array(F.collect_list(ends))).cast(_SPANS)
-        removed = stage(suffixes.groupBy("row").agg(let(unnested, _merged).alias("spans")))
+    rows = _with_repeats(Corpus.of(docs, id_column), text_column, min_bytes, min_words, max_anchor_bytes)
+    found = ["n_bytes", "spans", "kept", "text", *(["word_spans"] if min_words else [])]
+    return rows.select(field(id_column).alias("doc_id"), *found)
+
+
+def drop_repeats(
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """All rows with all their columns, and the text that `remove_repeats` leaves. Null text stays null."""
+    rows = _with_repeats(Corpus.of(docs, id_column), text_column, min_bytes, None, _MAX_ANCHOR_BYTES)
+    return unboxed(rows, **{text_column: F.when(F.size("spans") > 0, F.col("text")).otherwise(field(text_column))})
+
+
+def _with_repeats(
+    corpus: Corpus, text_column: str, min_bytes: int, min_words: int | None, max_anchor_bytes: int
+) -> DataFrame:
+    require_positive(min_bytes=min_bytes, min_words=min_words or 1, max_anchor_bytes=max_anchor_bytes)
+    ship_package(corpus.rows.sparkSession)
+    data = or_empty(field(text_column)).cast("binary")
+    texts = corpus.rows.select("row", data.alias("data"))
+    found = _repeated_spans(texts, min_bytes, max_anchor_bytes)
+    if min_words:
+        coded = texts.mapInArrow(encode_words, "row long, data binary")
+        in_code = _repeated_spans(coded, min_words * WORD_BYTES, max_anchor_bytes)
+        in_words = in_code.select("row", F.transform("spans", _whole_words).alias("word_spans"))
+        found = stage(found.join(in_words, "row", "full"))
     return (
-        texts.join(removed.hint("shuffle_hash"), "row", "left")
-        .withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
-        .withColumns({"n_bytes": F.length("data").cast("long"), "kept": let(F.col("data"), _outside_spans)})
-        .select("doc_id", "n_bytes", "spans", "kept")
+        join_sparse_facts(corpus.rows, found, "row", "left")
+        .withColumns({name: F.coalesce(name, F.array().cast(_SPANS)) for name in found.columns[1:]})
+        .withColumns({"n_bytes": F.length(data).cast("long"), "kept": let(data, _outside_spans)})
         .withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
     )
 
 
+def _repeated_spans(texts: DataFrame, length: int, max_anchor_bytes: int) -> DataFrame:
+    """The maximal `spans` that repeated strings of `length` bytes cover, for each `row` that has any."""
+    with workspace(texts.sparkSession) as store:
+        suffixes = _repeated_suffixes(texts, length, max(length * 3 // 4, 1), max_anchor_bytes, store)
+        ends = F.col("stop") + (length - 1)
+        # Pairing the sorted starts with the sorted ends covers the same bytes, with no span inside another.
+        unnested = F.arrays_zip(F.sort_array(F.collect_list("start")), F.sort_array(F.collect_list(ends))).cast(_SPANS)
+        return stage(suffixes.groupBy("row").agg(let(unnested, _merged).alias("spans")))
+
+
+def _whole_words(span: Column) -> Column:
+    start, end = quotient(span["start"] + (WORD_BYTES - 1), WORD_BYTES), quotient(span["end"], WORD_BYTES)
+    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+
 def _repeated_suffixes(texts: DataFrame, length: int, reach: int, max_anchor_bytes: int, store: Store) -> DataFrame:
     """Ranges of the suffixes of `texts` whose first `length` bytes occur elsewhere."""
     fragments = store(texts.mapInArrow(partial(cut_fragments, length=length, reach=reach), FRAGMENTS))
@@ -86,7 +132,7 @@ def _repeated_suffixes(texts: DataFrame, length: int, reach: int, max_anchor_byt
     total_bytes = dict(undecided.groupBy("crowded").sum("n_bytes").collect())
     if not total_bytes:
         return found
-    pieces = store(_with_bytes(join_group_facts(variants, undecided, "anchor", "n_variants", "row"), texts, length))
+    pieces = _with_bytes(join_group_facts(variants, undecided, "anchor", "n_variants", "row"), texts, length, store)
 
     share = F.pmod(F.xxhash64("anchor"), F.lit(total_bytes.get(False, 0) // _SHARE_BYTES + 1))
     shares = pieces.where(~F.col("crowded")).select(share.alias("share"), "row", "start", "data").groupBy("share")
@@ -103,7 +149,7 @@ def _repeated_suffixes(texts: DataFrame, length: int, reach: int, max_anchor_byt
     return found.union(placed.select("row", F.col("origin") + F.col("start"), F.col("origin") + F.col("stop")))
 
 
-def _with_bytes(fragments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _with_bytes(fragments: DataFrame, texts: DataFrame, length: int, store: Store) -> DataFrame:
     """Cut the fragments' bytes from their texts, and number the pieces."""
 
     def cut(data: Column) -> Column:
@@ -114,8 +160,8 @@ def _with_bytes(fragments: DataFrame, texts: DataFrame, length: int) -> DataFram
         return F.transform("own", with_data)
 
     wanted = fragments.groupBy("row").agg(F.collect_list(F.struct("anchor", "crowded", "start", "stop")).alias("own"))
-    pieces = texts.join(wanted.hint("shuffle_hash"), "row").select("row", F.inline(let(F.col("data"), cut)))
-    return pieces.withColumn("piece", F.monotonically_increasing_id())
+    pieces = join_sparse_facts(texts, store(wanted), "row").select("row", F.inline(let(F.col("data"), cut)))
+    return store(pieces.withColumn("piece", F.monotonically_increasing_id()))
 
 
 def _merged(spans: Column) -> Column:
