@@ -1,16 +1,18 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import frame, tuples
 from tests.llm.corpora import documents, edited, in_order, prose
 from tuneloom.llm import queries
-from tuneloom.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from tuneloom.llm.jaccard import Similarity, drop_near_duplicates, links, near_duplicate_groups, similar_pairs
 from tuneloom.llm.jaccard.components import connected_components
 from tuneloom.llm.jaccard.links import block_meetings
+from tuneloom.llm.jaccard.parcels import Route, unpack
 from tuneloom.llm.jaccard.tiles import candidate_matrix
 from tuneloom.runtime.scratch import stage
 
@@ -66,6 +68,38 @@ def test_groups_that_span_many_blocks_match_brute_force(spark, as_if_huge):
     assert tuples(near_duplicate_groups(documents(spark, rows), Similarity(block_tokens=700))) == brute_force(rows)
 
 
+def test_pages_of_one_template_are_copied_to_few_tiles_also_by_way_of_relays(spark, monkeypatch):
+    rng, find_seats, n_seats = random.Random(6), links._seats_across_blocks, []
+    template = prose(rng, 200)
+    rows = [(i, edited(rng, template, 5)) for i in range(600)]
+
+    def counting(*tables):
+        seats = find_seats(*tables)
+        n_seats.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(links, "_seats_across_blocks", counting)
+    assert tuples(near_duplicate_groups(documents(spark, rows), Similarity(fan_out=2))) == brute_force(rows)
+    assert 0 < n_seats[0] < 5 * len(rows)
+
+
+@pytest.mark.parametrize("n_buckets", [7, 64, 200])
+def test_parcels_stay_large_however_many_buckets_there_are(n_buckets):
+    rng, route = np.random.default_rng(0), Route(lambda rows, tokens: tokens % n_buckets, n_buckets, fan_out=8)
+    held = {sender: (np.full(800, sender), rng.integers(0, 1 << 56, 800)) for sender in range(n_buckets)}
+    sent = sorted(pair for pairs in held.values() for pair in zip(*pairs))
+    for hop in range(len(route.strides)):
+        arrived = defaultdict(list)
+        for sender, pairs in held.items():
+            for parcel in route.send(*pairs, sender, hop).to_pylist():
+                arrived[parcel["bucket"]].append(parcel)
+        assert len(sent) / sum(map(len, arrived.values())) >= 800 / 8 / 2
+        held = {bucket: unpack(pa.Table.from_pylist(parcels)) for bucket, parcels in arrived.items()}
+        assert max(len(rows) for rows, _ in held.values()) < 2 * 800
+    assert all((tokens % n_buckets == bucket).all() for bucket, (_, tokens) in held.items())
+    assert sorted(pair for pairs in held.values() for pair in zip(*pairs)) == sent
+
+
 @pytest.mark.parametrize("similarity", [Similarity(block_tokens=900), Similarity(2, 55, 2, 40)])
 def test_no_link_between_different_sets_is_lost(spark, similarity):
     rng = random.Random(5)

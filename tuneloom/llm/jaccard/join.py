@@ -3,6 +3,7 @@
 A-Z are lower-cased, and words are runs of anything but white space. A document's set holds its distinct
 shingles, or its whole word sequence if that is shorter than one. A null or wordless text has the empty set,
 which links with nothing. Repeated rows are copies of each other, and a shared id links nothing by itself.
+One text must fit a Python worker about twenty times over.
 """
 
 from pyspark.sql import DataFrame

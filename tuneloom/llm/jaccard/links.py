@@ -18,6 +18,8 @@ from tuneloom.runtime.session import slice_rows
 
 # A block's matrices grow with the square of its sets, so each set counts as at least this part of a block.
 _MAX_BLOCK_SETS = 500
+# In the second pass, a group that fills less than this part of a block shares one with others.
+_SMALL_LOAD = 0.25
 
 
 def find_links(sets: DataFrame, similarity: Similarity, store: Store, spanning: bool) -> DataFrame:
@@ -28,12 +30,14 @@ def find_links(sets: DataFrame, similarity: Similarity, store: Store, spanning:
             "rank": F.shiftleft((F.col("commonness") * -(1 << 16)).cast("long"), 40)
             + F.shiftrightunsigned(F.xxhash64("row"), 24),
             "load": F.greatest(F.col("size") / similarity.block_tokens, F.lit(1 / _MAX_BLOCK_SETS)),
+            # The most frequent shingle, which most pages of one template have in common.
+            "kin": F.element_at("tokens", -1),
         }
     )
     compare = _comparer(sets, similarity, spanning)
     postings = _contested_postings(sets, similarity.percent, store)
     homes = postings.groupBy("row").agg(F.min_by("hub", "hub_rank").alias("home"))
-    members, parts = _cut_into_blocks(store(homes.join(sets.select("row", "rank", "load"), "row")), store)
+    members, parts = _cut_into_blocks(store(homes.join(sets.select("row", "rank", "load", "kin"), "row")), store)
 
     hosts = parts.select("home", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1)).alias("part"))
     seats = members.select("row", "block").union(hosts.select("home", F.xxhash64("home", "part"))).distinct()
@@ -77,10 +81,10 @@ def _contested_postings(sets: DataFrame, percent: int, store: Store) -> DataFram
     return store(contested.select("token", "row", "size", "max_partner", "hub", "hub_rank"))
 
 
-def _cut_into_blocks(members: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The members with a `block` within their `home`, and each home's `n_parts`."""
+def _cut_into_blocks(members: DataFrame, store: Store, unit: str = "row") -> tuple[DataFrame, DataFrame]:
+    """The members with a `block` within their `home`, one for all of a `unit`, and each home's `n_parts`."""
     parts = store(members.groupBy("home").agg(F.count("*").alias("n_members"), F.ceil(F.sum("load")).alias("n_parts")))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("row"), "n_parts"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64(unit), "n_parts"))
     placed = join_group_facts(members, parts, "home", "n_members", "row")
     return store(placed.select(*members.columns, block.alias("block"))), parts
 
@@ -96,10 +100,16 @@ def _seats_across_blocks(postings: DataFrame, members: DataFrame, store: Store)
     in_core = (F.col("label") == F.col("core")).alias("in_core")
     postings = store(postings.select("token", "n_holders", "row", "size", "max_partner", "label", in_core))
 
-    # Sets that did not connect to their home get blocks of their own, so that few tiles involve them.
-    involved = members.join(postings.select("row"), "row", "semi")
-    new_home = F.xxhash64("home", F.col("label") == F.col("home"))
-    blocks, _ = _cut_into_blocks(store(involved.select("row", "load", new_home.alias("home"))), store)
+    # Sets that did not connect to their home are a group of their own, so that few tiles involve them. But a set is
+    # copied to every block that it meets, so small groups are packed, each whole, into blocks with their kin.
+    group = F.xxhash64("home", F.col("label") == F.col("home")).alias("group")
+    involved = store(members.join(postings.select("row"), "row", "semi").select("row", "load", "kin", group))
+    totals = F.count("*").alias("n_sets"), (F.sum("load") < _SMALL_LOAD).alias("is_small"), F.max("kin").alias("kin")
+    groups = store(involved.groupBy("group").agg(*totals))
+    placed = join_group_facts(involved.drop("kin"), groups, "group", "n_sets", "row").selectExpr(
+        "row", "load", "if(is_small, kin, group) AS home", "if(is_small, group, row) AS unit"
+    )
+    blocks, _ = _cut_into_blocks(store(placed), store, "unit")
     meetings = block_meetings(postings.join(blocks.select("row", "block"), "row"), store)
     feasible = (F.col("max_partner") >= F.col("smallest")) & (F.col("size") <= F.col("largest_partner"))
     tile = F.xxhash64(F.least("block", "target"), F.greatest("block", "target"))

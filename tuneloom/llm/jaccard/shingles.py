@@ -4,7 +4,7 @@ A token is a shingle's 56-bit hash under a top byte that holds its frequency cla
 of documents that have it. Shingles that only one document has are in no intersection, so they are just counted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -23,10 +23,12 @@ from tuneloom.llm.arrays import (
     offsets_of,
     ranges,
     run_offsets,
+    sort_each,
     text_chunks,
     word_alphabet,
 )
 from tuneloom.llm.expressions import BLANKS
+from tuneloom.llm.jaccard.parcels import PARCELS, Route, unpack
 from tuneloom.llm.jaccard.tiles import HASH_BITS, Similarity
 from tuneloom.llm.workspace import Store
 
@@ -39,7 +41,6 @@ _HOT_IN_BLOCK = 16
 _MAX_HOT = 1 << 20
 
 _SUMMARIES = "row long, n_shingles long, digest binary, hot array<long>, hot_counts array<long>"
-_PARCELS = "bucket long, parcel binary"
 _SETS = "row long, size long, commonness double, tokens array<long>"
 
 
@@ -58,9 +59,11 @@ def token_sets(texts: DataFrame, summaries: DataFrame, wanted: DataFrame, simila
     n_tokens = summaries.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = max(n_tokens // _BUCKET_TOKENS + 1, 2 * context.defaultParallelism)
     hot = context.broadcast(_hot_tokens(summaries))
-    deal = partial(_deal, shingle_words=similarity.shingle_words, hot=hot, n_buckets=n_buckets)
-    by_shingle = texts.mapInArrow(deal, _PARCELS).groupBy("bucket")
-    by_row = by_shingle.applyInArrow(lambda parcels: _classify(parcels, n_buckets), _PARCELS).groupBy("bucket")
+    there = Route(partial(_shingle_bucket, n_buckets=n_buckets), n_buckets, similarity.fan_out)
+    back = Route(lambda rows, _: _row_bucket(rows, n_buckets), n_buckets, similarity.fan_out)
+    deal = partial(_deal, shingle_words=similarity.shingle_words, hot=hot, route=there)
+    by_shingle = there.deliver(texts.mapInArrow(deal, PARCELS))
+    by_row = back.deliver(by_shingle.applyInArrow(lambda parcels: _classify(parcels, back), PARCELS))
     sizes = wanted.select(_row_bucket(F.col("row"), n_buckets).alias("bucket"), "row", "n_shingles").groupBy("bucket")
     return by_row.cogroup(sizes).applyInArrow(lambda parcels, rows: _gather(parcels, rows, similarity), _SETS)
 
@@ -86,7 +89,7 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
     hashes = (mix(rolling[ranges(firsts[:-1], n_shingles)]) >> (64 - HASH_BITS)).view(np.int64)
     owners = np.repeat(np.arange(len(texts)), n_shingles)
-    _sort_each(hashes, offsets_of(n_shingles))
+    sort_each(hashes, offsets_of(n_shingles))
     distinct = run_offsets(owners, hashes)[:-1]
     return hashes[distinct], np.bincount(owners[distinct], minlength=len(texts))
 
@@ -118,26 +121,24 @@ def _hot_tokens(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _deal(
-    batches: Iterator[pa.RecordBatch], shingle_words: int, hot: Broadcast, n_buckets: int
+    batches: Iterator[pa.RecordBatch], shingle_words: int, hot: Broadcast, route: Route
 ) -> Iterator[pa.RecordBatch]:
-    """Send each shingle to the bucket that counts it. Hot ones have their class already and are spread by row."""
+    """Send each shingle off with its row, and a hot one as its token."""
     hot_hashes, hot_tokens = hot.value
     maybe_hot = np.zeros(16 * len(hot_hashes) + 1, bool)
     maybe_hot[hot_hashes % len(maybe_hot)] = True
     for block in _blocks(batches):
         hashes, sizes = shingle_sets(block["text"], shingle_words)
-        rows, buckets = np.repeat(block["row"].to_numpy(), sizes), hashes % n_buckets
         suspects = np.flatnonzero(maybe_hot[hashes % len(maybe_hot)])
         places = np.searchsorted(hot_hashes, hashes[suspects], "right") - 1
         is_hot = hot_hashes[places] == hashes[suspects]
-        salted = suspects[is_hot]
-        hashes[salted], buckets[salted] = hot_tokens[places[is_hot]], _row_bucket(rows[salted], n_buckets)
-        yield _pack(buckets, rows, hashes)
+        hashes[suspects[is_hot]], rows = hot_tokens[places[is_hot]], block["row"].to_numpy()
+        yield route.send(np.repeat(rows, sizes), hashes, sender=xxhash.xxh32_intdigest(rows))
 
 
-def _classify(parcels: pa.Table, n_buckets: int) -> pa.Table:
+def _classify(parcels: pa.Table, route: Route) -> pa.Table:
     """Count one bucket's shingles, and send the tokens of the shared ones back to their rows."""
-    rows, hashes = _unpack(parcels)
+    rows, hashes = unpack(parcels)
     order = np.argsort(hashes)
     run_lengths = np.diff(run_offsets(hashes[order]))
     counts = np.empty(len(hashes), np.int64)
@@ -145,18 +146,18 @@ def _classify(parcels: pa.Table, n_buckets: int) -> pa.Table:
     shared = (counts > 1) | (hashes >> HASH_BITS > 0)
     rows, hashes, counts = rows[shared], hashes[shared], counts[shared]
     tokens = np.where(hashes >> HASH_BITS > 0, hashes, _token(hashes, counts))
-    return pa.Table.from_batches([_pack(_row_bucket(rows, n_buckets), rows, tokens)])
+    return pa.Table.from_batches([route.send(rows, tokens, sender=parcels["bucket"][0].as_py())])
 
 
 def _gather(parcels: pa.Table, wanted: pa.Table, similarity: Similarity) -> pa.Table:
-    owners, tokens = _unpack(parcels)
+    owners, tokens = unpack(parcels)
     order = np.argsort(owners, kind="stable")
     owners, rows, sizes = owners[order], wanted["row"].to_numpy(), wanted["n_shingles"].to_numpy()
     firsts = np.searchsorted(owners, rows)
     n_shared = np.searchsorted(owners, rows, "right") - firsts
     viable = 100 * n_shared >= similarity.percent * sizes
     tokens, offsets = tokens[order[ranges(firsts[viable], n_shared[viable])]], offsets_of(n_shared[viable])
-    _sort_each(tokens, offsets)
+    sort_each(tokens, offsets)
     commonness = np.diff(offsets_of(tokens >> HASH_BITS)[offsets]) / sizes[viable]
     return pa.table(
         {"row": rows[viable], "size": sizes[viable], "commonness": commonness, "tokens": list_array(offsets, tokens)}
@@ -177,25 +178,8 @@ def _row_bucket[Rows: (Column, np.ndarray)](rows: Rows, n_buckets: int) -> Rows:
     return (rows % prime + prime) % prime * 48271 % prime % n_buckets
 
 
-def _sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
-    for start, stop in pairwise(offsets.tolist()):
-        values[start:stop].sort()
-
-
-def _pack(buckets: np.ndarray, rows: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
-    """One shuffle row per bucket. Its pairs are stored byte plane by byte plane, so that row numbers compress."""
-    keys = np.sort(buckets << 32 | np.arange(len(buckets)))
-    order, buckets = keys & 0xFFFFFFFF, keys >> 32
-    pairs, offsets = np.column_stack([rows[order], tokens[order]]).view(np.uint8), run_offsets(buckets)
-    parcels = [pairs[start:stop].T.tobytes() for start, stop in pairwise(offsets.tolist())]
-    return pa.record_batch({"bucket": buckets[offsets[:-1]], "parcel": pa.array(parcels, pa.binary())})
-
-
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    planes = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(16, -1) for parcel in parcels["parcel"]]
-    offsets = offsets_of([parcel.shape[1] for parcel in planes])
-    pairs = np.empty((offsets[-1], 16), np.uint8)
-    for parcel, (start, stop) in zip(planes, pairwise(offsets.tolist())):
-        pairs[start:stop] = parcel.T
-    rows, tokens = pairs.view(np.int64).T
-    return rows, tokens.copy()
+def _shingle_bucket(rows: np.ndarray, hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket that counts a shingle. Hot ones have their class already and are spread by row."""
+    buckets, hot = hashes % n_buckets, np.flatnonzero(hashes >> HASH_BITS)
+    buckets[hot] = _row_bucket(rows[hot], n_buckets)
+    return buckets

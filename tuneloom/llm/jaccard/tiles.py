@@ -18,19 +18,22 @@ SCORED_LINKS = f"{LINKS}, jaccard double"
 class Similarity:
     """Two documents link if their sets of `shingle_words` words overlap in at least `percent` of their union.
 
-    `n_orders` token orders filter the candidates, and a tile holds up to two blocks of about `block_tokens`
-    tokens. Neither setting affects the result.
+    `n_orders` token orders filter the candidates, a tile holds up to two blocks of about `block_tokens` tokens,
+    and one step deals shingles to at most `fan_out` buckets. None of these settings affects the result.
     """
 
     shingle_words: int = 5
     percent: int = 80
     n_orders: int = 3
     block_tokens: int = 500_000
+    fan_out: int = 4096
 
     def __post_init__(self) -> None:
         require_positive(**vars(self))
         if self.percent > 100:
             raise ValueError(f"percent must be at most 100, not {self.percent}")
+        if self.fan_out < 2:
+            raise ValueError(f"fan_out must be at least 2, not {self.fan_out}")
 
 
 def all_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
