@@ -134,6 +134,25 @@ def test_damaged_records_go_to_the_quarantine_and_the_others_are_kept(spark, tmp
     ]
 
 
+def test_a_foreign_crawl_gives_its_successful_html_responses_as_text(spark):
+    zipped = gzip.compress("<p>é".encode())
+    chunked = b"2\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (zipped[:2], len(zipped) - 2, zipped[2:])
+    responses = [
+        (b"200 OK\r\nContent-Type: text/html; charset=ISO-8859-1", b"<p>\xe9"),
+        (b"200 OK\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked),
+        (b"200 OK\nTransfer-Encoding: chunked", b"<meta charset='cp1251'>\xe9"),
+        (b"200 OK\r\nContent-Type: text/html; charset=unheard-of", b"\xff"),
+        (b"200 OK\r\nContent-Encoding: gzip", zipped[:-9]),
+        (b"200 OK\r\nContent-Type: image/png", b"picture"),
+        (b"404 Not Found", b"<p>gone"),
+    ]
+    head = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: <u%d>\r\n\r\nHTTP/1.1 %s\r\n\r\n"
+    records = [(head % (i, http), body) for i, (http, body) in enumerate(responses)] + [resource(b"x"), (None, None)]
+    pages = tuples(warc.record_pages(frame(spark, records, RECORDS)), "url", "html", "page_id")
+    assert [html for _, html, _ in pages] == ["<p>é", "<p>é", "<meta charset='cp1251'>й", "�", None]
+    assert [url for url, *_ in pages] == [f"u{i}" for i in range(5)] and len({page[2] for page in pages}) == 5
+
+
 @pytest.mark.parametrize("damage", [lambda rows: rows.withColumn("payload", F.lit(b"x")), lambda rows: rows.limit(0)])
 def test_a_changed_or_lost_payload_is_noticed(spark, tmp_path, damage):
     warc.store_records(frame(spark, [(b"head", b"payload")], "head binary, payload binary"), f"{tmp_path}/good")

@@ -6,6 +6,14 @@ them, and `payload`. The two, followed by two line ends, are the record as it st
 
 from tuneloom.llm.warc.archive import restore_records, store_records
 from tuneloom.llm.warc.files import read_warc, write_warc
-from tuneloom.llm.warc.records import describe_records, page_records
+from tuneloom.llm.warc.records import describe_records, page_records, record_pages
 
-__all__ = ["describe_records", "page_records", "read_warc", "restore_records", "store_records", "write_warc"]
+__all__ = [
+    "describe_records",
+    "page_records",
+    "read_warc",
+    "record_pages",
+    "restore_records",
+    "store_records",
+    "write_warc",
+]

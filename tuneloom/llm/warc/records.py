@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tuneloom.llm.corpus import Corpus
 from tuneloom.llm.expressions import let, or_empty
+from tuneloom.llm.warc.bodies import decode_bodies
 from tuneloom.llm.workspace import workspace
 from tuneloom.operators.joins import broadcast_if_small, join_group_facts
-from tuneloom.runtime.scratch import stage
+from tuneloom.runtime.scratch import ship_package, stage
 
 # The standard's name for a revisit that found the same payload again.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -61,6 +62,24 @@ def page_records(pages: DataFrame, crawled_at: str = "1970-01-01T00:00:00Z", min
     return rows.withColumn("sha1", _base32_sha1("payload")).select(head.alias("head"), payload.alias("payload"))
 
 
+def record_pages(records: DataFrame) -> DataFrame:
+    """The `page_id`, `url` and `html` of each successful HTML response: the way from a crawl to the other operators.
+
+    Revisits are left out, since they would be exact copies. A page without an id of ours gets a hash of its headers.
+    The html is unchunked, unzipped and decoded as its headers or its own markup say, or else as UTF-8; it is null if
+    it cannot be unpacked.
+    """
+    ship_package(records.sparkSession)
+    is_html = F.coalesce(_header("Content-Type", block=1).ilike("%html%"), F.lit(True))
+    is_page = (_header("WARC-Type") == "response") & F.get("blocks", 1).rlike(r"\AHTTP/\S+ +200\b") & is_html
+    pages = _with_header_blocks(records).where(is_page)
+    return pages.select(
+        F.coalesce(_header("WARC-Page-ID").try_cast("long"), F.xxhash64("head")).alias("page_id"),
+        F.btrim(_header("WARC-Target-URI"), F.lit("<>")).alias("url"),
+        F.arrow_udf(decode_bodies, "string")(F.get("blocks", 1), F.coalesce("payload", F.lit(b""))).alias("html"),
+    )
+
+
 def describe_records(records: DataFrame) -> DataFrame:
     """Each record's `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to` and `url`.
 
@@ -70,8 +89,7 @@ def describe_records(records: DataFrame) -> DataFrame:
     is_revisit = _header("WARC-Type") == "revisit"
     stated_digest = F.substring_index(_header("WARC-Payload-Digest"), ":", -1)
     stated_bytes = _header("Content-Length", block=1).try_cast("long")
-    blocks = F.split(F.make_valid_utf8(F.col("head").cast("string")), "\r\n\r\n")
-    return records.withColumn("blocks", blocks).select(
+    return _with_header_blocks(records).select(
         _header("WARC-Page-ID").try_cast("long").alias("page_id"),
         F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
         F.when(is_revisit, stated_digest).otherwise(_base32_sha1("payload")).alias("payload_digest"),
@@ -81,6 +99,10 @@ def describe_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_header_blocks(records: DataFrame) -> DataFrame:
+    return records.withColumn("blocks", F.split(F.make_valid_utf8(F.col("head").cast("string")), "\r\n\r\n"))
+
+
 def _header_block(first_line: str, fields: dict[str, Column]) -> Column:
     """Fields whose value is null are left out."""
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
