@@ -39,7 +39,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, keep, cut or leave out documents so that each source has its target size. Repeats keep their id."""
+    """Repeat, keep, cut or leave out documents so that each source has its target size.
+
+    Repeats keep their id. `n_chars` is set anew for every row, since a text may have been cut.
+    """
     return mix_sources(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
