@@ -26,7 +26,7 @@ from tuneloom.llm.repeats.fragments import (
     sort_and_compare,
 )
 from tuneloom.llm.workspace import Store, workspace
-from tuneloom.operators.joins import join_group_facts, join_sparse_facts
+from tuneloom.operators.joins import join_group_facts, join_sparse_facts, key_filter
 from tuneloom.runtime.scratch import ship_package, stage
 from tuneloom.validation import require_positive
 
@@ -115,6 +115,7 @@ def _repeated_suffixes(texts: DataFrame, length: int, reach: int, max_anchor_byt
     """Ranges of the suffixes of `texts` whose first `length` bytes occur elsewhere."""
     fragments = store(texts.mapInArrow(partial(cut_fragments, length=length, reach=reach), FRAGMENTS))
     anchors = store(fragments.groupBy("anchor").count().where(F.col("count") > 1))
+    fragments = key_filter(anchors.select("anchor"))(fragments)
     shared = store(join_group_facts(fragments, anchors, "anchor", "count", "row").drop("count"))
 
     one_place = [F.first(name).alias(name) for name in ("anchor", "row", "start", "stop")]
