@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.helpers import UNSCALABLE, assert_same_rows, plan_of, sql_rows, tuples, write_file
-from tests.llm.corpora import PAGES, prose
+from tests.llm.corpora import PAGES, SOURCED_DOCS, prose
 from tuneloom.cli import build_parser, main
 from tuneloom.llm import commands, queries, queries_sql
 
@@ -38,9 +38,10 @@ def test_copies_go_at_each_level(spark, run, tmp_path):
     rng = random.Random(2)
     line, own = prose(rng, 6), [prose(rng, 30) for _ in range(3)]
     rows = [(0, f"{line}\n{own[0]}"), (1, f"{line}\n{own[1]}"), (2, f"{line}\n{own[2]}{'!' * 51}"), (3, own[0])]
-    folder = run("dedup-documents", write_file(tmp_path / "docs.parquet", rows, "doc_id long, text string"))
+    folder = run("dedup-documents", write_file(tmp_path / "in.parquet", [(*row, "web") for row in rows], SOURCED_DOCS))
     folder = run("dedup-passages", run("dedup-lines", folder, f"--runs={tmp_path}/runs"), "--min-bytes=50")
-    assert tuples(spark.read.parquet(folder), "doc_id", "text") == [(0, own[0]), (1, own[1]), (2, f"{line}\n{own[2]}")]
+    mixed = spark.read.parquet(run("mix", folder, "--weight=web=1", "--scale=1"))
+    assert tuples(mixed) == [(0, own[0], "web"), (1, own[1], "web"), (2, f"{line}\n{own[2]}", "web")]
 
 
 def test_an_exported_archive_can_be_imported_again(spark, run, tmp_path):
@@ -49,6 +50,15 @@ def test_an_exported_archive_can_be_imported_again(spark, run, tmp_path):
     assert tuples(spark.read.parquet(f"{second}/heads")) == tuples(spark.read.parquet(f"{first}/heads"))
 
 
+def test_an_archive_becomes_documents_by_a_saved_extractor(spark, run, tmp_path):
+    text = prose(random.Random(4), 40)
+    rows = [(1, "https://example.org/a", f"<nav><a href=/>Home</a></nav><article><p>{text}")]
+    pages = run("export-pages", run("archive-pages", write_file(tmp_path / "pages.parquet", rows, PAGES)))
+    main(["train-extraction", f"--output={tmp_path}/model"], build_parser("", "", commands))
+    docs = run("filter-quality", run("extract-text", pages, f"--model={tmp_path}/model"))
+    assert tuples(spark.read.parquet(docs), "doc_id", "source", "text") == [(1, "example.org", text)]
+
+
 def test_filtered_documents_are_searched_and_rearranged(spark, run, tmp_path):
     rng = random.Random(3)
     rows = [(i, prose(rng, 30).replace(" ", " " if i % 2 else "$$ "), i % 2) for i in range(60)]

@@ -1,14 +1,16 @@
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.helpers import tuples
+from tests.helpers import plan_of, tuples
 from tests.llm.corpora import documents, in_order, prose
 from tuneloom.llm import queries
-from tuneloom.llm.lines import LineRuns, remove_frequent_lines
+from tuneloom.llm.lines import LineRuns, drop_frequent_lines, remove_frequent_lines
 
 NOTICE = "all rights are reserved"
 
@@ -66,6 +68,22 @@ def test_a_later_delivery_counts_the_lines_of_earlier_ones(spark, tmp_path):
         LineRuns(spark, str(tmp_path), min_docs=5)
 
 
+def test_as_a_stage_it_keeps_all_columns_and_merges_runs_in_their_stored_order(spark, as_if_huge, monkeypatch):
+    insert, plans = DataFrameWriter.insertInto, []
+
+    def recording(writer: DataFrameWriter, table: str) -> None:
+        plans.append(plan_of(writer._df))
+        insert(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recording)
+    docs = documents(spark, [(1, f"{NOTICE}\nown"), (2, NOTICE), (3, NOTICE), (4, None)])
+    kept = drop_frequent_lines(docs, n_batches=2)
+    assert kept.columns == docs.columns and "LeftAnti" in plan_of(kept) and "ShuffledHashJoin" not in plan_of(kept)
+    assert tuples(kept, "doc_id", "text") == [(1, "own"), (2, ""), (3, NOTICE), (4, None)]
+    run_side = re.findall(r"^ +\+- (\w+)", plans[1].partition("SortMergeJoin")[2], re.MULTILINE)
+    assert run_side == ["Project", "Filter", "FileScan"]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_frequent_lines(documents(spark, [])).count() == 0
 
@@ -79,3 +97,11 @@ def test_the_query_matches_brute_force(spark, sample_dir):
 def test_a_new_store_has_no_frequent_lines(spark, tmp_path):
     frequent = LineRuns(spark, str(tmp_path / "runs")).frequent()
     assert (frequent.dtypes, frequent.count()) == ([("hash", "binary"), ("keeper", "bigint")], 0)
+
+
+@pytest.mark.parametrize("fan_in", [2, 3])
+def test_the_counts_of_a_line_add_up_across_runs_and_in_compaction(spark, tmp_path, fan_in):
+    runs = LineRuns(spark, str(tmp_path), fan_in=fan_in)
+    runs.add(spark.range(*ids).selectExpr("id AS doc_id", "array(md5('line')) AS hashes") for ids in [(1, 3), (0, 1)])
+    assert tuples(runs.frequent()) == [(hashlib.md5(b"line").digest(), 2)]
+    assert [len(pq.read_table(runs.output.locate(run))) for run in runs.output.latest().folders] == [1] * (fan_in - 1)

@@ -3,18 +3,19 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tuneloom.cli.options import Options, command
 from tuneloom.llm import warc
 from tuneloom.llm.classifier import THRESHOLD, Classifier, Training, drop_low_scores, train_classifier, with_labels
 from tuneloom.llm.decontamination import Contamination, drop_contaminated
-from tuneloom.llm.html import extract_main_text, train_extractor
+from tuneloom.llm.html import BoostedTrees, extract_main_text, starter_model, train_extractor
 from tuneloom.llm.infilling import Infilling, fill_in_middle
 from tuneloom.llm.jaccard import Similarity, drop_near_duplicates
-from tuneloom.llm.lines import LineRuns, remove_frequent_lines
+from tuneloom.llm.lines import LineRuns, drop_frequent_lines
 from tuneloom.llm.mixing import Mixture, mix_sources
-from tuneloom.llm.quality import QualityRules, drop_low_quality
-from tuneloom.llm.repeats import MIN_REPEAT_BYTES, remove_repeats
+from tuneloom.llm.quality import QualityRules, drop_low_quality, url_domain
+from tuneloom.llm.repeats import MIN_REPEAT_BYTES, drop_repeats
 from tuneloom.llm.search import Bm25, SearchIndex
 from tuneloom.llm.secrets import RandomnessModel, labelled_samples, redact_secrets
 from tuneloom.llm.sharding import SHARD_BYTES, write_shards
@@ -24,6 +25,7 @@ from tuneloom.sources.versions import files_fingerprint, publish
 _LABELLED = {"--labelled": {"metavar": "PATH", "help": "your own training rows"}}
 _WEIGHTS = {"--weight": {"action": "append", "required": True, "metavar": "SOURCE=WEIGHT"}}
 _RUNS = {"--runs": {"metavar": "PATH", "help": "keep the line hashes here, to count lines across deliveries"}}
+_QUARANTINE = {"--quarantine": {"metavar": "PATH", "help": "list damaged records here and go on, instead of failing"}}
 _LABEL = {"--label": {"default": "quality", "metavar": "COLUMN", "help": "the column that is 1 for good documents"}}
 _SENTINELS = {"--sentinels": {"nargs": 3, "default": Infilling().sentinels, "metavar": ("PREFIX", "MIDDLE", "SUFFIX")}}
 
@@ -40,25 +42,40 @@ def archive_pages(spark: SparkSession, args: Namespace) -> str:
     return args.output
 
 
-@command("input", "output")
+@command("input", "output", options=_QUARANTINE)
 def import_warc(spark: SparkSession, args: Namespace) -> str:
     """Store the records of WARC files in a new content-addressed archive."""
-    warc.store_records(warc.read_warc(spark, args.input, streamed=True), args.output)
+    warc.store_records(warc.read_warc(spark, args.input, args.quarantine), args.output)
     return args.output
 
 
 @command("input", "output")
 def export_warc(spark: SparkSession, args: Namespace) -> str:
     """Rebuild the records of an archive as a new folder of WARC files, compressed record by record."""
-    warc.write_warc(warc.restore_records(spark, args.input), args.output, seekable=True)
+    warc.write_warc(warc.restore_records(spark, args.input), args.output)
     return args.output
 
 
-@command("input", "output", options=_LABELLED)
+@command("input", "output")
+def export_pages(spark: SparkSession, args: Namespace) -> str:
+    """Turn the HTML responses of an archive into pages for extract-text."""
+    return publish(warc.record_pages(warc.restore_records(spark, args.input)), args.output, write_parquet)
+
+
+@command("output", options=_LABELLED)
+def train_extraction(spark: SparkSession, args: Namespace) -> str:
+    """Train a model that finds a page's main text, and save it for extract-text."""
+    return _new_extractor(spark, args).save(spark, args.output)
+
+
+@command("input", "output", options=_LABELLED | {"--model": {"metavar": "PATH", "help": "one that was saved before"}})
 def extract_text(spark: SparkSession, args: Namespace) -> str:
-    """Replace each page's html by its main text."""
-    model = train_extractor(spark.read.parquet(args.labelled)) if args.labelled else None
-    return publish(extract_main_text(_input(spark, args), model).drop("html"), args.output, write_parquet)
+    """Replace each page's html by its main text. Its id and domain stand in for a missing doc_id and source."""
+    model = BoostedTrees.load(spark, args.model) if args.model else _new_extractor(spark, args)
+    docs = extract_main_text(_input(spark, args), model).drop("html")
+    derived = {("doc_id", "page_id"): F.col("page_id"), ("source", "url"): url_domain("url")}
+    lacking = {new: value for (new, old), value in derived.items() if new not in docs.columns and old in docs.columns}
+    return publish(docs.withColumns(lacking), args.output, write_parquet)
 
 
 @command("input", "output", options=_settings(QualityRules(), "min_words", "max_host_failure_rate"))
@@ -94,14 +111,14 @@ def redact(spark: SparkSession, args: Namespace) -> str:
 def dedup_lines(spark: SparkSession, args: Namespace) -> str:
     """Keep each line that several documents share in only one of them."""
     runs = LineRuns(spark, args.runs) if args.runs else None
-    kept = remove_frequent_lines(_input(spark, args), runs, delivery=files_fingerprint(spark, args.input))
+    kept = drop_frequent_lines(_input(spark, args), runs, delivery=files_fingerprint(spark, args.input))
     return publish(kept, args.output, write_parquet)
 
 
 @command("input", "output", options={"--min-bytes": {"type": int, "default": MIN_REPEAT_BYTES}})
 def dedup_passages(spark: SparkSession, args: Namespace) -> str:
     """Remove every long passage that occurs more than once."""
-    return publish(remove_repeats(_input(spark, args), args.min_bytes).drop("kept"), args.output, write_parquet)
+    return publish(drop_repeats(_input(spark, args), args.min_bytes), args.output, write_parquet)
 
 
 @command("input", "output", options=_settings(Similarity(), "shingle_words", "percent"))
@@ -154,5 +171,9 @@ def shard(spark: SparkSession, args: Namespace) -> str:
     return args.output
 
 
+def _new_extractor(spark: SparkSession, args: Namespace) -> BoostedTrees:
+    return train_extractor(spark.read.parquet(args.labelled)) if args.labelled else starter_model()
+
+
 def _input(spark: SparkSession, args: Namespace) -> DataFrame:
     return spread(spark.read.parquet(args.input))

@@ -1,8 +1,8 @@
 """Removing lines that many documents share, with levelled sorted runs of line hashes.
 
 Documents arrive in batches. Each batch merge-anti-joins the stored runs, which leaves the hashes not yet known
-to be frequent, and adds those as a run of its own. Runs are bucketed and sorted by hash, so they are never
-shuffled for a join. No Python runs on the executors.
+to be frequent, and adds those as a run of its own. Runs are bucketed and sorted by hash, so they are neither
+shuffled nor sorted for a join. No Python runs on the executors.
 """
 
 import string
@@ -14,18 +14,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneloom.llm.corpus import Corpus
+from tuneloom.llm.corpus import Corpus, field, unboxed
 from tuneloom.llm.expressions import BLANKS, or_empty
 from tuneloom.llm.workspace import workspace
-from tuneloom.operators.joins import join_group_facts
+from tuneloom.operators.joins import join_group_facts, join_sparse_facts, key_filter
 from tuneloom.runtime.scratch import scratch_path, stage
-from tuneloom.runtime.session import shuffle_partitions
+from tuneloom.runtime.session import shuffle_partitions, unless_set
 from tuneloom.sources.versions import Commit, VersionedOutput
 from tuneloom.validation import require_positive
 
 # `keeper` is the largest id that holds the line in the earliest `batch` that has it.
 _RUN_SCHEMA = "hash binary, n_docs bigint, keeper bigint, batch bigint"
 _RUN_ROWS = f"array<struct<{_RUN_SCHEMA}>>"
+# Each bucket of a run is one sorted file. Without this, Spark would sort it again for every join.
+_USE_STORED_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 class LineRuns:
@@ -83,11 +85,13 @@ class LineRuns:
 
     def _read(self, run: str) -> DataFrame:
         with self._bucketed_table(run) as table:
-            return self.spark.table(table)
+            # No hash is null. But Spark 4.1 takes a union of bare scans to be bucketed although it mixes their
+            # buckets up, and then leaves groups unmerged. Behind any filter, the union keeps them in step.
+            return self.spark.table(table).where(F.isnotnull("hash"))
 
     def _write(self, entries: DataFrame, after: Commit) -> str:
         run = self.output.new_folder(after)
-        with self._bucketed_table(run) as table:
+        with self._bucketed_table(run) as table, unless_set(self.spark, _USE_STORED_ORDER):
             entries.repartition(self.n_buckets, "hash").write.insertInto(table)
         return run
 
@@ -121,26 +125,48 @@ def remove_frequent_lines(
     Pass the same `runs` for one delivery after another to count lines across them. A line then stays only
     in the first delivery that had it. Name each `delivery`, so that a rerun does not count it twice.
     """
+    rows = _with_kept_lines(docs, runs, n_batches, delivery, id_column, text_column)
+    return rows.select(field(id_column).alias("doc_id"), "n_lines", "n_dropped", "text")
+
+
+def drop_frequent_lines(
+    docs: DataFrame,
+    runs: LineRuns | None = None,
+    n_batches: int = 4,
+    delivery: str | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """All rows with all their columns, and the text that `remove_frequent_lines` leaves. Null text stays null."""
+    rows = _with_kept_lines(docs, runs, n_batches, delivery, id_column, text_column)
+    return unboxed(rows, **{text_column: F.when(F.col("n_dropped") > 0, F.col("text")).otherwise(field(text_column))})
+
+
+def _with_kept_lines(
+    docs: DataFrame, runs: LineRuns | None, n_batches: int, delivery: str | None, id_column: str, text_column: str
+) -> DataFrame:
     require_positive(n_batches=n_batches)
     runs = runs or LineRuns(docs.sparkSession, scratch_path(docs.sparkSession, "line-runs"))
-    texts = Corpus.of(docs, id_column).select(doc_id=id_column, text=text_column)
-    lines = F.split(or_empty("text"), "\n")
+    rows, lines = Corpus.of(docs, id_column).rows, F.split(or_empty(field(text_column)), "\n")
     with workspace(docs.sparkSession) as store:
-        hashed = store(texts.select("row", "doc_id", _line_hashes(lines, runs.min_chars).alias("hashes")))
+        hashes = _line_hashes(lines, runs.min_chars).alias("hashes")
+        hashed = store(rows.select("row", field(id_column).alias("doc_id"), hashes))
         runs.add(_by_descending_id(hashed, n_batches), delivery)
 
+        frequent = store(runs.frequent())
         placed = hashed.select("row", "doc_id", F.posexplode("hashes").alias("place", "hash"))
         placed = placed.where(F.col("hash").isNotNull()).withColumn("hash", F.unhex("hash"))
+        placed = store(key_filter(frequent.select("hash"))(placed))
         # Runs stop counting a frequent line, but the join must know which lines are hot.
-        frequent = store(placed.groupBy("hash").count().join(runs.frequent(), "hash"))
+        frequent = store(placed.groupBy("hash").count().join(frequent, "hash"))
         dropped = join_group_facts(placed, frequent, "hash", "count", "row").where(~F.equal_null("doc_id", "keeper"))
         dropped = stage(dropped.groupBy("row").agg(F.collect_list("place").alias("dropped")))
 
-    joined = texts.join(dropped.hint("shuffle_hash"), "row", "left")
     split = F.struct(lines.alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
+    joined = join_sparse_facts(rows, dropped, "row", "left").select("doc", F.inline(F.array(split)))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    return joined.select("doc_id", F.inline(F.array(split))).select(
-        "doc_id",
+    return joined.select(
+        "doc",
         F.size("lines").cast("long").alias("n_lines"),
         F.size("dropped").cast("long").alias("n_dropped"),
         F.concat_ws("\n", F.transform(kept, lambda place: F.get("lines", place))).alias("text"),
