@@ -1,3 +1,3 @@
 """Spark jobs that turn question/answer tables into chat-model training data and analyse the runs."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
