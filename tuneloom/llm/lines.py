@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tuneloom.llm.corpus import Corpus, field, unboxed
 from tuneloom.llm.expressions import BLANKS, or_empty
 from tuneloom.llm.workspace import workspace
-from tuneloom.operators.joins import join_group_facts, join_sparse_facts, key_filter
+from tuneloom.operators.joins import broadcast_if_small, join_group_facts, join_sparse_facts, key_filter
 from tuneloom.runtime.scratch import scratch_path, stage
 from tuneloom.runtime.session import shuffle_partitions, unless_set
 from tuneloom.sources.versions import Commit, VersionedOutput
@@ -162,6 +162,7 @@ def _with_kept_lines(
         dropped = join_group_facts(placed, frequent, "hash", "count", "row").where(~F.equal_null("doc_id", "keeper"))
         dropped = stage(dropped.groupBy("row").agg(F.collect_list("place").alias("dropped")))
 
+    dropped = broadcast_if_small(dropped, at_most=dropped.select(F.explode("dropped")))
     split = F.struct(lines.alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
     joined = join_sparse_facts(rows, dropped, "row", "left").select("doc", F.inline(F.array(split)))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
