@@ -15,7 +15,8 @@ from tests.helpers import failing_once, frame, settings, tuples, write_file
 from tuneloom.cli import main
 from tuneloom.functions.periods import frequency_code, period_text
 from tuneloom.plans.export import export_as_csv
-from tuneloom.sources.period_marks import period_columns, read_with_periods, write_with_periods
+from tuneloom.runtime import files
+from tuneloom.sources.period_marks import marks_by_file, period_columns, read_with_periods, write_with_periods
 
 pytestmark = pytest.mark.filterwarnings("ignore:Period with BDay freq is deprecated")
 
@@ -109,6 +110,30 @@ def test_files_that_disagree_on_a_frequency_are_refused_unless_it_is_declared(sp
     assert period_columns(spark, str(tmp_path), {"asked": "day"}) == {"asked": "day"}
 
 
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_one_differing_file_among_many_is_found_on_any_store(
+    spark, tmp_path, remote_folder, monkeypatch, arrow_can_open
+):
+    def write(name: str, code: str) -> None:
+        periods = {"asked": pd.PeriodIndex(["2024-01-01"], freq=code), "due": pd.PeriodIndex(["2024"], freq="Q")}
+        pd.DataFrame(periods).to_parquet(tmp_path / name)
+
+    source = str(tmp_path) if arrow_can_open else remote_folder
+    if arrow_can_open:
+        monkeypatch.delattr(files, "footer_notes")
+    for number in range(40):
+        write(f"{number:02d}.parquet", "M")
+    (tmp_path / "empty.parquet").touch()
+    assert period_columns(spark, source) == {"asked": "M", "due": "Q-DEC"}
+
+    write("19 é+50%.parquet", "D")
+    with pytest.raises(ValueError, match=r"19 é\+50%.parquet has"):
+        period_columns(spark, source)
+    assert period_columns(spark, source, {"asked": "day"}) == {"asked": "day", "due": "Q-DEC"}
+    found = {row.file.rpartition("/")[2]: row.periods["asked"] for row in marks_by_file(spark, source).collect()}
+    assert found == {f"{number:02d}.parquet": "M" for number in range(40)} | {"19 é+50%.parquet": "D"}
+
+
 def test_a_single_exported_file_has_the_records_that_pandas_would_write(spark, tmp_path):
     periods = {code: pd.period_range("1969-12-30", periods=200, freq=code) for code in ("Q", "W-WED", "h", "s")}
     table = pd.DataFrame({"n": range(200, 0, -1), "text": ['é, "quoted"\nline'] * 200, **periods})

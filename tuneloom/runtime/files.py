@@ -179,17 +179,11 @@ def count_row_groups(spark: SparkSession, path: str) -> int:
         return reader.getRowGroups().size()
 
 
-def footer_notes(scan: DataFrame, keys: Sequence[str], max_files: int) -> dict[str, list[str | None]]:
-    """What the writers noted under `keys` in up to `max_files` Parquet files, spread evenly over those of `scan`."""
-
-    def notes(path: str) -> list[str | None]:
-        with closing(_parquet_reader(scan.sparkSession, path)) as reader:
-            noted = reader.getFileMetaData().getKeyValueMetaData()
-            return [noted.get(key) for key in keys]
-
-    uris = scan._jdf.inputFiles()
-    paths = [unquote(uris[place]) for place in range(0, len(uris), len(uris) // max_files + 1)]
-    return {path: notes(path) for path in paths if file_size(scan.sparkSession, path)}
+def footer_notes(spark: SparkSession, path: str, keys: Sequence[str]) -> list[str | None]:
+    """What the writer of a Parquet file noted under `keys`."""
+    with closing(_parquet_reader(spark, path)) as reader:
+        noted = reader.getFileMetaData().getKeyValueMetaData()
+        return [noted.get(key) for key in keys]
 
 
 def _parquet_reader(spark: SparkSession, path: str) -> JavaObject:

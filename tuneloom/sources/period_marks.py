@@ -15,17 +15,22 @@ from itertools import chain
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tuneloom.functions.columns import column
+from tuneloom.functions.paths import percent_decode
 from tuneloom.functions.periods import frequency_code
 from tuneloom.operators.cleaning import periods_to_text
 from tuneloom.runtime import files
 from tuneloom.runtime.scratch import ship_package
+from tuneloom.sources.footers import read_footer_notes
 from tuneloom.sources.whole_files import write_binary_files
 from tuneloom.validation import require_columns, require_positive
 
-_CHECKED_FILES = 16
+# Fewer footers than this are read sooner than a job could start.
+_MANY_FILES = 17
+_MARK_KEYS = ("pandas", "ARROW:schema")
 _PARQUET_ENDING = "PAR1"
 # How Arrow names an extension type in a field's metadata, and the one that pandas registers for periods.
 _EXTENSION_NAME, _EXTENSION_SETTINGS = b"ARROW:extension:name", b"ARROW:extension:metadata"
@@ -36,12 +41,11 @@ _logger = logging.getLogger(__name__)
 def period_columns(spark: SparkSession, path: str, declared: Mapping[str, str] | None = None) -> dict[str, str]:
     """The frequency of each period column: those that the files mark, and the `declared`.
 
-    The marks are read from up to 16 files across the source. If those disagree on an undeclared column, the same
-    number means different things in them, and the source is refused.
+    The marks of all files count. If they disagree on an undeclared column, the same number means different things
+    in them, and the source is refused. `marks_by_file` then tells which files differ.
     """
-    declared, listing = dict(declared or {}), spark.read.format("binaryFile").load(path)
-    footers = files.footer_notes(listing, ["pandas", "ARROW:schema"], _CHECKED_FILES)
-    marks = {file: _marks(*notes) | declared for file, notes in footers.items()}
+    declared = dict(declared or {})
+    marks = _distinct_marks(spark, path, declared)
     first_file, periods = next(iter(marks.items()), (None, declared))
     for file, own in marks.items():
         if own != periods:
@@ -51,6 +55,17 @@ def period_columns(spark: SparkSession, path: str, declared: Mapping[str, str] |
     return periods
 
 
+def marks_by_file(spark: SparkSession, path: str) -> DataFrame:
+    """Each non-empty `file` of a source, and in `periods` the frequency of each column that it marks."""
+
+    @F.arrow_udf("map<string, string>")
+    def marked(notes: pa.Array) -> pa.Array:
+        return pa.array([sorted(_marks(*own).items()) for own in notes.to_pylist()], pa.map_(pa.string(), pa.string()))
+
+    footers = read_footer_notes(spark.read.format("binaryFile").load(path), _MARK_KEYS)
+    return footers.select(percent_decode("uri").alias("file"), marked("notes").alias("periods"))
+
+
 def read_with_periods(
     spark: SparkSession, path: str, declared: Mapping[str, str] | None = None
 ) -> tuple[DataFrame, dict[str, str]]:
@@ -79,6 +94,17 @@ def write_with_periods(rows: DataFrame, folder: str, periods: Mapping[str, str],
     files.create_file(rows.sparkSession, f"{folder}/empty.parquet", _encoded([], _marked(plain, codes), file_bytes))
 
 
+def _distinct_marks(spark: SparkSession, path: str, declared: dict[str, str]) -> dict[str, dict[str, str]]:
+    """A few files with their marks, overruled by the `declared`. If any two files differ, two of these do."""
+    few = files.few_input_files(spark.read.format("binaryFile").load(path), _MANY_FILES)
+    if few is not None:
+        filled = [file for file in few if files.file_size(spark, file)]
+        return {file: _marks(*files.footer_notes(spark, file, _MARK_KEYS)) | declared for file in filled}
+    undeclared = F.map_entries(F.map_filter("periods", lambda name, _: ~name.isin(*declared)))
+    kinds = marks_by_file(spark, path).groupBy(undeclared).agg(F.min("file").alias("file"))
+    return {file: dict(entries) | declared for entries, file in kinds.orderBy("file").take(2)}
+
+
 def _marks(pandas_notes: str | None, arrow_schema: str | None) -> dict[str, str]:
     """Tools that drop or retype a column often leave pandas' description as it was, so the Arrow schema prevails."""
     described = json.loads(pandas_notes or "{}").get("columns", [])
