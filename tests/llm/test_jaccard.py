@@ -13,6 +13,7 @@ from tuneloom.llm.jaccard import Similarity, drop_near_duplicates, links, near_d
 from tuneloom.llm.jaccard.components import connected_components
 from tuneloom.llm.jaccard.links import block_meetings
 from tuneloom.llm.jaccard.parcels import Route, unpack
+from tuneloom.llm.jaccard.screening import possible_pairs, screen_seats, signatures
 from tuneloom.llm.jaccard.tiles import candidate_matrix
 from tuneloom.runtime.scratch import stage
 
@@ -69,18 +70,46 @@ def test_groups_that_span_many_blocks_match_brute_force(spark, as_if_huge):
 
 
 def test_pages_of_one_template_are_copied_to_few_tiles_also_by_way_of_relays(spark, monkeypatch):
-    rng, find_seats, n_seats = random.Random(6), links._seats_across_blocks, []
+    rng, n_sent = random.Random(6), {}
     template = prose(rng, 200)
     rows = [(i, edited(rng, template, 5)) for i in range(600)]
 
-    def counting(*tables):
-        seats = find_seats(*tables)
-        n_seats.append(seats.count())
-        return seats
+    def counting(seats, *arguments):
+        kept = screen_seats(seats, *arguments)
+        n_sent.update(signatures=seats.count(), sets=kept.count())
+        return kept
 
-    monkeypatch.setattr(links, "_seats_across_blocks", counting)
+    monkeypatch.setattr(links, "screen_seats", counting)
     assert tuples(near_duplicate_groups(documents(spark, rows), Similarity(fan_out=2))) == brute_force(rows)
-    assert 0 < n_seats[0] < 5 * len(rows)
+    assert 0 < n_sent["signatures"] < 5 * len(rows)
+    assert n_sent["sets"] < n_sent["signatures"] / 2
+
+
+def signed_sets(sets: list[np.ndarray], similarity: Similarity) -> pa.Table:
+    columns = {"row": range(len(sets)), "size": [len(own) for own in sets], "tokens": [np.sort(own) for own in sets]}
+    return pa.table(signatures(pa.record_batch(columns), similarity))
+
+
+@pytest.mark.parametrize("percent", [30, 80, 100])
+def test_signatures_of_any_width_keep_every_link_and_few_other_pairs(percent):
+    rng, similarity, sets = np.random.default_rng(8), Similarity(percent=percent), []
+    for size in (1, 5, 36, 140, 1100):
+        universe = rng.integers(1 << 56, size=size)
+        sets += [rng.permutation(universe)[rng.integers(size // 3 + 1) :] for _ in range(30)]
+    possible = np.triu(possible_pairs(signed_sets(sets, similarity), similarity), 1)
+    linked = linked_places([frozenset(own.tolist()) for own in sets], percent)
+    assert linked and all(possible[pair] for pair in linked)
+    assert possible.sum() < 1.25 * len(linked)
+
+
+def test_each_further_order_rules_out_more_pairs_of_signatures():
+    rng, counts = np.random.default_rng(9), []
+    universe = rng.integers(1 << 50, size=300)
+    sets = [rng.choice(universe, 20, replace=False) for _ in range(100)]
+    for similarity in (Similarity(n_orders=n) for n in (1, 2, 3)):
+        no_parity = signed_sets(sets, similarity).drop_columns("parity").append_column("parity", [[bytes(8)] * 100])
+        counts.append(possible_pairs(no_parity, similarity).sum())
+    assert counts[0] > counts[1] > counts[2]
 
 
 @pytest.mark.parametrize("n_buckets", [7, 64, 200])

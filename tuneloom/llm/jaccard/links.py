@@ -3,17 +3,17 @@
 Each set moves to the home of the most central set that it shares a prefix token with, and large homes are
 cut into blocks. The first pass compares within blocks. Every block also gets its home's own set, so a huge
 group of near copies is connected in linear time. The second pass covers the rest exactly: wherever a
-token's holders lie in several blocks and are not known to be connected, their blocks meet.
+token's holders lie in several blocks and are not known to be connected, their blocks meet. They meet
+as signatures first, and whole sets follow only where those leave a pair possible.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneloom.llm.jaccard.screening import screen_seats
 from tuneloom.llm.jaccard.tiles import LINKS, SCORED_LINKS, Similarity, all_links, spanning_links
 from tuneloom.llm.workspace import Store
-from tuneloom.operators.joins import join_group_facts
+from tuneloom.operators.joins import join_group_facts, key_filter
 from tuneloom.runtime.session import slice_rows
 
 # A block's matrices grow with the square of its sets, so each set counts as at least this part of a block.
@@ -34,29 +34,33 @@ def find_links(sets: DataFrame, similarity: Similarity, store: Store, spanning:
             "kin": F.element_at("tokens", -1),
         }
     )
-    compare = _comparer(sets, similarity, spanning)
     postings = _contested_postings(sets, similarity.percent, store)
     homes = postings.groupBy("row").agg(F.min_by("hub", "hub_rank").alias("home"))
     members, parts = _cut_into_blocks(store(homes.join(sets.select("row", "rank", "load", "kin"), "row")), store)
 
     hosts = parts.select("home", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1)).alias("part"))
     seats = members.select("row", "block").union(hosts.select("home", F.xxhash64("home", "part"))).distinct()
-    within = store(compare(seats.select("row", F.col("block").alias("tile"), F.col("row").alias("label"))))
+    seats = seats.select("row", F.col("block").alias("tile"), F.col("row").alias("label"))
+    within = store(_compare(seats, sets, similarity, spanning))
 
     known = within if spanning else within.limit(0)
     members = members.join(known, "row", "left").withColumn("label", F.coalesce("other", "row"))
-    across = compare(_seats_across_blocks(postings, members, store))
+    seats = store(_seats_across_blocks(postings, members, store))
+    seats = store(screen_seats(seats, _seated(sets, seats), similarity))
+    across = _compare(seats, _seated(sets, seats), similarity, spanning)
     return within.union(across) if spanning else within.union(across).distinct()
 
 
-def _comparer(sets: DataFrame, similarity: Similarity, spanning: bool) -> Callable[[DataFrame], DataFrame]:
+def _compare(seats: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    """Send each seat's token set to its tile, and find the links there."""
     kernel, schema = (spanning_links, LINKS) if spanning else (all_links, SCORED_LINKS)
+    tiles = seats.join(sets.select("row", "rank", "size", "tokens"), "row").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: kernel(tile, similarity), schema)
 
-    def compare(seats: DataFrame) -> DataFrame:
-        tiles = seats.join(sets.select("row", "rank", "size", "tokens"), "row").groupBy("tile")
-        return tiles.applyInArrow(lambda tile: kernel(tile, similarity), schema)
 
-    return compare
+def _seated(sets: DataFrame, seats: DataFrame) -> DataFrame:
+    """Drop most sets without a seat, before any shuffle."""
+    return key_filter(seats.select("row"))(sets)
 
 
 def _contested_postings(sets: DataFrame, percent: int, store: Store) -> DataFrame:

@@ -1,6 +1,6 @@
 """Filtering and verifying the pairs within a tile: a bounded number of token sets that one task compares."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,12 +61,31 @@ def candidate_matrix(tokens: np.ndarray, n_shared: np.ndarray, sizes: np.ndarray
     """Which pairs could overlap enough by their sizes, and share a prefix token under each of the orders."""
     percent = similarity.percent
     candidates = (100 + percent) * np.minimum.outer(n_shared, n_shared) >= percent * np.add.outer(sizes, sizes)
+    for prefixes in prefixes_by_order(tokens, n_shared, sizes, similarity):
+        candidates &= share_a_token(prefixes)
+    return np.triu(candidates, 1)
+
+
+def prefixes_by_order(
+    tokens: np.ndarray, n_shared: np.ndarray, sizes: np.ndarray, similarity: Similarity
+) -> Iterator[list[np.ndarray]]:
+    """For one order after the other, each set's prefix: so many of its first tokens that any partner holds one."""
     # Unshared shingles come first in every order and take up their part of each prefix.
-    prefix_sizes = n_shared - (percent * sizes + 99) // 100 + 1
+    prefix_sizes = n_shared - (similarity.percent * sizes + 99) // 100 + 1
     for order in range(similarity.n_orders):
         sets = np.split(_sort_keys(tokens, order), np.cumsum(n_shared[:-1]))
-        candidates &= _share_a_token([np.partition(keys, n - 1)[:n] for keys, n in zip(sets, prefix_sizes)])
-    return np.triu(candidates, 1)
+        yield [np.partition(keys, n - 1)[:n] for keys, n in zip(sets, prefix_sizes)]
+
+
+def share_a_token(prefixes: Sequence[np.ndarray]) -> np.ndarray:
+    """A square matrix over the prefixes, from an inverted index whose postings are bit sets."""
+    n, sizes = len(prefixes), [len(prefix) for prefix in prefixes]
+    distinct, tokens = np.unique(np.concatenate(prefixes), return_inverse=True)
+    owners = np.repeat(np.arange(n), sizes)
+    holders = np.zeros((len(distinct), -(-n // 64)), "<u8")
+    np.bitwise_or.at(holders, (tokens, owners // 64), np.uint64(1) << (owners % 64).astype(np.uint64))
+    reached = np.bitwise_or.reduceat(holders[tokens], offsets_of(sizes)[:-1])
+    return np.unpackbits(reached.view(np.uint8), axis=1, count=n, bitorder="little").view(bool)
 
 
 def _verified(
@@ -99,14 +118,3 @@ def _sort_keys(tokens: np.ndarray, order: int) -> np.ndarray:
         return tokens
     shuffled = mix((tokens + order).view(np.uint64) * GOLDEN) >> (64 - HASH_BITS)
     return tokens >> HASH_BITS << HASH_BITS | shuffled.view(np.int64)
-
-
-def _share_a_token(prefixes: list[np.ndarray]) -> np.ndarray:
-    """A square matrix over the prefixes, from an inverted index whose postings are bit sets."""
-    n, sizes = len(prefixes), [len(prefix) for prefix in prefixes]
-    distinct, tokens = np.unique(np.concatenate(prefixes), return_inverse=True)
-    owners = np.repeat(np.arange(n), sizes)
-    holders = np.zeros((len(distinct), -(-n // 64)), "<u8")
-    np.bitwise_or.at(holders, (tokens, owners // 64), np.uint64(1) << (owners % 64).astype(np.uint64))
-    reached = np.bitwise_or.reduceat(holders[tokens], offsets_of(sizes)[:-1])
-    return np.unpackbits(reached.view(np.uint8), axis=1, count=n, bitorder="little").view(bool)
