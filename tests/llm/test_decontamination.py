@@ -13,7 +13,7 @@ from tests.helpers import frame, plan_of, settings, tuples
 from tests.llm.corpora import DOCS, documents, in_order, prose
 from tuneloom.llm import queries
 from tuneloom.llm.arrays import Words
-from tuneloom.llm.decontamination import Contamination, benchmark_overlap, drop_contaminated
+from tuneloom.llm.decontamination import Contamination, benchmark_overlap, drop_contaminated, scan
 from tuneloom.llm.decontamination.wu_manber import Searcher
 
 ITEMS = "item_id long, text string"
@@ -67,8 +67,8 @@ def test_words_are_compared_even_when_all_hashes_collide(monkeypatch):
     assert search(["a b c d x b c d e"], ["b c d e", "a b c e"], 4) == [(9, [5, 6, 7, 8], ["0"])]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
-def test_odd_rows_match_brute_force_in_one_block_and_in_several(spark, block_bytes):
+@pytest.mark.parametrize("limits", [{}, {"block_bytes": 200}, {"block_bytes": 200, "pass_bytes": 1}])
+def test_odd_rows_match_brute_force_in_one_block_and_in_several(spark, limits):
     rng = random.Random(2)
     item = prose(rng, 30).split()
     quote = " ".join(item[3:16])
@@ -78,7 +78,7 @@ def test_odd_rows_match_brute_force_in_one_block_and_in_several(spark, block_byt
     rows += [(6, f"{quote} {prose(rng, 247)}"), (7, f"{quote} {prose(rng, 248)}")]
     rows += [(8, f"{prose(rng, 90_000)} {quote}"), (None, "no name, zWölf"), (9, "zwölf"), (9, "zwölf")]
     rows += [(20, " ".join(item[:6])), (21, " ".join(item[6:18]))]
-    docs, benchmark, rule = documents(spark, rows), frame(spark, items, ITEMS), Contamination(block_bytes=block_bytes)
+    docs, benchmark, rule = documents(spark, rows), frame(spark, items, ITEMS), Contamination(**limits)
     assert tuples(benchmark_overlap(docs, benchmark, rule)) == brute_force(rows, items)
     kept = drop_contaminated(docs, benchmark, rule)
     assert kept.columns == docs.columns
@@ -89,13 +89,27 @@ def test_copies_of_one_text_stay_spread_when_the_benchmark_has_several_blocks(sp
     rng = random.Random(3)
     items = [(item_id, prose(rng, 20)) for item_id in range(4)]
     rows = [(doc_id, " ".join(text for _, text in items)) for doc_id in range(400)]
+    one_pass_a_block = Contamination(block_bytes=300, pass_bytes=1)
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        found = benchmark_overlap(documents(spark, rows), frame(spark, items, ITEMS), Contamination(block_bytes=300))
+        found = benchmark_overlap(documents(spark, rows), frame(spark, items, ITEMS), one_pass_a_block)
         placed = tuples(found.withColumn("task", F.spark_partition_id()))
     assert [row[:-1] for row in placed] == brute_force(rows, items)
     assert max(Counter(row[-1] for row in placed).values()) < 100
 
 
+@pytest.mark.parametrize("pass_bytes, blocks_by_pass", [(1 << 20, [5]), (160_000, [2, 2, 1])])
+def test_a_pass_searches_as_many_blocks_as_fit_its_memory(spark, monkeypatch, pass_bytes, blocks_by_pass):
+    rng, search_in, passes = random.Random(4), scan._search, []
+    items = [(item_id, prose(rng, 40)[:92]) for item_id in range(40)]
+    rows = [(doc_id, " ".join(text for _, text in rng.sample(items, doc_id % 4))) for doc_id in range(30)]
+    monkeypatch.setattr(scan, "_search", lambda text, searchers: passes.append(searchers) or search_in(text, searchers))
+    rule = Contamination(block_bytes=1000, pass_bytes=pass_bytes)
+    found = benchmark_overlap(documents(spark, rows), frame(spark, items, ITEMS), rule)
+    assert tuples(found) == brute_force(rows, items)
+    assert list(map(len, passes)) == blocks_by_pass
+    assert all(sum(searcher.value.n_bytes for searcher in searchers) <= pass_bytes for searchers in passes)
+
+
 def test_empty_tables_and_the_plan(spark):
     no_items = frame(spark, [], ITEMS)
     assert benchmark_overlap(documents(spark, []), no_items).count() == 0

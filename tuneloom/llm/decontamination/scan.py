@@ -6,10 +6,12 @@ same verdict. Items that share an id count as one, and an item without an id mar
 One text must fit a Python worker several times over.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,18 @@ _SEARCHED_BYTES = 4 << 20
 class Contamination:
     """A document is contaminated if `percent` of its words, and at least one, lie in benchmark windows.
 
-    The benchmark reaches the tasks in blocks of about `block_bytes` of text. One block needs no shuffle; each
-    further one costs a pass over the documents. The result is the same.
+    Search tables are built from about `block_bytes` of benchmark text at a time, and are about ten times its size.
+    One pass over the documents uses as many as fit `pass_bytes` in each Python worker, and at least one. A single
+    pass needs no shuffle. Neither setting affects the result.
     """
 
     window_words: int = 13
     percent: float = 5
     block_bytes: int = 8 << 20
+    pass_bytes: int = 512 << 20
 
     def __post_init__(self) -> None:
-        require_positive(window_words=self.window_words, block_bytes=self.block_bytes)
+        require_positive(window_words=self.window_words, block_bytes=self.block_bytes, pass_bytes=self.pass_bytes)
 
 
 def benchmark_overlap(
@@ -67,16 +71,12 @@ def drop_contaminated(
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination, id_column: str, text_column: str) -> DataFrame:
     ship_package(docs.sparkSession)
-    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
-    n_blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // rule.block_bytes + 1
-    if n_blocks > 1:
-        items = stage(items.distinct())
-    first, *later = [items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == i) for i in range(n_blocks)]
-
-    rows, text = Corpus.of(docs, id_column).rows if later else boxed(docs), field(text_column)
-    found = rows.withColumn("found", _search(text, first, rule)).select(*rows.columns, "found.*")
-    if later:
-        found = found.join(_hits_by_row(rows, text, later, rule), "row", "left")
+    passes, text = _passes(benchmark, rule), field(text_column)
+    first, is_last = next(passes)
+    rows = boxed(docs) if is_last else Corpus.of(docs, id_column).rows
+    found = rows.withColumn("found", _search(text, first)).select(*rows.columns, "found.*")
+    if not is_last:
+        found = found.join(_hits_by_row(rows, text, (searchers for searchers, _ in passes)), "row", "left")
         more = {name: F.coalesce(F.col("more")[name], F.array()) for name in ("hit_words", "item_ids")}
         found = found.withColumns({name: F.sort_array(F.array_union(name, more[name])) for name in more})
     n_hit = F.size("hit_words").cast("long")
@@ -88,25 +88,43 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Contamination, id_colu
     )
 
 
-def _hits_by_row(rows: DataFrame, text: Column, blocks: list[DataFrame], rule: Contamination) -> DataFrame:
-    """Search one block after the other, and store only the hits. Copies keep their own rows, so no key is hot."""
-
-    def hits(block: DataFrame) -> DataFrame:
-        found = rows.select("row", _search(text, block, rule).alias("found"))
-        return stage(found.where(F.size("found.hit_words") > 0))
+def _passes(benchmark: DataFrame, rule: Contamination) -> Iterator[tuple[list[Broadcast], bool]]:
+    """The broadcast searchers of each pass, and whether it is the last. The driver builds one block at a time."""
+    items = benchmark.select(F.col("item_id").cast("string"), or_empty("text").alias("text"))
+    n_blocks = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // rule.block_bytes + 1
+    if n_blocks > 1:
+        items = stage(items.distinct())
+    searchers, n_bytes = [], 0
+    for number in range(n_blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()
+        searcher = Searcher.of(block["item_id"].combine_chunks(), block["text"].combine_chunks(), rule.window_words)
+        if searchers and n_bytes + searcher.n_bytes > rule.pass_bytes:
+            yield searchers, False
+            searchers, n_bytes = [], 0
+        searchers.append(benchmark.sparkSession.sparkContext.broadcast(searcher))
+        n_bytes += searcher.n_bytes
+    yield searchers, True
+
+
+def _hits_by_row(rows: DataFrame, text: Column, passes: Iterator[list[Broadcast]]) -> DataFrame:
+    """Make one pass after the other, and store only the hits. Copies keep their own rows, so no key is hot."""
+
+    def hits(searchers: list[Broadcast]) -> DataFrame:
+        found = rows.select("row", _search(text, searchers).alias("found"))
+        stored = stage(found.where(F.size("found.hit_words") > 0))
+        for searcher in searchers:
+            searcher.unpersist()
+        return stored
 
     merged = [F.flatten(F.collect_list(F.col("found")[name])).alias(name) for name in ("hit_words", "item_ids")]
-    return reduce(DataFrame.union, map(hits, blocks)).groupBy("row").agg(F.struct(*merged).alias("more"))
-
+    return reduce(DataFrame.union, map(hits, passes)).groupBy("row").agg(F.struct(*merged).alias("more"))
 
-def _search(text: Column, block: DataFrame, rule: Contamination) -> Column:
-    items = block.toArrow()
-    searcher = Searcher.of(items["item_id"].combine_chunks(), items["text"].combine_chunks(), rule.window_words)
-    shared = block.sparkSession.sparkContext.broadcast(searcher)
 
+def _search(text: Column, searchers: list[Broadcast]) -> Column:
     @F.arrow_udf(MATCHES)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.search(texts[chunk]) for chunk in text_chunks(texts, _SEARCHED_BYTES)])
+        first, *others = (searcher.value for searcher in searchers)
+        return pa.concat_arrays([first.search(texts[chunk], *others) for chunk in text_chunks(texts, _SEARCHED_BYTES)])
 
     # The mark keeps Spark from copying the search into a filter on its result.
     return search.asNondeterministic()(text)

@@ -96,10 +96,32 @@ class Searcher:
             tables.append(PatternTable.of(words, word_ids, starts, length))
         return cls(item_ids, strings, tables)
 
-    def search(self, texts: pa.Array) -> pa.StructArray:
-        """For each text, its word count, the places of its words within any window, and those windows' items."""
-        words, n_items = Words.of(texts, _ALPHABET), max(len(self.item_ids), 1)
-        is_hit, text_item_pairs = np.zeros(len(words), bool), [np.zeros(0, np.int64)]
+    @property
+    def n_bytes(self) -> int:
+        """The memory that it takes."""
+        arrays = [array for table in self.tables for name, array in vars(table).items() if name != "length"]
+        return sum(array.nbytes for array in [self.item_ids, self.words, *arrays])
+
+    def search(self, texts: pa.Array, *others: "Searcher") -> pa.StructArray:
+        """For each text, its word count, the places of its words within any window, and those windows' items.
+
+        The windows of `others` count too, and the texts are cut into words only once for all.
+        """
+        words = Words.of(texts, _ALPHABET)
+        is_hit = np.zeros(len(words), bool)
+        owners, item_ids = zip(*[searcher.mark(words, is_hit) for searcher in (self, *others)])
+        owners, item_ids, hits = np.concatenate(owners), pa.concat_arrays(item_ids), np.flatnonzero(is_hit)
+        places, order = (hits - words.offsets[words.text_of(hits)]).astype(np.int32), np.argsort(owners, kind="stable")
+        fields = {
+            "n_words": pa.array(np.diff(words.offsets)),
+            "hit_words": list_array(np.searchsorted(hits, words.offsets), places),
+            "item_ids": list_array(offsets_of(np.bincount(owners, minlength=len(texts))), item_ids.take(order)),
+        }
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+    def mark(self, words: Words, is_hit: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Set `is_hit` for the words within any window, and return the pairs of a text and an item found in it."""
+        n_items, text_item_pairs = max(len(self.item_ids), 1), [np.zeros(0, np.int64)]
         for table in self.tables:
             starts, windows = table.occurrences(words, self.words)
             for place in range(table.length):
@@ -107,16 +129,8 @@ class Searcher:
             owners, windows = np.divmod(np.unique(words.text_of(starts) * len(table.keys) + windows), len(table.keys))
             firsts, sizes = table.item_offsets[windows], table.item_offsets[windows + 1] - table.item_offsets[windows]
             text_item_pairs.append(np.repeat(owners, sizes) * n_items + table.items[ranges(firsts, sizes)])
-
-        hits = np.flatnonzero(is_hit)
-        places = (hits - words.offsets[words.text_of(hits)]).astype(np.int32)
         owners, items = np.divmod(np.unique(np.concatenate(text_item_pairs)), n_items)
-        fields = {
-            "n_words": pa.array(np.diff(words.offsets)),
-            "hit_words": list_array(np.searchsorted(hits, words.offsets), places),
-            "item_ids": list_array(np.searchsorted(owners, np.arange(len(texts) + 1)), self.item_ids.take(items)),
-        }
-        return pa.StructArray.from_arrays(fields.values(), list(fields))
+        return owners, self.item_ids.take(items)
 
 
 def _stretch_hashes(words: Words, starts: np.ndarray, n_words: int) -> np.ndarray:
