@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.helpers import plan_of, tuples
+from tests.helpers import plan_of, settings, tuples
 from tests.llm.corpora import documents, in_order, prose
 from tuneloom.llm import queries
 from tuneloom.llm.lines import LineRuns, drop_frequent_lines, remove_frequent_lines
+from tuneloom.runtime import files
+from tuneloom.runtime.session import BUCKET_BYTES
 
 NOTICE = "all rights are reserved"
 
@@ -68,6 +70,23 @@ def test_a_later_delivery_counts_the_lines_of_earlier_ones(spark, tmp_path):
         LineRuns(spark, str(tmp_path), min_docs=5)
 
 
+@pytest.mark.parametrize("changed", [{BUCKET_BYTES: 1000}, {"spark.sql.shuffle.partitions": 20}])
+def test_a_store_gets_more_buckets_as_it_or_the_cluster_grows_and_keeps_its_counts(spark, tmp_path, changed):
+    def batch(doc_id: int, n_lines: int):
+        hashes = f"transform(sequence(1, {n_lines}), n -> md5(string(n))) AS hashes"
+        return spark.range(doc_id, doc_id + 1).selectExpr("id AS doc_id", hashes)
+
+    runs, opened_before = LineRuns(spark, str(tmp_path)), LineRuns(spark, str(tmp_path))
+    runs.add([batch(1, 400), batch(2, 300)])
+    n_bytes = sum(files.folder_size(spark, runs.output.locate(run)) for run in runs.output.latest().folders)
+    needed = n_bytes / 1000 if BUCKET_BYTES in changed else 11
+    with settings(spark, changed):
+        runs.add([batch(3, 200)])
+    assert 8 < needed <= runs.output.latest().notes["n_buckets"] < 2 * needed and runs.levels() == [0, 0]
+    expected = sorted((hashlib.md5(str(n).encode()).digest(), 1) for n in range(1, 201))
+    assert sorted(tuples(opened_before.frequent())) == expected
+
+
 def test_as_a_stage_it_keeps_all_columns_and_merges_runs_in_their_stored_order(spark, as_if_huge, monkeypatch):
     insert, plans = DataFrameWriter.insertInto, []
 

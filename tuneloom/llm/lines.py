@@ -18,8 +18,9 @@ from tuneloom.llm.corpus import Corpus, field, unboxed
 from tuneloom.llm.expressions import BLANKS, or_empty
 from tuneloom.llm.workspace import workspace
 from tuneloom.operators.joins import broadcast_if_small, join_group_facts, join_sparse_facts, key_filter
+from tuneloom.runtime import files
 from tuneloom.runtime.scratch import scratch_path, stage
-from tuneloom.runtime.session import shuffle_partitions, unless_set
+from tuneloom.runtime.session import bucket_bytes, shuffle_partitions, unless_set
 from tuneloom.sources.versions import Commit, VersionedOutput
 from tuneloom.validation import require_positive
 
@@ -34,7 +35,11 @@ class LineRuns:
     """The runs stored at `path`. Whenever `fan_in` runs share a level, they are compacted into one of the next.
 
     A line is frequent if its key has `min_chars` code points and `min_docs` documents hold it. These two
-    settings are fixed by the first batch, as is the number of buckets: the session's shuffle partitions.
+    settings are fixed by the first batch.
+
+    A new store has as many buckets as the session has shuffle partitions. Before a delivery, they are doubled until
+    each holds at most ``spark.tuneloom.bucketBytes`` and they are over half of those partitions. That takes one
+    compaction of all runs, so no task grows with the store.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_chars: int = 20, min_docs: int = 3, fan_in: int = 3):
@@ -43,7 +48,6 @@ class LineRuns:
         self.spark, self.output = spark, VersionedOutput(spark, path)
         self.min_chars, self.min_docs, self.fan_in = min_chars, min_docs, fan_in
         notes = self.output.latest().notes
-        self.n_buckets = notes.get("n_buckets", shuffle_partitions(spark))
         if notes.get("rule", [min_chars, min_docs]) != [min_chars, min_docs]:
             raise ValueError(f"{path} was built with min_chars and min_docs of {notes['rule']}")
 
@@ -61,46 +65,59 @@ class LineRuns:
         if delivery is not None and delivery in deliveries:
             return
         runs, levels, n_batches = list(last.folders), self.levels(), last.notes.get("n_batches", 0)
+        n_buckets = self._buckets_after(last)
+        if runs and n_buckets != last.notes["n_buckets"]:
+            runs, levels = [self._write(self._merged(runs, last.notes["n_buckets"]), n_buckets, last)], levels[:1]
         for batch in batches:
             lines = batch.select("doc_id", F.explode(F.array_distinct(F.array_compact("hashes"))).alias("hash"))
             own = lines.groupBy(F.unhex("hash").alias("hash")).agg(F.count("*"), F.max("doc_id"), F.lit(n_batches))
             for run in runs:
-                own = own.join(self._read(run).where(F.col("n_docs") >= self.min_docs).hint("merge"), "hash", "anti")
-            runs, levels, n_batches = [*runs, self._write(own, last)], [*levels, 0], n_batches + 1
+                known = self._read(run, n_buckets).where(F.col("n_docs") >= self.min_docs)
+                own = own.join(known.hint("merge"), "hash", "anti")
+            runs, levels, n_batches = [*runs, self._write(own, n_buckets, last)], [*levels, 0], n_batches + 1
             while levels[-self.fan_in :] == [levels[-1]] * self.fan_in:
-                runs[-self.fan_in :] = [self._write(self._merged(runs[-self.fan_in :]), last)]
+                runs[-self.fan_in :] = [self._write(self._merged(runs[-self.fan_in :], n_buckets), n_buckets, last)]
                 levels[-self.fan_in :] = [levels[-1] + 1]
-        fixed = {"rule": [self.min_chars, self.min_docs], "n_buckets": self.n_buckets}
+        fixed = {"rule": [self.min_chars, self.min_docs], "n_buckets": n_buckets}
         self.output.commit(last, runs, levels=levels, n_batches=n_batches, deliveries=[*deliveries, delivery], **fixed)
 
     def frequent(self) -> DataFrame:
         """The `hash` and `keeper` of each frequent line; none before the first batch."""
-        runs = self.output.latest().folders
-        merged = self._merged(runs) if runs else self.spark.range(0).select(F.inline(F.array().cast(_RUN_ROWS)))
+        last = self.output.latest()
+        no_lines = self.spark.range(0).select(F.inline(F.array().cast(_RUN_ROWS)))
+        merged = self._merged(last.folders, last.notes["n_buckets"]) if last.folders else no_lines
         return merged.where(F.col("n_docs") >= self.min_docs).select("hash", "keeper")
 
-    def _merged(self, runs: list[str]) -> DataFrame:
-        by_hash = reduce(DataFrame.union, map(self._read, runs)).groupBy("hash")
+    def _buckets_after(self, last: Commit) -> int:
+        n_partitions = shuffle_partitions(self.spark)
+        n_buckets = last.notes.get("n_buckets", n_partitions)
+        n_bytes = sum(files.folder_size(self.spark, self.output.locate(run)) for run in last.folders)
+        while n_bytes > n_buckets * bucket_bytes(self.spark) or 2 * n_buckets <= n_partitions:
+            n_buckets *= 2
+        return n_buckets
+
+    def _merged(self, runs: list[str], n_buckets: int) -> DataFrame:
+        by_hash = reduce(DataFrame.union, [self._read(run, n_buckets) for run in runs]).groupBy("hash")
         return by_hash.agg(F.sum("n_docs").alias("n_docs"), F.min_by("keeper", "batch").alias("keeper"), F.min("batch"))
 
-    def _read(self, run: str) -> DataFrame:
-        with self._bucketed_table(run) as table:
+    def _read(self, run: str, n_buckets: int) -> DataFrame:
+        with self._bucketed_table(run, n_buckets) as table:
             # No hash is null. But Spark 4.1 takes a union of bare scans to be bucketed although it mixes their
             # buckets up, and then leaves groups unmerged. Behind any filter, the union keeps them in step.
             return self.spark.table(table).where(F.isnotnull("hash"))
 
-    def _write(self, entries: DataFrame, after: Commit) -> str:
+    def _write(self, entries: DataFrame, n_buckets: int, after: Commit) -> str:
         run = self.output.new_folder(after)
-        with self._bucketed_table(run) as table, unless_set(self.spark, _USE_STORED_ORDER):
-            entries.repartition(self.n_buckets, "hash").write.insertInto(table)
+        with self._bucketed_table(run, n_buckets) as table, unless_set(self.spark, _USE_STORED_ORDER):
+            entries.repartition(n_buckets, "hash").write.insertInto(table)
         return run
 
     @contextmanager
-    def _bucketed_table(self, run: str) -> Iterator[str]:
+    def _bucketed_table(self, run: str, n_buckets: int) -> Iterator[str]:
         """Spark learns of buckets only from its catalog, so a run is an external table while a plan is made."""
         table = f"line_run_{uuid.uuid4().hex}"
         location = self.output.locate(run).replace("\\", "\\\\").replace("'", "\\'")
-        layout = f"CLUSTERED BY (hash) SORTED BY (hash) INTO {self.n_buckets} BUCKETS"
+        layout = f"CLUSTERED BY (hash) SORTED BY (hash) INTO {n_buckets} BUCKETS"
         self.spark.sql(f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet {layout} LOCATION '{location}'")
         try:
             yield table
