@@ -5,7 +5,7 @@ import xxhash
 
 from tests.helpers import frame, tuples, write_file
 from tests.llm.corpora import DOCS, SOURCED_DOCS, documents, in_order, prose
-from tuneloom.llm import queries
+from tuneloom.llm import queries, sharding
 from tuneloom.llm.sharding import SHARD_BYTES, assign_shards, find_document, read_directory, write_shards
 
 
@@ -64,6 +64,15 @@ def test_the_query_splits_a_corpus_that_exceeds_the_default_limit(spark, tmp_pat
     assert found == brute_force(rows, SHARD_BYTES) and len({shard for _, shard in found}) >= 3
 
 
+def test_the_default_limit_doubles_with_a_large_corpus(spark, monkeypatch):
+    sizes = [0, 1 << 40, (1 << 40) + 1, 10**13, 10**14, 10**16]
+    assert [sharding.default_shard_bytes(size) >> 20 for size in sizes] == [16, 16, 32, 256, 1024, 1024]
+    monkeypatch.setattr(sharding, "SHARD_BYTES", 100)
+    monkeypatch.setattr(sharding, "_MANY_SHARDS", 8)
+    rows = [(i, "x" * 30) for i in range(100)]
+    assert tuples(assign_shards(documents(spark, rows)), "doc_id", "shard") == brute_force(rows, 400)
+
+
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards")).count() == 0
     assert read_directory(spark, str(tmp_path / "shards")).count() == 0

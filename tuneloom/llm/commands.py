@@ -18,7 +18,7 @@ from tuneloom.llm.quality import QualityRules, drop_low_quality, url_domain
 from tuneloom.llm.repeats import MIN_REPEAT_BYTES, drop_repeats
 from tuneloom.llm.search import Bm25, SearchIndex
 from tuneloom.llm.secrets import RandomnessModel, labelled_samples, redact_secrets
-from tuneloom.llm.sharding import SHARD_BYTES, write_shards
+from tuneloom.llm.sharding import write_shards
 from tuneloom.sources.parquet import spread, write_parquet
 from tuneloom.sources.versions import files_fingerprint, publish
 
@@ -128,10 +128,10 @@ def dedup_documents(spark: SparkSession, args: Namespace) -> str:
     return publish(kept, args.output, write_parquet)
 
 
-@command("input", "benchmark", "output", options=_settings(Contamination(), "window_words", "percent"))
+@command("input", "benchmark", "output", options=_settings(Contamination(), "window_words", "percent", "pass_bytes"))
 def decontaminate(spark: SparkSession, args: Namespace) -> str:
     """Drop documents that quote a benchmark."""
-    rule = Contamination(args.window_words, args.percent)
+    rule = Contamination(args.window_words, args.percent, pass_bytes=args.pass_bytes)
     kept = drop_contaminated(_input(spark, args), spark.read.parquet(args.benchmark), rule)
     return publish(kept, args.output, write_parquet)
 
@@ -164,7 +164,7 @@ def infill(spark: SparkSession, args: Namespace) -> str:
     return publish(fill_in_middle(_input(spark, args), settings), args.output, write_parquet)
 
 
-@command("input", "output", options={"--max-bytes": {"type": int, "default": SHARD_BYTES}})
+@command("input", "output", options={"--max-bytes": {"type": int, "help": "by default 16 MiB to 1 GiB, by the corpus"}})
 def shard(spark: SparkSession, args: Namespace) -> str:
     """Write documents as a new folder of shards of bounded size."""
     write_shards(_input(spark, args), args.output, args.max_bytes)

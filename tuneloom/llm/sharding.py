@@ -7,6 +7,9 @@ A shard's number is its prefix after a leading 1: the root is 1, and shard `n` s
 A document's size is that of its UTF-8 text, 0 for null. One that exceeds the limit by itself gets a shard of its
 own. Rows with the same id, or with none, stay together unless together they exceed the limit; then they are
 spread by their text and their number among its copies. No shard depends on how the input is partitioned.
+
+Without `max_bytes`, the limit follows from the corpus, by `default_shard_bytes`. Name a limit to keep the shards of
+a growing corpus in place beyond a terabyte.
 """
 
 from functools import reduce
@@ -26,6 +29,8 @@ from tuneloom.validation import require_positive
 
 SHARD_BYTES = 16 << 20
 
+_LARGEST_DEFAULT_BYTES = 1 << 30
+_MANY_SHARDS = 1 << 16
 _HASH_BITS = 62
 # One pass weighs all prefixes down to this many bits below the depth at which an even split would fit.
 _SPARE_BITS = 3
@@ -39,15 +44,21 @@ class _Sharded(NamedTuple):
     spread_ids: DataFrame | None
 
 
+def default_shard_bytes(corpus_bytes: int) -> int:
+    """16 MiB up to 1 TiB of text. From there it doubles with the corpus up to 1 GiB, so that files stay few."""
+    doublings = (max(corpus_bytes - 1, 0) // (SHARD_BYTES * _MANY_SHARDS)).bit_length()
+    return min(SHARD_BYTES << doublings, _LARGEST_DEFAULT_BYTES)
+
+
 def assign_shards(
-    docs: DataFrame, max_bytes: int = SHARD_BYTES, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, max_bytes: int | None = None, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """All rows with their `shard`, which replaces any such column. Each shard's rows lie together."""
     return _sharded(docs, max_bytes, id_column, text_column).rows
 
 
 def write_shards(
-    docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, path: str, max_bytes: int | None = None, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Write a new folder with one Parquet file per shard and the directory, and return a scan of the shards."""
     rows, directory, spread_ids = _sharded(docs, max_bytes, id_column, text_column)
@@ -73,12 +84,15 @@ def find_document(spark: SparkSession, path: str, doc_id: object, id_column: str
     return rows.where(F.col("shard").isin([row.shard for row in own.collect()]))
 
 
-def _sharded(docs: DataFrame, max_bytes: int, id_column: str, text_column: str) -> _Sharded:
-    require_positive(max_bytes=max_bytes)
+def _sharded(docs: DataFrame, max_bytes: int | None, id_column: str, text_column: str) -> _Sharded:
+    if max_bytes is not None:
+        require_positive(max_bytes=max_bytes)
     n_bytes = F.sum(F.zeroifnull(F.octet_length(field(text_column)))).alias("n_bytes")
     rows, spread_ids = boxed(docs).withColumn("hash", _hash(field(id_column))), None
     with workspace(docs.sparkSession) as store:
         keys = store(rows.groupBy("hash").agg(n_bytes, F.count("*").alias("n_rows")))
+        corpus_bytes = keys.agg(F.sum("n_bytes")).first()[0] or 0
+        max_bytes = max_bytes or default_shard_bytes(corpus_bytes)
         overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_rows") > 1)
         if not keys.where(overflows).isEmpty():
             spread_ids = stage(keys.where(overflows).select("hash"))
@@ -86,7 +100,7 @@ def _sharded(docs: DataFrame, max_bytes: int, id_column: str, text_column: str)
             spread = stage(_hashed_apart(rows.join(heavy, "hash", "semi"), text_column, store))
             rows = rows.join(heavy, "hash", "anti").unionByName(spread)
             keys = keys.where(~overflows).drop("n_rows").union(store(spread.groupBy("hash").agg(n_bytes)))
-        directory = stage(_split_until_all_fit(keys, max_bytes, store))
+        directory = stage(_split_until_all_fit(keys, corpus_bytes, max_bytes, store))
 
     # The directory is indexed by the bits that all shards have, so the lookup's shuffle also gathers each shard.
     common_depth = directory.agg(F.min("depth")).first()[0] or 0
@@ -111,10 +125,10 @@ def _hashed_apart(rows: DataFrame, text_column: str, store: Store) -> DataFrame:
     return rows.join(numbers, "serial").select("doc", _hash(own_key).alias("hash"))
 
 
-def _split_until_all_fit(keys: DataFrame, max_bytes: int, store: Store) -> DataFrame:
+def _split_until_all_fit(keys: DataFrame, corpus_bytes: int, max_bytes: int, store: Store) -> DataFrame:
     """The final buckets. Each pass looks only at the keys of the buckets that the last one left oversized."""
     oversized = (F.col("shard_bytes") > max_bytes) & (F.col("n_keys") > 1)
-    largest, top, buckets = keys.agg(F.sum("n_bytes")).first()[0] or 0, 0, []
+    largest, top, buckets = corpus_bytes, 0, []
     while largest is not None:
         # Later passes isolate single large documents, which takes more bits than their size suggests.
         bottom = min(top + (largest // max_bytes).bit_length() + _SPARE_BITS * 4 ** len(buckets), _HASH_BITS)
