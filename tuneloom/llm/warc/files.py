@@ -29,6 +29,15 @@ _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _BATCH_BYTES = 4 << 20
 # A task fills its files one after the other. Unless it may keep them open, Spark first sorts its rows by file.
 _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "256"}
+# Hadoop cannot go on after a broken member. With these options, it leaves the unpacking to us.
+_LEFT_PACKED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # The Hadoop client that comes with Spark knows the option only under this name.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
+# Two given bytes occur about every 64 KiB of packed data.
+_PACKED_CUT = b"\r\n"
 _PARSED = "head binary, payload binary, file string, offset long, reason string"
 _PARSED_ARROW = pa.schema(
     {"head": pa.binary(), "payload": pa.binary(), "file": pa.string(), "offset": pa.int64(), "reason": pa.string()}
@@ -61,16 +70,18 @@ def read_warc(spark: SparkSession, path: str, quarantine: str | None = None) ->
     Files named ``*.gz`` pass through a task in pieces and may have any size; others must stay under 2 GB. Blank
     lines between records are skipped.
 
-    A malformed or cut-off record fails the job, unless there is a `quarantine`. That path then gets the `file`,
-    unpacked `offset`, `reason` and `first_bytes` of each damaged stretch, and reading goes on at the next record.
-    A broken gzip stream, after which nothing can be trusted, always fails the job.
+    A malformed or cut-off record or a broken gzip member fails the job, unless there is a `quarantine`. That path
+    then gets the `file`, `offset`, `reason` and `first_bytes` of each damaged stretch, and reading goes on at the
+    next record or member. A record's offset counts unpacked bytes, and a member's those of the file. A member with
+    a wrong checksum gives no record, except for what it has already passed on if it exceeds 32 MiB.
     """
     ship_package(spark)
     is_gzip = F.col("_metadata.file_name").endswith(".gz")
     whole = spark.read.format("binaryFile").load(path).where(~is_gzip).select("path", "content")
-    # Spark unpacks these files itself and never divides one among tasks, so their pieces arrive in order.
-    pieces = spark.read.text(path, lineSep=BLANK_LINE.decode()).where(is_gzip)
-    pieces = pieces.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE)))
+    # Spark never divides these files among tasks, so their pieces arrive in order.
+    options, cut = ({}, BLANK_LINE) if quarantine is None else (_LEFT_PACKED, _PACKED_CUT)
+    pieces = spark.read.options(**options).text(path, lineSep=cut.decode()).where(is_gzip)
+    pieces = pieces.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(cut)))
     parsed = whole.union(pieces).mapInArrow(partial(_parse_files, strict=quarantine is None), _PARSED)
     if quarantine is not None:
         parsed = stage(parsed)
@@ -100,7 +111,7 @@ def _parse_files(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa
     pieces = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
     rows, n_bytes = [], 0
     for path, own in groupby(pieces, itemgetter(0)):
-        for found in parse_file(map(itemgetter(1), own)):
+        for found in parse_file(map(itemgetter(1), own), packed=path.endswith(".gz") and not strict):
             rows.append(_as_row(found, path, strict))
             n_bytes += len(rows[-1]["head"]) + len(rows[-1]["payload"])
             if n_bytes >= _BATCH_BYTES:

@@ -1,22 +1,26 @@
 """Cutting the bytes of one WARC file into records, and finding the next record after a damaged one."""
 
-import gzip
-import io
 import re
+import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
 
 _VERSION = b"WARC/"
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_PADDING = b"\0\r\n"
 _HEAD = re.compile(rb"WARC/[\d.]+\r\n(?:[^\r\n]*+(?<!WARC/1\.[01])\r\n)+")
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,20})", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 # Many servers end their header lines with a bare line feed.
 _HTTP_END = re.compile(rb"\n\r?\n|\Z")
 _PIECE_BYTES = 1 << 16
+# Deflate packs up to a thousandfold, so it is fed in small steps.
+_INFLATED_AT_ONCE = 1 << 14
+_MAX_UNCHECKED_BYTES = 32 << 20
 _MAX_HEAD_BYTES = 16 << 20
 _MAX_VALUE_BYTES = (1 << 31) - 1
 _SHOWN_BYTES = 4096
@@ -33,12 +37,25 @@ class Damage(NamedTuple):
     first_bytes: bytes
 
 
-def parse_file(pieces: Iterator[bytes]) -> Iterator[Record | Damage]:
+def parse_file(pieces: Iterator[bytes], packed: bool = False) -> Iterator[Record | Damage]:
+    """A file is unpacked first if it is known to be `packed`, or if it starts like gzip."""
+    first, offset = next(pieces, b""), 0
+    pieces = chain([first], pieces)
+    parts = _unpacked(_Lookahead(pieces)) if packed or first.startswith(_GZIP_MAGIC) else pieces
+    for is_damage, stretch in groupby(parts, lambda part: isinstance(part, Damage)):
+        if is_damage:
+            yield from stretch
+        else:
+            ahead = _Lookahead(stretch, offset)
+            yield from _records(ahead)
+            offset = ahead.offset
+
+
+def _records(ahead: "_Lookahead") -> Iterator[Record | Damage]:
     """Records are delimited by their stated length alone, since a payload may hold anything.
 
     Only where that fails is the next version line searched for, also among the bytes that the length took in.
     """
-    ahead = _Lookahead(_unpacked(pieces))
     while ahead.holds(1):
         if ahead.data[0] in BLANK_LINE:
             ahead.skip(1)
@@ -58,20 +75,43 @@ def parse_file(pieces: Iterator[bytes]) -> Iterator[Record | Damage]:
             yield Damage(offset, reason, first_bytes[: ahead.offset - offset])
 
 
-def _unpacked(pieces: Iterator[bytes]) -> Iterator[bytes]:
-    """A file that is still compressed here has come as one piece."""
-    first = next(pieces, b"")
-    if not first.startswith(_GZIP_MAGIC):
-        return chain([first], pieces)
-    stream = gzip.GzipFile(fileobj=io.BytesIO(first))
-    return iter(lambda: stream.read(_PIECE_BYTES), b"")
+def _unpacked(ahead: "_Lookahead") -> Iterator[bytes | Damage]:
+    """The content of one gzip member after the other. After a broken one, the next is sought from its start on."""
+    while ahead.holds(1):
+        if ahead.data[0] in _PADDING:
+            ahead.skip(1)
+            continue
+        offset, first_bytes = ahead.offset, bytes(ahead.data[:_SHOWN_BYTES])
+        try:
+            yield from _member(ahead)
+        except (zlib.error, EOFError):
+            ahead.skip(min(len(ahead.data), 1))
+            ahead.skip_to(_GZIP_MAGIC)
+            yield Damage(offset, "broken gzip member", first_bytes[: ahead.offset - offset])
+
+
+def _member(ahead: "_Lookahead") -> Iterator[bytes]:
+    """The content is held back until its checksum is right, unless it grows too large or the file ends in it."""
+    inflater, content, n_read = zlib.decompressobj(_GZIP_WINDOW), bytearray(), 0
+    while not inflater.eof and ahead.holds(n_read + 1):
+        if len(content) + n_read > _MAX_UNCHECKED_BYTES:
+            yield bytes(content)
+            ahead.skip(n_read)
+            content, n_read = bytearray(), 0
+        step = ahead.data[n_read : n_read + _INFLATED_AT_ONCE]
+        content += inflater.decompress(step)
+        n_read += len(step) - len(inflater.unused_data)
+    yield bytes(content)
+    if not inflater.eof:
+        raise EOFError("the file ends within a gzip member")
+    ahead.skip(n_read)
 
 
 class _Lookahead:
     """`data` is the file from `offset` on, as far as it has had to be read."""
 
-    def __init__(self, pieces: Iterator[bytes]):
-        self._pieces, self.data, self.offset = pieces, bytearray(), 0
+    def __init__(self, pieces: Iterator[bytes], offset: int = 0):
+        self._pieces, self.data, self.offset = pieces, bytearray(), offset
 
     def holds(self, n_bytes: int) -> bool:
         while len(self.data) < n_bytes and (piece := next(self._pieces, None)) is not None:
