@@ -30,7 +30,7 @@ def model(spark, sample_dir):
 def pattern_spans(text: str | None) -> list[tuple]:
     text = text or ""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assignment, text) if len(match[2]) >= 8]
+    spans = [("assign", *match.span()) for match in re.finditer(assignment, text) if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -106,6 +106,21 @@ def test_overlapping_spans_are_redacted_once(spark, model):
     assert tuples(redacted, "doc_id", "text") == [(1, "é token=[SECRET] and [SECRET]."), *rows[1:]]
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    listed = {
+        '😀 my_Token" : "' + "f" * 32 + '"': "assign:5:47,hex:15:47",
+        "APIKEY=AKIA" + "A" * 12: "assign:0:23,access:7:23",
+        "password = 1234567;secret=12345678": "assign:19:34",
+        None: "",
+    }
+    write_file(tmp_path / "documents.parquet", list(enumerate(listed)), DOCS)
+    expected = [
+        (doc_id, *map(spans.count, ["assign", "access", "hex"]), hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, spans in enumerate(listed.values())
+    ]
+    assert tuples(queries.secret_spans(spark, str(tmp_path))) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     write_file(tmp_path / "documents.parquet", [], DOCS)
     assert queries.secret_spans(spark, str(tmp_path)).count() == 0
