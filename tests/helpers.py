@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tuneloom.models.tokenizers import VocabularyTokenizer
+
 #: Plan steps that pair all rows, funnel a stage into few tasks, or call Python row by row.
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|Coalesce|BatchEvalPython"
 
@@ -99,6 +101,24 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return numbered.mapInArrow(pass_on, numbered.schema).toDF(*rows.columns)
 
 
+def frugal_tokenizer(ids: dict[str, int], max_bytes: int = 1 << 20) -> VocabularyTokenizer:
+    """A tokenizer that runs out of memory if it gets more than `max_bytes` of text at once."""
+
+    def fitting(texts: pa.Array) -> pa.Array:
+        if texts.nbytes > max_bytes:
+            raise MemoryError(f"{texts.nbytes} bytes of text at once")
+        return texts
+
+    class Frugal(VocabularyTokenizer):
+        def encode(self, texts: pa.Array) -> pa.ListArray:
+            return super().encode(fitting(texts))
+
+        def encode_with_starts(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+            return super().encode_with_starts(fitting(texts))
+
+    return Frugal(ids)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

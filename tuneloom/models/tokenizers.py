@@ -19,6 +19,9 @@ from tuneloom.runtime.session import MAX_MODEL_BYTES, MAX_VOCABULARY_PIECES, req
 
 # The `tokenizers` library needs about a hundred bytes per token, so it gets this many characters at a time.
 _PORTION_CHARACTERS = 1 << 20
+_CACHE_BYTES = 16 << 20
+
+_Encode = Callable[[list[str]], Iterable[list[int]]]
 
 
 def collect_vocabulary(vocab: DataFrame) -> pa.Table:
@@ -68,6 +71,7 @@ class VocabularyTokenizer(Tokenizer):
         self._separable[:, 0x80:0xC0] = False
         inside = {pair for piece in map(str.encode, ids) for pair in zip(piece, piece[1:])}
         self._separable[[left for left, _ in inside], [right for _, right in inside]] = False
+        self._cache = _FragmentCache()
 
     @classmethod
     def from_table(cls, vocab: DataFrame, unknown_id: int = UNKNOWN_ID) -> "VocabularyTokenizer":
@@ -77,11 +81,11 @@ class VocabularyTokenizer(Tokenizer):
         return cls(ids, rows["token_id"].filter(rows["is_special"]).to_pylist(), unknown_id)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        places, lengths = _by_fragment(texts, self._separable, partial(map, self._match))
+        places, lengths = _by_fragment(texts, self._separable, partial(map, self._match), self._cache)
         return to_lists(self._id_at[places], lengths)
 
     def encode_with_starts(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
-        places, lengths = _by_fragment(texts, self._separable, partial(map, self._match))
+        places, lengths = _by_fragment(texts, self._separable, partial(map, self._match), self._cache)
         reached = np.append(0, np.cumsum(self._width_at[places]))
         starts = reached[:-1] - np.repeat(reached[np.cumsum(lengths) - lengths], lengths)
         return to_lists(self._id_at[places], lengths), to_lists(starts.astype(np.int32), lengths)
@@ -123,6 +127,7 @@ class FileTokenizer(Tokenizer):
         if _splits_before_spaces(json.loads(definition)):
             self._separable[:, ord(" ")] = True
             self._separable[[character.encode()[-1] for character in WHITESPACE], ord(" ")] = False
+        self._cache = _FragmentCache()
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, markers: Sequence[str] = ()) -> "FileTokenizer":
@@ -134,7 +139,7 @@ class FileTokenizer(Tokenizer):
             for portion in _portions(fragments):
                 yield from (found.ids for found in self._tokenizer.encode_batch_fast(portion, add_special_tokens=False))
 
-        return to_lists(*_by_fragment(texts, self._separable, encode_fragments))
+        return to_lists(*_by_fragment(texts, self._separable, encode_fragments, self._cache))
 
     def encode_with_starts(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
         ids, starts = [], []
@@ -151,8 +156,26 @@ class FileTokenizer(Tokenizer):
         return pa.array(self._tokenizer.decode_batch(lists.to_pylist(), skip_special_tokens=True), pa.string())
 
 
+class _FragmentCache:
+    """The tokens of the first fragments met, up to `_CACHE_BYTES`, so that later batches skip the common words."""
+
+    def __init__(self):
+        schema = pa.schema({"fragment": pa.large_string(), "tokens": pa.list_(pa.int64())})
+        self.known = pa.RecordBatch.from_pylist([], schema)
+
+    def tokens_of(self, fragments: pa.DictionaryArray, encode: _Encode) -> pa.ListArray:
+        known, distinct = self.known, fragments.dictionary
+        met = known.filter(pc.is_in(known["fragment"], distinct))
+        unmet = distinct.filter(pc.invert(pc.is_in(distinct, met["fragment"])))
+        new = pa.record_batch([unmet, pa.array(encode(unmet.to_pylist()), known["tokens"].type)], schema=known.schema)
+        if known.nbytes + new.nbytes <= _CACHE_BYTES:
+            self.known = pa.concat_batches([known, new])
+        found = pa.concat_batches([met, new])
+        return found["tokens"].take(pc.index_in(distinct, found["fragment"])).take(fragments.indices)
+
+
 def _by_fragment(
-    texts: pa.Array, separable: np.ndarray, encode: Callable[[list[str]], Iterable[list[int]]]
+    texts: pa.Array, separable: np.ndarray, encode: _Encode, cache: _FragmentCache
 ) -> tuple[np.ndarray, np.ndarray]:
     """All tokens of a batch in one array, and the number of tokens of each text.
 
@@ -170,9 +193,8 @@ def _by_fragment(
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     fragments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-    fragments = fragments.dictionary_encode()
 
-    tokens = pa.array(encode(fragments.dictionary.to_pylist()), pa.list_(pa.int64())).take(fragments.indices)
+    tokens = cache.tokens_of(fragments.dictionary_encode(), encode)
     return tokens.values.to_numpy(), np.diff(tokens.offsets.to_numpy()[np.searchsorted(edges, offsets)])
 
 

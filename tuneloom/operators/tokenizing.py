@@ -1,11 +1,13 @@
 """From text columns to token ids and labels, and back."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tuneloom.operators.rendering import PART_TURNS, cut_into_parts
 from tuneloom.runtime.scratch import checkpoint, ship_package, stage
 
 _TOKEN_COLUMNS = {"input_ids": "array<long>", "starts": "array<int>", "n_tokens": "int", "tokens_before": "array<int>"}
+# Tokenizing takes many times a text's size in memory, so a worker takes on about this many bytes at a time.
+_PORTION_BYTES = 1 << 19
 
 
 def tokenize(
@@ -38,8 +42,7 @@ def tokenize(
     marked = marks is not None
     names = [*lists, "n_tokens", "tokens_before"] if marked else [*lists, "n_tokens"]
 
-    @F.arrow_udf(", ".join(f"{name} {_TOKEN_COLUMNS[name]}" for name in names))
-    def encode(texts: pa.Array, offsets: pa.Array) -> pa.Array:
+    def encode_portion(texts: pa.Array, offsets: pa.Array) -> pa.Array:
         if marked or "starts" in lists:
             ids, starts = tokenizer.encode_with_starts(texts.fill_null(""))
             found = {"starts": cut_to(starts, max_tokens), "tokens_before": count_below(starts, offsets)}
@@ -48,12 +51,25 @@ def tokenize(
         found |= {"input_ids": cut_to(ids, max_tokens), "n_tokens": ids.value_lengths()}
         return pa.StructArray.from_arrays([found[name] for name in names], names, mask=texts.is_null())
 
+    @F.arrow_udf(", ".join(f"{name} {_TOKEN_COLUMNS[name]}" for name in names))
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, offsets in batches:
+            for start, end in pairwise(_portion_edges(texts)):
+                yield encode_portion(texts[start:end], offsets[start:end])
+
     ship_package(rows.sparkSession)
     encoded = rows.withColumn("_tokens", encode(text, marks if marked else F.array().cast("array<int>")))
     columns = {name: F.col(f"_tokens.{name}") for name in names}
     return encoded.withColumns({**columns, "truncated": columns["n_tokens"] > max_tokens}).drop("_tokens")
 
 
+def _portion_edges(texts: pa.Array) -> list[int]:
+    """The rows at which portions begin and end. Texts stay whole, so a portion's last one may overfill it."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // _PORTION_BYTES, return_index=True)
+    return [*firsts.tolist(), len(texts)]
+
+
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "output_ids") -> DataFrame:
     """Add `decoded`, the text without special and unknown ids, and their counts `n_special`, `n_unknown`."""
 
