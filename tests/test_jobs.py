@@ -15,6 +15,7 @@ from tests.helpers import (
     assert_same_rows,
     files_without,
     frame,
+    frugal_tokenizer,
     plan_of,
     settings,
     sql_rows,
@@ -170,6 +171,16 @@ def test_a_csv_file_becomes_text_packs_and_a_quarantine(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{built.folder}/quarantine"), "raw_text") == [("q,",), ('q,"cut',)]
 
 
+def test_pairs_are_tokenized_for_packing_in_portions_of_bounded_size(spark, tmp_path):
+    records = [(number, "pairs.csv", f"{'Q' * number},{'A' * 20_000}") for number in range(1, 151)]
+    source = write_file(tmp_path / "records.parquet", records, SCHEMAS["csv_records"])
+    tokenizer = frugal_tokenizer(CHARACTERS.ids)
+    built = dataset_jobs.build_packed_dataset(spark, source, str(tmp_path / "out"), tokenizer, BRIEF)
+    texts = {number: f"[system];[user]{'Q' * number};[assistant]".ljust(200, "A") for number, *_ in records}
+    expected = [([number], list(text.encode())) for number, text in texts.items()]
+    assert tuples(built.packs, "example_ids", "input_ids") == expected
+
+
 def test_a_dataset_folder_without_ids_is_labelled(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for split, answers in {"train": ["a", "a", None], "test": ["b"]}.items():
