@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.helpers import frame, tuples
+from tests.helpers import frame, frugal_tokenizer, tuples, write_file
 from tests.toy_model import LOGITS, TEMPLATE, TOKENS, table_model
 from tuneloom.models.adapters import AdapterLearner, AdapterSettings, adapted_model
 from tuneloom.models.training import Losses, Schedule, train
@@ -131,6 +131,17 @@ def test_tuning_ends_by_patience_and_lowers_the_loss_on_the_test_split(spark, tm
     assert scored.eval_loss == pytest.approx(held_out_loss(test, tuned))
 
 
+def test_tuning_tokenizes_all_pairs_in_portions_of_bounded_size(spark, tmp_path, monkeypatch):
+    # The pairs are made up for the test.
+    records = [(number, "pairs.csv", "ab," + "cdefg" * 4000) for number in range(150)]
+    source = write_file(tmp_path / "records.parquet", records, SCHEMAS["csv_records"])
+    base, dataset = table_model(spark), DatasetSettings("", TEMPLATE)
+    monkeypatch.setitem(vars(base), "tokenizer", frugal_tokenizer(base.tokenizer.ids))
+    trained = finetune_on_csv(spark, source, f"{tmp_path}/out", base, dataset, schedule=Schedule(1, 1))
+    assert tuples(read_packs(spark, f"{tmp_path}/out/dataset/packs"), "seq_lengths") == [([1024],)] * 150
+    assert trained.best_step == 1
+
+
 def test_an_adapter_goes_on_from_its_checkpoint_as_if_never_stopped(spark, tmp_path):
     pairs = [(4, 5, 7, 2), (5, 4, 1, 0), (5, 99, 3, 3)]
     counts = frame(spark, pairs, "prev_id bigint, next_id bigint, n_train bigint, n_val bigint")
