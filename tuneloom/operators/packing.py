@@ -5,7 +5,7 @@ It is sequential, so it runs on groups of consecutive examples, which bounds the
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,9 @@ from tuneloom.functions.numbers import quotient
 from tuneloom.operators.ordering import SLICE, in_chunks, with_position
 from tuneloom.runtime.scratch import checkpoint, ship_package
 
+# Assembling packs copies their examples several times, so a worker assembles about this many bytes at a time.
+_PORTION_BYTES = 1 << 20
+
 
 def best_fit(lengths: Iterable[int], capacity: int) -> list[int]:
     """The pack of each length in turn: the fullest with room, the earliest on ties, or else a new one."""
@@ -44,21 +47,31 @@ def pack_examples(
 
     Within each `split`, examples are grouped in order of their unique integer `key`. A group's examples
     are placed longest first. Token lists must already be cut to `max_tokens`; they are shuffled once.
-    Each column in `carry` comes along as a list with one value per example.
+    Each column in `carry` comes along as a list with one value per example. A worker holds one group, once,
+    and hands on its packs a few at a time.
     """
 
-    def pack_group(group: pa.Table) -> pa.Table:
+    def pack_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
         longest_first = np.lexsort((group["id"].to_numpy(), -group["length"].to_numpy()))
-        packs = np.array(best_fit(group["length"].to_numpy()[longest_first].tolist(), max_tokens))
-        placed = group.take(longest_first[np.argsort(packs, kind="stable")])
+        packs = np.empty(len(group), np.int32)
+        packs[longest_first] = best_fit(group["length"].to_numpy()[longest_first].tolist(), max_tokens)
+        n_packs = int(packs.max()) + 1
+        step = max(n_packs * _PORTION_BYTES // group.nbytes, 1)
+        for first in range(0, n_packs, step):
+            chosen = (first <= packs) & (packs < first + step)
+            # Unlike `take`, `filter` does not first copy all the group's batches into one.
+            yield assemble(group.filter(chosen), packs[chosen])
+
+    def assemble(members: pa.Table, packs: np.ndarray) -> pa.RecordBatch:
+        placed = members.take(np.lexsort((members["id"].to_numpy(), -members["length"].to_numpy(), packs)))
         ids, lengths, tokens = (placed[name].combine_chunks() for name in ("id", "length", "input_ids"))
-        edges = pa.array(np.append(0, np.cumsum(np.bincount(packs))), pa.int32())
-        n_packs = len(edges) - 1
-        return pa.table(
+        numbers, sizes = np.unique(packs, return_counts=True)
+        edges = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+        return pa.record_batch(
             {
-                split: placed[split][:n_packs],
-                "group_no": placed["group_no"][:n_packs],
-                "pack_no": np.arange(n_packs, dtype=np.int32),
+                **{name: placed[name][: len(numbers)].combine_chunks() for name in (split, "group_no")},
+                "pack_no": numbers,
                 "example_ids": pa.ListArray.from_arrays(edges, ids),
                 "seq_lengths": pa.ListArray.from_arrays(edges, lengths),
                 "input_ids": pa.ListArray.from_arrays(tokens.offsets.take(edges), tokens.values),
