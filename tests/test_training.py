@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.helpers import frame, frugal_tokenizer, tuples, write_file
+from tests.helpers import frame, frugal_tokenizer, settings, tuples, write_file
 from tests.toy_model import LOGITS, TEMPLATE, TOKENS, table_model
+from tuneloom.models import adapters
 from tuneloom.models.adapters import AdapterLearner, AdapterSettings, adapted_model
+from tuneloom.models.table_model import TableModel
 from tuneloom.models.training import Losses, Schedule, train
 from tuneloom.operators.packing import unpack_examples
 from tuneloom.operators.scoring import mean_loss
@@ -142,6 +144,30 @@ def test_tuning_tokenizes_all_pairs_in_portions_of_bounded_size(spark, tmp_path,
     assert trained.best_step == 1
 
 
+def test_a_training_worker_gets_its_contexts_one_block_at_a_time(spark, tmp_path, monkeypatch):
+    n_tokens, task_sums = 2000, adapters._task_sums
+    ids = spark.range(n_tokens)
+    vocab = ids.selectExpr("id AS token_id", "string(id) AS piece", "false AS is_special")
+    counts = ids.selectExpr("id AS prev_id", f"id * 7 % {n_tokens} AS next_id", "1 + id % 3 AS n_train", "1L AS n_val")
+    base = TableModel(frame(spark, [("base", 1, 7, 2.0)], SCHEMAS["model_weights"]), vocab)
+    learner = AdapterLearner(counts, base, None, AdapterSettings(rank=2))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": n_tokens}):
+        expected = learner.start(f"{tmp_path}/whole")
+
+    def fitting(batch):
+        if len(batch) * n_tokens > 1 << 20:
+            raise MemoryError(f"{len(batch)} contexts at once")
+        return batch
+
+    def frugal_sums(token_ids, adapter, batches):
+        return task_sums(token_ids, adapter, map(fitting, batches))
+
+    monkeypatch.setattr(adapters, "_task_sums", frugal_sums)
+    assert learner.start(f"{tmp_path}/blocks") == expected
+    assert tuples(spark.read.parquet(f"{tmp_path}/blocks")) == tuples(spark.read.parquet(f"{tmp_path}/whole"))
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", None) is None
+
+
 def test_an_adapter_goes_on_from_its_checkpoint_as_if_never_stopped(spark, tmp_path):
     pairs = [(4, 5, 7, 2), (5, 4, 1, 0), (5, 99, 3, 3)]
     counts = frame(spark, pairs, "prev_id bigint, next_id bigint, n_train bigint, n_val bigint")

@@ -21,12 +21,13 @@ from tuneloom.models.table_model import TableModel
 from tuneloom.models.tokenizers import collect_vocabulary
 from tuneloom.models.training import Losses
 from tuneloom.runtime.scratch import checkpoint, ship_package
-from tuneloom.runtime.session import MAX_MODEL_BYTES, require_within
+from tuneloom.runtime.session import MAX_MODEL_BYTES, require_within, unless_set
 from tuneloom.runtime.task_table import TaskTable
 from tuneloom.sources.parquet import write_parquet
 
 # The dense logits that a task holds at a time, and the least number that is worth a task.
 _BLOCK_CELLS, _TASK_CELLS = 1 << 20, 1 << 22
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # Adam's decay rates for the mean and the square of the gradient, and its guard against division by zero.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 
@@ -101,7 +102,9 @@ class AdapterLearner:
         parts = self.contexts.mapInArrow(partial(_task_sums, self.token_ids, adapter), "place long, sums array<double>")
         sums = np.zeros((len(adapter), adapter.shape[1] + 4))
         added = F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(sums.shape[1]))})")
-        found = parts.groupBy("place").agg(added.alias("sums")).toArrow()
+        # Contexts gain followers as the data grows, so a worker gets one block at a time, not all of its task's.
+        with unless_set(self.spark, {_BATCH_ROWS: str(_block_rows(self.token_ids))}):
+            found = parts.groupBy("place").agg(added.alias("sums")).toArrow()
         sums[found["place"].to_numpy()] = to_matrix(found["sums"], sums.shape[1])
         train_nll, n_train, val_nll, n_val = sums[:, -4:].sum(axis=0).tolist()
         losses = Losses(train_nll / n_train if n_train else None, val_nll / n_val if n_val else None)
@@ -164,6 +167,10 @@ def _contexts(counts: DataFrame, base: TableModel) -> DataFrame:
     )
 
 
+def _block_rows(token_ids: np.ndarray) -> int:
+    return max(_BLOCK_CELLS // len(token_ids), 1)
+
+
 def _task_sums(
     token_ids: np.ndarray, adapter: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -171,7 +178,7 @@ def _task_sums(
     rank = adapter.shape[1] // 2
     down, up = np.hsplit(adapter.astype(np.float32), 2)
     sums = np.zeros((len(token_ids), 2 * rank + 4))
-    block_rows = max(_BLOCK_CELLS // len(token_ids), 1)
+    block_rows = _block_rows(token_ids)
     for block in (batch.slice(at, block_rows) for batch in batches for at in range(0, len(batch), block_rows)):
         contexts = np.searchsorted(token_ids, block["prev_id"].to_numpy())
         rows = row_of_each_value(block["followers"])
